@@ -39,17 +39,17 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     in some other basket too, and what it has in those few is added from one bit mask per item. So
     a giant basket costs only its length.
     """
-    members = members.distinct()
+    members = materialize(members.distinct())
     sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
     largest = sizes.orderBy(F.desc("size")).take(min(min_baskets - 1, _MAX_SET_ASIDE))
     bits = [F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)]
-    placed = lookup(members, sizes, ["basket"]).withColumns(
+    large = sizes.where(F.col("size") > ITEMS_PER_SEGMENT)
+    placed = lookup(members, materialize(large), ["basket"]).withColumns(
         {
-            "segments": F.ceil(F.col("size") / ITEMS_PER_SEGMENT),
+            "segments": F.coalesce(F.ceil(F.col("size") / ITEMS_PER_SEGMENT), F.lit(1)),
             "bit": F.coalesce(*bits, F.lit(0)).cast("bigint"),
         }
     )
-    placed = materialize(placed)
     items = materialize(
         placed.groupBy("item")
         .agg(
@@ -89,16 +89,18 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _segment_stripes(heads: DataFrame) -> DataFrame:
     """Give each head one stripe per segment of its basket, so that no array outgrows a segment."""
-    segments = heads.groupBy("basket", F.pmod(F.xxhash64("id"), "segments").alias("segment")).agg(
-        F.collect_list("id").alias("ids")
+    segment = F.pmod(F.xxhash64("id"), "segments").alias("segment")
+    segments = heads.groupBy("basket", "segments", segment).agg(
+        F.collect_list(F.struct("id", "stripes", "needed")).alias("members")
     )
-    visits = heads.withColumn("segment", F.expr("explode(sequence(0, segments - 1))"))
-    return visits.join(segments, ["basket", "segment"]).selectExpr(
-        "id AS head",
-        "filter(ids, other -> other > id) AS partners",
-        "xxhash64(basket, segment) AS salt",
-        "stripes",
-        "needed",
+    visitors = segments.withColumn("segment", F.expr("explode(sequence(0, segments - 1))"))
+    hosts = segments.selectExpr("basket", "segment", "members.id AS ids")
+    return (
+        visitors.join(hosts, ["basket", "segment"])
+        .selectExpr("inline(members)", "ids", "xxhash64(basket, segment) AS salt")
+        .selectExpr(
+            "id AS head", "filter(ids, other -> other > id) AS partners", "salt", "stripes", "needed"
+        )
     )
 
 
@@ -182,10 +184,8 @@ def _count_partners(stripes: DataFrame) -> DataFrame:
     shards = F.ceil(F.col("stripes") / STRIPES_PER_SHARD)
     # A head in several shards must report all its counts, for only their sum meets the threshold.
     floor = F.when(shards == 1, F.col("needed")).otherwise(1)
-    gathered = (
-        stripes.where("size(partners) > 0")
-        .groupBy("head", "needed", floor.alias("floor"), F.pmod("salt", shards))
-        .agg(F.flatten(F.collect_list("partners")).alias("partners"))
+    gathered = stripes.groupBy("head", "needed", floor.alias("floor"), F.pmod("salt", shards)).agg(
+        F.flatten(F.collect_list("partners")).alias("partners")
     )
     given = gathered.schema
     tallied = (

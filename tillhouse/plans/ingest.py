@@ -15,7 +15,8 @@ from tillhouse.quality.gate import LoadRefused, Violations, violation_counts
 from tillhouse.quality.rules import Rule, SuiteFailed, validate
 from tillhouse.schemas import TRACED_LINE
 from tillhouse.session import cached
-from tillhouse.sources.csv import STANDARD, CsvFormat, has_files, read_records
+from tillhouse.sources.csv import STANDARD, CsvFormat, read_records
+from tillhouse.sources.files import Folder
 from tillhouse.sources.table import Layout, Table
 
 STAGING = Layout(TRACED_LINE, month_of="ingested_at", sort_by=("invoice_no",))
@@ -81,7 +82,7 @@ def try_ingest(
     folder: str, staging: Table, at: Moment | None = None, csv_format: CsvFormat = STANDARD
 ) -> IngestResult:
     """Ingest as a schedule does: an empty folder or a refused load is an outcome, not an error."""
-    if not has_files(staging.spark, folder):
+    if not Folder(staging.spark, folder).has_files():
         return IngestResult()
     try:
         return ingest(folder, staging, at, csv_format=csv_format)

@@ -10,6 +10,7 @@ from tillhouse.operators.joins import drop_keys, keep_keys, lookup, only_new
 from tillhouse.operators.ranks import middle_values
 from tillhouse.plans.facts import is_valid_sale
 from tillhouse.schemas import RAW_LINE
+from tillhouse.session import materialize
 
 _SAME_SALE = ["invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price"]
 
@@ -144,7 +145,7 @@ def price_outliers(staged: DataFrame, factor: float = 10.0) -> DataFrame:
     direction = F.when(price > factor * median, "high").when(median > factor * price, "low")
     lines = priced.select("invoice_no", "stock_code", "invoice_date", "quantity", "unit_price")
     return (
-        lookup(lines, medians, ["stock_code"])
+        lookup(lines, materialize(medians), ["stock_code"])
         .withColumn("direction", direction)
         .where("direction IS NOT NULL")
     )

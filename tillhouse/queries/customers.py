@@ -40,7 +40,7 @@ def rfm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rfm(sales, scratch_folder(spark, "rfm"), AS_OF).read()
 
 
-RFM_SQL = f"SELECT * FROM {sql.rfm_of('stored_facts', '2011-02-01')}"
+RFM_EXPORT_SQL = f"SELECT * FROM {sql.rfm_of('stored_facts', '2011-02-01')}"
 
 
 def csv_to_rfm_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

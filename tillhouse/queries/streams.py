@@ -9,7 +9,8 @@ from tillhouse.plans.dimensions import CUSTOMERS
 from tillhouse.plans.features import REFRESHABLE_EXPORT
 from tillhouse.plans.rollup import ROLLUP
 from tillhouse.queries import sql_parts as sql
-from tillhouse.queries.customers import AS_OF
+from tillhouse.queries.customers import AS_OF, RFM_EXPORT_SQL
+from tillhouse.queries.warehouse import DAILY_REVENUE_ROLLUP_SQL
 from tillhouse.queries.workspace import empty_table, empty_warehouse, existing_staging
 from tillhouse.schemas import RAW_LINE, RFM
 from tillhouse.session import materialize, scratch_folder
@@ -79,6 +80,9 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.read()
 
 
+STREAM_DAILY_REVENUE_SQL = DAILY_REVENUE_ROLLUP_SQL
+
+
 def stream_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer features current as fact rows arrive; return the final table."""
     ledger = empty_table(spark, "invoice_ledger", summaries.INVOICE_LEDGER)
@@ -89,6 +93,9 @@ def stream_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read().select(RFM.names)
 
 
+STREAM_RFM_FEATURES_SQL = RFM_EXPORT_SQL
+
+
 def stream_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep violation counts and a verdict per load as staging grows; return the final report."""
     report = empty_table(spark, "load_violations", summaries.LOAD_REPORT)

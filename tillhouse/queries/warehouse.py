@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import product_totals
-from tillhouse.functions.dates import time_literal
+from tillhouse.functions.dates import month_key, time_literal
 from tillhouse.plans.calendar import CALENDAR, populate_calendar
 from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
-from tillhouse.plans.facts import FACT, read_sales, to_sales, to_sales_without_nulls
+from tillhouse.plans.facts import (
+    FACT,
+    append_new_sales,
+    read_sales,
+    to_sales,
+    to_sales_without_nulls,
+)
 from tillhouse.plans.rollup import ROLLUP, add_load, daily_revenue
 from tillhouse.plans.selection import select_lines
 from tillhouse.plans.warehouse import load_passing_days, load_star, restate_invoices
@@ -27,7 +33,7 @@ from tillhouse.queries.workspace import (
 from tillhouse.session import scratch_folder
 from tillhouse.sources.catalog import CatalogTable
 from tillhouse.sources.dataset import read_extract
-from tillhouse.sources.table import MONTH, ContinuedTable
+from tillhouse.sources.table import MONTH, ContinuedTable, in_months
 
 _BACKFILL = ("backfill", "2010-01-01", "2011-12-31")
 _BACKFILL_LINES = "(FROM staged_lines WHERE invoice_date BETWEEN '2010-01-01' AND '2011-12-31')"
@@ -167,6 +173,31 @@ FROM (
 """
 
 
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch the stored fact up with staging, then merge the months that late invoices split.
+
+    Returns each month of the final fact, and whether it was rewritten.
+    """
+    fact = empty_table(spark, "fact_sales", FACT)
+    fact.append(read_extract(spark, data_dir, "stored_facts"))
+    append_new_sales(fact, read_extract(spark, data_dir, "staged_lines"))
+    rewritten = fact.compact()
+    months = fact.read().groupBy(month_key("sale_date").alias(MONTH))
+    totals = months.agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
+    return totals.withColumn("rewritten", in_months(rewritten).eqNullSafe(True))
+
+
+FACT_COMPACTION_SQL = f"""
+SELECT (year(sale_date) * 100 + month(sale_date))::INTEGER AS yyyymm, count(*) AS line_count,
+    sum(amount) AS revenue, count(stored) NOT IN (0, count(*)) AS rewritten
+FROM (
+    SELECT *, true AS stored FROM stored_facts
+    UNION ALL BY NAME FROM {sql.not_yet_in(sql.STAGED_SALES, "stored_facts")}
+)
+GROUP BY yyyymm
+"""
+
+
 def fact_conform_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn staging into fact rows for a store without nulls or fractions of a second."""
     return to_sales_without_nulls(read_extract(spark, data_dir, "staged_lines"))
@@ -283,7 +314,9 @@ def daily_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(revenue, "daily_revenue", ROLLUP)
 
 
-DAILY_REVENUE_SQL = "SELECT sale_date, sum(amount) AS revenue FROM stored_facts GROUP BY sale_date"
+DAILY_REVENUE_ROLLUP_SQL = """
+SELECT sale_date, sum(amount) AS revenue FROM stored_facts GROUP BY sale_date
+"""
 
 
 def daily_revenue_merge(spark: SparkSession, data_dir: str) -> DataFrame:

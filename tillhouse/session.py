@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,49 +16,84 @@ from tillhouse.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MAX_CONCURRENT_STEPS = 8
-_DEFAULT_SETTINGS = {
+_RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# On one machine the data is small and the files are near, so fixed costs per job are what counts.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
+_working_folders: WeakKeyDictionary[SparkSession, Folder] = WeakKeyDictionary()
 
 
-def build_session(
-    app_name: str = "tillhouse", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. The jobs also run on any other session."""
-    chosen = {**_DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    chosen = {**_RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session for small data on this machine."""
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**size, **_LOCAL_SETTINGS, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Where the setting is missing, only a local session may fall back on a temporary folder.
+    Where the session names none, only a local one may fall back on a temporary folder.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
-    return configured or context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not named and not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return named or tempfile.gettempdir()
+
+
+def _working_folder(spark: SparkSession) -> Folder:
+    """Return the session's own subfolder of the shared folder, made on first use."""
+    if spark not in _working_folders:
+        shared = Folder(spark, shared_folder(spark))
+        path = shared.make(f"tillhouse-{uuid.uuid4().hex}", temporary=True)
+        _working_folders[spark] = Folder(spark, path)
+    return _working_folders[spark]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage, which lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    return _working_folder(spark).make(f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table on shared storage, safe from the loss of executors.
+
+    Unlike a checkpoint, a table is read by column and has a known size. Spark can therefore
+    broadcast it if it is small, before the other side of a join has been shuffled.
+    """
+    spark = rows.sparkSession
+    path = _working_folder(spark) / f"rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -1,9 +1,8 @@
 """Tables known by name to a Spark catalog, where SQL users and BI tools find them."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.sources.table import MONTH, Layout, Months, Table
+from tillhouse.sources.table import Layout, Months, Table, in_months
 
 
 class CatalogTable(Table):
@@ -34,8 +33,7 @@ class CatalogTable(Table):
         rows = self.spark.table(self.name)
         if months is None or not self.layout.month_of:
             return rows
-        wanted = F.col(MONTH).isin([month for month in months if month is not None])
-        return rows.where(wanted | F.isnull(MONTH) if None in months else wanted)
+        return rows.where(in_months(months))
 
     def append(self, rows: DataFrame) -> int:
         written = Observation()

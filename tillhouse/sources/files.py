@@ -3,6 +3,11 @@
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Tell whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
@@ -23,10 +28,21 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def names(self, subfolder: str = "") -> list[str]:
-        """List the entries of the folder, or of a subfolder. A missing folder has none."""
+        """List the visible entries of the folder, or of a subfolder. A missing folder has none."""
         if not self.exists(subfolder):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder))]
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
+        return sorted(name for name in names if not is_hidden(name))
+
+    def has_files(self, subfolder: str = "") -> bool:
+        """Tell whether there is a file at any depth, other than those that Spark treats as hidden."""
+        if not self.exists(subfolder):
+            return False
+        for entry in self._files.listStatus(self._at(subfolder)):
+            name = entry.getPath().getName()
+            if not is_hidden(name) and (entry.isFile() or self.has_files(f"{subfolder}/{name}")):
+                return True
+        return False
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -51,10 +67,11 @@ class Folder:
         if not renamed or self.exists(f"{name}/{draft.rpartition('/')[2]}"):
             raise FileExistsError(f"could not publish {self / name}; is another job writing?")
 
-    def make_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
+    def make(self, name: str, temporary: bool = False) -> str:
+        """Make a new subfolder and return its path. A ``temporary`` one ends with the application."""
         if self.exists(name):
             raise FileExistsError(self / name)
         self._files.mkdirs(self._at(name))
-        self._files.deleteOnExit(self._at(name))
+        if temporary:
+            self._files.deleteOnExit(self._at(name))
         return self / name

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tillhouse.functions.numbers import is_finite
-from tillhouse.session import scratch_folder
+from tillhouse.session import is_local, scratch_folder
 from tillhouse.sources.table import Months, Table, cast_to
 
 DATABASE_SETTING = "spark.tillhouse.jdbc.url"
@@ -19,6 +19,13 @@ DATABASE_SETTING = "spark.tillhouse.jdbc.url"
 _WRITE_ATTEMPTS = 3
 # The SQL states for a missing table: PostgreSQL, the X/Open standard, and Derby's two.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
+# A scratch database need not survive a crash, so it is spared syncs and frequent checkpoints.
+_SCRATCH_DERBY = {
+    "derby.system.durability": "test",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.logSwitchInterval": "100000000",
+    "derby.storage.checkpointInterval": "100000000",
+}
 
 
 def working_database(spark: SparkSession) -> str:
@@ -29,11 +36,20 @@ def working_database(spark: SparkSession) -> str:
     """
     if url := spark.conf.get(DATABASE_SETTING, None):
         return url
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
     folder = urlparse(scratch_folder(spark, "database")).path
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/data;create=true"
+    url = f"jdbc:derby:{folder}/data"
+    # Derby reads these when a database opens. They are withdrawn so as not to affect any other.
+    system = spark._jvm.System.getProperties()
+    settings = {**_SCRATCH_DERBY, "derby.stream.error.file": f"{folder}/derby.log"}
+    added = [name for name, value in settings.items() if system.putIfAbsent(name, value) is None]
+    try:
+        spark.read.jdbc(f"{url};create=true", "SYS.SYSTABLES")
+    finally:
+        for name in added:
+            system.remove(name)
+    return url
 
 
 class JdbcTable(Table):

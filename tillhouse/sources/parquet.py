@@ -13,6 +13,7 @@ The file system must rename folders atomically, and a table has one writer at a
 
 import json
 import uuid
+from collections import Counter
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -55,10 +56,15 @@ class Snapshot:
     def __sub__(self, other: "Snapshot") -> "Snapshot":
         return replace(self, folders=self.folders - other.folders)
 
+    @property
+    def pieces(self) -> Counter[int | None]:
+        """The number of folders that each month is spread over."""
+        return Counter(map(_month_of, self.folders))
+
     @property
     def months(self) -> set[int | None]:
         """The months that hold rows."""
-        return {_month_of(folder) for folder in self.folders}
+        return set(self.pieces)
 
     @property
     def paths(self) -> list[str]:
@@ -129,6 +135,14 @@ class ParquetTable(Table):
         current = self.snapshot()
         return self._publish(rows, _REPLACED, current - current.only(months), progress)
 
+    def compact(self, max_pieces: int = 1) -> Months:
+        """Rewrite each month that more than ``max_pieces`` writes added to; return those months."""
+        current = self.snapshot()
+        months = [month for month, pieces in current.pieces.items() if pieces > max_pieces]
+        if months:
+            self.replace(current.read(months), months)
+        return months
+
     def write_files(self, rows: DataFrame, path: str) -> int:
         """Write ``rows`` to a new folder in the table's layout, and return their number."""
         written = Observation()
@@ -136,7 +150,7 @@ class ParquetTable(Table):
         return written.get["rows"]
 
     def _latest_version(self) -> int:
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        names = self.folder.names()
         if not all(name.isdigit() for name in names):
             raise ValueError(f"{self.folder.path} holds something other than a ParquetTable")
         return max(map(int, names), default=0)
@@ -147,8 +161,7 @@ class ParquetTable(Table):
         draft, name = f"_draft-{uuid.uuid4().hex}", f"{kept.version + 1:08d}"
         row_count = self.write_files(rows, self.folder / f"{draft}/{kind}")
         if self.layout.month_of:
-            entries = self.folder.names(f"{draft}/{kind}")
-            added = {f"{name}/{kind}/{entry}" for entry in entries if entry.startswith(MONTH)}
+            added = {f"{name}/{kind}/{month}" for month in self.folder.names(f"{draft}/{kind}")}
         else:
             added = {f"{name}/{kind}"}
         reached = {progress.source: progress.position} if progress else {}

@@ -22,6 +22,12 @@ def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def in_months(months: Months) -> Column:
+    """Select ``months`` by the partition column."""
+    dated = F.col(MONTH).isin([month for month in months if month is not None])
+    return dated | F.isnull(MONTH) if None in months else dated
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns of a table and the arrangement of its files.

@@ -8,7 +8,6 @@ from tillhouse.operators.joins import drop_keys, keep_keys
 from tillhouse.plans.ingest import inspect_delivery, stage_new_invoices
 from tillhouse.quality.gate import no_negatives, violation_counts
 from tillhouse.schemas import REFUSED_FILE
-from tillhouse.session import materialize
 from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout, Table
 from tillhouse.streaming.runner import for_each_batch
@@ -31,7 +30,7 @@ def ingest_arrivals(
         violations, in_range = inspect_delivery(batch)
         if not violations.acceptable:
             counts = batch.groupBy("file_path").agg(*violation_counts())
-            refused = materialize(counts.where(~no_negatives()))
+            refused = counts.where(~no_negatives())
             refusals.append(refused, progress)
             batch = drop_keys(batch, refused, ["file_path"])
         stage_new_invoices(_first_deliveries(batch), staging, in_range)

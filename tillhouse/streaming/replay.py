@@ -24,7 +24,7 @@ class Replay:
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         dealt = rows.withColumn("batch", F.floor(F.rand(seed=0) * batches))
         dealt.write.partitionBy("batch").parquet(self._folder / "held")
-        self._held = sorted(name for name in self._folder.names("held") if name.startswith("batch="))
+        self._held = self._folder.names("held")
         files = max((len(self._folder.names(f"held/{name}")) for name in self._held), default=1)
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
         self._stream = reader.parquet(self._folder / "released-*")
