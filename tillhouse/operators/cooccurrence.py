@@ -90,9 +90,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 def _segment_stripes(heads: DataFrame) -> DataFrame:
     """Give each head one stripe per segment of its basket, so that no array outgrows a segment."""
     segment = F.pmod(F.xxhash64("id"), "segments").alias("segment")
-    segments = heads.groupBy("basket", "segments", segment).agg(
-        F.collect_list(F.struct("id", "stripes", "needed")).alias("members")
-    )
+    members = F.collect_list(F.struct("id", "stripes", "needed")).alias("members")
+    segments = materialize(heads.groupBy("basket", "segments", segment).agg(members))
     visitors = segments.withColumn("segment", F.expr("explode(sequence(0, segments - 1))"))
     hosts = segments.selectExpr("basket", "segment", "members.id AS ids")
     return (
