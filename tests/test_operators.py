@@ -106,12 +106,12 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark):
 
 @pytest.fixture
 def baskets(monkeypatch) -> list[list[int]]:
-    """Baskets with a hot item and several giants, under limits that they all exceed."""
+    """Baskets with a hot item, a bundle and several giants, under limits that they all exceed."""
     monkeypatch.setattr(cooccurrence, "STRIPES_PER_SHARD", 40)
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_SEGMENT", 6)
     draw = random.Random(7)
     ordinary = [[max(0, draw.randrange(-9, 14)) for _ in range(draw.randrange(1, 9))] for _ in range(150)]
-    return ordinary + [draw.sample(range(30), 20) for _ in range(6)]
+    return ordinary + [[40, 41, 42, 43]] * 8 + [draw.sample(range(30), 20) for _ in range(6)]
 
 
 def members_of(spark, baskets):

@@ -1,77 +1,37 @@
 """Predict what customers will do next from what they did after an earlier date.
 
 Both models learn how the features at ``trained_at`` led to the outcome up to ``as_of``. They then
-score every customer from the features at ``as_of``, for a period of the same length.
+score every customer from the features at ``as_of``, for a period of the same length. Without
+training customers, the scores are null.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.history import LOG_MEASURES, customer_history
+from tillhouse.models.regression import fit_linear, fit_logistic
 from tillhouse.session import materialize
 
 
-def _linear(weights: Sequence[float], intercept: float) -> Column:
-    terms = (float(weight) * F.col(name) for weight, name in zip(weights, LOG_MEASURES, strict=True))
-    return sum(terms, F.lit(float(intercept)))
-
-
 def churn_probabilities(
     sales: DataFrame, trained_at: date, as_of: date, penalty: float = 0.005
 ) -> DataFrame:
-    """Estimate each customer's chance of buying nothing in the next period.
-
-    The logistic model minimises the mean log loss plus ``penalty`` times its squared weights. If
-    all training customers behaved alike, that is the prediction; without any, it is null.
-    """
-    training = materialize(
-        customer_history(sales, trained_at, until=as_of).select(
-            array_to_vector(F.array(*LOG_MEASURES)).alias("features"),
-            F.isnull("later_spend").cast("double").alias("label"),
-        )
-    )
-    churn_rate = training.agg(F.avg("label")).first()[0]
-    if churn_rate in (None, 0, 1):
-        probability = F.lit(churn_rate).cast("double")
-    else:
-        model = LogisticRegression(
-            regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
-        ).fit(training)
-        probability = 1 / (1 + F.exp(-_linear(model.coefficients.toArray(), model.intercept)))
-    return customer_history(sales, as_of).select(
-        "customer_id", probability.alias("churn_probability")
+    """Estimate by logistic regression each customer's chance of buying nothing next period."""
+    training = customer_history(sales, trained_at, until=as_of).select(
+        *LOG_MEASURES, F.isnull("later_spend").cast("double").alias("churned")
     )
+    chance = fit_logistic(materialize(training), LOG_MEASURES, "churned", penalty)
+    return customer_history(sales, as_of).select("customer_id", chance.alias("churn_probability"))
 
 
 def spend_scores(
     sales: DataFrame, trained_at: date, as_of: date, penalty: float = 0.01
 ) -> DataFrame:
-    """Predict ln(1 + spend) for each customer's next period, and return e to that power.
-
-    The linear model minimises the mean squared error plus ``penalty`` times its squared weights.
-    It depends only on means and covariances, so one pass over the customers solves it exactly.
-    Without training customers the score is null.
-    """
+    """Predict ln(1 + spend) in each customer's next period, and return e to that power."""
     training = customer_history(sales, trained_at, until=as_of).withColumn(
-        "target", F.log1p(F.zeroifnull("later_spend"))
+        "log_spend", F.log1p(F.zeroifnull("later_spend"))
     )
-    variables = [*LOG_MEASURES, "target"]
-    customers, means, covariances = training.agg(
-        F.count("*"),
-        F.array(*map(F.avg, variables)),
-        F.array(*(F.covar_pop(one, other) for one in LOG_MEASURES for other in variables)),
-    ).first()
-
-    score = F.lit(None).cast("double")
-    if customers:
-        moments = np.reshape(covariances, (len(LOG_MEASURES), len(variables)))
-        ridge = moments[:, :-1] + penalty * np.eye(len(LOG_MEASURES))
-        weights = np.linalg.solve(ridge, moments[:, -1])
-        score = F.exp(_linear(weights, means[-1] - weights @ means[:-1]))
+    score = F.exp(fit_linear(training, LOG_MEASURES, "log_spend", penalty))
     return customer_history(sales, as_of).select("customer_id", score.alias("spend_score"))
