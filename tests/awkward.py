@@ -98,7 +98,9 @@ def write_awkward_extracts(folder: Path, seed: int = 0) -> str:
         stored_customers=[
             (draw.randrange(25), draw.choice(_TEXTS), draw.choice(_LOADS)) for _ in range(60)
         ],
-        stored_products=[(_code(draw), draw.choice(_TEXTS), draw.choice(_LOADS)) for _ in range(25)],
+        stored_products=[
+            (_code(draw), draw.choice(_TEXTS), draw.choice(_LOADS)) for _ in range(25)
+        ],
         stored_dates=[(date(2009, 12, 1) + timedelta(draw.randrange(500)),) for _ in range(400)],
         quality_rules=[(number, *rule) for number, rule in enumerate(_RULES)],
     )

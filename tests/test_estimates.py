@@ -36,7 +36,8 @@ def test_active_customers(spark, data_dir):
         SELECT sale_date, count(*) FILTER (day = sale_date) AS in_day,
             count(DISTINCT customer_id) AS in_month
         FROM (SELECT DISTINCT day AS sale_date FROM visits)
-        JOIN visits ON day BETWEEN sale_date - 29 AND sale_date GROUP BY sale_date ORDER BY sale_date
+        JOIN visits ON day BETWEEN sale_date - 29 AND sale_date
+        GROUP BY sale_date ORDER BY sale_date
         """,
     )
     found = sorted(customers.approx_active_customers(spark, data_dir).collect())
@@ -58,7 +59,8 @@ def test_staging_profile(spark, data_dir):
     found = quality.approx_staging_profile(spark, data_dir).collect()
     assert [row.column_name for row in found] == STAGED_LINE.names
     lines = run_sql(data_dir, "FROM staged_lines")
-    (distinct,) = run_sql(data_dir, "SELECT count(DISTINCT COLUMNS(*)) FROM staged_lines").to_pylist()
+    count_distinct = "SELECT count(DISTINCT COLUMNS(*)) FROM staged_lines"
+    (distinct,) = run_sql(data_dir, count_distinct).to_pylist()
     for row in found:
         column = lines[row.column_name]
         assert (row.row_count, row.null_count) == (len(column), column.null_count)
@@ -78,13 +80,14 @@ def test_heavy_keys(spark, data_dir):
         """
         SELECT name, key, count(*) AS lines, (SELECT count(*) FROM staged_lines) AS total
         FROM (
-            UNPIVOT (SELECT customer_id::VARCHAR AS customer_id, stock_code, country FROM staged_lines)
+            UNPIVOT (SELECT COLUMNS('customer_id|stock_code|country')::VARCHAR FROM staged_lines)
             ON * INTO NAME name VALUE key
         )
         GROUP BY ALL
         """,
     )
-    found = {row[:2]: row.line_estimate for row in quality.approx_heavy_keys(spark, data_dir).collect()}
+    heavy = quality.approx_heavy_keys(spark, data_dir).collect()
+    found = {row[:2]: row.line_estimate for row in heavy}
     for name, key, lines, total in (row.values() for row in exact.to_pylist()):
         estimate = found.pop((name, key), None)
         if estimate is None:

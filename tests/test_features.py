@@ -37,7 +37,8 @@ def test_recency_counts_calendar_days_and_filters_nothing(spark):
 def test_an_export_replaces_the_earlier_one_and_defaults_to_today(spark, tmp_path):
     export_rfm(to_sales(staged(spark, line("1", "2012-01-01"))), str(tmp_path), AS_OF)
     days_before = (utc_now().date() - AS_OF).days
-    export = export_rfm(to_sales(staged(spark, line("2", str(AS_OF), customer_id=2))), str(tmp_path))
+    later_sales = to_sales(staged(spark, line("2", str(AS_OF), customer_id=2)))
+    export = export_rfm(later_sales, str(tmp_path))
 
     (row,) = spark.read.parquet(*export.snapshot().paths).collect()
     assert row.customer_id == 2
@@ -53,9 +54,12 @@ def test_a_refresh_always_equals_a_full_computation(spark, tmp_path):
         expected = rfm(fact.read(), as_of)
         assert bag(export.read(), *expected.columns) == bag(expected)
 
-    append_new_sales(fact, staged(spark, line("1", "2012-01-01"), line("2", None, customer_id=None)))
+    earlier = staged(spark, line("1", "2012-01-01"), line("2", None, customer_id=None))
+    append_new_sales(fact, earlier)
     check(AS_OF)
-    later = staged(spark, line("1", "2012-01-02"), line("2", "2012-01-02"), line(None, None, customer_id=3))
+    later = staged(
+        spark, line("1", "2012-01-02"), line("2", "2012-01-02"), line(None, None, customer_id=3)
+    )
     for added, as_of in [(3, AS_OF), (0, date(2012, 2, 1))]:
         assert append_new_sales(fact, later) == added
         check(as_of)

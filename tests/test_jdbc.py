@@ -28,7 +28,8 @@ def test_only_a_missing_table_counts_as_absent(spark, table, url):
 
 
 def test_ranges_are_even_and_hold_every_row_once(spark, table):
-    usual = [line("1", f"2011-01-{day}T02:30:00.000123", description="é" * 5000) for day in range(10, 28)]
+    times = [f"2011-01-{day}T02:30:00.000123" for day in range(10, 28)]
+    usual = [line("1", time, description="é" * 5000) for time in times]
     odd = [line(None, None), line("", "1900-01-01"), line("1 ", "2999-01-01", country=None)]
     lines = staged(spark, *usual, *odd, *odd).select(STAGED_LINE.names)
     assert table.append(lines) == 24
@@ -38,10 +39,10 @@ def test_ranges_are_even_and_hold_every_row_once(spark, table):
     assert len(sizes) == 3 and max(sizes.values()) <= 10
 
 
-def test_distinct_text_respects_case_and_trailing_spaces(spark, table):
+def test_distinct_values_respect_case_and_trailing_spaces(spark, table):
     numbers = ["a", "a", "A", "a ", "a  ", " ", "", None]
     table.append(staged(spark, *(line(number, None) for number in numbers)))
-    assert bag(table.distinct_text("invoice_no")) == dict.fromkeys(numbers[:-1], 1)
+    assert bag(table.values_of("invoice_no")) == dict.fromkeys(numbers[:-1], 1)
 
 
 def test_a_task_that_commits_twice_adds_its_rows_once(spark, table, monkeypatch):

@@ -161,7 +161,8 @@ def test_recommendations_beat_the_best_sellers_on_unseen_purchases(spark, large_
     found = predictions.product_recommendations(spark, large_dir).collect()
     picks = {(row.customer_id, row.stock_code) for row in found}
     assert len(picks) == len(found)
-    assert sorted(row[:2] for row in found) == [(c, n) for c in sorted(buyers) for n in range(1, 11)]
+    places = [(customer, pick_no) for customer in sorted(buyers) for pick_no in range(1, 11)]
+    assert sorted(row[:2] for row in found) == places
     baseline = {(customer, code) for customer in buyers for code in best_sellers}
     assert len(picks & unseen) > 1.2 * len(baseline & unseen)
 

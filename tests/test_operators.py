@@ -12,8 +12,9 @@ from tests.rows import bag, frame
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.as_of import with_latest_event
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.joins import drop_keys, keep_keys, lookup, only_new
+from tillhouse.operators.joins import drop_keys, keep_keys, lookup
 from tillhouse.operators.latest import latest
+from tillhouse.operators.novelty import covering_ranges, only_new
 from tillhouse.operators.ranks import middle_values
 from tillhouse.operators.running import with_preceding
 
@@ -32,8 +33,18 @@ def test_joins_match_null_keys_and_keep_repeats(spark):
     assert bag(only_new(rows, repeated, keys)) == {("x", 1): 2, ("", 0): 1}
 
 
+def test_ranges_cover_each_series_and_nothing_between_them(spark):
+    def numbers(*values):
+        return frame(spark, "number string", [(value,) for value in values])
+
+    ranges = covering_ranges(numbers("900", "905", "C'é", "", None), ["number"])
+    probes = numbers("899", "900", "903", "905", "A", "C'é", "", None)
+    assert set(bag(probes.where(ranges))) == {"900", "903", "905", "C'é", "", None}
+    assert probes.where(covering_ranges(numbers(), ["number"])).isEmpty()
+
+
 def test_latest_ranks_nulls_lowest_but_keeps_a_winning_null(spark):
-    rows = [(1, 1, "old"), (1, 2, None), (2, None, "z"), (2, 1, "a"), (None, 1, "a"), (None, 1, "b")]
+    rows = [(1, 1, "z"), (1, 2, None), (2, None, "z"), (2, 1, "a"), (None, 1, "a"), (None, 1, "b")]
     winners = latest(frame(spark, "key int, at int, text string", rows), ["key"], ["at", "text"])
     assert bag(winners) == {(1, 2, None): 1, (2, 1, "a"): 1, (None, 1, "b"): 1}
 
@@ -110,7 +121,8 @@ def baskets(monkeypatch) -> list[list[int]]:
     monkeypatch.setattr(cooccurrence, "STRIPES_PER_SHARD", 40)
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_SEGMENT", 6)
     draw = random.Random(7)
-    ordinary = [[max(0, draw.randrange(-9, 14)) for _ in range(draw.randrange(1, 9))] for _ in range(150)]
+    items = [0] * 9 + list(range(14))
+    ordinary = [draw.choices(items, k=draw.randrange(1, 9)) for _ in range(150)]
     return ordinary + [[40, 41, 42, 43]] * 8 + [draw.sample(range(30), 20) for _ in range(6)]
 
 
@@ -148,4 +160,5 @@ def test_frequent_sets_match_a_count_of_all_subsets(spark, baskets):
     }
     assert max(map(len, expected)) == 4
     found = cooccurrence.frequent_sets(members_of(spark, baskets), min_share=0.04, min_baskets=2)
-    assert sorted((tuple(items), count) for items, count in found.collect()) == sorted(expected.items())
+    counted = sorted((tuple(items), count) for items, count in found.collect())
+    assert counted == sorted(expected.items())

@@ -17,7 +17,8 @@ def results(request, spark):
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -1,19 +1,18 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed data."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bag, frame, plan_of
 from tillhouse.operators import running
-from tillhouse.operators.joins import drop_keys, keep_keys, lookup, only_new
+from tillhouse.operators.joins import drop_keys, keep_keys, lookup
+from tillhouse.operators.novelty import only_new
 from tillhouse.plans.features import rfm
-from tillhouse.plans.ingest import inspect_delivery
 from tillhouse.plans.selection import select_lines
 from tillhouse.queries import products, warehouse
 from tillhouse.queries.workspace import existing_staging
-from tillhouse.session import materialize
 from tillhouse.sources.dataset import read_extract
 
 
@@ -53,28 +52,20 @@ def test_no_window_holds_a_whole_hot_key(skewed):
     assert max(pieces.values()) < 0.75 * sum(pieces.values())
 
 
-def test_a_small_batch_filters_history_before_it_is_shuffled(spark, configure, medium_dir):
+def test_a_small_batch_narrows_history_before_it_is_shuffled(spark, configure, medium_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
-    batch = materialize(frame(spark, "invoice_no string", [("1",)]))
-    plan = plan_of(only_new(batch, read_extract(spark, medium_dir, "staged_lines"), ["invoice_no"]))
+    schema = "invoice_no string, invoice_date timestamp_ntz"
+    batch = frame(spark, schema, [("9", datetime(2011, 2, 1))])
+    plan = plan_of(only_new(batch, read_extract(spark, medium_dir, "staged_lines"), batch.columns))
     below_the_filter = plan[plan.index("LeftSemi, BuildRight") : plan.index("staged_lines")]
     assert "Exchange" not in below_the_filter
+    assert "GreaterThanOrEqual(invoice_no,9)" in plan
+    assert "LessThanOrEqual(invoice_date,2011-02-01T00:00)" in plan
 
 
-def test_the_ingest_scans_staging_only_for_the_delivered_ranges(spark, small_dir):
-    numbers = ["900", "905", "C12", None]
-    delivery = frame(
-        spark, "invoice_no string, quantity int, unit_price double", [(n, 1, 1.0) for n in numbers]
-    )
-    _, in_range = inspect_delivery(delivery)
-    probes = frame(spark, "invoice_no string", [("899",), ("900",), ("905",), ("A",), ("C12",)])
-    assert set(bag(probes.where(in_range))) == {"900", "905", "C12"}
-    plan = plan_of(existing_staging(spark, small_dir).values_of("invoice_no", in_range))
-    assert "GreaterThanOrEqual(invoice_no,900)" in plan
-    assert "ReadSchema: struct<invoice_no:string>" in plan
-
-
-@pytest.mark.parametrize(("mode", "column"), [("incremental", "ingested_at"), ("backfill", "invoice_date")])
+@pytest.mark.parametrize(
+    ("mode", "column"), [("incremental", "ingested_at"), ("backfill", "invoice_date")]
+)
 def test_load_bounds_reach_the_scan(spark, small_dir, mode, column):
     lines = select_lines(existing_staging(spark, small_dir), mode, "2011-02-01", "2011-02-02")
     assert f"GreaterThanOrEqual({column},2011-02-01T00:00)" in plan_of(lines)

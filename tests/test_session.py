@@ -1,7 +1,9 @@
 """The shared working folder and concurrent steps."""
 
 import threading
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,6 +13,7 @@ from tillhouse.session import (
     run_together,
     scratch_folder,
     shared_folder,
+    short_lived_tables,
 )
 from tillhouse.sources.jdbc import working_database
 
@@ -39,6 +42,18 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_only_short_lived_tables_end_with_their_block(spark):
+    def new_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = new_file()
+    with short_lived_tables():
+        inside = [new_file(), *run_together(spark, new_file)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and new_file().exists()
+
+
 def test_steps_overlap_and_all_finish_before_a_failure_is_raised(spark):
     meeting, finished = threading.Barrier(2, timeout=60), []
 

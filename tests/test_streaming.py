@@ -48,7 +48,9 @@ def checkpoint(tmp_path):
 
 
 @pytest.mark.parametrize("files_per_batch", ["1", "9"])
-def test_the_first_accepted_file_stages_an_invoice(spark, tmp_path, table, checkpoint, files_per_batch):
+def test_the_first_accepted_file_stages_an_invoice(
+    spark, tmp_path, table, checkpoint, files_per_batch
+):
     files = {
         "refused.csv": ["1,A,MUG,1", "2,A,MUG,-1"],
         "first.csv": ["1,A,MUG,2", "1,A,MUG,2", ",A,MUG,-1"],
@@ -70,7 +72,7 @@ def test_the_first_accepted_file_stages_an_invoice(spark, tmp_path, table, check
     assert refused.file_path.endswith("/refused.csv") and refused[1:] == (2, 0, 1, 0)
 
 
-def test_a_replayed_batch_adds_nothing_but_an_equal_line_counts(spark, table, warehouse, checkpoint):
+def test_a_replayed_batch_adds_nothing_but_equal_lines_count(spark, table, warehouse, checkpoint):
     staging, sale = table("staging", STAGING), line("1", "2011-12-01", "2012-01-05")
     staging.append(staged(spark, sale))
     stopping = replace(warehouse, rollup=StoppingTable(warehouse.rollup))
@@ -113,7 +115,7 @@ def test_hourly_revenue_survives_a_replay(spark, table, warehouse, checkpoint):
     assert bag(run(ParquetTable)) == {(datetime(2011, 3, 13, 2), "UK", 1, 1.0): 1}
 
 
-def test_features_count_an_invoice_once_across_batches_and_replays(spark, table, warehouse, checkpoint):
+def test_features_count_an_invoice_once_across_batches(spark, table, warehouse, checkpoint):
     def run(kind):
         ledger = table("ledger", summaries.INVOICE_LEDGER)
         export = table("rfm", REFRESHABLE_EXPORT, kind)

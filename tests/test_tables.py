@@ -69,7 +69,7 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, table, days,
 
 
 def test_a_replayed_write_is_skipped(table, days):
-    marks = [Progress("a", 0), Progress("a", 0), Progress("b", 0), Progress("a", 1), Progress("a", 0)]
+    marks = map(Progress, "aabaa", [0, 0, 0, 1, 0])
     assert [table.append(days(JAN), mark) for mark in marks] == [1, 0, 1, 1, 0]
 
 

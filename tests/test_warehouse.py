@@ -77,14 +77,16 @@ def test_a_full_load_builds_all_five_tables(spark, staging, warehouse):
     customers = spark.sql("SELECT customer_id, customer_country FROM dim_customer")
     assert bag(customers) == {(1, "FR"): 1, (2, "DE"): 1, (3, "UK"): 1}
     products = spark.sql("SELECT stock_code, product_desc FROM dim_product")
-    assert bag(products) == {("A", "MUG XL"): 1, ("B", None): 1, ("C", "MUG"): 1, (None, "LOOSE"): 1}
+    descriptions = {"A": "MUG XL", "B": None, "C": "MUG", None: "LOOSE"}
+    assert bag(products) == dict.fromkeys(descriptions.items(), 1)
     days = spark.sql("SELECT count(*), min(cal_date), max(cal_date) FROM dim_date").first()
     assert days == (7305, date(2010, 1, 1), date(2029, 12, 31))
     assert revenue_of(warehouse) == REVENUE
 
 
 def test_overlapping_and_repeated_loads_count_nothing_twice(staging, warehouse):
-    backfill, increment = ("backfill", "2011-12-01", "2011-12-31"), ("incremental", "2012-01-02", "2012-01-03")
+    backfill = ("backfill", "2011-12-01", "2011-12-31")
+    increment = ("incremental", "2012-01-02", "2012-01-03")
     selections = [backfill, backfill, increment, increment, (), ()]
     assert [load_star(staging, warehouse, *part) for part in selections] == [2, 0, 1, 0, 3, 0]
     assert revenue_of(warehouse) == REVENUE

@@ -28,7 +28,7 @@ def daily_series(sales: DataFrame) -> DataFrame:
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
-    """Give each calendar day its trailing week, its month so far and the same weekday a year ago."""
+    """Give each calendar day its trailing week, its month so far and that weekday a year ago."""
     series = daily_series(sales)
     # Each day is handed on to the six after it, which spares a window over the whole series.
     handed_on = series.selectExpr("sale_date", "revenue", "explode(sequence(0, 6)) AS ahead")
@@ -53,7 +53,7 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
 def revenue_anomalies(
     sales: DataFrame, weeks: int = 8, high: float = 1.5, low: float = 0.5
 ) -> DataFrame:
-    """Judge each day against the median of the same weekday in the ``weeks`` before it.
+    """Compare each day with the median of the same weekday in the ``weeks`` before it.
 
     A ``high`` day may hold a doubled load and a ``low`` one may lack a load. Days with a shorter
     history are left out.
@@ -61,7 +61,9 @@ def revenue_anomalies(
     before = Window.partitionBy(F.weekday("sale_date")).orderBy("sale_date").rowsBetween(-weeks, -1)
     earlier, revenue, usual = F.col("earlier"), F.col("revenue"), F.col("usual_revenue")
     verdict = (
-        F.when(revenue > high * usual, "high").when(revenue < low * usual, "low").otherwise("normal")
+        F.when(revenue > high * usual, "high")
+        .when(revenue < low * usual, "low")
+        .otherwise("normal")
     )
     return (
         daily_series(sales)

@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DISTINCT_BUCKET_BITS = 15
+_DISTINCT_BUCKET_BITS = 14
 _PERCENTILE_ACCURACY = 10_000
 
 
 def distinct_sketch(column: str) -> Column:
-    """Aggregate non-null values into a mergeable HyperLogLog sketch, good to about 0.6%.
+    """Aggregate non-null values into a mergeable HyperLogLog sketch, good to about 0.8%.
 
-    Values are hashed first, because the sketch takes neither doubles nor times and skips empty text.
+    Values are hashed first, since the sketch takes neither doubles nor times and skips empty text.
     """
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _DISTINCT_BUCKET_BITS)
 

@@ -50,7 +50,9 @@ def forecast_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
-def forecast_demand(sales: DataFrame, week_start: date, alphas: Sequence[float] = ALPHAS) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame, week_start: date, alphas: Sequence[float] = ALPHAS
+) -> DataFrame:
     """Forecast each product's units for the seven days from ``week_start``.
 
     Each product's weekly series, from its first sale on, is smoothed exponentially with each of
@@ -67,7 +69,7 @@ def forecast_demand(sales: DataFrame, week_start: date, alphas: Sequence[float]
             F.max("weeks_back").alias("week_count"),
             F.expr("map_from_entries(collect_list(struct(weeks_back, units))) AS sold"),
         )
-        .withColumn("series", F.expr("transform(sequence(week_count, 1), w -> coalesce(sold[w], 0))"))
+        .selectExpr("*", "transform(sequence(week_count, 1), w -> coalesce(sold[w], 0)) AS series")
     )
     fits = F.transform(F.lit(sorted(alphas)), lambda alpha: _smooth(F.col("series"), alpha))
     good_enough = F.array_min("fits.squared_error") * (1 + _EQUAL_ERRORS)

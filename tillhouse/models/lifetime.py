@@ -73,8 +73,10 @@ def _summarise(sales: DataFrame, as_of: date) -> DataFrame:
 
 
 def _with_model_terms(rows: DataFrame) -> DataFrame:
-    """Add ``still_active``: the chance of not lapsing and yet buying nothing since the last time."""
-    rows = rows.selectExpr("*", "shape / mean_rate AS scale", "lapse_odds / (1 + lapse_odds) AS lapse")
+    """Add ``still_active``: the chance of not lapsing, yet buying nothing since the last time."""
+    rows = rows.selectExpr(
+        "*", "shape / mean_rate AS scale", "lapse_odds / (1 + lapse_odds) AS lapse"
+    )
     silence = "pow((scale + age_at_last) / (scale + age), shape + repeats)"
     return rows.withColumn("still_active", F.expr(f"(1 - lapse) * {silence}"))
 

@@ -31,7 +31,7 @@ def recommend_products(
     )
     share = F.col("count") / bought.select(F.count("*")).scalar()
     priors = materialize(
-        bought.groupBy("stock_code").count().select("stock_code", (prior_purchases * share).alias("prior"))
+        bought.groupBy("stock_code").count().withColumn("prior", prior_purchases * share)
     )
     own = lookup(bought, priors, ["stock_code"]).selectExpr(
         "customer_id", "stock_code", "days + prior AS score"
@@ -47,5 +47,6 @@ def recommend_products(
     )
     # Spark applies the limit on ranks in each task before it shuffles by customer.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    ranked = scores.select("customer_id", F.row_number().over(best_first).alias("pick_no"), "stock_code")
+    pick_no = F.row_number().over(best_first).alias("pick_no")
+    ranked = scores.select("customer_id", pick_no, "stock_code")
     return ranked.where(F.col("pick_no") <= picks)

@@ -13,7 +13,9 @@ from tillhouse.schemas import RFM
 from tillhouse.session import materialize, run_together
 
 
-def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, starts: int = 3) -> DataFrame:
+def segment_customers(
+    sales: DataFrame, as_of: date, segments: int = 5, starts: int = 3
+) -> DataFrame:
     """Return each customer's features with a ``segment`` numbered from 0.
 
     K-means can settle in a poor optimum, so it runs from several ``starts`` and the best is kept.

@@ -98,7 +98,7 @@ def _segment_stripes(heads: DataFrame) -> DataFrame:
         visitors.join(hosts, ["basket", "segment"])
         .selectExpr("inline(members)", "ids", "xxhash64(basket, segment) AS salt")
         .selectExpr(
-            "id AS head", "filter(ids, other -> other > id) AS partners", "salt", "stripes", "needed"
+            "id AS head", "filter(ids, it -> it > id) AS partners", "salt", "stripes", "needed"
         )
     )
 
@@ -170,7 +170,9 @@ def _count_partners(stripes: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             partners = batch["partners"]
-            seen = pa.table({"row": pc.list_parent_indices(partners), "partner": partners.flatten()})
+            seen = pa.table(
+                {"row": pc.list_parent_indices(partners), "partner": partners.flatten()}
+            )
             counts = seen.group_by(["row", "partner"], use_threads=False).aggregate(
                 [([], "count_all")]
             )

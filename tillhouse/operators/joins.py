@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal or equally null ``keys``, keeping those columns once."""
     twins = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return rows.join(per_key.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
@@ -22,26 +23,14 @@ def _join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) ->
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``per_key``, which has at most one row per key; null where it has none."""
-    return _join(rows, per_key, keys, "left")
+    return join_on_keys(rows, per_key, keys, "left")
 
 
 def keep_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``other``."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return join_on_keys(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def drop_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose key occurs in ``other``."""
-    return _join(rows, other.select(*keys).distinct(), keys, "left_anti")
-
-
-def only_new(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Do as ``drop_keys`` does, for a ``history`` that dwarfs the ``batch``.
-
-    An anti join cannot broadcast its left side, so on its own it would shuffle every key of the
-    history. Here the batch's keys first select the few that matter. If they are small enough to
-    broadcast, that happens during the scan; if not, it shares the shuffle that makes them distinct.
-    """
-    key = F.struct(*keys).alias("key")
-    known = history.select(key).distinct().join(batch.select(key).distinct(), "key", "left_semi")
-    return _join(batch, known.select("key.*"), keys, "left_anti")
+    return join_on_keys(rows, other.select(*keys).distinct(), keys, "left_anti")

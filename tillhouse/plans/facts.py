@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import floor_time, month_keys, time_literal
-from tillhouse.operators.joins import drop_keys, keep_keys, only_new
+from tillhouse.operators.joins import drop_keys, keep_keys
+from tillhouse.operators.novelty import only_new
 from tillhouse.schemas import SALE
 from tillhouse.session import materialize
 from tillhouse.sources.parquet import ParquetTable
@@ -47,25 +48,13 @@ def to_sales_without_nulls(lines: DataFrame) -> DataFrame:
 
 
 def append_new_sales(fact: ParquetTable, lines: DataFrame) -> int:
-    """Append the valid ``lines`` whose invoice and time are not in the fact yet; count them."""
-    sales, stored = to_sales(lines), fact.snapshot()
-    if stored.folders:
-        sales = only_new(sales, stored.read().where(_within_times_of(sales)), LOAD_UNIT)
-    return fact.append(sales)
-
+    """Append the valid ``lines`` whose invoice and time are not in the fact yet; count them.
 
-def _within_times_of(sales: DataFrame) -> Column:
-    """Build a filter that lets the scan skip fact files from other times than those of ``sales``.
-
-    It goes by file statistics rather than by partition: in rows taken over from elsewhere, the
-    ``sale_date`` that chose the partition need not agree with ``invoice_date``.
+    The fact is narrowed by file statistics rather than by partition: in rows taken over from
+    elsewhere, the ``sale_date`` that chose the partition need not agree with ``invoice_date``.
     """
-    first, last, undated = sales.selectExpr(
-        "min(invoice_date)", "max(invoice_date)", "count_if(invoice_date IS NULL)"
-    ).first()
-    time = F.col("invoice_date")
-    dated = time.between(time_literal(first), time_literal(last)) if first else F.lit(False)
-    return dated | time.isNull() if undated else dated
+    sales, stored = to_sales(lines), fact.snapshot()
+    return fact.append(only_new(sales, stored.read(), LOAD_UNIT) if stored.folders else sales)
 
 
 def replace_invoices(fact: ParquetTable, lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.dates import month_start, utc_now
-from tillhouse.operators.joins import only_new
+from tillhouse.operators.novelty import only_new
 from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout
 
@@ -70,7 +70,7 @@ def refresh_rfm(sales: ParquetTable, export: ParquetTable, as_of: date | None =
 
 def _plus(totals: DataFrame, sales: DataFrame, counted: DataFrame) -> DataFrame:
     """Add ``sales`` to the ``totals`` of the ``counted`` sales. An invoice in both counts once."""
-    pair = ["customer_id", "invoice_no"]
+    pair = ["invoice_no", "customer_id"]
     invoices = sales.where("invoice_no IS NOT NULL").select(pair).distinct()
     first_seen = only_new(invoices, counted, pair).selectExpr("customer_id", "1 AS frequency")
     spend = sales.selectExpr(

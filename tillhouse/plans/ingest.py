@@ -1,17 +1,14 @@
 """Load raw CSV files into staging, behind the gate and without staging any invoice twice."""
 
 import logging
-import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import Moment, time_literal, utc_now
-from tillhouse.operators.joins import only_new
-from tillhouse.quality.gate import LoadRefused, Violations, violation_counts
+from tillhouse.operators.novelty import only_new
+from tillhouse.quality.gate import LoadRefused, Violations, count_violations
 from tillhouse.quality.rules import Rule, SuiteFailed, validate
 from tillhouse.schemas import TRACED_LINE
 from tillhouse.session import cached
@@ -21,8 +18,6 @@ from tillhouse.sources.table import Layout, Table
 
 STAGING = Layout(TRACED_LINE, month_of="ingested_at", sort_by=("invoice_no",))
 
-_MAX_SERIES = 32
-
 _log = logging.getLogger(__name__)
 
 
@@ -72,10 +67,11 @@ def ingest(
         LoadRefused: With the counts, before anything is written.
     """
     with cached(read_records(staging.spark, folder, csv_format)) as records:
-        violations, in_range = inspect_delivery(records)
+        violations = count_violations(records)
         if gate and not violations.acceptable:
             raise LoadRefused(violations)
-        return IngestResult(violations, stage_new_invoices(records, staging, in_range, at))
+        appended = staging.append(with_load_time(unstaged(records, staging), at))
+    return IngestResult(violations, appended)
 
 
 def try_ingest(
@@ -107,25 +103,14 @@ def run_intake(
         return IntakeResult(load, failure.report, suite_passed=False)
 
 
-def inspect_delivery(records: DataFrame) -> tuple[Violations, Column]:
-    """Count a delivery's violations, and build a filter that covers its invoice numbers.
+def unstaged(records: DataFrame, staging: Table) -> DataFrame:
+    """Keep the records that have an invoice number which ``staging`` does not hold."""
+    numbered = records.where("invoice_no IS NOT NULL")
+    if not staging.exists():
+        return numbered
+    return only_new(numbered, staging.values_of("invoice_no"), ["invoice_no"])
 
-    Invoices are numbered upwards in a few series, such as sales and credit notes. The filter holds
-    the delivery's range in each, which lets the scan of staging skip nearly all of its history.
-    """
-    series = F.expr(f"pmod(hash(left(invoice_no, 1), length(invoice_no)), {_MAX_SERIES})")
-    extremes = [F.min("invoice_no").alias("lowest"), F.max("invoice_no").alias("highest")]
-    summaries = records.groupBy(series).agg(*violation_counts(), *extremes).collect()
-    counts = (sum(row[count.name] for row in summaries) for count in fields(Violations))
-    ranges = (F.col("invoice_no").between(row.lowest, row.highest) for row in summaries)
-    return Violations(*counts), reduce(operator.or_, ranges, F.lit(False))
-
-
-def stage_new_invoices(
-    records: DataFrame, staging: Table, in_range: Column, at: Moment | None = None
-) -> int:
-    """Append the records of unstaged invoices, all of which satisfy ``in_range``; count them."""
-    lines = records.where("invoice_no IS NOT NULL")
-    if staging.exists():
-        lines = only_new(lines, staging.values_of("invoice_no", in_range), ["invoice_no"])
-    return staging.append(lines.withColumn("ingested_at", time_literal(at or utc_now())))
+
+def with_load_time(records: DataFrame, at: Moment | None = None) -> DataFrame:
+    """Give all records the same ``ingested_at``, by default the current time."""
+    return records.withColumn("ingested_at", time_literal(at or utc_now()))

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
-from tillhouse.operators.joins import drop_keys, keep_keys, lookup, only_new
+from tillhouse.operators.joins import drop_keys, keep_keys, lookup
+from tillhouse.operators.novelty import covering_ranges
 from tillhouse.operators.ranks import middle_values
 from tillhouse.plans.facts import is_valid_sale
 from tillhouse.schemas import RAW_LINE
 from tillhouse.session import materialize
 
 _SAME_SALE = ["invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price"]
+# The columns that should be the same throughout an invoice, with the names of their counts.
+_HEADER_COUNTS = {
+    "ingested_at": "loads",
+    "customer_id": "customers",
+    "country": "countries",
+    "invoice_date": "invoice_times",
+}
 
 
 def skipped_corrections(records: DataFrame, staged: DataFrame) -> DataFrame:
@@ -21,12 +29,15 @@ def skipped_corrections(records: DataFrame, staged: DataFrame) -> DataFrame:
     The ingest drops every line of a staged invoice, so corrections and late lines are lost.
     Returns each such record once, with its ``deliveries`` and ``first_arrived_at``.
     """
-    delivered = (
+    delivered = materialize(
         records.where("invoice_no IS NOT NULL")
         .groupBy(RAW_LINE.names)
         .agg(F.count("*").alias("deliveries"), F.min("arrived_at").alias("first_arrived_at"))
     )
-    return keep_keys(only_new(delivered, staged, RAW_LINE.names), staged, ["invoice_no"])
+    key = ["invoice_no"]
+    nearby = staged.where(covering_ranges(delivered, key)).select(RAW_LINE.names)
+    same_invoices = materialize(keep_keys(nearby, delivered, key))
+    return drop_keys(keep_keys(delivered, same_invoices, key), same_invoices, RAW_LINE.names)
 
 
 def arrival_lags(staged: DataFrame) -> DataFrame:
@@ -107,28 +118,24 @@ def inconsistent_invoices(staged: DataFrame) -> DataFrame:
     """List invoices that repeat lines, came in several loads, or disagree with themselves.
 
     Null counts as a value of its own. Lines are reduced to their invoice's variants first, so the
-    three distinct counts work on about one row per invoice.
+    distinct counts work on about one row per invoice.
     """
     lines = staged.where("invoice_no IS NOT NULL")
-    variants = (
+    variants = lines.groupBy("invoice_no", *_HEADER_COUNTS).agg(F.count("*").alias("lines"))
+    repeats = (
         lines.groupBy(RAW_LINE.names)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("invoice_no", "customer_id", "country", "invoice_date")
-        .agg(F.sum("copies").alias("lines"), F.count("*").alias("distinct_lines"))
+        .agg(F.expr("count(*) - 1 AS repeats"), F.min("ingested_at").alias("ingested_at"))
+        .where("repeats > 0")
     )
-    invoices = variants.groupBy("invoice_no").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(lines - distinct_lines) AS repeated_lines"),
-        F.expr("count(DISTINCT struct(customer_id)) AS customers"),
-        F.expr("count(DISTINCT struct(country)) AS countries"),
-        F.expr("count(DISTINCT struct(invoice_date)) AS invoice_times"),
-    )
-    loads = lines.groupBy("invoice_no").agg(F.count_distinct("ingested_at").alias("loads"))
-    counts = ["loads", "customers", "countries", "invoice_times"]
     return (
-        invoices.join(loads, "invoice_no")
-        .where((F.col("repeated_lines") > 0) | (F.greatest(*counts) > 1))
-        .select("invoice_no", "line_count", "repeated_lines", *counts)
+        variants.unionByName(repeats, allowMissingColumns=True)
+        .groupBy("invoice_no")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.zeroifnull(F.sum("repeats")).alias("repeated_lines"),
+            *(F.count_distinct(F.struct(of)).alias(name) for of, name in _HEADER_COUNTS.items()),
+        )
+        .where((F.col("repeated_lines") > 0) | (F.greatest(*_HEADER_COUNTS.values()) > 1))
     )
 
 

@@ -66,7 +66,8 @@ def rules_from_table(rule_rows: DataFrame) -> list[Rule]:
 
 def _translate(expectation: dict[str, Any]) -> dict[str, Any]:
     kind = expectation["expectation_type"]
-    entry = {_EXPECTATION_ARGUMENTS.get(key, key): arg for key, arg in expectation["kwargs"].items()}
+    arguments = expectation["kwargs"]
+    entry = {_EXPECTATION_ARGUMENTS.get(name, name): value for name, value in arguments.items()}
     if column := entry.get("checked_column"):
         entry["checked_column"] = re.sub("(?<=[a-z])(?=[A-Z])", "_", column).lower()
     if type_name := entry.get("type_name"):

@@ -88,7 +88,7 @@ def validate_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "suite_name",
         "evaluated",
         "unexpected",
-        "CASE success WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'invalid' END AS status",
+        "nvl2(success, IF(success, 'passed', 'failed'), 'invalid') AS status",
         "suite_success",
     )
 

@@ -25,7 +25,7 @@ from tillhouse.streaming.warehouse import feed_dimensions
 
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all raw files in order of arrival, gating each; return the new lines and their files."""
+    """Ingest all raw files in order of arrival, gating each; return the new lines with files."""
     lines = read_extract(spark, data_dir, "landing_lines")
     files = materialize(archived_files(lines))
     staging, refusals = existing_staging(spark, data_dir), empty_table(spark, "refusals", REFUSALS)
@@ -119,7 +119,7 @@ def stream_country_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFra
     customers.replace(CUSTOMERS.from_inserts(read_extract(spark, data_dir, "stored_customers")))
     report = empty_table(spark, "hourly_revenue", summaries.HOURLY_REPORT)
     Replay(read_extract(spark, data_dir, "stored_facts")).run_with_restart(
-        lambda sales, checkpoint: summaries.keep_hourly_revenue(sales, customers, report, checkpoint)
+        lambda rows, checkpoint: summaries.keep_hourly_revenue(rows, customers, report, checkpoint)
     )
     return report.read()
 

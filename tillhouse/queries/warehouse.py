@@ -17,7 +17,7 @@ from tillhouse.plans.facts import (
     to_sales,
     to_sales_without_nulls,
 )
-from tillhouse.plans.rollup import ROLLUP, add_load, daily_revenue
+from tillhouse.plans.rollup import ROLLUP, add_load, daily_revenue, refresh_rollup
 from tillhouse.plans.selection import select_lines
 from tillhouse.plans.warehouse import load_passing_days, load_star, restate_invoices
 from tillhouse.quality.suites import standard_suite
@@ -157,6 +157,7 @@ def fact_restate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every stored invoice that staging still holds; return each before and after."""
     warehouse = empty_warehouse(spark)
     warehouse.fact.append(read_extract(spark, data_dir, "stored_facts"))
+    refresh_rollup(warehouse.rollup, warehouse.fact)
     return restate_invoices(read_extract(spark, data_dir, "staged_lines"), warehouse)
 
 

@@ -72,6 +72,15 @@ REJECTED_LINE = _schema(*STAGED_LINE, reason=_TEXT)
 REFUSED_FILE = _schema(
     file_path=_TEXT, record_count=_BIGINT, null_invoice=_BIGINT, neg_qty=_BIGINT, neg_price=_BIGINT
 )
+GATE_VERDICT = _schema(
+    folder=_TEXT,
+    record_count=_BIGINT,
+    null_invoice=_BIGINT,
+    neg_qty=_BIGINT,
+    neg_price=_BIGINT,
+    accepted=_BOOLEAN,
+    appended=_BIGINT,
+)
 LOAD_VIOLATIONS = _schema(
     ingested_at=_TIME,
     line_count=_BIGINT,

@@ -4,14 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,8 @@ _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_working_folders: WeakKeyDictionary[SparkSession, Folder] = WeakKeyDictionary()
+_working_folders: dict[tuple[str, str], OwnFolder] = {}
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,13 +71,12 @@ def shared_folder(spark: SparkSession) -> str:
     return named or tempfile.gettempdir()
 
 
-def _working_folder(spark: SparkSession) -> Folder:
-    """Return the session's own subfolder of the shared folder, made on first use."""
-    if spark not in _working_folders:
-        shared = Folder(spark, shared_folder(spark))
-        path = shared.make(f"tillhouse-{uuid.uuid4().hex}", temporary=True)
-        _working_folders[spark] = Folder(spark, path)
-    return _working_folders[spark]
+def _working_folder(spark: SparkSession) -> OwnFolder:
+    """Return the application's own subfolder of the shared folder, made on first use."""
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _working_folders:
+        _working_folders[application, shared] = OwnFolder(spark, shared)
+    return _working_folders[application, shared]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -88,12 +88,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, safe from the loss of executors.
 
     Unlike a checkpoint, a table is read by column and has a known size. Spark can therefore
-    broadcast it if it is small, before the other side of a join has been shuffled.
+    broadcast it if it is small, before the other side of a join has been shuffled. The table lasts
+    until the application ends, or the enclosing ``short_lived_tables`` block does.
     """
     spark = rows.sparkSession
-    path = _working_folder(spark) / f"rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _working_folder(spark), f"rows-{uuid.uuid4().hex}"
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove, name)
+    rows.write.parquet(folder / name)
+    return spark.read.schema(rows.schema).parquet(folder / name)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 @contextmanager
@@ -112,5 +123,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step runs to its end before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, in_session(step)) for step in steps]
     return [run.result() for run in runs]

@@ -1,5 +1,7 @@
 """The few file system calls that DataFrame readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,7 +37,7 @@ class Folder:
         return sorted(name for name in names if not is_hidden(name))
 
     def has_files(self, subfolder: str = "") -> bool:
-        """Tell whether there is a file at any depth, other than those that Spark treats as hidden."""
+        """Tell whether there is a file at any depth that Spark does not treat as hidden."""
         if not self.exists(subfolder):
             return False
         for entry in self._files.listStatus(self._at(subfolder)):
@@ -67,11 +69,20 @@ class Folder:
         if not renamed or self.exists(f"{name}/{draft.rpartition('/')[2]}"):
             raise FileExistsError(f"could not publish {self / name}; is another job writing?")
 
-    def make(self, name: str, temporary: bool = False) -> str:
-        """Make a new subfolder and return its path. A ``temporary`` one ends with the application."""
-        if self.exists(name):
-            raise FileExistsError(self / name)
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder for working files. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}")
+        self.make("")
+        self._files.deleteOnExit(self._at(""))
+
+    def make(self, name: str) -> str:
+        """Make a subfolder and return its path."""
         self._files.mkdirs(self._at(name))
-        if temporary:
-            self._files.deleteOnExit(self._at(name))
         return self / name
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that is no longer needed."""
+        self._files.delete(self._at(name), True)

@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -84,8 +84,12 @@ class JdbcTable(Table):
         self._is_derby = url.startswith("jdbc:derby:")
 
     def query(self, sql: str) -> DataFrame:
-        """Have the database run ``sql``, and read its answer."""
-        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=self.properties)
+        """Have the database run exactly ``sql``, and read its answer.
+
+        Later filters stay in Spark, because the database may compare text differently.
+        """
+        properties = {**self.properties, "pushDownPredicate": "false"}
+        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=properties)
 
     def exists(self) -> bool:
         try:
@@ -101,7 +105,7 @@ class JdbcTable(Table):
             self.url, self.name, predicates=self._scan_ranges(), properties=self.properties
         )
 
-    def distinct_text(self, column: str) -> DataFrame:
+    def values_of(self, column: str) -> DataFrame:
         """Ask the database for the distinct non-null values of a text column.
 
         SQL lets a database ignore trailing spaces when it compares, so lengths are compared too.
@@ -113,10 +117,6 @@ class JdbcTable(Table):
             f"FROM {self.name} WHERE {quoted} IS NOT NULL"
         ).select(column)
 
-    def values_of(self, column: str, wanted: Column) -> DataFrame:
-        # ``wanted`` is not passed on, because the database may order text differently from Spark.
-        return self.distinct_text(column)
-
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` all at once and exactly once, creating the table if it is absent.
 

@@ -155,7 +155,9 @@ class ParquetTable(Table):
             raise ValueError(f"{self.folder.path} holds something other than a ParquetTable")
         return max(map(int, names), default=0)
 
-    def _publish(self, rows: DataFrame, kind: str, kept: Snapshot, progress: Progress | None) -> int:
+    def _publish(
+        self, rows: DataFrame, kind: str, kept: Snapshot, progress: Progress | None
+    ) -> int:
         if progress and not progress.repeatable and kept.has_reached(progress):
             return 0
         draft, name = f"_draft-{uuid.uuid4().hex}", f"{kept.version + 1:08d}"

@@ -83,9 +83,9 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent, and return their number."""
 
-    def values_of(self, column: str, wanted: Column) -> DataFrame:
-        """Return one column, holding at least each of its values for which ``wanted`` is true."""
-        return self.read().select(column).where(wanted)
+    def values_of(self, column: str) -> DataFrame:
+        """Return the non-null values of a text column, each at least once."""
+        return self.read().select(column).where(F.isnotnull(column))
 
 
 class ContinuedTable(Table):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import drop_keys, keep_keys
-from tillhouse.plans.ingest import inspect_delivery, stage_new_invoices
+from tillhouse.plans.ingest import unstaged, with_load_time
 from tillhouse.quality.gate import no_negatives, violation_counts
 from tillhouse.schemas import REFUSED_FILE
+from tillhouse.session import materialize
 from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout, Table
 from tillhouse.streaming.runner import for_each_batch
@@ -27,18 +28,17 @@ def ingest_arrivals(
     """
 
     def ingest_batch(batch: DataFrame, progress: Progress) -> None:
-        violations, in_range = inspect_delivery(batch)
-        if not violations.acceptable:
-            counts = batch.groupBy("file_path").agg(*violation_counts())
-            refused = counts.where(~no_negatives())
+        counts = batch.groupBy("file_path").agg(*violation_counts())
+        refused = materialize(counts.where(~no_negatives()))
+        if not refused.isEmpty():
             refusals.append(refused, progress)
-            batch = drop_keys(batch, refused, ["file_path"])
-        stage_new_invoices(_first_deliveries(batch), staging, in_range)
+        first_file = F.min(F.struct("arrived_at", "file_path"))["file_path"]
+        sources = (
+            drop_keys(batch, refused, ["file_path"])
+            .groupBy("invoice_no")
+            .agg(first_file.alias("file_path"))
+        )
+        new_lines = keep_keys(unstaged(batch, staging), sources, ["invoice_no", "file_path"])
+        staging.append(with_load_time(new_lines))
 
     return for_each_batch(records, checkpoint, ingest_batch)
-
-
-def _first_deliveries(records: DataFrame) -> DataFrame:
-    first_file = F.min(F.struct("arrived_at", "file_path"))["file_path"]
-    firsts = records.groupBy("invoice_no").agg(first_file.alias("file_path"))
-    return keep_keys(records, firsts, ["invoice_no", "file_path"])

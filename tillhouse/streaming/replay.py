@@ -26,7 +26,10 @@ class Replay:
         dealt.write.partitionBy("batch").parquet(self._folder / "held")
         self._held = self._folder.names("held")
         files = max((len(self._folder.names(f"held/{name}")) for name in self._held), default=1)
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
+        # Streaming state is never coalesced, and each of its partitions writes files in each batch.
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+        reader = session.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
         self._stream = reader.parquet(self._folder / "released-*")
 
     def advance(self, job: Job, hold_back: int = 0) -> None:

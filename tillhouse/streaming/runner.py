@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.session import cached
+from tillhouse.session import cached, short_lived_tables
 from tillhouse.sources.parquet import Progress
 
 
@@ -22,7 +22,7 @@ def for_each_batch(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with short_lived_tables(), cached(batch):
             handle(batch, Progress(f"stream {checkpoint}", batch_id))
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
