@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.rows import bag, line, staged
+from tillhouse.plans.warehouse import Warehouse, load_star
 from tillhouse.queries.workspace import unique_name
 from tillhouse.schemas import STAGED_LINE
 from tillhouse.sources.jdbc import JdbcTable, working_database
@@ -45,6 +46,13 @@ def test_distinct_values_respect_case_and_trailing_spaces(spark, table):
     assert bag(table.values_of("invoice_no")) == dict.fromkeys(numbers[:-1], 1)
 
 
+def test_the_star_schema_loads_from_a_database(spark, table, tmp_path):
+    table.append(staged(spark, line("1", None, "2012-01-01"), line("2", None, "2012-01-02")))
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    load_star(table, warehouse, "incremental", "2012-01-01", "2012-01-02")
+    assert bag(warehouse.fact.read(), "invoice_no") == {"1": 1}
+
+
 def test_a_task_that_commits_twice_adds_its_rows_once(spark, table, monkeypatch):
     write_rows, repeats = table.write_rows, [2]
 

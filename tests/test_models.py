@@ -116,7 +116,7 @@ def test_segments_are_stable_and_close_to_the_best_of_many_starts(spark, data_di
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_few_kinds_of_customer_get_a_segment_each(spark, kinds):
-    prices = [1.0] * 60 + [1.0 + kind for kind in range(kinds)]
+    prices = [1.0] * 60 + [1.0 + 100.0**-kind for kind in range(1, kinds)]
     lines = [line("1", "2011-01-01", customer_id=n, unit_price=p) for n, p in enumerate(prices)]
     found = bag(segment_customers(to_sales(staged(spark, *lines)), AS_OF), "monetary", "segment")
     assert len(found) == len({segment for _, segment in found}) == kinds

@@ -72,6 +72,16 @@ def test_the_first_accepted_file_stages_an_invoice(
     assert refused.file_path.endswith("/refused.csv") and refused[1:] == (2, 0, 1, 0)
 
 
+def test_a_file_with_an_old_modification_time_is_not_missed(spark, tmp_path, table, checkpoint):
+    staging, refusals = table("staging", STAGING), table("refusals", REFUSALS)
+    for name, modified in [("new", None), ("old", (10**9, 10**9))]:
+        write_csv(tmp_path / f"raw/{name}.csv", f"{name},A,MUG,1")
+        os.utime(tmp_path / f"raw/{name}.csv", modified)
+        records = stream_records(spark, str(tmp_path / "raw"))
+        drain(ingest_arrivals(records, staging, refusals, checkpoint))
+    assert bag(staging.read(), "invoice_no") == {"new": 1, "old": 1}
+
+
 def test_a_replayed_batch_adds_nothing_but_equal_lines_count(spark, table, warehouse, checkpoint):
     staging, sale = table("staging", STAGING), line("1", "2011-12-01", "2012-01-05")
     staging.append(staged(spark, sale))

@@ -28,6 +28,21 @@ def table(spark, tmp_path):
     return ParquetTable(spark, str(tmp_path / "table"), ROLLUP)
 
 
+def test_writes_are_whole_even_without_atomic_renames(table, days, tmp_path):
+    stopping = StoppingTable(table)
+    table.folder.renames_atomically = stopping.folder.renames_atomically = False
+    table.append(days(JAN))
+    with pytest.raises(DrillStop):
+        stopping.append(days(*[FEB] * 20))
+    assert list(tmp_path.glob("table/00000002/*/*/*.parquet"))
+    assert bag(table.read(), "sale_date") == {JAN: 1}
+
+    table.append(days(FEB))
+    assert bag(table.read(), "sale_date") == {JAN: 1, FEB: 1}
+    with pytest.raises(ValueError, match="unfinished writes"):
+        table.stream()
+
+
 def test_a_new_table_is_absent_and_reads_as_empty(table, days):
     assert not table.exists()
     assert table.read().dtypes == days().dtypes

@@ -32,15 +32,19 @@ def segment_customers(
         for name, mean, spread in zip(LOG_MEASURES, means, spreads, strict=True)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    attempts = (
-        partial(KMeans(k=segments, seed=seed, tol=1e-3, maxIter=100).fit, points)
-        for seed in range(starts)
-    )
-    best = min(run_together(sales.sparkSession, *attempts), key=_shortfall)
-    return best.transform(points).select(*RFM.names, F.col("prediction").alias("segment"))
-
-
-def _shortfall(model: KMeansModel) -> tuple[int, float]:
-    """Order models by the segments they use, most first, and then by their cost."""
-    summary = model.summary
-    return -sum(size > 0 for size in summary.clusterSizes), summary.trainingCost
+    model = _best_model(points, segments, starts, seeding_steps=2)
+    if _segments_used(model) < segments:
+        # Quick seeding can miss rare points that lie very close to others.
+        model = _best_model(points, segments, starts, seeding_steps=2 * segments)
+    return model.transform(points).select(*RFM.names, F.col("prediction").alias("segment"))
+
+
+def _best_model(points: DataFrame, segments: int, starts: int, seeding_steps: int) -> KMeansModel:
+    settings = {"k": segments, "initSteps": seeding_steps, "tol": 1e-3, "maxIter": 100}
+    attempts = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts))
+    models = run_together(points.sparkSession, *attempts)
+    return min(models, key=lambda model: (-_segments_used(model), model.summary.trainingCost))
+
+
+def _segments_used(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)

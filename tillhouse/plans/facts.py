@@ -13,6 +13,7 @@ from tillhouse.session import materialize
 from tillhouse.sources.parquet import ParquetTable
 from tillhouse.sources.table import Layout, Table
 
+# One partition per month, with files sorted by customer, product, day and invoice.
 FACT = Layout(
     SALE, month_of="sale_date", sort_by=("customer_id", "stock_code", "sale_date", "invoice_no")
 )

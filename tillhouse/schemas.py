@@ -29,6 +29,7 @@ def _schema(*inherited: StructField, **columns: DataType) -> StructType:
     return StructType([*inherited, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+# The fields of a raw CSV record, in the order in which they are written.
 RAW_LINE = _schema(
     invoice_no=_TEXT,
     stock_code=_TEXT,
@@ -42,6 +43,7 @@ RAW_LINE = _schema(
 STAGED_LINE = _schema(*RAW_LINE, ingested_at=_TIME)
 TRACED_LINE = _schema(*STAGED_LINE, file_path=_TEXT)
 
+# The star schema. The dimensions keep the times of the line that set each row.
 SALE = _schema(
     invoice_no=_TEXT,
     customer_id=_BIGINT,
@@ -58,6 +60,7 @@ CUSTOMER = _schema(
 PRODUCT = _schema(stock_code=_TEXT, product_desc=_TEXT, ingested_at=_TIME, invoice_date=_TIME)
 CALENDAR_DAY = _schema(cal_date=_DATE)
 
+# Summaries of the fact.
 DAILY_REVENUE = _schema(sale_date=_DATE, revenue=_DOUBLE)
 HOURLY_REVENUE = _schema(
     hour_start=_TIME, customer_country=_TEXT, line_count=_BIGINT, revenue=_DOUBLE
@@ -67,6 +70,7 @@ RFM = _schema(customer_id=_BIGINT, recency_days=_INT, frequency=_BIGINT, monetar
 REFRESHABLE_RFM = _schema(*RFM, last_purchase=_TIME)
 RFM_SNAPSHOT = _schema(StructField("snapshot_date", _DATE), *RFM)
 
+# Quality reports.
 FLAWED_RECORD = _schema(file_path=_TEXT, line_no=_BIGINT, line_text=_TEXT, reason=_TEXT)
 REJECTED_LINE = _schema(*STAGED_LINE, reason=_TEXT)
 REFUSED_FILE = _schema(
@@ -91,6 +95,7 @@ LOAD_VIOLATIONS = _schema(
     no_negatives=_BOOLEAN,
 )
 
+# Extracts from other systems.
 LANDING_LINE = _schema(file_path=_TEXT, line_no=_BIGINT, arrived_at=_TIME, line_text=_TEXT)
 CUSTOMER_INSERT = _schema(customer_id=_BIGINT, customer_country=_TEXT, loaded_at=_TIME)
 PRODUCT_INSERT = _schema(stock_code=_TEXT, product_desc=_TEXT, loaded_at=_TIME)

@@ -4,6 +4,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for a file source. By default it skips subfolders, and as a stream it also skips any file
+# that arrives with a modification time more than a week old.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+# The file systems that rename a folder in one step. Object stores copy it file by file.
+_HIERARCHICAL_SCHEMES = {"file", "hdfs", "viewfs", "abfs", "abfss"}
+
 
 def is_hidden(name: str) -> bool:
     """Tell whether Spark's readers pass over a file or folder of this name."""
@@ -18,6 +25,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
+        self.renames_atomically = self._files.getUri().getScheme() in _HIERARCHICAL_SCHEMES
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

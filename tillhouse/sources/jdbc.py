@@ -1,4 +1,4 @@
-"""Tables in a relational database, reached through JDBC."""
+"""Tables in a relational database, reached through JDBC. The SQL suits PostgreSQL and Derby."""
 
 import uuid
 from bisect import bisect_left
@@ -64,6 +64,8 @@ class JdbcTable(Table):
         properties: Credentials and any other options of Spark's JDBC source.
     """
 
+    reads_are_stable = False
+
     def __init__(
         self,
         spark: SparkSession,

@@ -1,26 +1,27 @@
 """Parquet tables whose writes appear whole or not at all.
 
 Plain Parquet has no transactions: a stopped append leaves half an invoice behind, and a failed
-overwrite leaves nothing. So each write goes to a draft folder and is published by one rename::
+overwrite leaves nothing. So each write gets a new folder, and counts once its list is there::
 
     fact_sales/00000001/appended/yyyymm=201011/part-....parquet
     fact_sales/00000002/replaced/yyyymm=201011/part-....parquet
     fact_sales/00000002/_contents.json      the folders that make up the table after write 2
 
-Published files are never changed or removed, so a running query keeps its view of the table.
-The file system must rename folders atomically, and a table has one writer at a time.
+Where folders can be renamed atomically, the write happens under a hidden draft name, so that
+streams do not see it early either. Finished files are never changed or removed, and a running query
+keeps its view of the table. A table has one writer at a time.
 """
 
 import json
 import uuid
 from collections import Counter
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillhouse.sources.files import Folder
-from tillhouse.sources.table import MONTH, Layout, Months, Table
+from tillhouse.sources.files import EVERY_FILE, Folder
+from tillhouse.sources.table import MONTH, Layout, Months, Table, no_rows
 
 _CONTENTS = "_contents.json"
 _APPENDED = "appended"
@@ -46,14 +47,17 @@ def _month_of(folder: str) -> int | None:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders that made up a table after its write number ``version``."""
+    """The folders that made up a table after its write number ``version``.
+
+    ``later - earlier`` is what was written in between, and ``earlier - later`` what was replaced.
+    """
 
     table: "ParquetTable"
     version: int
     folders: frozenset[str]
     progress: dict[str, int]
 
-    def __sub__(self, other: "Snapshot") -> "Snapshot":
+    def __sub__(self, other: Self) -> Self:
         return replace(self, folders=self.folders - other.folders)
 
     @property
@@ -76,22 +80,17 @@ class Snapshot:
         reached = self.progress.get(progress.source)
         return reached is not None and reached >= progress.position
 
-    def only(self, months: Months | None) -> "Snapshot":
+    def only(self, months: Months | None) -> Self:
         """Narrow the snapshot to ``months``; ``None`` keeps them all."""
-        if months is None:
+        if months is None or not self.table.layout.month_of:
             return self
         return replace(self, folders=frozenset(f for f in self.folders if _month_of(f) in months))
 
     def read(self, months: Months | None = None) -> DataFrame:
         """Scan the given ``months``, without listing the files of any other."""
-        reader = self.table.spark.read.schema(self.table.layout.schema)
+        spark, schema = self.table.spark, self.table.layout.schema
         paths = self.only(months).paths
-        return reader.parquet(*paths) if paths else _no_rows(self.table)
-
-
-def _no_rows(table: "ParquetTable") -> DataFrame:
-    columns = (f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in table.layout.schema)
-    return table.spark.range(1).selectExpr(*columns).limit(0)
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 class ParquetTable(Table):
@@ -105,35 +104,34 @@ class ParquetTable(Table):
     def snapshot(self, version: int | None = None) -> Snapshot:
         """Return the table as it is now, or as it was at ``version``. Version 0 is empty."""
         if version is None:
-            version = self._latest_version()
+            version = self._last_finished(self._started_writes())
         if version == 0:
             return Snapshot(self, 0, frozenset(), {})
         contents = json.loads(self.folder.read_text(f"{version:08d}/{_CONTENTS}"))
         return Snapshot(self, version, frozenset(contents["folders"]), contents["progress"])
 
     def exists(self) -> bool:
-        return self._latest_version() > 0
+        return self._last_finished(self._started_writes()) > 0
 
     def read(self, months: Months | None = None) -> DataFrame:
         return self.snapshot().read(months)
 
     def stream(self, **options: str) -> DataFrame:
         """Follow the table's appends as a stream. Rows written by ``replace`` are not new rows."""
-        reader = self.spark.readStream.schema(self.layout.schema)
-        reader = reader.options(recursiveFileLookup="true", **options)
+        if not self.folder.renames_atomically:
+            raise ValueError(f"a stream over {self.folder.path} would see unfinished writes")
+        reader = self.spark.readStream.schema(self.layout.schema).options(**EVERY_FILE | options)
         return reader.parquet(self.folder / f"[0-9]*/{_APPENDED}")
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Add ``rows``, unless ``progress`` shows them to be there, and return their number."""
-        current = self.snapshot()
-        return self._publish(rows, _APPENDED, current, progress)
+        return self._publish(rows, _APPENDED, None, progress)
 
     def replace(
         self, rows: DataFrame, months: Months | None = None, progress: Progress | None = None
     ) -> int:
         """Put ``rows`` in place of the whole table or of ``months``. They may be read from it."""
-        current = self.snapshot()
-        return self._publish(rows, _REPLACED, current - current.only(months), progress)
+        return self._publish(rows, _REPLACED, months, progress)
 
     def compact(self, max_pieces: int = 1) -> Months:
         """Rewrite each month that more than ``max_pieces`` writes added to; return those months."""
@@ -149,25 +147,35 @@ class ParquetTable(Table):
         self.layout.writer(rows, written).parquet(path)
         return written.get["rows"]
 
-    def _latest_version(self) -> int:
+    def _started_writes(self) -> list[int]:
         names = self.folder.names()
         if not all(name.isdigit() for name in names):
             raise ValueError(f"{self.folder.path} holds something other than a ParquetTable")
-        return max(map(int, names), default=0)
+        return sorted(map(int, names))
+
+    def _last_finished(self, started: list[int]) -> int:
+        finished = (n for n in reversed(started) if self.folder.exists(f"{n:08d}/{_CONTENTS}"))
+        return next(finished, 0)
 
     def _publish(
-        self, rows: DataFrame, kind: str, kept: Snapshot, progress: Progress | None
+        self, rows: DataFrame, kind: str, months: Months | None, progress: Progress | None
     ) -> int:
-        if progress and not progress.repeatable and kept.has_reached(progress):
+        started = self._started_writes()
+        current = self.snapshot(self._last_finished(started))
+        if progress and not progress.repeatable and current.has_reached(progress):
             return 0
-        draft, name = f"_draft-{uuid.uuid4().hex}", f"{kept.version + 1:08d}"
+
+        name = f"{max(started, default=0) + 1:08d}"
+        draft = f"_draft-{uuid.uuid4().hex}" if self.folder.renames_atomically else name
         row_count = self.write_files(rows, self.folder / f"{draft}/{kind}")
+
+        kept = current if kind == _APPENDED else current - current.only(months)
+        added = {f"{name}/{kind}"}
         if self.layout.month_of:
             added = {f"{name}/{kind}/{month}" for month in self.folder.names(f"{draft}/{kind}")}
-        else:
-            added = {f"{name}/{kind}"}
         reached = {progress.source: progress.position} if progress else {}
         contents = {"folders": sorted(kept.folders | added), "progress": kept.progress | reached}
         self.folder.write_text(f"{draft}/{_CONTENTS}", json.dumps(contents, indent=1))
-        self.folder.publish(draft, name)
+        if draft != name:
+            self.folder.publish(draft, name)
         return row_count

@@ -22,6 +22,12 @@ def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return an empty DataFrame that the optimizer knows to be empty."""
+    nulls = spark.range(1).selectExpr(*(f"NULL AS {name}" for name in schema.names))
+    return cast_to(nulls, schema).limit(0)
+
+
 def in_months(months: Months) -> Column:
     """Select ``months`` by the partition column."""
     dated = F.col(MONTH).isin([month for month in months if month is not None])
@@ -67,9 +73,14 @@ class Layout:
 
 
 class Table(ABC):
-    """A table that jobs can scan and append to, wherever it is kept."""
+    """A table that jobs can scan and append to, wherever it is kept.
+
+    Attributes:
+        reads_are_stable: Whether the result of ``read`` keeps its rows while the table changes.
+    """
 
     spark: SparkSession
+    reads_are_stable = True
 
     @abstractmethod
     def exists(self) -> bool:
