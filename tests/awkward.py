@@ -117,7 +117,7 @@ def _code(draw: random.Random) -> str | None:
 def _lines(draw: random.Random, start: datetime) -> list[tuple]:
     lines = []
     for number in range(120):
-        invoice = _mostly(draw, f"{start.year}-{number}", _TEXTS)
+        invoice = _mostly(draw, f"{start.year}{number:03d}", _TEXTS)
         time = _mostly(draw, start + timedelta(hours=12 * draw.randrange(280)), _TIMES, 0.25)
         customer = _mostly(draw, max(1, draw.randrange(-15, 30)), _CUSTOMERS)
         for _ in range(150 if number == 50 else draw.randrange(1, 8)):
@@ -165,6 +165,7 @@ def _landing(draw: random.Random, staged: list[tuple]) -> list[tuple]:
         "returns/1/a.csv": ["header", "C1,P1,MUG,-1,2012-04-01,1,1,UK", *some(offered)],
         "only a header/a.csv": ["header"],
     }
+    files["daily/3/resent.csv"] = ["another header", *reversed(_ODD_LINES[1:])]
     arrivals = [datetime(2012, 4, 1), datetime(2012, 4, 15), datetime(2012, 5, 20)]
     return [
         (path, line_no, _mostly(draw, arrivals[place % 3], [datetime(2012, 5, 25)]), text)

@@ -137,6 +137,13 @@ def test_lifetime_value_predicts_unseen_spend_better_than_the_past_rate(spark, l
     assert returned[True] > 2 * returned[False]
 
 
+def test_the_most_loyal_customer_is_expected_to_keep_spending(spark, large_dir):
+    sales, horizon = read_extract(spark, large_dir, "stored_facts"), (AS_OF - TRAINED_AT).days
+    found = by_customer(lifetime_values(sales, TRAINED_AT, horizon).toArrow())
+    loyal = found.purchase_days.idxmax()
+    assert 0.5 < found.horizon_value[loyal] / training_set(large_dir)[1][loyal] < 2
+
+
 def test_lifetime_values_are_finite_and_within_bounds(spark, data_dir):
     found = by_customer(predictions.customer_lifetime_value(spark, data_dir).toArrow())
     assert found.index.equals(features_between(data_dir, date.min, AS_OF).index)

@@ -17,12 +17,24 @@ _EQUAL_ERRORS = 1e-9
 def forecast_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
     """Forecast the ``days`` after the last sale from a common trend and a level per weekday.
 
-    The least-squares slope is the pooled slope within weekdays, so the fit is two aggregates.
     A history of less than two weeks gives no forecast.
     """
+    return _extrapolate(daily_series(sales), days)
+
+
+def backtest_revenue(sales: DataFrame, days: int = 28) -> DataFrame:
+    """Forecast the last ``days`` from those before them, and show what each really brought."""
+    series = daily_series(sales)
+    cutoff = series.select(F.date_sub(F.max("sale_date"), days)).scalar()
+    forecasts = _extrapolate(series.where(F.col("sale_date") <= cutoff), days)
+    actuals = series.selectExpr("sale_date AS forecast_date", "revenue")
+    return forecasts.join(actuals, "forecast_date")
+
+
+def _extrapolate(series: DataFrame, days: int) -> DataFrame:
+    """Fit by least squares in two aggregates: the slope is the pooled slope within weekdays."""
     weekdays = (
-        daily_series(sales)
-        .withColumn("day", F.unix_date("sale_date"))
+        series.withColumn("day", F.unix_date("sale_date"))
         .groupBy(F.weekday("sale_date").alias("weekday"))
         .agg(
             F.count("*").alias("n"),

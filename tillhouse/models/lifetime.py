@@ -1,9 +1,9 @@
 """Customer lifetime value by a buy-until-you-lapse model.
 
-While active, a customer buys on random days at a rate of their own, and rates follow a gamma
-distribution. After any such day the customer may lapse for good. This is the model of Fader, Hardie
-and Lee, "Counting Your Customers the Easy Way" (2005), with one lapse chance for everybody that
-also applies after the first purchase.
+While active, a customer buys on random days at a rate of their own, and after each such day may
+lapse for good with a chance of their own. Rates follow a gamma and chances a beta distribution.
+This is the model of Fader, Hardie and Lee, "Counting Your Customers the Easy Way" (2005), as
+modified by Batislam, Denizel and Filiztekin (2007) to allow lapsing after the first purchase.
 """
 
 import math
@@ -16,8 +16,10 @@ from tillhouse.models.history import purchases_before
 from tillhouse.session import materialize
 
 _DAYS_PER_YEAR = 365.25
-_FIRST_GUESS = {"shape": 1.0, "mean_rate": 0.02, "lapse_odds": 0.05}
+# The shape and the mean of each distribution; the mean chance of lapsing is given as odds.
+_FIRST_GUESS = {"shape": 1.0, "mean_rate": 0.02, "lapse_shape": 1.0, "lapse_odds": 0.05}
 _SEARCH_STEPS = (1.5, 0.75, 0.4, 0.2, 0.1)
+_FIT_TASKS = 16
 
 
 def lifetime_values(
@@ -42,7 +44,7 @@ def lifetime_values(
         }
     )
     daily_spend = F.expr("active_probability * spend_per_purchase * rate")
-    attrition = F.expr("rate * lapse")
+    attrition = F.expr("rate * lapse_shape / (lapse_shape + stay_shape + repeats + 1)")
     discount = math.log1p(yearly_discount) / _DAYS_PER_YEAR
     return scored.select(
         "customer_id",
@@ -68,35 +70,44 @@ def _summarise(sales: DataFrame, as_of: date) -> DataFrame:
         F.expr("datediff(max(day), min(day)) AS age_at_last"),
         F.datediff(F.lit(as_of), F.min("day")).alias("age"),
         F.expr("sum(spend) AS monetary"),
-        F.expr("var_samp(spend) AS spend_variance"),
+        F.expr("avg(log1p(spend)) AS log_mean"),
+        F.expr("var_pop(log1p(spend)) AS log_variance"),
     )
 
 
 def _with_model_terms(rows: DataFrame) -> DataFrame:
-    """Add ``still_active``: the chance of not lapsing, yet buying nothing since the last time."""
-    rows = rows.selectExpr(
-        "*", "shape / mean_rate AS scale", "lapse_odds / (1 + lapse_odds) AS lapse"
-    )
+    """Add the chances of the two reasons for buying nothing since the last purchase."""
     silence = "pow((scale + age_at_last) / (scale + age), shape + repeats)"
-    return rows.withColumn("still_active", F.expr(f"(1 - lapse) * {silence}"))
+    return (
+        rows.selectExpr("*", "shape / mean_rate AS scale", "lapse_shape / lapse_odds AS stay_shape")
+        .withColumn("lapse", F.expr("lapse_shape / (lapse_shape + stay_shape + repeats)"))
+        .withColumn("still_active", F.expr(f"(1 - lapse) * {silence}"))
+    )
 
 
 def _log_gamma(z: str) -> str:
-    """Write Stirling's series for ln Gamma(z) less its constant, shifted to be exact near zero."""
+    """Write Stirling's series for ln Gamma(z) less its constant, shifted to hold near zero."""
     w = f"({z} + 3)"
     return f"(({w} - 0.5) * ln{w} - {w} + 1 / (12 * {w}) - ln(({z}) * ({z} + 1) * ({z} + 2)))"
 
 
+def _log_rising(start: str) -> str:
+    """Write the logarithm of start * (start + 1) * ..., with one factor per repeat purchase."""
+    return f"({_log_gamma(start + ' + repeats')} - {_log_gamma(start)})"
+
+
 def _fit(customers: DataFrame) -> dict[str, float]:
     """Maximise the likelihood on ever finer grids, with one aggregate for each whole grid.
 
     Customers with the same history are counted together, so the calendar bounds the rows.
     """
-    histories = materialize(customers.groupBy("repeats", "age_at_last", "age").count())
+    counted = customers.groupBy("repeats", "age_at_last", "age").count()
+    # Few bytes but much arithmetic, so the rows are spread wider than their size would suggest.
+    histories = materialize(counted.repartition(_FIT_TASKS, "age"))
     log_likelihood = F.expr(
-        f"{_log_gamma('shape + repeats')} - {_log_gamma('shape')} + shape * ln(scale)"
-        " - (shape + repeats) * ln(scale + age_at_last)"
-        " + repeats * ln(1 - lapse) + ln(lapse + still_active)"
+        f"{_log_rising('shape')} + shape * ln(scale) - (shape + repeats) * ln(scale + age_at_last)"
+        f" + {_log_rising('stay_shape')} - {_log_rising('lapse_shape + stay_shape')}"
+        " + ln(lapse + still_active)"
     )
     best = _FIRST_GUESS
     for step in _SEARCH_STEPS:
@@ -112,16 +123,28 @@ def _fit(customers: DataFrame) -> dict[str, float]:
 
 
 def _credible_spend(customers: DataFrame) -> Column:
-    """Blend a customer's mean spend with everybody's, trusting it more with every purchase."""
-    overall, noise, spread, mean_inverse_days = customers.selectExpr(
-        "avg(monetary / (repeats + 1))",
-        "coalesce(avg(spend_variance), 0)",
-        "coalesce(var_pop(monetary / (repeats + 1)), 0)",
-        "coalesce(avg(1 / (repeats + 1)), 0)",
-    ).first()
-    # The variance between customers that remains when the noise of few purchases is taken out.
-    signal = spread - noise * mean_inverse_days
-    if signal <= 0:
-        return F.lit(overall).cast("double")
-    prior_days = noise / signal
-    return (F.col("monetary") + prior_days * overall) / (F.col("repeats") + 1 + prior_days)
+    """Blend a customer's mean spend with everybody's, trusting it more with every purchase.
+
+    Everybody's mean weighs as many days as the variance within customers is a multiple of that
+    between them (Bühlmann and Straub, 1970). Both are taken of logarithms, so that a few huge
+    invoices cannot drown the differences between customers.
+    """
+    typical, count, days, within, between, squared_days = (
+        customers.withColumn("days", F.expr("double(repeats + 1)"))
+        .selectExpr(
+            "avg(monetary / days)",
+            "count(*)",
+            "sum(days)",
+            "sum(days * log_variance)",
+            "sum(days * log_mean * log_mean) - pow(sum(days * log_mean), 2) / sum(days)",
+            "sum(days * days)",
+        )
+        .first()
+    )
+    if count > 1 and days > count:
+        noise = within / (days - count)
+        signal = (between - (count - 1) * noise) / (days - squared_days / days)
+        if signal > 0:
+            prior_days = noise / signal
+            return (F.col("monetary") + prior_days * typical) / (F.col("repeats") + 1 + prior_days)
+    return F.lit(typical).cast("double")

@@ -5,13 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.cells import to_integer
 from tillhouse.functions.numbers import is_finite
 from tillhouse.operators.joins import drop_keys, keep_keys, lookup
 from tillhouse.operators.novelty import covering_ranges
 from tillhouse.operators.ranks import middle_values
+from tillhouse.operators.running import with_preceding
 from tillhouse.plans.facts import is_valid_sale
 from tillhouse.schemas import RAW_LINE
 from tillhouse.session import materialize
+from tillhouse.sources.csv import first_files, is_record
+from tillhouse.sources.landing import archived_files
 
 _SAME_SALE = ["invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price"]
 # The columns that should be the same throughout an invoice, with the names of their counts.
@@ -40,6 +44,47 @@ def skipped_corrections(records: DataFrame, staged: DataFrame) -> DataFrame:
     return drop_keys(keep_keys(delivered, same_invoices, key), same_invoices, RAW_LINE.names)
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Find the files that mostly repeat the records of one earlier file, their ``original_path``.
+
+    If both reach the same batch ingest, their invoices are staged double. Each record is traced to
+    the first file that held it, so files are never compared in pairs.
+    """
+    texts = materialize(lines.where(is_record()).groupBy("file_path", "line_text").count())
+    originals = first_files(lookup(texts, archived_files(lines), ["file_path"]), "line_text")
+    repeats = (
+        lookup(texts, originals.withColumnRenamed("file_path", "original_path"), ["line_text"])
+        .where("file_path <> original_path")
+        .groupBy("file_path", "original_path")
+        .agg(F.sum("count").alias("repeated_records"))
+    )
+    sizes = texts.groupBy("file_path").agg(F.sum("count").alias("record_count"))
+    return lookup(repeats, sizes, ["file_path"]).where("2 * repeated_records > record_count")
+
+
+def invoice_number_gaps(rows: DataFrame) -> DataFrame:
+    """Find the runs of unused numbers between invoices, which point to missing loads.
+
+    Only plain numbers count, since credit notes and write-offs are numbered apart. Each gap comes
+    with the times of the invoices on either side, which bound the backfill that would close it.
+    """
+    invoices = (
+        rows.groupBy(to_integer(F.col("invoice_no"), "bigint").alias("number"))
+        .agg(F.min("invoice_date").alias("time"))
+        .where("number >= 0")
+    )
+    return (
+        with_preceding(invoices, [], ["number"], lasts={"previous": F.struct("number", "time")})
+        .where("number - previous.number > 1")
+        .selectExpr(
+            "previous.number + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "previous.time AS time_before",
+            "time AS time_after",
+        )
+    )
+
+
 def arrival_lags(staged: DataFrame) -> DataFrame:
     """Report per ``load_day`` how late its lines were and how many months they belong to.
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.forecasts import forecast_demand, forecast_revenue
+from tillhouse.models.forecasts import backtest_revenue, forecast_demand, forecast_revenue
 from tillhouse.models.lifetime import lifetime_values
 from tillhouse.models.propensity import churn_probabilities, spend_scores
 from tillhouse.models.recommendations import recommend_products
@@ -42,25 +42,41 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_products(read_extract(spark, data_dir, "stored_facts"), TRAINED_AT)
 
 
+def _forecast_sql(series: str) -> str:
+    return f"""
+    WITH series AS (
+        SELECT *, sale_date - DATE '1970-01-01' AS day, weekday(sale_date) AS weekday FROM {series}
+    ), means AS (
+        SELECT weekday, avg(day) AS mean_day, avg(revenue) AS mean_revenue FROM series GROUP BY ALL
+    ), ahead AS (
+        SELECT regr_slope(revenue - mean_revenue, day - mean_day) AS slope,
+            max(sale_date) + unnest(range(1, 29))::INTEGER AS forecast_date
+        FROM series JOIN means USING (weekday) HAVING count(*) >= 14
+    )
+    SELECT forecast_date,
+        mean_revenue + slope * (forecast_date - DATE '1970-01-01' - mean_day) AS forecast_revenue
+    FROM ahead JOIN means ON weekday = weekday(forecast_date)
+    """
+
+
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast four weeks of daily revenue from its trend and its weekday pattern."""
     return forecast_revenue(read_extract(spark, data_dir, "stored_facts"))
 
 
-DAILY_REVENUE_FORECAST_SQL = f"""
-WITH series AS (
-    SELECT *, sale_date - DATE '1970-01-01' AS day, weekday(sale_date) AS weekday
-    FROM {DAILY_SERIES}
-), means AS (
-    SELECT weekday, avg(day) AS mean_day, avg(revenue) AS mean_revenue FROM series GROUP BY weekday
-), ahead AS (
-    SELECT regr_slope(revenue - mean_revenue, day - mean_day) AS slope,
-        max(sale_date) + unnest(range(1, 29))::INTEGER AS forecast_date
-    FROM series JOIN means USING (weekday) HAVING count(*) >= 14
-)
-SELECT forecast_date,
-    mean_revenue + slope * (forecast_date - DATE '1970-01-01' - mean_day) AS forecast_revenue
-FROM ahead JOIN means ON weekday = weekday(forecast_date)
+DAILY_REVENUE_FORECAST_SQL = _forecast_sql(DAILY_SERIES)
+
+
+def daily_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the last four weeks' revenue beside what the forecast would have said before them."""
+    return backtest_revenue(read_extract(spark, data_dir, "stored_facts"))
+
+
+DAILY_REVENUE_BACKTEST_SQL = f"""
+WITH actuals AS {DAILY_SERIES},
+earlier AS (FROM actuals QUALIFY sale_date <= max(sale_date) OVER () - 28)
+SELECT forecast_date, forecast_revenue, revenue
+FROM ({_forecast_sql("earlier")}) JOIN actuals ON sale_date = forecast_date
 """
 
 

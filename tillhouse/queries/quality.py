@@ -181,6 +181,40 @@ GROUP BY ALL HAVING count(ingested_at) = 0
 """
 
 
+def resent_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw files that mostly repeat an earlier file's records under a new name."""
+    return audits.resent_files(read_extract(spark, data_dir, "landing_lines"))
+
+
+RESENT_FILES_AUDIT_SQL = """
+SELECT file_path, original_path, count(*) AS repeated_records, record_count
+FROM (
+    SELECT file_path, count(*) OVER (PARTITION BY file_path) AS record_count,
+        first(file_path) OVER (PARTITION BY line_text ORDER BY landed, file_path) AS original_path
+    FROM (SELECT *, min(arrived_at) OVER (PARTITION BY file_path) AS landed FROM landing_lines)
+    WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+)
+WHERE file_path <> original_path GROUP BY ALL HAVING 2 * count(*) > record_count
+"""
+
+
+def fact_invoice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of invoice numbers that the stored fact lacks, with the times around them."""
+    return audits.invoice_number_gaps(read_extract(spark, data_dir, "stored_facts"))
+
+
+FACT_INVOICE_GAPS_SQL = """
+SELECT lag(number) OVER rising + 1 AS first_missing, number - 1 AS last_missing,
+    lag(sold_at) OVER rising AS time_before, sold_at AS time_after
+FROM (
+    SELECT TRY_CAST(regexp_extract(invoice_no, '^[+-]?[0-9]+$') AS BIGINT) AS number,
+        min(invoice_date) AS sold_at
+    FROM stored_facts WHERE number >= 0 GROUP BY number
+)
+WINDOW rising AS (ORDER BY number) QUALIFY first_missing <= last_missing
+"""
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per load day how late its invoices were and how many months they touch."""
     return audits.arrival_lags(read_extract(spark, data_dir, "staged_lines"))

@@ -1,7 +1,6 @@
 """Ingest CSV files as they land, treating each file as a load of its own."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import drop_keys, keep_keys
@@ -9,6 +8,7 @@ from tillhouse.plans.ingest import unstaged, with_load_time
 from tillhouse.quality.gate import no_negatives, violation_counts
 from tillhouse.schemas import REFUSED_FILE
 from tillhouse.session import materialize
+from tillhouse.sources.csv import first_files
 from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout, Table
 from tillhouse.streaming.runner import for_each_batch
@@ -32,12 +32,7 @@ def ingest_arrivals(
         refused = materialize(counts.where(~no_negatives()))
         if not refused.isEmpty():
             refusals.append(refused, progress)
-        first_file = F.min(F.struct("arrived_at", "file_path"))["file_path"]
-        sources = (
-            drop_keys(batch, refused, ["file_path"])
-            .groupBy("invoice_no")
-            .agg(first_file.alias("file_path"))
-        )
+        sources = first_files(drop_keys(batch, refused, ["file_path"]), "invoice_no")
         new_lines = keep_keys(unstaged(batch, staging), sources, ["invoice_no", "file_path"])
         staging.append(with_load_time(new_lines))
 
