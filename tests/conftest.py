@@ -15,6 +15,8 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        # Failed tasks get a second attempt, as they do on a cluster.
+        "spark.master": "local[8,2]",
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",

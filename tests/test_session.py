@@ -64,3 +64,14 @@ def test_steps_overlap_and_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(KeyError):
         run_together(spark, fail, lambda: finished.append(meeting.wait()))
     assert finished
+
+
+def test_steps_do_not_share_their_job_properties(spark):
+    context, meeting = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def label_kept(label: str) -> str:
+        context.setLocalProperty("label", label)
+        meeting.wait()
+        return context.getLocalProperty("label")
+
+    assert run_together(spark, lambda: label_kept("a"), lambda: label_kept("b")) == ["a", "b"]

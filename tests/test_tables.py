@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.rows import bag, frame, line, plan_of, staged
@@ -13,7 +14,9 @@ from tillhouse.plans.rollup import ROLLUP
 from tillhouse.queries.recovery import DrillStop, StoppingTable
 from tillhouse.schemas import DAILY_REVENUE
 from tillhouse.sources.catalog import CatalogTable
+from tillhouse.sources.jdbc import JdbcTable, working_database
 from tillhouse.sources.parquet import ParquetTable, Progress
+from tillhouse.sources.table import Layout
 
 JAN, FEB = date(2011, 1, 5), date(2011, 2, 5)
 
@@ -83,6 +86,22 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, table, days,
     assert bag(table.read(), "sale_date") == {JAN: 1}
 
 
+@pytest.mark.parametrize("store", ["parquet", "jdbc"])
+def test_a_task_that_dies_midway_adds_its_rows_once(spark, table, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    if store == "jdbc":
+        table = JdbcTable(spark, working_database(spark), "revenue", DAILY_REVENUE)
+    else:
+        table = ParquetTable(spark, table.folder.path, Layout(DAILY_REVENUE))
+    rows = spark.range(50).selectExpr("DATE '2011-01-05' AS sale_date", "double(id) AS revenue")
+    assert table.append(rows.mapInArrow(die_on_first_attempt, rows.schema)) == 50
+    assert bag(table.read()) == bag(rows)
+
+
 def test_a_replayed_write_is_skipped(table, days):
     marks = map(Progress, "aabaa", [0, 0, 0, 1, 0])
     assert [table.append(days(JAN), mark) for mark in marks] == [1, 0, 1, 1, 0]

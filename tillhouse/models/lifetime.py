@@ -4,6 +4,8 @@ While active, a customer buys on random days at a rate of their own, and after e
 lapse for good with a chance of their own. Rates follow a gamma and chances a beta distribution.
 This is the model of Fader, Hardie and Lee, "Counting Your Customers the Easy Way" (2005), as
 modified by Batislam, Denizel and Filiztekin (2007) to allow lapsing after the first purchase.
+
+It has neither seasons nor growth, so it underestimates a horizon that is mostly peak season.
 """
 
 import math

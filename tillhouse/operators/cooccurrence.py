@@ -41,15 +41,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     members = materialize(members.distinct())
     sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size")).take(min(min_baskets - 1, _MAX_SET_ASIDE))
-    bits = [F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)]
-    large = sizes.where(F.col("size") > ITEMS_PER_SEGMENT)
-    placed = lookup(members, materialize(large), ["basket"]).withColumns(
-        {
-            "segments": F.coalesce(F.ceil(F.col("size") / ITEMS_PER_SEGMENT), F.lit(1)),
-            "bit": F.coalesce(*bits, F.lit(0)).cast("bigint"),
-        }
-    )
+    placed = _place_members(members, sizes, set_aside=min(min_baskets - 1, _MAX_SET_ASIDE))
     items = materialize(
         placed.groupBy("item")
         .agg(
@@ -87,6 +79,19 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
+def _place_members(members: DataFrame, sizes: DataFrame, set_aside: int) -> DataFrame:
+    """Add the number of ``segments`` of each basket, and its ``bit`` if it is among the largest."""
+    largest = sizes.orderBy(F.desc("size")).take(set_aside)
+    bits = [F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)]
+    large = materialize(sizes.where(F.col("size") > ITEMS_PER_SEGMENT))
+    return lookup(members, large, ["basket"]).withColumns(
+        {
+            "segments": F.coalesce(F.ceil(F.col("size") / ITEMS_PER_SEGMENT), F.lit(1)),
+            "bit": F.coalesce(*bits, F.lit(0)).cast("bigint"),
+        }
+    )
+
+
 def _segment_stripes(heads: DataFrame) -> DataFrame:
     """Give each head one stripe per segment of its basket, so that no array outgrows a segment."""
     segment = F.pmod(F.xxhash64("id"), "segments").alias("segment")

@@ -123,6 +123,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step runs to its end before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-        in_session = inheritable_thread_target(spark)
-        runs = [pool.submit(copy_context().run, in_session(step)) for step in steps]
+        # Each call to the decorator copies the job properties, which steps must not share.
+        wrapped = [inheritable_thread_target(spark)(step) for step in steps]
+        runs = [pool.submit(copy_context().run, step) for step in wrapped]
     return [run.result() for run in runs]
