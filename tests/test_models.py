@@ -114,9 +114,9 @@ def test_segments_are_stable_and_close_to_the_best_of_many_starts(spark, data_di
             assert distances_to_means(points, labels).min(axis=1).sum() >= 0.8 * cost
 
 
-@pytest.mark.parametrize("kinds", [1, 3, 5])
-def test_few_kinds_of_customer_get_a_segment_each(spark, kinds):
-    prices = [1.0] * 60 + [1.0 + 100.0**-kind for kind in range(1, kinds)]
+@pytest.mark.parametrize(("kinds", "alike"), [(1, 1), (2, 1), (5, 1), (1, 60), (3, 60), (5, 60)])
+def test_few_kinds_of_customer_get_a_segment_each(spark, kinds, alike):
+    prices = [1.0] * alike + [1.0 + 100.0**-kind for kind in range(1, kinds)]
     lines = [line("1", "2011-01-01", customer_id=n, unit_price=p) for n, p in enumerate(prices)]
     found = bag(segment_customers(to_sales(staged(spark, *lines)), AS_OF), "monetary", "segment")
     assert len(found) == len({segment for _, segment in found}) == kinds

@@ -40,9 +40,13 @@ def segment_customers(
 
 
 def _best_model(points: DataFrame, segments: int, starts: int, seeding_steps: int) -> KMeansModel:
-    settings = {"k": segments, "initSteps": seeding_steps, "tol": 1e-3, "maxIter": 100}
-    attempts = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts))
-    models = run_together(points.sparkSession, *attempts)
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer points than segments.
+        return KMeans(
+            k=segments, initSteps=seeding_steps, tol=1e-3, maxIter=100, solver="row", seed=seed
+        ).fit(points)
+
+    models = run_together(points.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     return min(models, key=lambda model: (-_segments_used(model), model.summary.trainingCost))
 
 
