@@ -140,6 +140,16 @@ def test_features_count_an_invoice_once_across_batches(spark, table, warehouse,
     assert bag(run(ParquetTable)) == {(1, 2, 2, 3.0): 1}
 
 
+def test_a_stream_keeps_its_identity_however_its_checkpoint_is_spelled(spark, table, checkpoint):
+    staging, marks = table("staging", STAGING), []
+    for folder in (checkpoint, f"file://{checkpoint}/", f"{checkpoint}-other"):
+        staging.append(staged(spark, line("1", None)))
+        drain(for_each_batch(staging.stream(), folder, lambda _, mark: marks.append(mark)))
+    first, resumed, other = marks
+    assert first.source == resumed.source != other.source
+    assert [mark.position for mark in marks] == [0, 1, 0]
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark):
     batches = {}
 

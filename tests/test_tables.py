@@ -133,7 +133,8 @@ def test_compaction_rewrites_only_scattered_months(table, days):
     assert table.compact() == []
 
 
-def test_a_large_month_is_spread_over_files_that_are_each_sorted(spark, tmp_path, configure):
+@pytest.mark.parametrize("store", ["parquet", "catalog"])
+def test_a_large_month_is_spread_over_files_that_are_each_sorted(spark, tmp_path, configure, store):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     draw = random.Random(2)
     lines = [
@@ -145,10 +146,15 @@ def test_a_large_month_is_spread_over_files_that_are_each_sorted(spark, tmp_path
         )
         for _ in range(3000)
     ]
-    ParquetTable(spark, str(tmp_path), FACT).append(to_sales(staged(spark, *lines)))
+    if store == "catalog":
+        fact = CatalogTable(spark, "sorted_fact", FACT, path=str(tmp_path))
+    else:
+        fact = ParquetTable(spark, str(tmp_path), FACT)
+    for _ in range(2):
+        fact.append(to_sales(staged(spark, *lines)))
 
-    files = list(tmp_path.glob("*/*/yyyymm=201101/*.parquet"))
-    assert len(files) > 1
+    files = list(tmp_path.glob("**/yyyymm=201101/*.parquet"))
+    assert len(files) > 2
     for file in files:
         keys = [tuple(row.values()) for row in pq.read_table(file).select(FACT.sort_by).to_pylist()]
         assert keys == sorted(keys)

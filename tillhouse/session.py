@@ -55,6 +55,14 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**size, **_LOCAL_SETTINGS, **(settings or {})})
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a copy of a session with other SQL settings, leaving the original as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

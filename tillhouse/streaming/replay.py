@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, with_settings
 from tillhouse.sources.files import Folder
 from tillhouse.streaming.runner import drain
 
@@ -27,8 +27,8 @@ class Replay:
         self._held = self._folder.names("held")
         files = max((len(self._folder.names(f"held/{name}")) for name in self._held), default=1)
         # Streaming state is never coalesced, and each of its partitions writes files in each batch.
-        session = spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        session = with_settings(spark, {"spark.sql.shuffle.partitions": str(cores)})
         reader = session.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
         self._stream = reader.parquet(self._folder / "released-*")
 

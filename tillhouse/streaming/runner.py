@@ -5,6 +5,7 @@ Every job returns a ``DataStreamWriter``. Call ``start()`` on it to keep running
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,16 +15,21 @@ from tillhouse.sources.parquet import Progress
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Progress], object]
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, Progress], object],
+    cache: bool = True,
 ) -> DataStreamWriter:
-    """Pass each batch to ``handle``, cached, with the mark that lets a table ignore its replay.
+    """Pass each batch to ``handle``, with the mark that lets a table ignore the batch's replay.
 
-    The mark names the stream by its ``checkpoint``, so a stream that starts afresh needs a new one.
+    The mark holds the stream's identity, which Spark keeps in ``checkpoint`` across restarts.
+    Batches are cached, unless ``cache`` is turned off for a handler that reads them only once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_tables(), cached(batch):
-            handle(batch, Progress(f"stream {checkpoint}", batch_id))
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with short_lived_tables(), cached(batch) if cache else nullcontext():
+            handle(batch, Progress(f"stream {stream_id}", batch_id))
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 

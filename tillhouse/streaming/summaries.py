@@ -95,4 +95,4 @@ def keep_rfm(
         ledger.append(invoices, progress)
         refresh_rfm(ledger, export, as_of)
 
-    return for_each_batch(sales.select(schemas.INVOICE_TOTAL.names), checkpoint, add)
+    return for_each_batch(sales.select(schemas.INVOICE_TOTAL.names), checkpoint, add, cache=False)

@@ -28,4 +28,4 @@ def feed_dimensions(lines: DataFrame, warehouse: Warehouse, checkpoint: str) ->
             lambda: PRODUCTS.upsert(warehouse.products, batch, override=False),
         )
 
-    return for_each_batch(lines, checkpoint, upsert)
+    return for_each_batch(lines.drop("invoice_no", "quantity", "unit_price"), checkpoint, upsert)
