@@ -131,6 +131,8 @@ def test_compaction_rewrites_only_scattered_months(table, days):
     assert table.snapshot().pieces == {201101: 1, 201102: 1}
     assert bag(table.read(), "sale_date") == {JAN: 2, FEB: 1}
     assert table.compact() == []
+    merged = [table.folder / f"{version:08d}/appended/yyyymm=201101" for version in (1, 2)]
+    assert table.superseded_paths() == merged
 
 
 @pytest.mark.parametrize("store", ["parquet", "catalog"])

@@ -6,6 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from tests.rows import bag, frame, line, staged
+from tillhouse.operators.novelty import only_new
+from tillhouse.plans import facts
 from tillhouse.plans.calendar import populate_calendar
 from tillhouse.plans.dimensions import CUSTOMERS
 from tillhouse.plans.facts import to_sales, to_sales_without_nulls
@@ -101,6 +103,22 @@ def test_a_retry_completes_a_load_that_stopped_at_any_table(staging, warehouse,
     assert revenue_of(warehouse) == REVENUE
 
 
+def test_a_load_that_is_overtaken_fails_instead_of_doubling_sales(staging, warehouse, monkeypatch):
+    load_star(staging, warehouse, "incremental", "2012-01-01", "2012-01-02")
+    rival = ParquetTable(staging.spark, warehouse.fact.folder.path, facts.FACT)
+
+    def find_new_and_be_overtaken(*args):
+        new_sales = only_new(*args)
+        rival.append(new_sales)
+        return new_sales
+
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError, match="another job"):
+        patch.setattr(facts, "only_new", find_new_and_be_overtaken)
+        load_star(staging, warehouse)
+    assert load_star(staging, warehouse) == 0
+    assert revenue_of(warehouse) == REVENUE
+
+
 def test_the_last_load_wins_unless_lines_come_out_of_order(spark, warehouse):
     def country_after(loaded: str, country: str | None, override: bool):
         lines = staged(spark, line("1", None, loaded, country=country))

@@ -181,6 +181,14 @@ def _compact(spark: SparkSession, args: Args) -> None:
     print(f"rewrote {len(_loaded_warehouse(spark, args).compact(args.max_pieces))} months")
 
 
+@_command("superseded", "--warehouse")
+def _superseded(spark: SparkSession, args: Args) -> None:
+    """Print the folders that the warehouse no longer uses, for a retention job to expire."""
+    for table in vars(_loaded_warehouse(spark, args)).values():
+        for path in table.superseded_paths():
+            print(path)
+
+
 @_command("export-rfm", "--warehouse", "--output", "--as-of")
 def _export_rfm(spark: SparkSession, args: Args) -> None:
     """Export the customer features, and print the folder of their Parquet files."""

@@ -54,8 +54,9 @@ def append_new_sales(fact: ParquetTable, lines: DataFrame) -> int:
     The fact is narrowed by file statistics rather than by partition: in rows taken over from
     elsewhere, the ``sale_date`` that chose the partition need not agree with ``invoice_date``.
     """
-    sales, stored = to_sales(lines), fact.snapshot()
-    return fact.append(only_new(sales, stored.read(), LOAD_UNIT) if stored.folders else sales)
+    with fact.undisturbed():
+        sales, stored = to_sales(lines), fact.snapshot()
+        return fact.append(only_new(sales, stored.read(), LOAD_UNIT) if stored.folders else sales)
 
 
 def replace_invoices(fact: ParquetTable, lines: DataFrame) -> DataFrame:
@@ -64,13 +65,15 @@ def replace_invoices(fact: ParquetTable, lines: DataFrame) -> DataFrame:
     Only the months that lose or gain rows are rewritten, all in one step. Returns the
     ``invoice_no`` of the replaced invoices.
     """
-    stored, key = fact.snapshot(), ["invoice_no"]
-    candidates = lines.where("invoice_no IS NOT NULL").select(key).distinct()
-    invoices = materialize(candidates.join(stored.read().select(key).distinct(), key, "left_semi"))
-    new_rows = keep_keys(to_sales(lines), invoices, key)
-    dates = stored.read().unionByName(to_sales(lines)).select(*key, "sale_date").distinct()
-    months = fact.layout.months_in(keep_keys(dates, invoices, key))
-    fact.replace(drop_keys(stored.read(months), invoices, key).unionByName(new_rows), months)
+    key, sales = ["invoice_no"], to_sales(lines)
+    staged_invoices = lines.where("invoice_no IS NOT NULL").select(key).distinct()
+    with fact.undisturbed():
+        stored = fact.read()
+        invoices = materialize(staged_invoices.join(stored.select(key).distinct(), key, "semi"))
+        dates = stored.unionByName(sales).select(*key, "sale_date").distinct()
+        months = fact.layout.months_in(keep_keys(dates, invoices, key))
+        other_rows = drop_keys(fact.read(months), invoices, key)
+        fact.replace(other_rows.unionByName(keep_keys(sales, invoices, key)), months)
     return invoices
 
 

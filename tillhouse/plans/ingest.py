@@ -70,7 +70,8 @@ def ingest(
         violations = count_violations(records)
         if gate and not violations.acceptable:
             raise LoadRefused(violations)
-        appended = staging.append(with_load_time(unstaged(records, staging), at))
+        with staging.undisturbed():
+            appended = staging.append(with_load_time(unstaged(records, staging), at))
     return IngestResult(violations, appended)
 
 

@@ -15,6 +15,8 @@ keeps its view of the table. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -100,6 +102,7 @@ class ParquetTable(Table):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.layout = layout
+        self._expected_version: int | None = None
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """Return the table as it is now, or as it was at ``version``. Version 0 is empty."""
@@ -133,14 +136,32 @@ class ParquetTable(Table):
         """Put ``rows`` in place of the whole table or of ``months``. They may be read from it."""
         return self._publish(rows, _REPLACED, months, progress)
 
+    @contextmanager
+    def undisturbed(self) -> Iterator[None]:
+        self._expected_version = self._last_finished(self._started_writes())
+        try:
+            yield
+        finally:
+            self._expected_version = None
+
     def compact(self, max_pieces: int = 1) -> Months:
         """Rewrite each month that more than ``max_pieces`` writes added to; return those months."""
-        current = self.snapshot()
-        months = [month for month, pieces in current.pieces.items() if pieces > max_pieces]
-        if months:
-            self.replace(current.read(months), months)
+        with self.undisturbed():
+            current = self.snapshot()
+            months = [month for month, pieces in current.pieces.items() if pieces > max_pieces]
+            if months:
+                self.replace(current.read(months), months)
         return months
 
+    def superseded_paths(self) -> list[str]:
+        """List the folders that earlier versions held and the current one does not.
+
+        A retention job may delete them once no running query or lagging stream reads them.
+        """
+        current = self.snapshot()
+        versions = filter(self._is_finished, range(1, current.version))
+        return sorted({path for n in versions for path in (self.snapshot(n) - current).paths})
+
     def write_files(self, rows: DataFrame, path: str) -> int:
         """Write ``rows`` to a new folder in the table's layout, and return their number."""
         written = Observation()
@@ -153,9 +174,11 @@ class ParquetTable(Table):
             raise ValueError(f"{self.folder.path} holds something other than a ParquetTable")
         return sorted(map(int, names))
 
+    def _is_finished(self, version: int) -> bool:
+        return self.folder.exists(f"{version:08d}/{_CONTENTS}")
+
     def _last_finished(self, started: list[int]) -> int:
-        finished = (n for n in reversed(started) if self.folder.exists(f"{n:08d}/{_CONTENTS}"))
-        return next(finished, 0)
+        return next(filter(self._is_finished, reversed(started)), 0)
 
     def _publish(
         self, rows: DataFrame, kind: str, months: Months | None, progress: Progress | None
@@ -164,6 +187,8 @@ class ParquetTable(Table):
         current = self.snapshot(self._last_finished(started))
         if progress and not progress.repeatable and current.has_reached(progress):
             return 0
+        if self._expected_version not in (None, current.version):
+            raise FileExistsError(f"another job has written to {self.folder.path}; run this again")
 
         name = f"{max(started, default=0) + 1:08d}"
         draft = f"_draft-{uuid.uuid4().hex}" if self.folder.renames_atomically else name

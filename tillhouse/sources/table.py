@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -94,6 +95,13 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent, and return their number."""
 
+    def undisturbed(self) -> AbstractContextManager:
+        """Guard a block that reads the table and then writes to it once.
+
+        Where the store can tell, the write fails if another job has written since the block began.
+        """
+        return nullcontext()
+
     def values_of(self, column: str) -> DataFrame:
         """Return the non-null values of a text column, each at least once."""
         return self.read().select(column).where(F.isnotnull(column))
@@ -120,3 +128,6 @@ class ContinuedTable(Table):
 
     def append(self, rows: DataFrame) -> int:
         return self.additions.append(rows)
+
+    def undisturbed(self) -> AbstractContextManager:
+        return self.additions.undisturbed()

@@ -33,7 +33,8 @@ def ingest_arrivals(
         if not refused.isEmpty():
             refusals.append(refused, progress)
         sources = first_files(drop_keys(batch, refused, ["file_path"]), "invoice_no")
-        new_lines = keep_keys(unstaged(batch, staging), sources, ["invoice_no", "file_path"])
-        staging.append(with_load_time(new_lines))
+        with staging.undisturbed():
+            new_lines = keep_keys(unstaged(batch, staging), sources, ["invoice_no", "file_path"])
+            staging.append(with_load_time(new_lines))
 
     return for_each_batch(records, checkpoint, ingest_batch)
