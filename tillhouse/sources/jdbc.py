@@ -2,6 +2,7 @@
 
 import uuid
 from bisect import bisect_left
+from contextlib import closing
 from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
@@ -123,8 +124,8 @@ class JdbcTable(Table):
         """Add ``rows`` all at once and exactly once, creating the table if it is absent.
 
         Spark commits each task separately, and repeats a task whose executor is lost just after
-        its commit. So the tasks fill a draft table, which is checked and then copied in a single
-        statement.
+        its commit. So the tasks fill a draft table, which is copied in one transaction, and only
+        if it holds as many rows as Spark meant to write.
         """
         rows = self._storable(cast_to(rows, self.schema))
         self.write_rows(rows.limit(0), self.name)
@@ -134,8 +135,8 @@ class JdbcTable(Table):
             self._execute(f"CREATE TABLE {draft} AS SELECT {columns} FROM {self.name} WITH NO DATA")
             try:
                 row_count = self.write_rows(rows, draft)
-                if self.query(f"SELECT COUNT(*) AS stored FROM {draft}").first()[0] == row_count:
-                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT * FROM {draft}")
+                copy = f"INSERT INTO {self.name} ({columns}) SELECT * FROM {draft}"
+                if self._execute(copy, expected_rows=row_count):
                     return row_count
             finally:
                 self._execute(f"DROP TABLE {draft}")
@@ -178,15 +179,21 @@ class JdbcTable(Table):
             f"{time} >= {cuts[-1]}",
         ]
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, statement: str, expected_rows: int | None = None) -> bool:
+        """Run a statement, and commit it unless it affects an unexpected number of rows."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                affected = connection.createStatement().executeLargeUpdate(statement)
+                if as_expected := expected_rows in (None, affected):
+                    connection.commit()
+                return as_expected
+            finally:
+                connection.rollback()
 
     def _sql_state(self, error: Py4JJavaError) -> str | None:
         sql_exception = self.spark._jvm.Class.forName("java.sql.SQLException")
