@@ -35,5 +35,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
-        else:
+        elif not got.equals(wanted):
             assert got.to_pylist() == wanted.to_pylist(), name

@@ -101,9 +101,11 @@ def _log_rising(start: str) -> str:
 def _fit(customers: DataFrame) -> dict[str, float]:
     """Maximise the likelihood on ever finer grids, with one aggregate for each whole grid.
 
-    Customers with the same history are counted together, so the calendar bounds the rows.
+    Customers whose histories agree to the week are counted together, so the work depends on the
+    length of the history and not on the number of customers.
     """
-    counted = customers.groupBy("repeats", "age_at_last", "age").count()
+    in_whole_weeks = {age: F.expr(f"({age} + 3) DIV 7 * 7") for age in ("age_at_last", "age")}
+    counted = customers.withColumns(in_whole_weeks).groupBy("repeats", *in_whole_weeks).count()
     # Few bytes but much arithmetic, so the rows are spread wider than their size would suggest.
     histories = materialize(counted.repartition(_FIT_TASKS, "age"))
     log_likelihood = F.expr(

@@ -54,7 +54,7 @@ class Layout:
     write_tasks: int | None = None
 
     def months_in(self, rows: DataFrame) -> Months:
-        """List the months that ``rows`` fall into."""
+        """List the months that ``rows`` fall into. The calendar bounds their number."""
         return [month for (month,) in rows.select(month_key(self.month_of)).distinct().collect()]
 
     def writer(self, rows: DataFrame, written: Observation) -> DataFrameWriter:
