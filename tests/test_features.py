@@ -66,6 +66,9 @@ def test_a_refresh_always_equals_a_full_computation(spark, tmp_path):
     check(date(2012, 3, 1))
     fact.replace(fact.read().where("invoice_no = '1'"))
     check(AS_OF)
+    append_new_sales(fact, later)
+    export_rfm(fact.read(), export.folder.path, AS_OF)
+    check(AS_OF)
 
 
 def test_snapshots_see_no_later_sales_and_count_an_invoice_once(spark):

@@ -64,6 +64,12 @@ def test_senseless_rules_fail_only_their_own_suite(spark):
     assert bag(report, "suite_name", "suite_success") == {("sound", True): 2, ("draft", False): 6}
 
 
+def test_rules_that_measure_nothing_are_still_reported_once(spark):
+    assert outcomes(evaluate(spark.range(9), [])) == {}
+    report = evaluate(spark.range(9), [Rule(1, "draft", "looks_right")])
+    assert bag(report, "rule_id", "success", "suite_success") == {(1, None, False): 1}
+
+
 def test_a_suite_scans_its_table_once(spark, small_dir):
     rules = rules_from_table(read_extract(spark, small_dir, "quality_rules"))
     report = evaluate(read_extract(spark, small_dir, "staged_lines"), rules)

@@ -46,7 +46,8 @@ def rfm(sales: DataFrame, as_of: date | None = None) -> DataFrame:
 def export_rfm(sales: DataFrame, folder: str, as_of: date | None = None) -> ParquetTable:
     """Write the features to the table in ``folder``, wholly replacing any earlier export."""
     export = ParquetTable(sales.sparkSession, folder, EXPORT)
-    export.replace(rfm(sales, as_of))
+    # A refresh cannot build on this export, so any version that one recorded here is cleared.
+    export.replace(rfm(sales, as_of), progress=Progress(_SALES_VERSION, 0, repeatable=True))
     return export
 
 
