@@ -18,8 +18,8 @@ FACT = Layout(
     SALE, month_of="sale_date", sort_by=("customer_id", "stock_code", "sale_date", "invoice_no")
 )
 
-# Lines have no key of their own. Those that share these columns are staged by one load, so any
-# selection of staging holds all of them or none.
+# Lines have no key of their own. The ingest stages those that share these columns in one load, so
+# a selection holds all of them or none. Lines staged apart by other means need a restatement.
 LOAD_UNIT = ("invoice_no", "invoice_date")
 
 
