@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, supersede
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,7 +19,8 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     )
     links = materialize(oriented.where("high <> low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = supersede(links, _large_star(links))
+        links = supersede(links, _small_star(links))
     return links.selectExpr("high AS node", "low AS root")
 
 

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,7 @@ _LOCAL_SETTINGS = {
 }
 
 _working_folders: dict[tuple[str, str], OwnFolder] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -97,14 +100,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table is read by column and has a known size. Spark can therefore
     broadcast it if it is small, before the other side of a join has been shuffled. The table lasts
-    until the application ends, or the enclosing ``short_lived_tables`` block does.
+    until it is released, or the enclosing ``short_lived_tables`` block or the application ends.
     """
     spark = rows.sparkSession
     folder, name = _working_folder(spark), f"rows-{uuid.uuid4().hex}"
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove, name)
     rows.write.parquet(folder / name)
-    return spark.read.schema(rows.schema).parquet(folder / name)
+    table = spark.read.schema(rows.schema).parquet(folder / name)
+    _removers[table] = partial(folder.remove, name)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing reads any more. Others are left."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next state of a loop, and release ``table``, the state before."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager
