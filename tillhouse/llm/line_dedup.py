@@ -110,7 +110,9 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self._spark.range(0).selectExpr("X'' AS hash", "id AS documents")
-        entries = reduce(DataFrame.union, map(self._read, runs))
+        # The filter makes the union work by row. By column, Spark 4.1 does not align the buckets,
+        # though it plans the aggregate as if it did.
+        entries = reduce(DataFrame.union, (self._read(run).where("documents > 0") for run in runs))
         return entries.groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     def _read(self, run: Run) -> DataFrame:
