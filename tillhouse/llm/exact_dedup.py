@@ -46,10 +46,8 @@ def find_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     probed, same_beginning = _probe(
         docs, beginning, _shared(outlines.where(same_length), "beginning")
     )
-    carried = [docs[position] for position, name in enumerate(docs.columns) if name != "text"]
-    hashed = materialize(
-        probed.select(*carried, F.when(same_beginning, F.unhex(text_digest())).alias(digest))
-    )
+    full_hash = F.when(same_beginning, F.unhex(text_digest()))
+    hashed = materialize(probed.select(docs["*"], full_hash.alias(digest)).drop("text"))
 
     contested, group = hashed.where(F.col(digest).isNotNull()), private_name()
     summary = F.struct(F.max("doc_id").alias("keep_id"), F.count("*").alias("size"))
