@@ -10,7 +10,7 @@ import json
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import DOCUMENT, identified, with_findings
@@ -24,6 +24,10 @@ SHARDS = 24
 _ID_BYTES = 8
 # The passes end once fewer than this share of the linked documents could move.
 _TOLERANCE = 0.001
+# So many neighbours in one shard are unlikely to leave it all at once.
+_CROWD = 3
+# Moves that save more links than this rank equally, which bounds the tally of a pass.
+_TOP_GAIN = 8
 
 
 def assign_shards(
@@ -98,25 +102,16 @@ def _propagate(edges: DataFrame, capacities: list[int], max_passes: int) -> Data
     scattered = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     wishes = labels = edges.select("doc_id").distinct().withColumn("shard", scattered)
     for number in range(max_passes):
-        # Neighbours that all moved at once could trade places for ever. So in turns, moves lead
-        # only towards a lower id, which gathers a star in one pass, or are left to a coin.
-        has_turn = _chance(number, "turn") < 0.5 if number % 2 else F.col("follows")
+        # Neighbours that all moved at once could trade places for ever. So even passes lead only
+        # towards a lower id, which gathers a star at once, and odd ones leave most moves to a coin.
+        follows, by_coin = F.col("follows"), _chance(number, "turn") < 0.5
+        has_turn = by_coin | (follows & (F.col("votes") >= _CROWD)) if number % 2 else follows
         wishes = supersede(wishes, _wishes(edges, labels).withColumn("has_turn", has_turn))
-        loads, wanted, asked = Counter(), Counter(), Counter()
-        tally = wishes.groupBy("shard", "target", "has_turn").count().collect()
-        for shard, target, in_turn, documents in tally:
-            loads[shard] += documents
-            if target != shard:
-                wanted[shard, target] += documents
-                asked[shard, target] += documents * in_turn
-        room = [max(capacity - loads[shard], 0) for shard, capacity in enumerate(capacities)]
-        if _quotas(wanted, room).total() <= _TOLERANCE * loads.total():
+        tally = wishes.groupBy("shard", "target", "gain", "has_turn").count().collect()
+        if not (bars := _bars(tally, capacities)):
             return wishes.select("doc_id", "shard")
-        rates = [0.0] * shards**2
-        for (shard, target), quota in _quotas(asked, room).items():
-            rates[shard * shards + target] = quota / asked[shard, target]
-        rate = _constant(rates, "double")[F.col("shard") * shards + F.col("target")]
-        moves = F.col("has_turn") & (_chance(number, "quota") < rate)
+        bar = _constant(bars, "double")[F.col("shard") * shards + F.col("target")]
+        moves = F.col("has_turn") & (F.col("gain") + _chance(number, "quota") >= bar)
         labels = wishes.select(
             "doc_id", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard")
         )
@@ -133,9 +128,36 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
         (F.count_if(F.col("peer") < F.col("doc_id")) > 0).alias("follows"),
     )
     best = F.max(F.struct("votes", "is_own", F.xxhash64("doc_id", "shard"), "shard", "follows"))
-    own = F.max(F.when(F.col("is_own"), F.col("shard")))
-    chosen = votes.groupBy("doc_id").agg(own.alias("shard"), best.alias("best"))
-    return chosen.selectExpr("doc_id", "shard", "best.shard AS target", "best.follows")
+    own = F.max(F.when(F.col("is_own"), F.struct("shard", "votes")))
+    chosen = votes.groupBy("doc_id").agg(own.alias("own"), best.alias("best"))
+    gain = f"least(best.votes - own.votes, {_TOP_GAIN}) AS gain"
+    return chosen.selectExpr(
+        "doc_id", "own.shard", "best.shard AS target", "best.votes", "best.follows", gain
+    )
+
+
+def _bars(tally: list[Row], capacities: list[int]) -> list[float] | None:
+    """Set for each pair of shards the gain that a move needs, or return None if few can move.
+
+    A quota goes to the greatest gains first. The fraction of a bar is the share of the documents
+    with just that gain that must stay.
+    """
+    shards, loads, wanted, asked = len(capacities), Counter(), Counter(), Counter()
+    for shard, target, gain, has_turn, documents in tally:
+        loads[shard] += documents
+        if gain:
+            wanted[shard, target] += documents
+            asked[shard, target] += documents * has_turn
+    room = [max(capacity - loads[shard], 0) for shard, capacity in enumerate(capacities)]
+    if _quotas(wanted, room).total() <= _TOLERANCE * loads.total():
+        return None
+    quotas, bars = _quotas(asked, room), [_TOP_GAIN + 1.0] * shards**2
+    for shard, target, gain, has_turn, documents in sorted(tally, reverse=True):
+        if has_turn and quotas[shard, target]:
+            admitted = min(quotas[shard, target], documents)
+            quotas[shard, target] -= admitted
+            bars[shard * shards + target] = gain + 1 - admitted / documents
+    return bars
 
 
 def _quotas(asked: Counter, room: list[int]) -> Counter:
