@@ -1,9 +1,12 @@
 """Train a classifier from the votes of imperfect labelers, without any true label.
 
-See Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates Using the EM Algorithm"
-(1979), and Ratner et al., "Data Programming" (2016). A vote is 1, -1 or 0 for none, and a trait is
-1 or 0. Candidates that agree in kind, votes and traits are alike to both models, so Spark counts
-all candidates by that pattern. The number of patterns does not depend on the size of the corpus.
+See Raykar et al., "Learning From Crowds" (2010). Expectation-maximisation alternates between
+inferring each candidate's label, and refitting to those labels both the labelers' reliabilities and
+a logistic model of the candidate's kind and traits.
+
+A vote is 1, -1 or 0 for none, and a trait is 1 or 0. Candidates that agree in kind, votes and traits
+are alike to the model, so Spark counts all candidates by that pattern. The number of possible
+patterns does not depend on the size of the corpus.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,91 +19,81 @@ from pyspark.sql import functions as F
 # What is believed of a labeler before any vote is seen, and how many votes that belief is worth.
 _PRIOR_RELIABILITY = 0.85
 _PRIOR_VOTES = 30.0
-_RIDGE = 1.0
-_TOLERANCE = 1e-7
-_MAX_STEPS = 10_000
+# How strongly the logistic model is drawn towards the first guess.
+_RIDGE = 8.0
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A logistic model over kinds, votes and traits, and the ``reliabilities`` it was taught by."""
+    """The log-odds that each kind starts from and each trait adds, and each voter's reliability."""
 
-    reliabilities: Mapping[str, float]
     intercepts: Mapping[str, float]
-    weights: Mapping[str, float]
+    trait_weights: Mapping[str, float]
+    reliabilities: Mapping[str, float]
 
     def probability(self) -> Column:
         """Return the chance that a candidate is a true span."""
         by_kind = (F.when(F.col("kind") == kind, bias) for kind, bias in self.intercepts.items())
-        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        trusts = {voter: float(_logit(share)) for voter, share in self.reliabilities.items()}
+        terms = (F.col(name) * weight for name, weight in {**self.trait_weights, **trusts}.items())
         return 1 / (1 + F.exp(-sum(terms, F.coalesce(*by_kind))))
 
 
 def train(
     candidates: DataFrame, shares: Mapping[str, float], voters: Sequence[str], traits: Sequence[str]
 ) -> SpanClassifier:
-    """Estimate how reliable the ``voters`` are, and fit a classifier to the labels that follow.
+    """Fit a classifier to all ``candidates``, until no parameter moves any more.
 
     ``shares`` gives a first guess of the share of true spans among each ``kind`` of candidate.
-    Without any candidates, the classifier weighs votes by these guesses alone.
+    Without any candidates, the classifier rests on these guesses alone.
     """
-    patterns = sorted(candidates.groupBy("kind", *voters, *traits).count().collect())
+    patterns = sorted(candidates.groupBy("kind", *traits, *voters).count().collect())
     rows = [[*(row["kind"] == kind for kind in shares), *row[1:]] for row in patterns]
-    table = np.array(rows, float).reshape(-1, len(shares) + len(voters) + len(traits) + 1)
-    features, counts = table[:, :-1], table[:, -1]
-    kinds, votes, _ = np.split(features, [len(shares), len(shares) + len(voters)], axis=1)
-
-    kind_shares, reliabilities = _estimate(kinds, votes, counts, np.array(list(shares.values())))
-    label_model = np.concatenate([_logit(kind_shares), _logit(reliabilities), np.zeros(len(traits))])
-    weights = _regress(features, _sigmoid(features @ label_model) > 0.5, counts, label_model)
+    width = len(shares) + len(traits)
+    table = np.array(rows, float).reshape(-1, width + len(voters) + 1)
+    features, votes, counts = table[:, :width], table[:, width:-1], table[:, -1]
+
+    guess = np.concatenate([_logit(np.array(list(shares.values()))), np.zeros(len(traits))])
+    weights, reliabilities, moved = guess, np.full(len(voters), _PRIOR_RELIABILITY), np.inf
+    while moved > _TOLERANCE:
+        labels = _sigmoid(features @ weights + votes @ _logit(reliabilities))
+        step = _newton_step(features, labels, counts, weights, guess)
+        refitted = _reliabilities(votes, labels, counts)
+        moved = np.abs(np.concatenate([step, refitted - reliabilities])).max()
+        weights, reliabilities = weights + step, refitted
     return SpanClassifier(
-        dict(zip(voters, reliabilities.tolist(), strict=True)),
         dict(zip(shares, weights[: len(shares)].tolist(), strict=True)),
-        dict(zip([*voters, *traits], weights[len(shares) :].tolist(), strict=True)),
+        dict(zip(traits, weights[len(shares) :].tolist(), strict=True)),
+        dict(zip(voters, reliabilities.tolist(), strict=True)),
     )
 
 
-def _estimate(
-    kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, guesses: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Find each kind's share of true spans and each voter's reliability, by EM."""
-    shares, reliabilities = guesses, np.full(votes.shape[1], _PRIOR_RELIABILITY)
-    for _ in range(_MAX_STEPS):
-        true = counts * _sigmoid(kinds @ _logit(shares) + votes @ _logit(reliabilities))
-        right = true @ (votes > 0) + (counts - true) @ (votes < 0)
-        before = np.concatenate([shares, reliabilities])
-        shares = (true @ kinds + _PRIOR_VOTES * guesses) / (counts @ kinds + _PRIOR_VOTES)
-        believed = right + _PRIOR_VOTES * _PRIOR_RELIABILITY
-        # A labeler may turn out useless, but its votes are never read as their opposite.
-        reliabilities = np.maximum(believed / (counts @ np.abs(votes) + _PRIOR_VOTES), 0.5)
-        if np.abs(np.concatenate([shares, reliabilities]) - before).max() < _TOLERANCE:
-            break
-    return shares, reliabilities
-
-
-def _regress(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Fit a logistic regression by Newton's method, drawn towards the label model ``start``.
+def _reliabilities(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Return each voter's share of right votes. A useless voter is ignored, never reversed."""
+    right = (counts * labels) @ (votes > 0) + (counts * (1 - labels)) @ (votes < 0)
+    cast = counts @ np.abs(votes)
+    return np.maximum((right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES), 0.5)
 
-    A pattern weighs as much as the label model is sure of it. The traits are so learnt from the
-    clear cases, and then help to decide the doubtful ones.
-    """
-    weights, importance = start, counts * np.abs(2 * _sigmoid(features @ start) - 1)
-    for _ in range(_MAX_STEPS):
-        predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (importance * (predicted - labels)) + _RIDGE * (weights - start)
-        curvature = (features.T * importance * predicted * (1 - predicted)) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(start)), gradient)
-        weights = weights - step / max(np.abs(step).max(), 1)
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    return weights
+
+def _newton_step(
+    features: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    weights: np.ndarray,
+    guess: np.ndarray,
+) -> np.ndarray:
+    """Return a step of at most 1 towards the logistic regression of ``labels``."""
+    predicted = _sigmoid(features @ weights)
+    gradient = features.T @ (counts * (labels - predicted)) + _RIDGE * (guess - weights)
+    curvature = (features.T * counts * predicted * (1 - predicted)) @ features
+    step = np.linalg.solve(curvature + _RIDGE * np.eye(len(guess)), gradient)
+    return step / max(np.abs(step).max(), 1)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _logit(chance: np.ndarray) -> np.ndarray:
+def _logit(chance: np.ndarray | float) -> np.ndarray:
     return np.log(chance / (1 - chance))
