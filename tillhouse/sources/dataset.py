@@ -6,6 +6,7 @@ from tillhouse import schemas
 
 EXTRACTS = {
     "landing_lines": schemas.LANDING_LINE,
+    "uploaded_lines": schemas.LANDING_LINE,
     "staged_lines": schemas.STAGED_LINE,
     "stored_facts": schemas.SALE,
     "stored_customers": schemas.CUSTOMER_INSERT,

@@ -1,6 +1,10 @@
 """Ingest CSV files as they land, treating each file as a load of its own."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import drop_keys, keep_keys
@@ -8,7 +12,7 @@ from tillhouse.plans.ingest import unstaged, with_load_time
 from tillhouse.quality.gate import no_negatives, violation_counts
 from tillhouse.schemas import REFUSED_FILE
 from tillhouse.session import materialize
-from tillhouse.sources.csv import first_files
+from tillhouse.sources.csv import STANDARD, CsvFormat, first_files, read_arrivals, stream_records
 from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout, Table
 from tillhouse.streaming.runner import for_each_batch
@@ -16,25 +20,64 @@ from tillhouse.streaming.runner import for_each_batch
 REFUSALS = Layout(REFUSED_FILE)
 
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder in which CSV files land whole.
+
+    Attributes:
+        spark: The session.
+        path: The folder.
+        csv_format: The spellings that the files may use.
+        options: Options of Spark's file source, such as ``maxFilesPerTrigger``.
+        relabel: Gives records another ``file_path`` and ``arrived_at``, as in a replay.
+    """
+
+    spark: SparkSession
+    path: str
+    csv_format: CsvFormat = STANDARD
+    options: Mapping[str, str] = field(default_factory=dict)
+    relabel: Callable[[DataFrame], DataFrame] = lambda records: records
+
+    def stream(self) -> DataFrame:
+        """Stream the records of the files as they land."""
+        return self.relabel(stream_records(self.spark, self.path, self.csv_format, **self.options))
+
+    def with_ties(self, batch: DataFrame) -> DataFrame:
+        """Add the records of all files that landed together with the last of ``batch``.
+
+        Spark takes files in order of arrival, so only a limit on a batch can part such files.
+        """
+        if not any(name.lower().endswith("pertrigger") for name in self.options):
+            return batch
+        last = F.lit(batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]).cast("long")
+        tied = read_arrivals(self.spark, self.path, self.csv_format, F.timestamp_micros(last))
+        return batch.unionByName(self.relabel(tied))
+
+
 def ingest_arrivals(
-    records: DataFrame, staging: Table, refusals: ParquetTable, checkpoint: str
+    landing: LandingFolder, staging: Table, refusals: ParquetTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Stage the new invoices in a stream of ``records``, as ``stream_records`` reads them.
+    """Stage the new invoices in the files of ``landing`` as they arrive.
 
     A file with a negative quantity or price is refused whole and listed in ``refusals`` with its
     counts. Each invoice is staged from the first accepted file that holds it, by ``arrived_at`` and
-    then ``file_path``. That makes the result independent of how files fall into batches, and makes
-    a resent file or a replayed batch add nothing.
+    then ``file_path``, even if that file's batch is still to come. That makes the result independent
+    of how files fall into batches, and makes a resent file or a replayed batch add nothing.
     """
 
     def ingest_batch(batch: DataFrame, progress: Progress) -> None:
-        counts = batch.groupBy("file_path").agg(*violation_counts())
-        refused = materialize(counts.where(~no_negatives()))
+        refused = materialize(_refused_files(batch))
         if not refused.isEmpty():
             refusals.append(refused, progress)
-        sources = first_files(drop_keys(batch, refused, ["file_path"]), "invoice_no")
+        rivals = landing.with_ties(batch)
+        barred = refused if rivals is batch else _refused_files(rivals)
+        sources = first_files(drop_keys(rivals, barred, ["file_path"]), "invoice_no")
         with staging.undisturbed():
             new_lines = keep_keys(unstaged(batch, staging), sources, ["invoice_no", "file_path"])
             staging.append(with_load_time(new_lines))
 
-    return for_each_batch(records, checkpoint, ingest_batch)
+    return for_each_batch(landing.stream(), checkpoint, ingest_batch)
+
+
+def _refused_files(records: DataFrame) -> DataFrame:
+    return records.groupBy("file_path").agg(*violation_counts()).where(~no_negatives())
