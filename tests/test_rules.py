@@ -5,7 +5,6 @@ import json
 import pytest
 
 from tests.rows import bag, frame, line, plan_of, staged
-from tillhouse.quality import suites
 from tillhouse.quality.rules import Rule, SuiteFailed, evaluate, validate
 from tillhouse.quality.suites import rules_from_table, standard_suite, suite_from_json
 from tillhouse.sources.dataset import read_extract
@@ -76,10 +75,12 @@ def test_a_suite_scans_its_table_once(spark, small_dir):
     assert plan_of(report).count("FileScan") == 1
 
 
-def test_an_oversized_rule_table_is_refused_rather_than_cut(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(suites, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="more than 3 rules"):
-        rules_from_table(read_extract(spark, small_dir, "quality_rules"))
+def test_a_rule_table_of_several_slices_gives_the_same_report(spark, small_dir, monkeypatch):
+    table, lines = (read_extract(spark, small_dir, name) for name in ("quality_rules", "staged_lines"))
+    at_once = evaluate(lines, rules_from_table(table))
+    monkeypatch.setattr("tillhouse.quality.rules.RULES_PER_PASS", 5)
+    assert bag(evaluate(lines, rules_from_table(table))) == bag(at_once)
+    assert bag(at_once, "rule_id") == bag(table, "rule_id")
 
 
 def test_expectation_suites_are_translated():

@@ -1,16 +1,21 @@
-"""Declarative quality rules. Any number of them are evaluated in a single pass over a table."""
+"""Declarative quality rules. Hundreds of them are evaluated in a single pass over a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
 RULE_TYPES = ("not_null", "between", "of_type", "row_count_above")
+# Rules become part of a query plan, so a longer list is evaluated in several passes.
+RULES_PER_PASS = 500
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class _Measures(NamedTuple):
     success: str = "NULL"
 
 
-def evaluate(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+def evaluate(rows: DataFrame, rules: Iterable[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Check ``rows`` against ``rules``, as a whole or separately for each value of ``by``.
 
     Returns one row per rule and group: ``rule_id``, ``suite_name``, ``rule_type``,
@@ -60,6 +65,20 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) ->
     ``suite_success``, which holds if every rule of the same suite passed. A rule that cannot be
     applied to this table has null counts and null ``success``, and fails its suite.
     """
+    pending = iter(rules)
+    first = _evaluate_together(rows, list(islice(pending, RULES_PER_PASS)), by)
+    further = [
+        materialize(_evaluate_together(rows, some_rules, by))
+        for some_rules in iter(lambda: list(islice(pending, RULES_PER_PASS)), [])
+    ]
+    if not further:
+        return first
+    report, suite = reduce(DataFrame.union, further, materialize(first)), [*by, "suite_name"]
+    suites = report.groupBy(*suite).agg(F.bool_and("suite_success").alias("suite_success"))
+    return lookup(report.drop("suite_success"), suites, suite)
+
+
+def _evaluate_together(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
     types = {field.name: field.dataType for field in rows.schema}
     outcomes = F.array(*(_outcome(rule, types.get(rule.checked_column)) for rule in rules)).cast(
         "array<struct<rule_id bigint, suite_name string, rule_type string, checked_column string, "

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from importlib import resources
 from typing import Any
 
@@ -10,8 +11,6 @@ from pyspark.sql import DataFrame
 from tillhouse.quality.rules import RULE_TYPES, Rule
 from tillhouse.schemas import QUALITY_RULE
 
-MAX_RULES = 10_000
-
 # The rule, argument and type names of expectation-suite files, with their names here.
 _EXPECTATION_RULES = {
     "expect_column_to_not_be_null": "not_null",
@@ -53,15 +52,9 @@ def suite_from_json(text: str) -> list[Rule]:
     return rules
 
 
-def rules_from_table(rule_rows: DataFrame) -> list[Rule]:
-    """Read rules from a table laid out as ``schemas.QUALITY_RULE``.
-
-    Rules become part of a query plan, so a table of more than ``MAX_RULES`` is refused.
-    """
-    rows = rule_rows.select(QUALITY_RULE.names).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; evaluate their suites separately")
-    return [Rule(**row.asDict()) for row in rows]
+def rules_from_table(rule_rows: DataFrame) -> Iterator[Rule]:
+    """Read rules from a table laid out as ``schemas.QUALITY_RULE``, one partition at a time."""
+    return (Rule(**row.asDict()) for row in rule_rows.select(QUALITY_RULE.names).toLocalIterator())
 
 
 def _translate(expectation: dict[str, Any]) -> dict[str, Any]:
