@@ -2,18 +2,14 @@
 
 from datetime import date
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bag, line, staged
 from tillhouse.functions.dates import utc_now
 from tillhouse.plans.facts import FACT, append_new_sales, to_sales
-from tillhouse.plans.features import (
-    REFRESHABLE_EXPORT,
-    export_rfm,
-    monthly_snapshots,
-    refresh_rfm,
-    rfm,
-)
+from tillhouse.plans.features import export_rfm, monthly_snapshots, refresh_rfm, rfm
 from tillhouse.sources.parquet import ParquetTable
 
 AS_OF = date(2012, 1, 10)
@@ -35,24 +31,37 @@ def test_recency_counts_calendar_days_and_filters_nothing(spark):
 
 
 def test_an_export_replaces_the_earlier_one_and_defaults_to_today(spark, tmp_path):
-    export_rfm(to_sales(staged(spark, line("1", "2012-01-01"))), str(tmp_path), AS_OF)
+    folder = str(tmp_path / "rfm")
+    spark.range(3).write.parquet(folder)
+    export_rfm(to_sales(staged(spark, line("1", "2012-01-01"))), folder, AS_OF)
     days_before = (utc_now().date() - AS_OF).days
-    later_sales = to_sales(staged(spark, line("2", str(AS_OF), customer_id=2)))
-    export = export_rfm(later_sales, str(tmp_path))
+    export_rfm(to_sales(staged(spark, line("2", str(AS_OF), customer_id=2))), folder)
 
-    (row,) = spark.read.parquet(*export.snapshot().paths).collect()
-    assert row.customer_id == 2
+    (row,) = spark.read.parquet(folder).collect()
+    assert pd.read_parquet(folder).customer_id.tolist() == [row.customer_id] == [2]
     assert days_before <= row.recency_days <= (utc_now().date() - AS_OF).days
+    assert len(list((tmp_path / "_rfm.superseded").iterdir())) == 2
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    folder, sales = str(tmp_path / "rfm"), to_sales(staged(spark, line("1", "2012-01-01")))
+    export_rfm(sales, folder, AS_OF)
+    with pytest.raises(Exception, match="broken"):
+        export_rfm(sales.repartition(2).withColumn("amount", F.raise_error("broken")), folder)
+    assert pd.read_parquet(folder).values.tolist() == [[1, 9, 1, 1.0]]
+    with pytest.raises(ValueError, match="other than an export"):
+        export_rfm(sales, str(tmp_path))
 
 
 def test_a_refresh_always_equals_a_full_computation(spark, tmp_path):
     fact = ParquetTable(spark, str(tmp_path / "fact"), FACT)
-    export = ParquetTable(spark, str(tmp_path / "rfm"), REFRESHABLE_EXPORT)
+    folder = str(tmp_path / "rfm")
 
     def check(as_of: date) -> None:
-        refresh_rfm(fact, export, as_of)
+        refresh_rfm(fact, folder, as_of)
         expected = rfm(fact.read(), as_of)
-        assert bag(export.read(), *expected.columns) == bag(expected)
+        assert bag(spark.read.parquet(folder), *expected.columns) == bag(expected)
+        assert len(pd.read_parquet(folder)) == expected.count()
 
     earlier = staged(spark, line("1", "2012-01-01"), line("2", None, customer_id=None))
     append_new_sales(fact, earlier)
@@ -67,7 +76,7 @@ def test_a_refresh_always_equals_a_full_computation(spark, tmp_path):
     fact.replace(fact.read().where("invoice_no = '1'"))
     check(AS_OF)
     append_new_sales(fact, later)
-    export_rfm(fact.read(), export.folder.path, AS_OF)
+    export_rfm(fact.read(), folder, AS_OF)
     check(AS_OF)
 
 

@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.dates import month_start, utc_now
 from tillhouse.operators.novelty import only_new
-from tillhouse.sources.parquet import ParquetTable, Progress
+from tillhouse.sources.export import ParquetExport
+from tillhouse.sources.parquet import ParquetTable
 from tillhouse.sources.table import Layout
 
-EXPORT = Layout(schemas.RFM)
-REFRESHABLE_EXPORT = Layout(schemas.REFRESHABLE_RFM)
 SNAPSHOTS = Layout(schemas.RFM_SNAPSHOT, month_of="snapshot_date", sort_by=("customer_id",))
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
-_SALES_VERSION = "sales"
-
 
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Return each customer's ``last_purchase``, number of distinct invoices and summed amount."""
@@ -43,30 +40,27 @@ def rfm(sales: DataFrame, as_of: date | None = None) -> DataFrame:
     return totals.withColumn("recency_days", _recency(as_of)).select(schemas.RFM.names)
 
 
-def export_rfm(sales: DataFrame, folder: str, as_of: date | None = None) -> ParquetTable:
-    """Write the features to the table in ``folder``, wholly replacing any earlier export."""
-    export = ParquetTable(sales.sparkSession, folder, EXPORT)
-    # A refresh cannot build on this export, so any version that one recorded here is cleared.
-    export.replace(rfm(sales, as_of), progress=Progress(_SALES_VERSION, 0, repeatable=True))
+def export_rfm(sales: DataFrame, folder: str, as_of: date | None = None) -> ParquetExport:
+    """Write the features to ``folder`` as plain Parquet, wholly replacing any earlier export."""
+    export = ParquetExport(sales.sparkSession, folder, schemas.RFM)
+    export.replace(rfm(sales, as_of))
     return export
 
 
-def refresh_rfm(sales: ParquetTable, export: ParquetTable, as_of: date | None = None) -> None:
-    """Bring a ``REFRESHABLE_EXPORT`` in line with a table of sales, as a new export would be.
+def refresh_rfm(sales: ParquetTable, folder: str, as_of: date | None = None) -> ParquetExport:
+    """Bring the export in ``folder`` in line with a table of sales, as a new export would be.
 
     This export also keeps ``last_purchase`` and the version of ``sales`` that it reflects, so only
     the rows appended since are aggregated. If rows were replaced, everything is computed anew.
     """
-    exported = export.snapshot()
-    now, then = sales.snapshot(), sales.snapshot(exported.progress.get(_SALES_VERSION, 0))
+    export = ParquetExport(sales.spark, folder, schemas.REFRESHABLE_RFM)
+    now, then = sales.snapshot(), sales.snapshot(export.source_version())
     if then.version == 0 or (then - now).folders:
         totals = customer_totals(now.read())
     else:
-        totals = _plus(exported.read(), (now - then).read(), counted=then.read())
-    export.replace(
-        totals.withColumn("recency_days", _recency(as_of)),
-        progress=Progress(_SALES_VERSION, now.version, repeatable=True),
-    )
+        totals = _plus(export.read(), (now - then).read(), counted=then.read())
+    export.replace(totals.withColumn("recency_days", _recency(as_of)), now.version)
+    return export
 
 
 def _plus(totals: DataFrame, sales: DataFrame, counted: DataFrame) -> DataFrame:

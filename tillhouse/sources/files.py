@@ -22,6 +22,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
@@ -37,12 +38,12 @@ class Folder:
         """Tell whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._at(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """List the visible entries of the folder, or of a subfolder. A missing folder has none."""
+    def names(self, subfolder: str = "", hidden: bool = False) -> list[str]:
+        """List the visible entries of the folder or a subfolder, or all. A missing one has none."""
         if not self.exists(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not is_hidden(name))
+        return sorted(name for name in names if hidden or not is_hidden(name))
 
     def has_files(self, subfolder: str = "") -> bool:
         """Tell whether there is a file at any depth that Spark does not treat as hidden."""
@@ -70,6 +71,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small file that appears whole or not at all."""
+        draft = f"_text-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.publish(draft, name)
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished subfolder its final name in one step, unless that name is taken."""
         renamed = not self.exists(name) and self._files.rename(self._at(draft), self._at(name))
@@ -77,6 +84,21 @@ class Folder:
         if not renamed or self.exists(f"{name}/{draft.rpartition('/')[2]}"):
             raise FileExistsError(f"could not publish {self / name}; is another job writing?")
 
+    def set_aside(self, name: str = "") -> None:
+        """Move an entry, or the whole folder, into ``_<folder>.superseded`` beside the folder.
+
+        Nothing is deleted. What becomes of the files there is for their owner to decide.
+        """
+        parent, own_name = self.split()
+        shelf = f"_{own_name}.superseded"
+        parent._files.mkdirs(parent._at(shelf))
+        parent.publish(f"{own_name}/{name}".rstrip("/"), f"{shelf}/{uuid.uuid4().hex}")
+
+    def split(self) -> tuple["Folder", str]:
+        """Return the folder that holds this one, and this one's name in it."""
+        path = self._files.makeQualified(self._at(""))
+        return Folder(self._spark, path.getParent().toString()), path.getName()
+
 
 class OwnFolder(Folder):
     """A new, uniquely named folder for working files. It is removed when the application ends."""

@@ -76,13 +76,9 @@ def keep_hourly_revenue(
 
 
 def keep_rfm(
-    sales: DataFrame,
-    ledger: ParquetTable,
-    export: ParquetTable,
-    checkpoint: str,
-    as_of: date | None = None,
+    sales: DataFrame, ledger: ParquetTable, folder: str, checkpoint: str, as_of: date | None = None
 ) -> DataStreamWriter:
-    """Keep the customer features in ``export`` current.
+    """Keep the customer features that are exported to ``folder`` current.
 
     An exact invoice count has to remember every invoice. They are kept in ``ledger``, summed per
     batch, and the features are refreshed from its new rows.
@@ -93,6 +89,6 @@ def keep_rfm(
             F.max("invoice_date").alias("invoice_date"), F.sum("amount").alias("amount")
         )
         ledger.append(invoices, progress)
-        refresh_rfm(ledger, export, as_of)
+        refresh_rfm(ledger, folder, as_of)
 
     return for_each_batch(sales.select(schemas.INVOICE_TOTAL.names), checkpoint, add, cache=False)
