@@ -3,7 +3,8 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.rows import bag, line, staged
+from tests.rows import bag, line, staged, write_csv
+from tillhouse.cli import main
 from tillhouse.plans.warehouse import Warehouse, load_star
 from tillhouse.queries.workspace import unique_name
 from tillhouse.schemas import STAGED_LINE
@@ -79,3 +80,44 @@ def test_a_stopped_append_leaves_neither_rows_nor_drafts(spark, table, monkeypat
     assert table.read().isEmpty()
     names = bag(table.query("SELECT tablename FROM sys.systables"))
     assert [name for name in names if table.name.upper() in name] == [table.name.upper()]
+
+
+def test_keys_are_fetched_in_parallel_and_only_near_those_of_a_batch(spark, table):
+    numbers = [*map(str, range(1000, 1300)), "1100 ", "C1", "it's", "50%_"]
+    table.append(staged(spark, *(line(number, None) for number in numbers * 2)))
+    every = table.values_of("invoice_no")
+    assert bag(every) == dict.fromkeys(numbers, 1)
+    assert max(bag(every.selectExpr("spark_partition_id() AS part")).values()) < 110
+
+    batch = [*map(str, range(1100, 1200)), "it's", "50%_"]
+    near = table.values_of("invoice_no", staged(spark, *(line(number, None) for number in batch)))
+    assert set(bag(near)) == {*batch, "1100 "}
+    assert len(bag(near.selectExpr("spark_partition_id() AS part"))) == 3
+
+
+def test_a_daily_load_counts_only_its_own_day(spark, table, tmp_path, monkeypatch):
+    table.append(staged(spark, line("1", "2011-01-01"), line("2", "2011-01-01", "2012-01-02")))
+    statements, query = [], table.query
+    monkeypatch.setattr(table, "query", lambda sql: statements.append(sql) or query(sql))
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    assert load_star(table, warehouse, "incremental", "2012-01-01", "2012-01-02") == 1
+    assert statements and all('WHERE "ingested_at" BETWEEN' in sql for sql in statements)
+
+
+def test_the_jobs_use_a_login_and_foreign_column_names(spark, url, tmp_path):
+    # The password is made up for the test.
+    (tmp_path / "password").write_text("made-up\n")
+    name = unique_name("theirs")
+    options = f"""
+        --store jdbc --staging {name} --jdbc-url {url} --jdbc-user desk
+        --jdbc-password-file {tmp_path}/password --jdbc-class org.apache.derby.jdbc.EmbeddedDriver
+        --jdbc-column invoice_no=InvoiceNo --jdbc-column invoice_date=SoldAt
+    """.split()
+    write_csv(tmp_path / "raw/1.csv", "1,A,MUG,2,2010-12-01,2.5,7,UK")
+    assert [main(["ingest", f"{tmp_path}/raw", *options], spark) for _ in range(2)] == [0, 0]
+    write_csv(tmp_path / "raw/2.csv", "2,A,MUG,-2,2010-12-01,2.5,7,UK")
+    assert main(["ingest", f"{tmp_path}/raw", *options], spark) == 1
+    assert bag(spark.read.jdbc(url, f"desk.{name}"), "InvoiceNo") == {"1": 1}
+
+    assert main(["load", "--warehouse", f"{tmp_path}/star", *options], spark) == 0
+    assert bag(Warehouse.at(spark, f"{tmp_path}/star").fact.read(), "amount") == {5.0: 1}

@@ -1,6 +1,6 @@
 """Find what is new in a batch without shuffling, or even reading, most of a long history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +12,10 @@ _MAX_SERIES = 32
 
 
 def only_new(
-    batch: DataFrame, history: DataFrame, keys: Sequence[str], rising: Sequence[str] | None = None
+    batch: DataFrame,
+    history: DataFrame | Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    rising: Sequence[str] | None = None,
 ) -> DataFrame:
     """Drop the rows of ``batch`` whose key occurs in ``history``. Null keys match each other.
 
@@ -21,9 +24,12 @@ def only_new(
     ``rising`` columns, by default all ``keys``, let the scan skip files. And if they are few enough
     to broadcast, they filter the rest during the scan. If not, they share the shuffle that makes
     the history's keys distinct.
+
+    ``history`` may be a function that opens only the part which can hold the batch's distinct keys.
     """
     offered = materialize(batch.select(*keys).distinct())
-    nearby = history.where(covering_ranges(offered, rising or keys))
+    opened = history if isinstance(history, DataFrame) else history(offered)
+    nearby = opened.where(covering_ranges(offered, rising or keys))
     key = F.struct(*keys).alias("key")
     known = nearby.select(key).distinct().join(offered.select(key), "key", "left_semi")
     return join_on_keys(batch, known.select("key.*"), keys, "left_anti")

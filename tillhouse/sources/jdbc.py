@@ -1,8 +1,11 @@
 """Tables in a relational database, reached through JDBC. The SQL suits PostgreSQL and Derby."""
 
 import uuid
-from bisect import bisect_left
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from contextlib import closing
+from datetime import datetime, timedelta
+from functools import reduce
 from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
@@ -11,13 +14,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tillhouse.functions.dates import to_utc
 from tillhouse.functions.numbers import is_finite
-from tillhouse.session import is_local, scratch_folder
+from tillhouse.session import is_local, materialize, scratch_folder
 from tillhouse.sources.table import Months, Table, cast_to
 
 DATABASE_SETTING = "spark.tillhouse.jdbc.url"
 
 _WRITE_ATTEMPTS = 3
+# Key ranges are cut at some of about so many evenly spaced keys.
+_KEY_MARKS = 1024
+# A batch's keys are described to the database by at most so many beginnings, of at most this length.
+_MAX_PATTERNS = 64
+_MAX_PATTERN_CHARS = 24
 # The SQL states for a missing table: PostgreSQL, the X/Open standard, and Derby's two.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
 # A scratch database need not survive a crash, so it is spared syncs and frequent checkpoints.
@@ -62,7 +71,8 @@ class JdbcTable(Table):
         schema: Its columns.
         scan_by: The time column by whose ranges a scan is shared among tasks.
         connections: The most connections that one read or write opens.
-        properties: Credentials and any other options of Spark's JDBC source.
+        columns: The table's own names for any columns that it spells differently, in exact case.
+        properties: ``user``, ``password`` and any other options of Spark's JDBC source.
     """
 
     reads_are_stable = False
@@ -75,6 +85,7 @@ class JdbcTable(Table):
         schema: StructType,
         scan_by: str | None = None,
         connections: int = 8,
+        columns: Mapping[str, str] | None = None,
         **properties: str,
     ):
         self.spark = spark
@@ -83,16 +94,21 @@ class JdbcTable(Table):
         self.schema = schema
         self.scan_by = scan_by
         self.connections = connections
+        self.columns = {name: (columns or {}).get(name, name) for name in schema.names}
         self.properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **properties}
         self._is_derby = url.startswith("jdbc:derby:")
 
-    def query(self, sql: str) -> DataFrame:
-        """Have the database run exactly ``sql``, and read its answer.
+    def query(self, *statements: str) -> DataFrame:
+        """Have the database run exactly these statements, one task each, and read all answers.
 
         Later filters stay in Spark, because the database may compare text differently.
         """
         properties = {**self.properties, "pushDownPredicate": "false"}
-        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=properties)
+        answers = (
+            self.spark.read.jdbc(self.url, f"({sql}) answer", properties=properties)
+            for sql in statements
+        )
+        return reduce(DataFrame.union, answers)
 
     def exists(self) -> bool:
         try:
@@ -104,21 +120,29 @@ class JdbcTable(Table):
         return True
 
     def read(self, months: Months | None = None) -> DataFrame:
-        return self.spark.read.jdbc(
-            self.url, self.name, predicates=self._scan_ranges(), properties=self.properties
-        )
+        return self._scan("1 = 1")
+
+    def read_around(self, column: str, start: datetime, end: datetime) -> DataFrame:
+        """Scan only the rows in this span. No statement reads, or counts, any row outside it."""
+        return self._scan(f"{self._quoted(column)} BETWEEN {_time(start)} AND {_time(end)}")
 
-    def values_of(self, column: str) -> DataFrame:
-        """Ask the database for the distinct non-null values of a text column.
+    def values_of(self, column: str, among: DataFrame | None = None) -> DataFrame:
+        """Ask the database for the distinct non-null values of a text column, in several parts.
 
-        SQL lets a database ignore trailing spaces when it compares, so lengths are compared too.
+        With ``among``, only values that begin like one of those are fetched. SQL lets a database
+        ignore trailing spaces when it compares, so lengths are compared too.
         """
-        quoted = f'"{column}"'
+        quoted = self._quoted(column)
         text = f"CAST({quoted} AS VARCHAR(32672))" if self._is_derby else quoted
-        return self.query(
-            f"SELECT DISTINCT {text} AS {quoted}, LENGTH({quoted}) AS text_length "
-            f"FROM {self.name} WHERE {quoted} IS NOT NULL"
-        ).select(column)
+        if among is None:
+            parts = _ranges(text, self._key_cuts(text))
+        else:
+            likes = [f"{text} LIKE '{pattern}'" for pattern in _beginnings(among, column)]
+            shares = range(min(len(likes), self.connections))
+            parts = [" OR ".join(likes[share :: self.connections]) for share in shares] or ["1 = 0"]
+        distinct = f'SELECT DISTINCT {text} AS "{column}", LENGTH({quoted}) AS text_length'
+        source = f"FROM {self.name} WHERE {quoted} IS NOT NULL"
+        return self.query(*(f"{distinct} {source} AND ({part})" for part in parts)).select(column)
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` all at once and exactly once, creating the table if it is absent.
@@ -129,7 +153,7 @@ class JdbcTable(Table):
         """
         rows = self._storable(cast_to(rows, self.schema))
         self.write_rows(rows.limit(0), self.name)
-        columns = ", ".join(f'"{column}"' for column in self.schema.names)
+        columns = ", ".join(map(self._quoted, self.schema.names))
         for _ in range(_WRITE_ATTEMPTS):
             draft = f"{self.name}_{uuid.uuid4().hex[:12]}"
             self._execute(f"CREATE TABLE {draft} AS SELECT {columns} FROM {self.name} WITH NO DATA")
@@ -145,7 +169,8 @@ class JdbcTable(Table):
     def write_rows(self, rows: DataFrame, table: str) -> int:
         """Insert ``rows`` with one transaction per task, and return their number."""
         written = Observation()
-        counted = rows.coalesce(self.connections).observe(written, F.expr("count(*) AS rows"))
+        spread = rows.withColumnsRenamed(self.columns).repartition(self.connections)
+        counted = spread.observe(written, F.expr("count(*) AS rows"))
         counted.write.jdbc(self.url, table, "append", self.properties)
         return written.get["rows"]
 
@@ -156,28 +181,49 @@ class JdbcTable(Table):
         doubles = [field.name for field in self.schema if field.dataType == DoubleType()]
         return rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
 
-    def _scan_ranges(self) -> list[str] | None:
-        """Cut ``scan_by`` into ranges of about equal size, from the database's counts per day."""
-        if not self.scan_by:
-            return None
-        time = f'"{self.scan_by}"'
+    def _quoted(self, column: str) -> str:
+        return '"' + self.columns[column].replace('"', '""') + '"'
+
+    def _scan(self, condition: str) -> DataFrame:
+        """Read the rows that meet an SQL condition, with one task for each range of ``scan_by``."""
+        parts = [condition]
+        if self.scan_by:
+            time = self._quoted(self.scan_by)
+            ranges = _ranges(time, self._time_cuts(time, condition))
+            parts = [f"{condition} AND ({part})" for part in ranges]
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=parts, properties=self.properties)
+        own_names = {theirs: ours for ours, theirs in self.columns.items()}
+        return cast_to(rows.withColumnsRenamed(own_names), self.schema)
+
+    def _time_cuts(self, time: str, condition: str) -> list[str]:
+        """Cut the rows that meet a condition into even shares, from their counts per day."""
         days = sorted(
             self.query(
                 f"SELECT CAST({time} AS DATE) AS scan_day, COUNT(*) AS day_rows FROM {self.name} "
-                f"WHERE {time} IS NOT NULL GROUP BY CAST({time} AS DATE)"
+                f"WHERE {condition} AND {time} IS NOT NULL GROUP BY CAST({time} AS DATE)"
+            ).collect()
+        )
+        reached, cuts = list(accumulate(day_rows for _, day_rows in days)), []
+        for part in range(1, self.connections if days else 0):
+            share = reached[-1] * part / self.connections
+            place = bisect_right(reached, share)
+            day, day_rows = days[place]
+            cuts.append(_time(to_utc(day) + timedelta(1 - (reached[place] - share) / day_rows)))
+        return cuts
+
+    def _key_cuts(self, text: str) -> list[str]:
+        """Cut the distinct keys into even shares, in the database's own order of text."""
+        (row_count,) = self.query(f"SELECT COUNT(*) AS table_rows FROM {self.name}").first()
+        ordered = f"SELECT DISTINCT {text} AS mark FROM {self.name} ORDER BY mark"
+        numbered = f"SELECT ROW_NUMBER() OVER () AS place, mark FROM ({ordered}) ordered_keys"
+        marks = sorted(
+            self.query(
+                f"SELECT place, mark FROM ({numbered}) numbered_keys "
+                f"WHERE mark IS NOT NULL AND MOD(place, {row_count // _KEY_MARKS + 1}) = 0"
             ).collect()
         )
-        if not days or self.connections < 2:
-            return None
-        reached = list(accumulate(day_rows for _, day_rows in days))
-        shares = (reached[-1] * part / self.connections for part in range(1, self.connections))
-        cut_days = sorted({days[bisect_left(reached, share)][0] for share in shares})
-        cuts = [f"CAST('{day} 00:00:00' AS TIMESTAMP)" for day in cut_days]
-        return [
-            f"{time} < {cuts[0]} OR {time} IS NULL",
-            *(f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)),
-            f"{time} >= {cuts[-1]}",
-        ]
+        step = len(marks) // self.connections + 1
+        return ["'" + mark.replace("'", "''") + "'" for _, mark in marks[step::step]]
 
     def _execute(self, statement: str, expected_rows: int | None = None) -> bool:
         """Run a statement, and commit it unless it affects an unexpected number of rows."""
@@ -201,3 +247,31 @@ class JdbcTable(Table):
         while cause is not None and not sql_exception.isInstance(cause):
             cause = cause.getCause()
         return None if cause is None else cause.getSQLState()
+
+
+def _time(moment: datetime) -> str:
+    return f"CAST('{moment.isoformat(' ')}' AS TIMESTAMP)"
+
+
+def _ranges(value: str, cuts: Sequence[str]) -> list[str]:
+    """Write conditions of which every row meets exactly one, given rising SQL literals."""
+    if not cuts:
+        return ["1 = 1"]
+    return [
+        f"{value} < {cuts[0]} OR {value} IS NULL",
+        *(f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(cuts)),
+        f"{value} >= {cuts[-1]}",
+    ]
+
+
+def _beginnings(keys: DataFrame, column: str) -> list[str]:
+    """Return a few ``LIKE`` patterns, as narrow as possible, that together match all ``keys``.
+
+    Unlike ranges, these mean the same in every collation. Only letters and digits are spelled out.
+    """
+    lengths = keys.withColumn("chars", F.explode(F.sequence(F.lit(0), F.lit(_MAX_PATTERN_CHARS))))
+    pattern = F.regexp_replace(F.concat(F.left(column, "chars"), F.lit("%")), "[^A-Za-z0-9]+", "%")
+    patterns = materialize(lengths.select("chars", pattern.alias("pattern")).distinct())
+    few = patterns.groupBy("chars").count().where(F.col("count") <= _MAX_PATTERNS)
+    narrowest = patterns.where(F.col("chars") == few.agg(F.max("chars")).first()[0])
+    return sorted(row.pattern for row in narrowest.collect())

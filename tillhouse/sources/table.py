@@ -4,12 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import month_key
+from tillhouse.functions.dates import month_key, month_keys
 
 MONTH = "yyyymm"
 
@@ -77,10 +78,12 @@ class Table(ABC):
     """A table that jobs can scan and append to, wherever it is kept.
 
     Attributes:
+        layout: The arrangement of its files, if it has files of its own.
         reads_are_stable: Whether the result of ``read`` keeps its rows while the table changes.
     """
 
     spark: SparkSession
+    layout: Layout | None = None
     reads_are_stable = True
 
     @abstractmethod
@@ -91,6 +94,11 @@ class Table(ABC):
     def read(self, months: Months | None = None) -> DataFrame:
         """Scan the table. One that is partitioned by month reads only the given ``months``."""
 
+    def read_around(self, column: str, start: datetime, end: datetime) -> DataFrame:
+        """Scan as little as can hold all rows whose ``column`` is from ``start`` to ``end``."""
+        is_partitioned = self.layout and self.layout.month_of == column
+        return self.read(month_keys(start, end) if is_partitioned else None)
+
     @abstractmethod
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent, and return their number."""
@@ -102,8 +110,11 @@ class Table(ABC):
         """
         return nullcontext()
 
-    def values_of(self, column: str) -> DataFrame:
-        """Return the non-null values of a text column, each at least once."""
+    def values_of(self, column: str, among: DataFrame | None = None) -> DataFrame:
+        """Return the non-null values of a text column, each at least once.
+
+        Values that the same column of ``among`` lacks may be left out.
+        """
         return self.read().select(column).where(F.isnotnull(column))
 
 
@@ -115,6 +126,7 @@ class ContinuedTable(Table):
 
     def __init__(self, history: DataFrame, additions: Table):
         self.spark = additions.spark
+        self.layout = additions.layout
         self.history = history
         self.additions = additions
 
