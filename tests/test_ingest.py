@@ -5,9 +5,16 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.rows import bag, write_csv
-from tillhouse.plans.ingest import STAGING, IngestResult, ingest, run_intake, try_ingest
-from tillhouse.quality.gate import LoadRefused, Violations
+from tests.rows import bag, frame, line, staged, write_csv
+from tillhouse.plans.ingest import (
+    STAGING,
+    IngestResult,
+    ingest,
+    ingest_feeds,
+    run_intake,
+    try_ingest,
+)
+from tillhouse.quality.gate import FeedsRefused, LoadRefused, Violations
 from tillhouse.quality.suites import standard_suite
 from tillhouse.queries.recovery import DrillStop, StoppingTable
 from tillhouse.queries.workspace import unique_name
@@ -109,3 +116,26 @@ def test_a_failed_suite_is_reported_and_undoes_nothing(raw, staging):
     assert not intake.passed
     assert bag(intake.report.where("NOT success"), "rule_id") == {2: 1}
     assert staging.read().count() == 2
+
+
+def test_sixty_independent_feeds_need_no_more_jobs_than_three(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def jobs_for(count: int) -> int:
+        staging = ParquetTable(spark, str(tmp_path / str(count)), STAGING)
+        lines = [line("1", None, file_path=str(feed), quantity=feed - 2) for feed in range(1, count)]
+        records = staged(spark, *lines).selectExpr("*", "file_path AS folder")
+        feeds = frame(spark, "folder string", [(str(feed),) for feed in range(count)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{count} feeds")
+        with pytest.raises(FeedsRefused) as refusal:
+            ingest_feeds(records, feeds, staging)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+        verdicts = {row.folder: row[1:] for row in refusal.value.verdicts.collect()}
+        assert verdicts.pop("0") == (0, 0, 0, 0, True, 0)
+        assert verdicts.pop("1") == (1, 0, 1, 0, False, 0)
+        assert list(verdicts.values()) == [(1, 0, 0, 0, True, 1)] * (count - 2)
+        assert bag(staging.read(), "file_path") == dict.fromkeys(verdicts, 1)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} feeds"))
+
+    assert jobs_for(60) <= jobs_for(3)

@@ -5,13 +5,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Moment, time_literal, utc_now
+from tillhouse.operators.joins import keep_keys, lookup
 from tillhouse.operators.novelty import only_new
-from tillhouse.quality.gate import LoadRefused, Violations, count_violations
+from tillhouse.quality.gate import (
+    FeedsRefused,
+    LoadRefused,
+    Violations,
+    count_violations,
+    no_negatives,
+    violation_counts,
+)
 from tillhouse.quality.rules import Rule, SuiteFailed, validate
-from tillhouse.schemas import TRACED_LINE
-from tillhouse.session import cached
+from tillhouse.schemas import GATE_VERDICT, TRACED_LINE
+from tillhouse.session import cached, materialize
 from tillhouse.sources.csv import STANDARD, CsvFormat, read_records
 from tillhouse.sources.files import Folder
 from tillhouse.sources.table import Layout, Table
@@ -88,6 +97,33 @@ def try_ingest(
         return IngestResult(refusal.violations)
 
 
+def ingest_feeds(
+    records: DataFrame, feeds: DataFrame, staging: Table, at: Moment | None = None
+) -> DataFrame:
+    """Ingest the ``records`` of any number of ``feeds``, each named by its ``folder``, in one plan.
+
+    Feeds are independent: each passes the gate alone, and is held against staging as it was before.
+    Returns one ``GATE_VERDICT`` for each feed, even one without records.
+
+    Raises:
+        FeedsRefused: With the verdicts, after the accepted feeds have been staged.
+    """
+    feed = ["folder"]
+    with cached(records), staging.undisturbed():
+        counts = materialize(records.groupBy(*feed).agg(*violation_counts()))
+        accepted = keep_keys(records, counts.where(no_negatives()), feed)
+        with cached(unstaged(accepted, staging)) as new_lines:
+            appended = new_lines.groupBy(*feed).agg(F.count("*").alias("appended"))
+            outcomes = lookup(lookup(feeds, counts, feed), appended, feed).fillna(0)
+            verdicts = materialize(
+                outcomes.withColumn("accepted", no_negatives()).select(GATE_VERDICT.names)
+            )
+            staging.append(with_load_time(new_lines, at))
+    if refused := verdicts.where("NOT accepted").count():
+        raise FeedsRefused(verdicts, refused)
+    return verdicts
+
+
 def run_intake(
     folder: str,
     staging: Table,
@@ -109,7 +145,7 @@ def unstaged(records: DataFrame, staging: Table) -> DataFrame:
     numbered = records.where("invoice_no IS NOT NULL")
     if not staging.exists():
         return numbered
-    return only_new(numbered, staging.values_of("invoice_no"), ["invoice_no"])
+    return only_new(numbered, lambda keys: staging.values_of("invoice_no", keys), ["invoice_no"])
 
 
 def with_load_time(records: DataFrame, at: Moment | None = None) -> DataFrame:

@@ -22,6 +22,8 @@ RECORDS = r"""(
     )
 )"""
 
+UPLOADED_RECORDS = RECORDS.replace("landing_lines", "uploaded_lines")
+
 # What one gated ingest of the daily feed appends to the staged lines.
 NEW_DAILY_LINES = f"""(
     WITH feed AS (FROM {RECORDS} WHERE file_path LIKE 'daily/%' AND invoice_no IS NOT NULL)
