@@ -10,15 +10,14 @@ from pyspark.errors import StreamingQueryException
 from tests.rows import bag, line, staged, write_csv
 from tillhouse.plans.dimensions import CUSTOMERS
 from tillhouse.plans.facts import to_sales
-from tillhouse.plans.features import REFRESHABLE_EXPORT
+from tillhouse.plans.features import refresh_rfm
 from tillhouse.plans.ingest import STAGING
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import Warehouse, load_star
 from tillhouse.queries.recovery import DrillStop, StoppingTable
 from tillhouse.schemas import RFM
-from tillhouse.sources.csv import stream_records
 from tillhouse.sources.parquet import ParquetTable
 from tillhouse.streaming import summaries
-from tillhouse.streaming.arrivals import REFUSALS, ingest_arrivals
+from tillhouse.streaming.arrivals import REFUSALS, LandingFolder, ingest_arrivals
 from tillhouse.streaming.replay import Replay
 from tillhouse.streaming.runner import drain, for_each_batch
 from tillhouse.streaming.warehouse import feed_warehouse
@@ -60,25 +59,65 @@ def test_the_first_accepted_file_stages_an_invoice(
         write_csv(tmp_path / "raw" / name, *records)
         os.utime(tmp_path / "raw" / name, (60 * minute, 60 * minute))
     staging, refusals = table("staging", STAGING), table("refusals", REFUSALS)
-    stream = stream_records(spark, str(tmp_path / "raw"), maxFilesPerTrigger=files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch}
+    landing = LandingFolder(spark, str(tmp_path / "raw"), options=limit)
 
     with pytest.raises(StreamingQueryException, match="DrillStop"):
-        drain(ingest_arrivals(stream, StoppingTable(staging), refusals, checkpoint))
+        drain(ingest_arrivals(landing, StoppingTable(staging), refusals, checkpoint))
     write_csv(tmp_path / "raw/resent.csv", *files["first.csv"])
-    drain(ingest_arrivals(stream, staging, refusals, checkpoint))
+    drain(ingest_arrivals(landing, staging, refusals, checkpoint))
 
     assert bag(staging.read(), "invoice_no", "quantity") == {("1", 2): 2, ("3", 4): 1}
     (refused,) = refusals.read().collect()
     assert refused.file_path.endswith("/refused.csv") and refused[1:] == (2, 0, 1, 0)
 
 
+@pytest.mark.parametrize("files_per_batch", ["1", "9"])
+def test_files_that_land_together_go_by_their_names(
+    spark, tmp_path, table, checkpoint, files_per_batch
+):
+    for name, quantity in {"d": 4, "a": -1, "b": 2, "c": 3}.items():
+        write_csv(tmp_path / f"raw/{name}.csv", f"1,A,MUG,{quantity}", f"{name},A,MUG,1")
+        os.utime(tmp_path / f"raw/{name}.csv", (60.5, 60.5))
+    limit = {"maxFilesPerTrigger": files_per_batch}
+    landing = LandingFolder(spark, str(tmp_path / "raw"), options=limit)
+    staging = table("staging", STAGING)
+    drain(ingest_arrivals(landing, staging, table("refusals", REFUSALS), checkpoint))
+    staged_lines = bag(staging.read(), "invoice_no", "quantity")
+    assert staged_lines == {("1", 2): 1, ("b", 1): 1, ("c", 1): 1, ("d", 1): 1}
+
+
+def test_a_blank_first_line_is_the_header(spark, tmp_path, table, checkpoint, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    write_csv(tmp_path / "raw/long.csv", *["1,A,MUG,1"] * 100)
+    (tmp_path / "raw/blank.csv").write_text("\n\n2,A,MUG,1\n")
+    (tmp_path / "raw/negative.csv").write_text("  \n3,A,MUG,-5\n4,A,MUG,1\n")
+    staging, refusals = table("staging", STAGING), table("refusals", REFUSALS)
+    drain(ingest_arrivals(LandingFolder(spark, str(tmp_path / "raw")), staging, refusals, checkpoint))
+    assert bag(staging.read(), "invoice_no") == {"1": 100, "2": 1}
+    assert bag(refusals.read(), "record_count", "neg_qty") == {(2, 1): 1}
+
+
+@pytest.mark.parametrize(
+    "selection",
+    [(), ("incremental", "2012-01-01", "2012-02-01"), ("backfill", "2011-12-01", "2011-12-01")],
+)
+def test_a_stream_takes_over_from_a_load(spark, table, warehouse, checkpoint, selection):
+    staging = table("staging", STAGING)
+    staging.append(staged(spark, line("1", "2011-12-01"), line("2", None), line("3", "2011-12-02")))
+    load_star(staging, warehouse, *selection)
+    staging.append(staged(spark, line("1", "2011-12-01", "2012-01-02")))
+    drain(feed_warehouse(staging.stream(), warehouse, checkpoint))
+    assert bag(warehouse.fact.read(), "invoice_no") == {"1": 2, "2": 1, "3": 1}
+
+
 def test_a_file_with_an_old_modification_time_is_not_missed(spark, tmp_path, table, checkpoint):
     staging, refusals = table("staging", STAGING), table("refusals", REFUSALS)
     for name, modified in [("new", None), ("old", (10**9, 10**9))]:
         write_csv(tmp_path / f"raw/{name}.csv", f"{name},A,MUG,1")
         os.utime(tmp_path / f"raw/{name}.csv", modified)
-        records = stream_records(spark, str(tmp_path / "raw"))
-        drain(ingest_arrivals(records, staging, refusals, checkpoint))
+        landing = LandingFolder(spark, str(tmp_path / "raw"))
+        drain(ingest_arrivals(landing, staging, refusals, checkpoint))
     assert bag(staging.read(), "invoice_no") == {"new": 1, "old": 1}
 
 
@@ -125,19 +164,26 @@ def test_hourly_revenue_survives_a_replay(spark, table, warehouse, checkpoint):
     assert bag(run(ParquetTable)) == {(datetime(2011, 3, 13, 2), "UK", 1, 1.0): 1}
 
 
-def test_features_count_an_invoice_once_across_batches(spark, table, warehouse, checkpoint):
-    def run(kind):
-        ledger = table("ledger", summaries.INVOICE_LEDGER)
-        export = table("rfm", REFRESHABLE_EXPORT, kind)
+def test_features_count_an_invoice_once_across_batches(
+    spark, table, warehouse, checkpoint, tmp_path, monkeypatch
+):
+    ledger, folder = table("ledger", summaries.INVOICE_LEDGER), str(tmp_path / "rfm")
+
+    def run(refresh):
+        monkeypatch.setattr(summaries, "refresh_rfm", refresh)
         sales = warehouse.fact.stream()
-        drain(summaries.keep_rfm(sales, ledger, export, checkpoint, date(2012, 1, 10)))
-        return export.read().select(RFM.names)
+        drain(summaries.keep_rfm(sales, ledger, folder, checkpoint, date(2012, 1, 10)))
+        return spark.read.parquet(folder).select(RFM.names)
+
+    def stop_after_writing(*args):
+        refresh_rfm(*args)
+        raise DrillStop
 
     warehouse.fact.append(to_sales(staged(spark, line("1", "2012-01-08"))))
     with pytest.raises(StreamingQueryException, match="DrillStop"):
-        run(StopsAfterWriting)
+        run(stop_after_writing)
     warehouse.fact.append(to_sales(staged(spark, line("1", "2012-01-01"), line("2", None))))
-    assert bag(run(ParquetTable)) == {(1, 2, 2, 3.0): 1}
+    assert bag(run(refresh_rfm)) == {(1, 2, 2, 3.0): 1}
 
 
 def test_a_stream_keeps_its_identity_however_its_checkpoint_is_spelled(spark, table, checkpoint):

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bag, frame, line, staged
 from tillhouse.operators.novelty import only_new
@@ -217,3 +218,53 @@ def test_defaults_never_turn_a_missing_price_into_a_sale(spark):
         ("", 0, "", datetime(1970, 1, 1), date(1970, 1, 1), 1, 1.0, 1.0): 1,
         ("1", 1, "A", datetime(1969, 12, 31, 23, 59, 59), date(1969, 12, 31), 1, 1.0, 1.0): 1,
     }
+
+
+def test_a_load_opens_only_its_months_and_those_with_misdated_rows(spark, warehouse, tmp_path):
+    lines = [line(month, f"2011-{month}-10") for month in ("01", "02", "03")] + [line("00", None)]
+    moved = F.expr("IF(invoice_no = '03', DATE '2011-06-10', sale_date)")
+    facts.adopt_sales(warehouse.fact, to_sales(staged(spark, *lines)).withColumn("sale_date", moved))
+
+    def months_opened(*rows: tuple) -> set[str]:
+        files = facts.sales_near(warehouse.fact, staged(spark, *rows)).inputFiles()
+        return {file.split("yyyymm=")[1][:6] for file in files}
+
+    assert months_opened(lines[0]) == {"201101"}
+    assert months_opened(lines[0], lines[2]) == {"201101", "201106"}
+    for file in tmp_path.glob("**/yyyymm=201102/*.parquet"):
+        file.write_text("corrupted for the test")
+    again = staged(spark, lines[0], *lines[2:], line("new", "2011-01-10"))
+    assert facts.append_new_sales(warehouse.fact, again) == 1
+
+
+def test_a_gated_load_notices_a_short_write(staging, warehouse, monkeypatch):
+    write_files = warehouse.fact.write_files
+    monkeypatch.setattr(warehouse.fact, "write_files", lambda rows, at: write_files(rows.limit(1), at))
+    with pytest.raises(RuntimeError, match="6 sales, but 1 were written"):
+        load_passing_days(staging.read(), warehouse, [Rule(1, "any", "row_count_above", None, 0)])
+
+
+def test_named_tables_follow_every_write_and_prune_by_month(spark, staging, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path / "the shop's"), "shop")
+    listed = bag(spark.sql("SHOW TABLES IN shop").where("NOT isTemporary"), "tableName")
+    assert set(listed) == {"dim_customer", "dim_product", "dim_date", "fact_sales", "daily_revenue"}
+    for day, total in [(1, 4), (2, 6), (2, 6)]:
+        load_star(staging, warehouse, "incremental", date(2012, 1, day), date(2012, 1, day + 1))
+        assert spark.newSession().sql("SELECT * FROM shop.fact_sales").count() == total
+    warehouse.compact()
+    assert dict(spark.sql("SELECT sale_date, revenue FROM shop.daily_revenue").collect()) == REVENUE
+    assert bag(spark.table("shop.dim_customer"), "customer_country") == {"FR": 1, "DE": 1, "UK": 1}
+
+    for file in tmp_path.glob("**/yyyymm=201111/*.parquet"):
+        file.write_text("corrupted for the test")
+    december = spark.sql("SELECT amount FROM shop.fact_sales WHERE yyyymm = 201112")
+    assert bag(december) == {4.0: 1, 1.0: 1, 0.0: 1}
+    with pytest.raises(ValueError, match="another table"):
+        Warehouse.at(spark, str(tmp_path / "elsewhere"), "shop")
+
+
+def test_a_load_with_defaults_leaves_no_null_in_any_table(staging, warehouse):
+    assert [load_star(staging, warehouse, defaults=True) for _ in range(2)] == [6, 0]
+    for table in vars(warehouse).values():
+        assert all(None not in row for row in table.read().collect())
+    assert bag(warehouse.customers.read(), "customer_id") == {1: 1, 2: 1, 3: 1}

@@ -1,16 +1,18 @@
 """The sales fact: which staged lines enter it, and how they are added only once."""
 
+import json
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import floor_time, month_keys, time_literal
+from tillhouse.functions.dates import floor_time, month_key, month_keys, time_literal
 from tillhouse.operators.joins import drop_keys, keep_keys
 from tillhouse.operators.novelty import only_new
 from tillhouse.schemas import SALE
 from tillhouse.session import materialize
-from tillhouse.sources.parquet import ParquetTable
+from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout, Table
 
 # One partition per month, with files sorted by customer, product, day and invoice.
@@ -21,6 +23,9 @@ FACT = Layout(
 # Lines have no key of their own. The ingest stages those that share these columns in one load, so
 # a selection holds all of them or none. Lines staged apart by other means need a restatement.
 LOAD_UNIT = ("invoice_no", "invoice_date")
+SAME_SALE = ["invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price"]
+
+_MISDATED = "_misdated_months.json"
 
 
 def is_valid_sale() -> Column:
@@ -37,26 +42,48 @@ def to_sales(lines: DataFrame) -> DataFrame:
     return lines.where(is_valid_sale()).withColumns(derived).select(SALE.names)
 
 
+def with_defaults(lines: DataFrame) -> DataFrame:
+    """Make missing text empty and a missing time the epoch, and cut times to whole seconds."""
+    time = F.coalesce(floor_time("invoice_date", "SECOND"), time_literal("1970-01-01"))
+    return lines.fillna("").withColumn("invoice_date", time)
+
+
 def to_sales_without_nulls(lines: DataFrame) -> DataFrame:
     """Do as ``to_sales`` does, for a store that allows no nulls and keeps whole seconds.
 
-    Missing text becomes empty, a missing customer 0 and a missing time the epoch. A line that lacks
-    its quantity or price is still no sale.
+    Lines are taken ``with_defaults``, and a missing customer becomes 0. A line that lacks its
+    quantity or price is still no sale.
     """
-    time = F.coalesce(floor_time("invoice_date", "SECOND"), time_literal("1970-01-01"))
-    filled = lines.fillna({"invoice_no": "", "stock_code": "", "customer_id": 0})
-    return to_sales(filled.withColumn("invoice_date", time))
+    return to_sales(with_defaults(lines).fillna({"customer_id": 0}))
 
 
-def append_new_sales(fact: ParquetTable, lines: DataFrame) -> int:
-    """Append the valid ``lines`` whose invoice and time are not in the fact yet; count them.
+def adopt_sales(fact: ParquetTable, sales: DataFrame, progress: Progress | None = None) -> None:
+    """Start an empty fact with ``sales`` from elsewhere.
 
-    The fact is narrowed by file statistics rather than by partition: in rows taken over from
-    elsewhere, the ``sale_date`` that chose the partition need not agree with ``invoice_date``.
+    Their ``sale_date``, which chooses the partition, need not agree with their ``invoice_date``. The
+    pairs of months in which it does not are noted, so that later loads look in both.
     """
+    if not fact.folder.exists(_MISDATED):
+        months = sales.select(month_key("invoice_date"), month_key("sale_date")).distinct()
+        misdated = [pair for pair in months.collect() if pair[0] != pair[1]]
+        fact.folder.publish_text(_MISDATED, json.dumps(misdated))
+    fact.append(sales, progress)
+
+
+def sales_near(fact: ParquetTable, lines: DataFrame) -> DataFrame:
+    """Read only those months of the fact that can hold an ``invoice_date`` of ``lines``."""
+    months = {month for (month,) in lines.select(month_key("invoice_date")).distinct().collect()}
+    misdated = json.loads(fact.folder.read_text(_MISDATED)) if fact.folder.exists(_MISDATED) else []
+    return fact.read(months | {stored for invoiced, stored in misdated if invoiced in months})
+
+
+def append_new_sales(fact: ParquetTable, lines: DataFrame, mark: Progress | None = None) -> int:
+    """Append the valid ``lines`` whose invoice and time are not in the fact yet; count them."""
     with fact.undisturbed():
-        sales, stored = to_sales(lines), fact.snapshot()
-        return fact.append(only_new(sales, stored.read(), LOAD_UNIT) if stored.folders else sales)
+        sales = to_sales(lines)
+        if fact.snapshot().folders:
+            sales = only_new(sales, partial(sales_near, fact), LOAD_UNIT)
+        return fact.append(sales, mark)
 
 
 def replace_invoices(fact: ParquetTable, lines: DataFrame) -> DataFrame:

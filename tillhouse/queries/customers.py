@@ -5,14 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers
-from tillhouse.plans.facts import FACT, append_new_sales
-from tillhouse.plans.features import (
-    REFRESHABLE_EXPORT,
-    SNAPSHOTS,
-    export_rfm,
-    monthly_snapshots,
-    refresh_rfm,
-)
+from tillhouse.plans.facts import FACT, adopt_sales, append_new_sales
+from tillhouse.plans.features import SNAPSHOTS, export_rfm, monthly_snapshots, refresh_rfm
 from tillhouse.plans.ingest import run_intake
 from tillhouse.plans.warehouse import load_star
 from tillhouse.quality.suites import standard_suite
@@ -59,13 +53,11 @@ SELECT * FROM {sql.rfm_of(sql.sales_of(sql.STAGING_AFTER_INGEST), "2012-06-01")}
 
 def rfm_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export features for the stored fact, then fold in the sales that only staging holds."""
-    fact = empty_table(spark, "fact_sales", FACT)
-    export = empty_table(spark, "rfm", REFRESHABLE_EXPORT)
-    fact.append(read_extract(spark, data_dir, "stored_facts"))
-    refresh_rfm(fact, export, AS_OF)
+    fact, folder = empty_table(spark, "fact_sales", FACT), scratch_folder(spark, "rfm")
+    adopt_sales(fact, read_extract(spark, data_dir, "stored_facts"))
+    refresh_rfm(fact, folder, AS_OF)
     append_new_sales(fact, read_extract(spark, data_dir, "staged_lines"))
-    refresh_rfm(fact, export, date(2012, 4, 1))
-    return export.read().select(RFM.names)
+    return refresh_rfm(fact, folder, date(2012, 4, 1)).read().select(RFM.names)
 
 
 RFM_INCREMENTAL_REFRESH_SQL = f"SELECT * FROM {sql.rfm_of(sql.CAUGHT_UP_FACT, '2012-04-01')}"

@@ -1,27 +1,32 @@
 """The streaming jobs, fed from the extracts in several batches with a stop and a resume."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.operators.joins import keep_keys
+from tillhouse.operators.joins import keep_keys, lookup
 from tillhouse.plans.dimensions import CUSTOMERS
-from tillhouse.plans.features import REFRESHABLE_EXPORT
+from tillhouse.plans.ingest import STAGING
 from tillhouse.plans.rollup import ROLLUP
+from tillhouse.plans.warehouse import load_star
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.customers import AS_OF, RFM_EXPORT_SQL
 from tillhouse.queries.warehouse import DAILY_REVENUE_ROLLUP_SQL
-from tillhouse.queries.workspace import empty_table, empty_warehouse, existing_staging
+from tillhouse.queries.workspace import empty_table, empty_warehouse, existing_staging, untraced_lines
 from tillhouse.schemas import RAW_LINE, RFM
 from tillhouse.session import materialize, scratch_folder
-from tillhouse.sources.csv import stream_records
 from tillhouse.sources.dataset import read_extract
 from tillhouse.sources.landing import archived_files, restore_files, with_archived_names
 from tillhouse.streaming import summaries
-from tillhouse.streaming.arrivals import REFUSALS, ingest_arrivals
+from tillhouse.streaming.arrivals import REFUSALS, LandingFolder, ingest_arrivals
 from tillhouse.streaming.replay import Replay
 from tillhouse.streaming.runner import drain
-from tillhouse.streaming.warehouse import feed_dimensions
+from tillhouse.streaming.warehouse import feed_dimensions, feed_warehouse
+
+# Enough for one row of state per day or load, since each task sums its rows before the shuffle.
+_CALENDAR_STATE_PARTITIONS = 4
 
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +35,12 @@ def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     files = materialize(archived_files(lines))
     staging, refusals = existing_staging(spark, data_dir), empty_table(spark, "refusals", REFUSALS)
     folder, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "checkpoint")
-    records = with_archived_names(stream_records(spark, folder), files)
+    landing = LandingFolder(spark, folder, relabel=partial(with_archived_names, files=files))
 
     before_stop = F.col("arrived_at") < time_literal("2012-05-01")
     for landed in (before_stop, ~before_stop):
         restore_files(keep_keys(lines, files.where(landed), ["file_path"]), folder)
-        drain(ingest_arrivals(records, staging, refusals, checkpoint))
+        drain(ingest_arrivals(landing, staging, refusals, checkpoint))
     return staging.additions.read().select("file_path", *RAW_LINE.names)
 
 
@@ -50,6 +55,37 @@ QUALIFY rank() OVER (PARTITION BY invoice_no ORDER BY landed_at, file_path) = 1
 """
 
 
+def stream_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a warehouse, stage more lines and let a stream take over; count the fact by day."""
+    lines, early = untraced_lines(spark, data_dir), F.col("ingested_at") < time_literal("2012-01-01")
+    staging, warehouse = empty_table(spark, "staging", STAGING), empty_warehouse(spark)
+    staging.append(lines.where(early))
+    load_star(staging, warehouse, "backfill", "2010-01-01", "2011-12-31")
+    backfilled = warehouse.fact.read().groupBy("sale_date").count()
+
+    checkpoint = scratch_folder(spark, "checkpoint")
+    before_stop = F.col("ingested_at") < time_literal("2012-02-15")
+    for staged in (~early & before_stop, ~before_stop):
+        staging.append(lines.where(staged))
+        drain(feed_warehouse(staging.stream(), warehouse, checkpoint))
+
+    day = ["sale_date"]
+    days = warehouse.fact.read().groupBy(*day).agg(F.count("*").alias("line_count"))
+    return lookup(lookup(days, backfilled, day), warehouse.rollup.read(), day).selectExpr(
+        *day, "zeroifnull(count) AS backfilled_lines", "line_count", "revenue"
+    )
+
+
+STREAM_AFTER_BACKFILL_SQL = """
+SELECT invoice_date::DATE AS sale_date,
+    count(*) FILTER (
+        ingested_at < '2012-01-01' AND invoice_date BETWEEN '2010-01-01' AND '2011-12-31'
+    ) AS backfilled_lines,
+    count(*) AS line_count, sum(quantity * unit_price) AS revenue
+FROM staged_lines WHERE quantity >= 0 AND unit_price >= 0 GROUP BY sale_date
+"""
+
+
 def stream_dimension_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both dimensions at their latest values from lines out of order; return them together."""
     warehouse = empty_warehouse(spark)
@@ -74,7 +110,8 @@ UNION ALL SELECT 'product', * FROM {sql.products_of("staged_lines")}
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue current as fact rows arrive, however late; return the final table."""
     rollup = empty_table(spark, "daily_revenue", ROLLUP)
-    Replay(read_extract(spark, data_dir, "stored_facts")).run_with_restart(
+    stored = read_extract(spark, data_dir, "stored_facts")
+    Replay(stored, state_partitions=_CALENDAR_STATE_PARTITIONS).run_with_restart(
         lambda sales, checkpoint: summaries.keep_daily_revenue(sales, rollup, checkpoint)
     )
     return rollup.read()
@@ -86,11 +123,11 @@ STREAM_DAILY_REVENUE_SQL = DAILY_REVENUE_ROLLUP_SQL
 def stream_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer features current as fact rows arrive; return the final table."""
     ledger = empty_table(spark, "invoice_ledger", summaries.INVOICE_LEDGER)
-    export = empty_table(spark, "rfm", REFRESHABLE_EXPORT)
+    folder = scratch_folder(spark, "rfm")
     Replay(read_extract(spark, data_dir, "stored_facts")).run_with_restart(
-        lambda sales, checkpoint: summaries.keep_rfm(sales, ledger, export, checkpoint, AS_OF)
+        lambda sales, checkpoint: summaries.keep_rfm(sales, ledger, folder, checkpoint, AS_OF)
     )
-    return export.read().select(RFM.names)
+    return spark.read.parquet(folder).select(RFM.names)
 
 
 STREAM_RFM_FEATURES_SQL = RFM_EXPORT_SQL
@@ -99,7 +136,8 @@ STREAM_RFM_FEATURES_SQL = RFM_EXPORT_SQL
 def stream_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep violation counts and a verdict per load as staging grows; return the final report."""
     report = empty_table(spark, "load_violations", summaries.LOAD_REPORT)
-    Replay(read_extract(spark, data_dir, "staged_lines")).run_with_restart(
+    staged = read_extract(spark, data_dir, "staged_lines")
+    Replay(staged, state_partitions=_CALENDAR_STATE_PARTITIONS).run_with_restart(
         lambda lines, checkpoint: summaries.keep_load_violations(lines, report, checkpoint)
     )
     return report.read()

@@ -1,13 +1,16 @@
 """Loading and maintaining the star schema."""
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import product_totals
 from tillhouse.functions.dates import month_key, time_literal
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.calendar import CALENDAR, populate_calendar
 from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.plans.facts import (
@@ -19,7 +22,7 @@ from tillhouse.plans.facts import (
 )
 from tillhouse.plans.rollup import ROLLUP, add_load, daily_revenue, refresh_rollup
 from tillhouse.plans.selection import select_lines
-from tillhouse.plans.warehouse import load_passing_days, load_star, restate_invoices
+from tillhouse.plans.warehouse import Warehouse, load_passing_days, load_star, restate_invoices
 from tillhouse.quality.suites import standard_suite
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.workspace import (
@@ -30,13 +33,26 @@ from tillhouse.queries.workspace import (
     unique_name,
     written,
 )
+from tillhouse.schemas import STAGED_LINE
 from tillhouse.session import scratch_folder
 from tillhouse.sources.catalog import CatalogTable
 from tillhouse.sources.dataset import read_extract
+from tillhouse.sources.jdbc import JdbcTable, working_database
 from tillhouse.sources.table import MONTH, ContinuedTable, in_months
 
 _BACKFILL = ("backfill", "2010-01-01", "2011-12-31")
 _BACKFILL_LINES = "(FROM staged_lines WHERE invoice_date BETWEEN '2010-01-01' AND '2011-12-31')"
+# How staging databases that were filled straight from the raw files spell their columns.
+_FILE_HEADINGS = {
+    "invoice_no": "InvoiceNo",
+    "stock_code": "StockCode",
+    "description": "Description",
+    "quantity": "Quantity",
+    "invoice_date": "InvoiceDate",
+    "unit_price": "UnitPrice",
+    "customer_id": "CustomerID",
+    "country": "Country",
+}
 
 
 def _described_sql(sales: str, lines: str) -> str:
@@ -95,6 +111,67 @@ GROUP BY sale_date
 """
 
 
+def star_load_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load twice into named tables without nulls; return the fact, described, as read by name."""
+    staging, database = existing_staging(spark, data_dir), unique_name("retail")
+    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse"), database)
+    for start, end in pairwise([datetime.min, datetime(2011, 7, 1), datetime.max]):
+        load_star(staging, warehouse, "incremental", start, end, defaults=True)
+
+    sales = spark.table(f"{database}.fact_sales").select(FACT.schema.names)
+    sales = CUSTOMERS.attach(sales, spark.table(f"{database}.dim_customer"))
+    sales = PRODUCTS.attach(sales, spark.table(f"{database}.dim_product"))
+    days = spark.sql(f"SELECT cal_date AS sale_date, true AS in_calendar FROM {database}.dim_date")
+    return lookup(sales, days, ["sale_date"]).fillna({"in_calendar": False})
+
+
+STAR_LOAD_NAMED_TABLES_SQL = f"""
+WITH filled AS (
+    SELECT * REPLACE (
+        coalesce(invoice_no, '') AS invoice_no, coalesce(stock_code, '') AS stock_code,
+        coalesce(description, '') AS description, coalesce(country, '') AS country,
+        coalesce(date_trunc('second', invoice_date), TIMESTAMP '1970-01-01') AS invoice_date
+    ) FROM staged_lines
+),
+added_1 AS {sql.sales_of("(FROM filled WHERE ingested_at < '2011-07-01')")},
+offered_2 AS {sql.sales_of("(FROM filled WHERE ingested_at >= '2011-07-01')")},
+added AS (FROM added_1 UNION ALL FROM {sql.not_yet_in("offered_2", "added_1")})
+SELECT s.* REPLACE (coalesce(s.customer_id, 0) AS customer_id), customer_country, product_desc,
+    year(sale_date) BETWEEN 2010 AND 2029 AS in_calendar
+FROM added s
+LEFT JOIN {sql.customers_of("filled")} c ON coalesce(s.customer_id, 0) = c.customer_id
+LEFT JOIN {sql.products_of("filled")} USING (stock_code)
+"""
+
+
+def star_load_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, then load a day, from a database with its own login and names; return the fact."""
+    login = {"user": "loader", "password": uuid.uuid4().hex}
+    url, name = working_database(spark), unique_name("staging")
+    staging = JdbcTable(
+        spark, url, name, STAGED_LINE, scan_by="invoice_date", columns=_FILE_HEADINGS, **login
+    )
+    staging.append(read_extract(spark, data_dir, "staged_lines"))
+
+    warehouse = empty_warehouse(spark)
+    load_star(staging, warehouse, *_BACKFILL)
+    load_star(staging, warehouse, "incremental", "2012-01-01", "2012-01-02")
+    return warehouse.describe(warehouse.fact.read())
+
+
+STAR_LOAD_FROM_DATABASE_SQL = f"""
+WITH stored AS (
+    SELECT * REPLACE (if(isfinite(unit_price), unit_price, NULL) AS unit_price) FROM staged_lines
+),
+run_1 AS (FROM stored WHERE invoice_date BETWEEN '2010-01-01' AND '2011-12-31'),
+run_2 AS (FROM stored WHERE ingested_at::DATE = '2012-01-01'),
+in_order AS (FROM run_1 UNION ALL SELECT * REPLACE (TIMESTAMP 'infinity' AS ingested_at) FROM run_2),
+added_1 AS {sql.sales_of("run_1")},
+added AS (FROM added_1 UNION ALL FROM {sql.not_yet_in(sql.sales_of("run_2"), "added_1")})
+{_described_sql("added", "in_order")}
+"""
+
+
 def star_load_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a backfill, an incremental and two full loads on one warehouse; report each run."""
     staging, warehouse = existing_staging(spark, data_dir), empty_warehouse(spark)

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans.ingest import STAGING
 from tillhouse.plans.warehouse import Warehouse
@@ -23,11 +24,21 @@ def empty_table(spark: SparkSession, name: str, layout: Layout) -> ParquetTable:
     return ParquetTable(spark, scratch_folder(spark, name), layout)
 
 
-def written(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
-    """Write ``rows`` to a new table and read them back."""
+def filled_table(rows: DataFrame, name: str, layout: Layout) -> ParquetTable:
+    """Return a new table that holds ``rows``."""
     table = empty_table(rows.sparkSession, name, layout)
     table.replace(rows)
-    return table.read()
+    return table
+
+
+def written(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
+    """Write ``rows`` to a new table and read them back."""
+    return filled_table(rows, name, layout).read()
+
+
+def untraced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the staged lines with the columns of a staging table. Their files are not known."""
+    return read_extract(spark, data_dir, "staged_lines").withColumn("file_path", F.lit(None))
 
 
 def existing_staging(spark: SparkSession, data_dir: str) -> ContinuedTable:

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillhouse.sources.table import Layout, Months, Table, in_months
+from tillhouse.sources.parquet import ParquetTable, Progress, Snapshot
+from tillhouse.sources.table import MONTH, Layout, Months, Table, in_months
+
+_LISTED_VERSION = "tillhouse.version"
 
 
 class CatalogTable(Table):
@@ -42,3 +45,67 @@ class CatalogTable(Table):
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
+
+
+class NamedTable(ParquetTable):
+    """A ``ParquetTable`` that the session's catalog lists under ``name``, as an external table.
+
+    Each of its folders is a partition: ``yyyymm`` if the table is monthly, with 0 for undated rows,
+    and ``piece``, which numbers a month's folders. So SQL that names a month reads only that month.
+    The listing follows every write. If a job stops in between, opening the table completes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, name: str):
+        super().__init__(spark, path, layout)
+        self.name = name
+        parent, own_name = self.folder.split()
+        self._location = parent / own_name
+        self._keys = [MONTH, "piece"] if layout.month_of else ["piece"]
+        columns = ", ".join([layout.schema.toDDL(), *(f"{key} INT" for key in self._keys)])
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self._keys)}) LOCATION {self._literal('')} "
+            f"TBLPROPERTIES ('{_LISTED_VERSION}' = '0')"
+        )
+        self._update_listing()
+
+    def _publish(
+        self, rows: DataFrame, kind: str, months: Months | None, progress: Progress | None
+    ) -> int:
+        row_count = super()._publish(rows, kind, months, progress)
+        self._update_listing()
+        return row_count
+
+    def _update_listing(self) -> None:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        current = self.snapshot()
+        if not 0 <= (listed_version := int(properties.get(_LISTED_VERSION, -1))) <= current.version:
+            raise ValueError(f"the name {self.name} belongs to another table")
+        if listed_version == current.version:
+            return
+        wanted, before = self._partitions(current), self._partitions(self.snapshot(listed_version))
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        listed = {f"PARTITION ({row[0].replace('/', ', ')})" for row in shown}
+        changes = [f"DROP {part}" for part in listed - wanted.keys()]
+        changes += [
+            f"{part} SET LOCATION {wanted[part]}"
+            for part in listed & wanted.keys()
+            if wanted[part] != before.get(part)
+        ]
+        if new := wanted.keys() - listed:
+            changes.append("ADD " + " ".join(f"{part} LOCATION {wanted[part]}" for part in new))
+        for change in [*changes, f"SET TBLPROPERTIES ('{_LISTED_VERSION}' = '{current.version}')"]:
+            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _partitions(self, snapshot: Snapshot) -> dict[str, str]:
+        """Map each partition of a snapshot to its location, both as SQL."""
+        partitions = {}
+        for month in snapshot.months:
+            prefix = f"{MONTH}={month or 0}, " if self.layout.month_of else ""
+            for piece, folder in enumerate(sorted(snapshot.only([month]).folders)):
+                partitions[f"PARTITION ({prefix}piece={piece})"] = self._literal(folder)
+        return partitions
+
+    def _literal(self, folder: str) -> str:
+        path = f"{self._location}/{folder}"
+        return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,19 +17,20 @@ class Replay:
     """All rows of a table, dealt at random into ``batches`` that are released one by one.
 
     Invoices, loads and equal lines thus end up spread over batches, and rows come out of order.
+    A job with little state should name ``state_partitions``: streaming state is never coalesced,
+    and each of its partitions writes files in each batch.
     """
 
-    def __init__(self, rows: DataFrame, batches: int = 3):
+    def __init__(self, rows: DataFrame, batches: int = 3, state_partitions: int | None = None):
         spark = rows.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         dealt = rows.withColumn("batch", F.floor(F.rand(seed=0) * batches))
         dealt.write.partitionBy("batch").parquet(self._folder / "held")
         self._held = self._folder.names("held")
         files = max((len(self._folder.names(f"held/{name}")) for name in self._held), default=1)
-        # Streaming state is never coalesced, and each of its partitions writes files in each batch.
-        cores = spark.sparkContext.defaultParallelism
-        session = with_settings(spark, {"spark.sql.shuffle.partitions": str(cores)})
-        reader = session.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
+        if state_partitions:
+            spark = with_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
         self._stream = reader.parquet(self._folder / "released-*")
 
     def advance(self, job: Job, hold_back: int = 0) -> None:

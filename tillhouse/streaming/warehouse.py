@@ -13,9 +13,10 @@ from tillhouse.streaming.runner import for_each_batch
 def feed_warehouse(lines: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
     """Load every batch into the fact, the dimensions and the rollup.
 
-    Equal lines in different batches all count. A replayed batch is recognised by its number.
+    Equal lines in different batches all count. A replayed batch is recognised by its number. Lines
+    that ``load_star`` has covered are passed over, so the stream can take over from a backfill.
     """
-    return for_each_batch(lines, checkpoint, warehouse.load)
+    return for_each_batch(lines, checkpoint, warehouse.load_batch)
 
 
 def feed_dimensions(lines: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
