@@ -9,27 +9,28 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, populate_calendar
-from tillhouse.plans.features import REFRESHABLE_EXPORT, export_rfm, refresh_rfm
+from tillhouse.plans.features import export_rfm, refresh_rfm
+from tillhouse.plans.housekeeping import erase_inactive_customers, purge_staging, withdraw_days
 from tillhouse.plans.ingest import STAGING, ingest, run_intake
 from tillhouse.plans.selection import MODES
 from tillhouse.plans.warehouse import Warehouse, load_star, restate_invoices
 from tillhouse.quality.gate import LoadRefused
 from tillhouse.quality.quarantine import FLAWED_RECORDS, flawed_records
 from tillhouse.quality.rules import Rule, SuiteFailed, validate
-from tillhouse.quality.suites import MAX_RULES, standard_suite, suite_from_json
+from tillhouse.quality.suites import standard_suite, suite_from_json
 from tillhouse.queries.index import all_queries
 from tillhouse.schemas import STAGED_LINE
 from tillhouse.session import build_session, local_session
 from tillhouse.sources.catalog import CatalogTable
-from tillhouse.sources.csv import ISO_TIMES, CsvFormat, read_lines, stream_records
+from tillhouse.sources.csv import ISO_TIMES, CsvFormat, read_lines
 from tillhouse.sources.jdbc import DATABASE_SETTING, JdbcTable
 from tillhouse.sources.parquet import ParquetTable
 from tillhouse.sources.table import Table
-from tillhouse.streaming.arrivals import REFUSALS, ingest_arrivals
+from tillhouse.streaming.arrivals import REFUSALS, LandingFolder, ingest_arrivals
 from tillhouse.streaming.runner import drain
 from tillhouse.streaming.warehouse import feed_warehouse
 
@@ -44,8 +45,23 @@ _OPTIONS = {
     "--store": {
         "choices": ["parquet", "catalog", "jdbc"],
         "default": "parquet",
-        "help": f"where staging is kept; jdbc takes its URL from {DATABASE_SETTING}",
+        "help": "where staging is kept",
     },
+    "--jdbc-url": {"help": f"address of the staging database (default: {DATABASE_SETTING})"},
+    "--jdbc-user": {"help": "login of the staging database"},
+    "--jdbc-password-file": {"type": Path, "help": "file that holds the login's password"},
+    "--jdbc-class": {"help": "the JDBC implementation, if the address does not imply it"},
+    "--jdbc-column": {
+        "action": "append",
+        "default": [],
+        "metavar": "OURS=THEIRS",
+        "help": "a column's name in the database, such as invoice_no=InvoiceNo; may be repeated",
+    },
+    "--database": {"help": "catalog database that lists the star schema; give it to every job"},
+    "--defaults": {"action": "store_true", "help": "store empty text, 0 and the epoch for nulls"},
+    "days": {"nargs": "+", "type": date.fromisoformat, "help": "load days in ISO form"},
+    "--archive": {"required": True, "help": "folder of the table that takes old loads"},
+    "--before": {"required": True, "help": "cut-off time in ISO form"},
     "--warehouse": {"required": True, "help": "folder of the star schema"},
     "--output": {"required": True, "help": "folder of the table to write"},
     "--save": {"help": "new folder for the result as Parquet; without it, some rows are shown"},
@@ -69,7 +85,8 @@ _OPTIONS = {
     "--max-pieces": {"type": int, "default": 16, "help": "writes per month to tolerate"},
     "--as-of": {"type": date.fromisoformat, "help": "day to measure recency on (default: today)"},
 }
-_STAGING = ("--staging", "--store")
+_STAGING = ("--staging", "--store", *(name for name in _OPTIONS if name.startswith("--jdbc")))
+_WAREHOUSE = ("--warehouse", "--database")
 _CSV = ("folder", "--time-format", "--decimal-customers")
 _STREAM = ("--checkpoint", "--once")
 
@@ -86,13 +103,30 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 def _staging(spark: SparkSession, args: Args) -> Table:
     if args.store == "jdbc":
-        url = spark.conf.get(DATABASE_SETTING)
-        return JdbcTable(spark, url, args.staging, STAGED_LINE, scan_by="invoice_date")
+        return _database_table(spark, args)
     if args.store == "catalog":
         return CatalogTable(spark, args.staging, STAGING)
     return ParquetTable(spark, args.staging, STAGING)
 
 
+def _database_table(spark: SparkSession, args: Args) -> JdbcTable:
+    password = args.jdbc_password_file and args.jdbc_password_file.read_text().rstrip("\r\n")
+    login = {"user": args.jdbc_user, "password": password, "driver": args.jdbc_class}
+    return JdbcTable(
+        spark,
+        args.jdbc_url or spark.conf.get(DATABASE_SETTING),
+        args.staging,
+        STAGED_LINE,
+        scan_by="invoice_date",
+        columns=dict(pair.split("=", 1) for pair in args.jdbc_column),
+        **{name: value for name, value in login.items() if value},
+    )
+
+
+def _show_all(report: DataFrame) -> None:
+    report.show(report.count())
+
+
 def _existing(table: Table, name: str) -> Table:
     """Keep a mistyped folder from passing as an empty table."""
     if not table.exists():
@@ -100,8 +134,12 @@ def _existing(table: Table, name: str) -> Table:
     return table
 
 
+def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
+    return Warehouse.at(spark, args.warehouse, args.database)
+
+
 def _loaded_warehouse(spark: SparkSession, args: Args) -> Warehouse:
-    warehouse = Warehouse.at(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     _existing(warehouse.fact, args.warehouse)
     return warehouse
 
@@ -132,7 +170,7 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 @_command("validate", *_STAGING, "--suite")
 def _validate(spark: SparkSession, args: Args) -> None:
     """Check all of staging against a suite of rules."""
-    validate(_staging(spark, args).read(), _rules(args)).show(MAX_RULES)
+    _show_all(validate(_staging(spark, args).read(), _rules(args)))
 
 
 @_command("intake", *_CSV, *_STAGING, "--at", "--suite")
@@ -141,7 +179,7 @@ def _intake(spark: SparkSession, args: Args) -> int:
     staging = _staging(spark, args)
     result = run_intake(args.folder, staging, _rules(args), args.at, _csv_format(args))
     print(f"staged {result.load.appended} lines; {result.load.violations}")
-    result.report.show(MAX_RULES)
+    _show_all(result.report)
     return 0 if result.passed else 1
 
 
@@ -152,22 +190,23 @@ def _quarantine(spark: SparkSession, args: Args) -> None:
     print(f"set aside {ParquetTable(spark, args.output, FLAWED_RECORDS).replace(flawed)} lines")
 
 
-@_command("load", *_STAGING, "--warehouse", "--mode", "--start", "--end")
+@_command("load", *_STAGING, *_WAREHOUSE, "--mode", "--start", "--end", "--defaults")
 def _load(spark: SparkSession, args: Args) -> None:
     """Load the star schema from staging: an increment, a backfill, or everything."""
     staging = _existing(_staging(spark, args), args.staging)
-    added = load_star(staging, Warehouse.at(spark, args.warehouse), args.mode, args.start, args.end)
+    warehouse = _warehouse(spark, args)
+    added = load_star(staging, warehouse, args.mode, args.start, args.end, args.defaults)
     print(f"added {added} fact rows")
 
 
-@_command("calendar", "--warehouse", "--first", "--last")
+@_command("calendar", *_WAREHOUSE, "--first", "--last")
 def _calendar(spark: SparkSession, args: Args) -> None:
     """Add the absent days to the calendar dimension."""
-    calendar = Warehouse.at(spark, args.warehouse).calendar
+    calendar = _warehouse(spark, args).calendar
     print(f"added {populate_calendar(calendar, args.first, args.last)} days")
 
 
-@_command("restate", *_STAGING, "--warehouse")
+@_command("restate", *_STAGING, *_WAREHOUSE)
 def _restate(spark: SparkSession, args: Args) -> None:
     """Rebuild the fact rows of every invoice that staging still holds."""
     lines = _existing(_staging(spark, args), args.staging).read()
@@ -175,13 +214,13 @@ def _restate(spark: SparkSession, args: Args) -> None:
     print(f"{invoices.where('lines_before <> lines_after').count()} invoices changed in length")
 
 
-@_command("compact", "--warehouse", "--max-pieces")
+@_command("compact", *_WAREHOUSE, "--max-pieces")
 def _compact(spark: SparkSession, args: Args) -> None:
     """Rewrite the months of the fact that many loads have added to."""
     print(f"rewrote {len(_loaded_warehouse(spark, args).compact(args.max_pieces))} months")
 
 
-@_command("superseded", "--warehouse")
+@_command("superseded", *_WAREHOUSE)
 def _superseded(spark: SparkSession, args: Args) -> None:
     """Print the folders that the warehouse no longer uses, for a retention job to expire."""
     for table in vars(_loaded_warehouse(spark, args)).values():
@@ -189,34 +228,59 @@ def _superseded(spark: SparkSession, args: Args) -> None:
             print(path)
 
 
-@_command("export-rfm", "--warehouse", "--output", "--as-of")
+@_command("withdraw", "days", *_STAGING, *_WAREHOUSE, "--defaults")
+def _withdraw(spark: SparkSession, args: Args) -> None:
+    """Take bad load days back out of the star schema."""
+    staging = _existing(_staging(spark, args), args.staging)
+    withdraw_days(staging, _loaded_warehouse(spark, args), args.days, args.defaults)
+
+
+@_command("purge", "--staging", *_WAREHOUSE, "--archive", "--before")
+def _purge(spark: SparkSession, args: Args) -> None:
+    """Move old loads whose sales are all in the fact from a staging folder to its archive."""
+    staging = _existing(ParquetTable(spark, args.staging, STAGING), args.staging)
+    sales = _loaded_warehouse(spark, args).fact.read()
+    loads = purge_staging(staging, sales, ParquetTable(spark, args.archive, STAGING), args.before)
+    for outcome, count in sorted(loads.groupBy("outcome").count().collect()):
+        print(f"{outcome} {count} loads")
+
+
+@_command("erase", "--staging", *_WAREHOUSE, "--output", "--before", "--as-of")
+def _erase(spark: SparkSession, args: Args) -> None:
+    """Erase the customers who were last active before a time, and export the features anew."""
+    staging = _existing(ParquetTable(spark, args.staging, STAGING), args.staging)
+    warehouse = _loaded_warehouse(spark, args)
+    tables = staging, warehouse.fact, warehouse.customers
+    erased = erase_inactive_customers(*tables, args.output, args.before, args.as_of)
+    print(f"erased {erased} customers; earlier files are in the _*.superseded folders")
+
+
+@_command("export-rfm", *_WAREHOUSE, "--output", "--as-of")
 def _export_rfm(spark: SparkSession, args: Args) -> None:
     """Export the customer features, and print the folder of their Parquet files."""
     export = export_rfm(_loaded_warehouse(spark, args).fact.read(), args.output, args.as_of)
-    print(*export.snapshot().paths)
+    print(export.folder.path)
 
 
-@_command("refresh-rfm", "--warehouse", "--output", "--as-of")
+@_command("refresh-rfm", *_WAREHOUSE, "--output", "--as-of")
 def _refresh_rfm(spark: SparkSession, args: Args) -> None:
     """Update the customer features from new sales, and print the folder of their Parquet files."""
-    export = ParquetTable(spark, args.output, REFRESHABLE_EXPORT)
-    refresh_rfm(_loaded_warehouse(spark, args).fact, export, args.as_of)
-    print(*export.snapshot().paths)
+    print(refresh_rfm(_loaded_warehouse(spark, args).fact, args.output, args.as_of).folder.path)
 
 
 @_command("watch", *_CSV, *_STAGING, "--refusals", *_STREAM)
 def _watch(spark: SparkSession, args: Args) -> None:
     """Stage CSV files as they land, gating each on its own."""
-    records = stream_records(spark, args.folder, _csv_format(args))
+    landing = LandingFolder(spark, args.folder, _csv_format(args))
     refusals = ParquetTable(spark, args.refusals, REFUSALS)
-    _run_stream(ingest_arrivals(records, _staging(spark, args), refusals, args.checkpoint), args)
+    _run_stream(ingest_arrivals(landing, _staging(spark, args), refusals, args.checkpoint), args)
 
 
-@_command("follow", "--staging", "--warehouse", *_STREAM)
+@_command("follow", "--staging", *_WAREHOUSE, *_STREAM)
 def _follow(spark: SparkSession, args: Args) -> None:
     """Load the star schema continuously from a staging folder."""
     lines = ParquetTable(spark, args.staging, STAGING).stream()
-    _run_stream(feed_warehouse(lines, Warehouse.at(spark, args.warehouse), args.checkpoint), args)
+    _run_stream(feed_warehouse(lines, _warehouse(spark, args), args.checkpoint), args)
 
 
 @_command("query", "name", "data_dir", "--save")
@@ -249,6 +313,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return args.run(spark, args) or 0
     except (LoadRefused, SuiteFailed) as failure:
         if isinstance(failure, SuiteFailed):
-            failure.report.show(MAX_RULES)
+            _show_all(failure.report)
         print(failure, file=sys.stderr)
         return 1

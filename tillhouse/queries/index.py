@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries import (
     customers,
+    housekeeping,
     intake,
     predictions,
     products,
@@ -19,7 +20,18 @@ from tillhouse.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (intake, quality, warehouse, recovery, streams, customers, revenue, products, predictions)
+_TOPICS = (
+    intake,
+    quality,
+    warehouse,
+    housekeeping,
+    recovery,
+    streams,
+    customers,
+    revenue,
+    products,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Query]:

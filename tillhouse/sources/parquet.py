@@ -28,6 +28,8 @@ from tillhouse.sources.table import MONTH, Layout, Months, Table, no_rows
 _CONTENTS = "_contents.json"
 _APPENDED = "appended"
 _REPLACED = "replaced"
+_ARCHIVE = "_archive"
+_DRAFT = "_draft-"
 
 
 class Progress(NamedTuple):
@@ -160,7 +162,37 @@ class ParquetTable(Table):
         """
         current = self.snapshot()
         versions = filter(self._is_finished, range(1, current.version))
-        return sorted({path for n in versions for path in (self.snapshot(n) - current).paths})
+        earlier = {name for n in versions for name in (self.snapshot(n) - current).folders}
+        return [self.folder / name for name in sorted(earlier) if self.folder.exists(name)]
+
+    def set_aside_superseded(self) -> None:
+        """Move the files of earlier versions and of stopped writes out of the table's folder.
+
+        Running queries and lagging streams lose them, but none is deleted; see ``Folder.set_aside``.
+        """
+        stopped = [f"{n:08d}" for n in self._started_writes() if not self._is_finished(n)]
+        drafts = [name for name in self.folder.names(hidden=True) if name.startswith(_DRAFT)]
+        earlier = [path.removeprefix(self.folder / "") for path in self.superseded_paths()]
+        for name in [*stopped, *drafts, *earlier]:
+            self.folder.set_aside(name)
+
+    def archive(self) -> "ParquetTable | None":
+        """Return the table to which old rows are moved, if there is one."""
+        if not self.folder.exists(_ARCHIVE):
+            return None
+        return ParquetTable(self.spark, self.folder.read_text(_ARCHIVE), self.layout)
+
+    def archive_to(self, archive: "ParquetTable") -> None:
+        """Name the table's one archive. ``values_of`` covers the archived rows from then on."""
+        parent, name = archive.folder.split()
+        if not self.folder.exists(_ARCHIVE):
+            self.folder.publish_text(_ARCHIVE, parent / name)
+        elif (named := self.folder.read_text(_ARCHIVE)) != parent / name:
+            raise ValueError(f"{self.folder.path} is archived to {named}")
+
+    def values_of(self, column: str, among: DataFrame | None = None) -> DataFrame:
+        own, archive = super().values_of(column), self.archive()
+        return own.union(archive.values_of(column)) if archive else own
 
     def write_files(self, rows: DataFrame, path: str) -> int:
         """Write ``rows`` to a new folder in the table's layout, and return their number."""
@@ -191,7 +223,7 @@ class ParquetTable(Table):
             raise FileExistsError(f"another job has written to {self.folder.path}; run this again")
 
         name = f"{max(started, default=0) + 1:08d}"
-        draft = f"_draft-{uuid.uuid4().hex}" if self.folder.renames_atomically else name
+        draft = f"{_DRAFT}{uuid.uuid4().hex}" if self.folder.renames_atomically else name
         row_count = self.write_files(rows, self.folder / f"{draft}/{kind}")
 
         kept = current if kind == _APPENDED else current - current.only(months)
