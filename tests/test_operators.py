@@ -151,6 +151,15 @@ def test_a_giant_basket_costs_only_its_length(spark):
     assert bag(cooccurrence.frequent_pairs(giant.union(small), 5)) == {(0, 1, 5, 5, 5, 5): 1}
 
 
+def test_twenty_giant_baskets_cost_only_their_length(spark):
+    # Every item lies in three giants and two baskets of its own, so all of them are frequent.
+    items = spark.range(100_000).selectExpr("id AS item", "explode(sequence(0, 4)) AS n")
+    spread = items.selectExpr("IF(n < 3, (item + n) % 20, 20 + 5 * item + n) AS basket", "item")
+    hot = spark.range(20).selectExpr("id AS basket", "explode(array(-2L, -1L)) AS item")
+    pairs = cooccurrence.frequent_pairs(spread.union(hot), 5)
+    assert bag(pairs) == {(-2, -1, 20, 20, 20, 200_020): 1}
+
+
 def test_frequent_sets_match_a_count_of_all_subsets(spark, baskets):
     expected = {
         items: count

@@ -16,18 +16,16 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.operators.joins import join_on_keys, lookup
+from tillhouse.session import materialize, release
 
 STRIPES_PER_SHARD = 2048
 ITEMS_PER_SEGMENT = 512
 
-_MAX_SET_ASIDE = 62
-
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """Return the pairs of items that share at least ``min_baskets`` baskets.
@@ -35,37 +33,41 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     The columns are ``item_a`` and the greater ``item_b``, ``baskets_both``, ``baskets_a``,
     ``baskets_b`` and ``baskets_total``.
 
-    The ``min_baskets - 1`` largest baskets yield no stripes at all. Every frequent pair must occur
-    in some other basket too, and what it has in those few is added from one bit mask per item. So
-    a giant basket costs only its length.
+    Each item sets aside up to ``min_baskets - 1`` of its own large baskets, and two items are not
+    paired in a basket that both have set aside. A frequent pair must occur in some other basket too,
+    and what it has in those few is added from the two items' lists. So giant baskets cost only their
+    length, however many there are, unless many items lie in ``min_baskets`` of them.
     """
     members = materialize(members.distinct())
     sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
-    placed = _place_members(members, sizes, set_aside=min(min_baskets - 1, _MAX_SET_ASIDE))
-    items = materialize(
+    large = materialize(sizes.where(F.col("size") > ITEMS_PER_SEGMENT))
+    segments = F.coalesce(F.ceil(F.col("size") / ITEMS_PER_SEGMENT), F.lit(1))
+    placed = lookup(members, large, ["basket"]).withColumn("segments", segments)
+    frequent = (
         placed.groupBy("item")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.sum("segments").alias("stripes"),
-            F.bit_or("bit").alias("mask"),
-        )
+        .agg(F.count("*").alias("baskets"), F.sum("segments").alias("stripes"))
         .where(F.col("baskets") >= min_baskets)
+    )
+    items = materialize(
+        lookup(frequent, _set_aside(members, large, min_baskets - 1), ["item"])
+        .withColumn("aside", F.coalesce("aside", F.array()))
         .orderBy("baskets", "item")
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    ordinary = lookup(placed.where("bit = 0"), items, ["item"]).where("id IS NOT NULL")
-    heads = ordinary.withColumn("needed", min_baskets - F.bit_count("mask"))
-    counts = _count_partners(_segment_stripes(heads))
+    heads = lookup(placed, items, ["item"]).where("id IS NOT NULL")
+    counts = _count_partners(
+        _segment_stripes(heads.withColumn("needed", min_baskets - F.size("aside")))
+    )
 
     for side in ("head", "partner"):
-        described = items.selectExpr(f"id AS {side}", f"struct(item, baskets, mask) AS of_{side}")
+        described = items.selectExpr(f"id AS {side}", f"struct(item, baskets, aside) AS of_{side}")
         counts = lookup(counts, described, [side])
     return (
         counts.selectExpr(
             "least(of_head, of_partner) AS a",
             "greatest(of_head, of_partner) AS b",
-            "baskets + bit_count(of_head.mask & of_partner.mask) AS baskets_both",
+            "baskets + size(array_intersect(of_head.aside, of_partner.aside)) AS baskets_both",
         )
         .where(F.col("baskets_both") >= min_baskets)
         .selectExpr(
@@ -79,29 +81,45 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _place_members(members: DataFrame, sizes: DataFrame, set_aside: int) -> DataFrame:
-    """Add the number of ``segments`` of each basket, and its ``bit`` if it is among the largest."""
-    largest = sizes.orderBy(F.desc("size")).take(set_aside)
-    bits = [F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(largest)]
-    large = materialize(sizes.where(F.col("size") > ITEMS_PER_SEGMENT))
-    return lookup(members, large, ["basket"]).withColumns(
-        {
-            "segments": F.coalesce(F.ceil(F.col("size") / ITEMS_PER_SEGMENT), F.lit(1)),
-            "bit": F.coalesce(*bits, F.lit(0)).cast("bigint"),
-        }
+def _set_aside(members: DataFrame, large: DataFrame, count: int) -> DataFrame:
+    """List for each item the ``count`` largest of its ``large`` baskets, as ``aside``."""
+    by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    return (
+        join_on_keys(members, large, ["basket"], "inner")
+        .withColumn("rank", F.row_number().over(by_size))
+        .where(F.col("rank") <= count)
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("aside"))
     )
 
 
 def _segment_stripes(heads: DataFrame) -> DataFrame:
-    """Give each head one stripe per segment of its basket, so that no array outgrows a segment."""
+    """Pair the items of a basket segment by segment, so that no array outgrows a segment.
+
+    Only items that have not set the basket aside visit its segments. There they head stripes of all
+    the segment's items, and are the partners of its resting items, which have.
+    """
     segment = F.pmod(F.xxhash64("id"), "segments").alias("segment")
-    members = F.collect_list(F.struct("id", "stripes", "needed")).alias("members")
-    segments = materialize(heads.groupBy("basket", "segments", segment).agg(members))
-    visitors = segments.withColumn("segment", F.expr("explode(sequence(0, segments - 1))"))
-    hosts = segments.selectExpr("basket", "segment", "members.id AS ids")
+    member, rests = F.struct("id", "stripes", "needed"), F.array_contains("aside", F.col("basket"))
+    segments = materialize(
+        heads.groupBy("basket", "segments", segment).agg(
+            F.collect_list(F.when(~rests, member)).alias("visiting"),
+            F.collect_list(F.when(rests, member)).alias("resting"),
+        )
+    )
+    visitors = segments.where("size(visiting) > 0").selectExpr(
+        "basket", "segment AS home", "explode(sequence(0, segments - 1)) AS segment", "visiting"
+    )
+    hosts = segments.selectExpr(
+        "basket", "segment", "resting", "concat(visiting.id, resting.id) AS host_ids"
+    )
     return (
         visitors.join(hosts, ["basket", "segment"])
-        .selectExpr("inline(members)", "ids", "xxhash64(basket, segment) AS salt")
+        .selectExpr(
+            "stack(2, visiting, host_ids, resting, visiting.id) AS (members, ids)",
+            "xxhash64(basket, home, segment) AS salt",
+        )
+        .selectExpr("inline(members)", "ids", "salt")
         .selectExpr(
             "id AS head", "filter(ids, it -> it > id) AS partners", "salt", "stripes", "needed"
         )
@@ -141,12 +159,14 @@ def frequent_sets(members: DataFrame, min_share: float, min_baskets: int) -> Dat
         allowed = grown.groupBy("head").agg(
             F.collect_list("partner").alias("allowed"), F.max("baskets").alias("most")
         )
+        shorter = stripes
         stripes = _extend_heads(
-            lookup(stripes.where("size(partners) > 1"), allowed, ["head"])
+            lookup(shorter.where("size(partners) > 1"), allowed, ["head"])
             .where("size(allowed) > 1")
             .withColumn("partners", F.array_intersect("partners", "allowed"))
             .withColumn("supports", F.array_repeat("most", F.size("partners")))
         )
+        release(shorter)
     return reduce(DataFrame.unionByName, found).withColumn("items", F.sort_array("items"))
 
 
