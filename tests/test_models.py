@@ -1,5 +1,6 @@
 """The models against direct computations in NumPy, and on sales that they have not seen."""
 
+import math
 from collections import Counter
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ import pytest
 
 from tests.comparing import run_sql
 from tests.rows import bag, line, staged
-from tillhouse.models.lifetime import lifetime_values
+from tillhouse.models.lifetime import fit_model, lifetime_values, purchase_histories
 from tillhouse.models.propensity import churn_probabilities, spend_scores
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.segments import segment_customers
@@ -137,17 +138,12 @@ def test_lifetime_value_predicts_unseen_spend_better_than_the_past_rate(spark, l
     assert returned[True] > 2 * returned[False]
 
 
-NO_SEASONS = pytest.mark.xfail(
-    strict=True, reason="the model has neither seasons nor growth, so it misses a winter peak"
-)
-
-
 @pytest.mark.parametrize(
     ("start", "end"),
     [
         (date(2010, 5, 1), date(2010, 8, 1)),
         (date(2010, 8, 1), TRAINED_AT),
-        pytest.param(TRAINED_AT, AS_OF, marks=NO_SEASONS),
+        (TRAINED_AT, AS_OF),
     ],
 )
 def test_the_most_loyal_customer_is_expected_to_keep_spending(spark, large_dir, start, end):
@@ -158,6 +154,30 @@ def test_the_most_loyal_customer_is_expected_to_keep_spending(spark, large_dir,
     assert 0.5 < found.horizon_value[loyal] / actual < 2
 
 
+def test_the_lifetime_fit_matches_a_converged_search_on_exact_days(spark, medium_dir):
+    histories = purchase_histories(read_extract(spark, medium_dir, "stored_facts"), AS_OF)
+    repeats, last, age = np.array(histories.select("repeats", "age_at_last", "age").collect()).T
+    guess, log_gamma = np.log([1.0, 0.02, 1.0, 0.05]), np.vectorize(math.lgamma)
+
+    def log_beta(a, b):
+        return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
+
+    def posterior(point):
+        shape, mean_rate, a, odds = np.exp(point)
+        scale, b = shape / mean_rate, a / odds
+        lapsed = log_beta(a + 1, b + repeats) - (shape + repeats) * np.log(scale + last)
+        active = log_beta(a, b + repeats + 1) - (shape + repeats) * np.log(scale + age)
+        common = log_gamma(shape + repeats) - log_gamma(shape) + shape * np.log(scale)
+        each = common - log_beta(a, b) + np.logaddexp(lapsed, active)
+        return each.sum() - ((point - guess) ** 2).sum() / 200
+
+    best, stride = guess, 1.0
+    while stride > 1e-5:
+        winner = max([best, *(best + stride * np.vstack([np.eye(4), -np.eye(4)]))], key=posterior)
+        best, stride = winner, stride / 2 if winner is best else stride
+    assert list(fit_model(histories).values()) == pytest.approx(np.exp(best), rel=2e-3)
+
+
 def test_lifetime_values_are_finite_and_within_bounds(spark, data_dir):
     found = by_customer(predictions.customer_lifetime_value(spark, data_dir).toArrow())
     assert found.index.equals(features_between(data_dir, date.min, AS_OF).index)

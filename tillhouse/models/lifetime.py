@@ -5,12 +5,15 @@ lapse for good with a chance of their own. Rates follow a gamma and chances a be
 This is the model of Fader, Hardie and Lee, "Counting Your Customers the Easy Way" (2005), as
 modified by Batislam, Denizel and Filiztekin (2007) to allow lapsing after the first purchase.
 
-It has neither seasons nor growth, so it underestimates a horizon that is mostly peak season.
+That model knows no seasons, so the spend within a horizon is scaled by the whole market's season.
 """
 
+import json
 import math
 from datetime import date
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,13 @@ from tillhouse.session import materialize
 _DAYS_PER_YEAR = 365.25
 # The shape and the mean of each distribution; the mean chance of lapsing is given as odds.
 _FIRST_GUESS = {"shape": 1.0, "mean_rate": 0.02, "lapse_shape": 1.0, "lapse_odds": 0.05}
-_SEARCH_STEPS = (1.5, 0.75, 0.4, 0.2, 0.1)
+# A wide normal prior on each parameter's logarithm keeps it finite where the data say nothing.
+_PRIOR_DEVIATION = 10.0
+# The spacing of the differences that stand in for derivatives, and the step at which the fit ends.
+_SPACING = 0.002
+_TOLERANCE = 1e-4
 _FIT_TASKS = 16
+_SEASON_HARMONICS = 3
 
 
 def lifetime_values(
@@ -36,8 +44,8 @@ def lifetime_values(
     - ``horizon_value``: their expected spend in the next ``horizon_days``;
     - ``lifetime_value``: all their expected future spend, discounted to ``as_of``.
     """
-    customers = materialize(_summarise(sales, as_of))
-    fitted = customers.withColumns({name: F.lit(at) for name, at in _fit(customers).items()})
+    customers = materialize(purchase_histories(sales, as_of))
+    fitted = customers.withColumns({name: F.lit(at) for name, at in fit_model(customers).items()})
     scored = _with_model_terms(fitted).withColumns(
         {
             "active_probability": F.expr("still_active / (lapse + still_active)"),
@@ -47,6 +55,7 @@ def lifetime_values(
     )
     daily_spend = F.expr("active_probability * spend_per_purchase * rate")
     attrition = F.expr("rate * lapse_shape / (lapse_shape + stay_shape + repeats + 1)")
+    horizon_share = _season(sales, as_of, horizon_days) * -F.expm1(-attrition * horizon_days)
     discount = math.log1p(yearly_discount) / _DAYS_PER_YEAR
     return scored.select(
         "customer_id",
@@ -55,12 +64,12 @@ def lifetime_values(
         "monetary",
         "active_probability",
         "spend_per_purchase",
-        (daily_spend * -F.expm1(-attrition * horizon_days) / attrition).alias("horizon_value"),
+        (daily_spend * horizon_share / attrition).alias("horizon_value"),
         (daily_spend / (attrition + discount)).alias("lifetime_value"),
     )
 
 
-def _summarise(sales: DataFrame, as_of: date) -> DataFrame:
+def purchase_histories(sales: DataFrame, as_of: date) -> DataFrame:
     """Reduce sales to one row per customer. Ages are days since the first purchase."""
     days = (
         purchases_before(sales, as_of)
@@ -89,8 +98,9 @@ def _with_model_terms(rows: DataFrame) -> DataFrame:
 
 def _log_gamma(z: str) -> str:
     """Write Stirling's series for ln Gamma(z) less its constant, shifted to hold near zero."""
-    w = f"({z} + 3)"
-    return f"(({w} - 0.5) * ln{w} - {w} + 1 / (12 * {w}) - ln(({z}) * ({z} + 1) * ({z} + 2)))"
+    w = f"({z} + 4)"
+    tail = f"(1 - (1 - 2 / (7 * {w} * {w})) / (30 * {w} * {w})) / (12 * {w})"
+    return f"(({w} - 0.5) * ln{w} - {w} + {tail} - ln(({z}) * ({z} + 1) * ({z} + 2) * ({z} + 3)))"
 
 
 def _log_rising(start: str) -> str:
@@ -98,32 +108,71 @@ def _log_rising(start: str) -> str:
     return f"({_log_gamma(start + ' + repeats')} - {_log_gamma(start)})"
 
 
-def _fit(customers: DataFrame) -> dict[str, float]:
-    """Maximise the likelihood on ever finer grids, with one aggregate for each whole grid.
+def fit_model(customers: DataFrame) -> dict[str, float]:
+    """Find the most likely parameters for ``purchase_histories``, by Newton's method.
 
-    Customers whose histories agree to the week are counted together, so the work depends on the
-    length of the history and not on the number of customers.
+    Customers with the same history are counted together, so the calendar bounds the work. One
+    aggregate gives the likelihood at a point and all around it. A step that does not improve the fit
+    is cut back, and the search ends when no parameter would change by a hundredth of a percent.
     """
-    in_whole_weeks = {age: F.expr(f"({age} + 3) DIV 7 * 7") for age in ("age_at_last", "age")}
-    counted = customers.withColumns(in_whole_weeks).groupBy("repeats", *in_whole_weeks).count()
+    counted = customers.groupBy("repeats", "age_at_last", "age").count()
     # Few bytes but much arithmetic, so the rows are spread wider than their size would suggest.
     histories = materialize(counted.repartition(_FIT_TASKS, "age"))
+    guess = np.log(list(_FIRST_GUESS.values()))
+    around = np.array(list(product((-1, 0, 1), repeat=len(guess)))) * _SPACING
+    middle = (1,) * len(guess)
+    best, best_fit, step = guess, -math.inf, np.zeros_like(guess)
+    while best_fit == -math.inf or np.abs(step).max() > _TOLERANCE:
+        points = best + step + around
+        prior = -(((points - guess) / _PRIOR_DEVIATION) ** 2).sum(axis=1) / 2
+        fits = (_log_likelihoods(histories, np.exp(points)) + prior).reshape((3,) * len(guess))
+        if fits[middle] <= best_fit:
+            step = step / 4
+            continue
+        best, best_fit = best + step, fits[middle]
+        slopes = np.gradient(fits, _SPACING, edge_order=2)
+        curvature = [[bend[middle] for bend in np.gradient(slope, _SPACING)] for slope in slopes]
+        # Taking the size of each bend makes the step climb even where the fit is not concave.
+        bends, directions = np.linalg.eigh(curvature)
+        step = directions @ (directions.T @ [slope[middle] for slope in slopes] / np.abs(bends))
+        step /= max(np.abs(step).max(), 1)
+    return dict(zip(_FIRST_GUESS, np.exp(best).tolist(), strict=True))
+
+
+def _log_likelihoods(histories: DataFrame, points: np.ndarray) -> np.ndarray:
     log_likelihood = F.expr(
         f"{_log_rising('shape')} + shape * ln(scale) - (shape + repeats) * ln(scale + age_at_last)"
         f" + {_log_rising('stay_shape')} - {_log_rising('lapse_shape + stay_shape')}"
         " + ln(lapse + still_active)"
     )
-    best = _FIRST_GUESS
-    for step in _SEARCH_STEPS:
-        trials = histories
-        for name, centre in best.items():
-            nearby = [centre * math.exp(step * offset) for offset in range(-2, 3)]
-            trials = trials.withColumn(name, F.explode(F.lit(nearby)))
-        fits = _with_model_terms(trials).groupBy(*best)
-        fits = fits.agg(F.sum(F.col("count") * log_likelihood).alias("fit"))
-        if winner := fits.orderBy(F.desc("fit"), *best).first():
-            best = {name: winner[name] for name in best}
-    return best
+    listed = F.from_json(F.lit(json.dumps(points.tolist())), "array<array<double>>")
+    trials = histories.select("*", F.posexplode(listed).alias("trial", "point")).withColumns(
+        {name: F.col("point")[place] for place, name in enumerate(_FIRST_GUESS)}
+    )
+    fits = _with_model_terms(trials).groupBy("trial").agg(F.sum(F.col("count") * log_likelihood))
+    found = dict(fits.collect())
+    return np.array([found.get(trial, 0.0) for trial in range(len(points))])
+
+
+def _season(sales: DataFrame, as_of: date, horizon_days: int) -> float:
+    """Return how much more than usual the market spends at the horizon's time of the year.
+
+    The logarithm of daily spend is fitted as a trend plus yearly waves. The trend is put down to new
+    customers and left out. Without sales in every part of the year, no season is assumed.
+    """
+    day = F.datediff(F.to_date("invoice_date"), F.lit(as_of))
+    daily = purchases_before(sales, as_of).groupBy(day).agg(F.log1p(F.sum("amount"))).collect()
+    days, spend = np.array(daily, float).reshape(-1, 2).T
+    if len(set(days % _DAYS_PER_YEAR * 52 // _DAYS_PER_YEAR)) < 52 or horizon_days < 1:
+        return 1.0
+
+    def waves(days: np.ndarray) -> np.ndarray:
+        angles = np.outer(days, np.arange(1, _SEASON_HARMONICS + 1)) * math.tau / _DAYS_PER_YEAR
+        return np.hstack([np.sin(angles), np.cos(angles)])
+
+    weights = np.linalg.lstsq(np.column_stack([np.ones_like(days), days, waves(days)]), spend)[0][2:]
+    ahead, year = (np.exp(waves(np.arange(span)) @ weights).mean() for span in (horizon_days, 365))
+    return float(ahead / year)
 
 
 def _credible_spend(customers: DataFrame) -> Column:
