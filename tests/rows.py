@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.plans.facts import to_sales
 from tillhouse.schemas import TRACED_LINE
 
 _USUAL_LINE = {
@@ -42,12 +43,23 @@ def staged(spark: SparkSession, *lines: tuple) -> DataFrame:
     return frame(spark, TRACED_LINE, list(lines))
 
 
+def sold(spark: SparkSession, *lines: tuple) -> DataFrame:
+    return to_sales(staged(spark, *lines))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """Count the rows by the given columns, or by all. A single column counts as plain values."""
     collected = rows.select(*(columns or rows.columns)).collect()
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in collected)
 
 
+def rows_of(rows: DataFrame) -> set:
+    """The rows of a result in which none is repeated."""
+    counted = bag(rows)
+    assert set(counted.values()) <= {1}
+    return set(counted)
+
+
 def write_csv(path: Path, *records: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{text}\n" for text in ("any,header", *records)), encoding="utf-8")

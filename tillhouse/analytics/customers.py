@@ -134,17 +134,15 @@ def country_history(staged: DataFrame) -> DataFrame:
 
     A period lasts from ``valid_from`` until the next one starts; the current one has no end.
     """
-    customer, load = ["customer_id"], ["ingested_at"]
     known = staged.where("customer_id IS NOT NULL")
-    per_load = latest(known, customer + load, ["invoice_date", "country"]).drop("invoice_date")
+    per_load = latest(known, ["customer_id", "ingested_at"], ["invoice_date", "country"])
+    # A customer has one row per load here, so the calendar bounds each window.
+    loads = Window.partitionBy("customer_id").orderBy("ingested_at")
     # The struct tells a previous country that was null from there being no previous load.
-    changes = (
-        with_preceding(per_load, customer, load, lasts={"previous": F.struct("country")})
+    periods = (
+        per_load.withColumn("previous", F.lag(F.struct("country")).over(loads))
         .where("previous IS NULL OR previous.country IS DISTINCT FROM country")
-        .drop("previous")
-    )
-    periods = with_preceding(
-        changes, customer, load, lasts={"valid_to": F.col("ingested_at")}, descending=True
+        .withColumn("valid_to", F.lead("ingested_at").over(loads))
     )
     return periods.selectExpr(
         "customer_id", "ingested_at AS valid_from", "valid_to", "country AS customer_country"

@@ -11,13 +11,14 @@ from tillhouse.operators.joins import drop_keys, keep_keys, lookup
 from tillhouse.operators.novelty import covering_ranges
 from tillhouse.operators.ranks import middle_values
 from tillhouse.operators.running import with_preceding
-from tillhouse.plans.facts import is_valid_sale
+from tillhouse.plans.facts import SAME_SALE, is_valid_sale
 from tillhouse.schemas import RAW_LINE
 from tillhouse.session import materialize
 from tillhouse.sources.csv import first_files, is_record
 from tillhouse.sources.landing import archived_files
 
-_SAME_SALE = ["invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price"]
+# A jump in invoice numbers is no new series unless it is at least this long.
+_SERIES_JUMP = 10_000
 # The columns that should be the same throughout an invoice, with the names of their counts.
 _HEADER_COUNTS = {
     "ingested_at": "loads",
@@ -65,22 +66,31 @@ def resent_files(lines: DataFrame) -> DataFrame:
 def invoice_number_gaps(rows: DataFrame) -> DataFrame:
     """Find the runs of unused numbers between invoices, which point to missing loads.
 
-    Only plain numbers count, since credit notes and write-offs are numbered apart. Each gap comes
-    with the times of the invoices on either side, which bound the backfill that would close it.
+    Only plain numbers count, since credit notes and write-offs are numbered apart. Numbers follow
+    the days but not the times within a day. So ``backfill_start`` and ``backfill_end`` span the whole
+    days of the nearest dated invoices on either side, and are null only if no invoice is dated. A
+    long jump over more numbers than there are invoices is marked as ``new_series``, not a loss.
     """
+    day = F.to_date("invoice_date")
     invoices = (
         rows.groupBy(to_integer(F.col("invoice_no"), "bigint").alias("number"))
-        .agg(F.min("invoice_date").alias("time"))
+        .agg(F.when(F.count(day) > 0, F.array(F.min(day), F.max(day))).alias("days"))
         .where("number >= 0")
     )
+    below = {"previous": F.col("number"), "days_below": F.col("days")}
+    rising = with_preceding(invoices, [], ["number"], lasts=below, totals={"invoices": F.lit(1)})
+    above = {"days_above": F.col("days")}
+    around = "flatten(array_compact(array(days_below, coalesce(days, days_above))))"
     return (
-        with_preceding(invoices, [], ["number"], lasts={"previous": F.struct("number", "time")})
-        .where("number - previous.number > 1")
+        with_preceding(rising, [], ["number"], lasts=above, descending=True)
+        .where("number - previous > 1")
         .selectExpr(
-            "previous.number + 1 AS first_missing",
+            "previous + 1 AS first_missing",
             "number - 1 AS last_missing",
-            "previous.time AS time_before",
-            "time AS time_after",
+            f"CAST(array_min({around}) AS timestamp_ntz) AS backfill_start",
+            f"CAST(array_max({around}) AS timestamp_ntz) + INTERVAL '23:59:59.999999' HOUR TO SECOND"
+            " AS backfill_end",
+            f"number - previous > greatest(invoices, {_SERIES_JUMP}) AS new_series",
         )
     )
 
@@ -120,10 +130,10 @@ def reconcile(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """
     both = (
         staged.where(is_valid_sale())
-        .selectExpr(*_SAME_SALE, "true AS is_staged")
-        .unionByName(fact.selectExpr(*_SAME_SALE, "false AS is_staged"))
+        .selectExpr(*SAME_SALE, "true AS is_staged")
+        .unionByName(fact.selectExpr(*SAME_SALE, "false AS is_staged"))
     )
-    copies = both.groupBy(_SAME_SALE).agg(
+    copies = both.groupBy(SAME_SALE).agg(
         F.expr("count_if(is_staged) AS staged"), F.expr("count_if(NOT is_staged) AS stored")
     )
     return copies.groupBy(F.to_date("invoice_date").alias("invoice_day")).agg(

@@ -199,19 +199,26 @@ WHERE file_path <> original_path GROUP BY ALL HAVING 2 * count(*) > record_count
 
 
 def fact_invoice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of invoice numbers that the stored fact lacks, with the times around them."""
+    """List the runs of invoice numbers that the stored fact lacks, with bounds for a backfill."""
     return audits.invoice_number_gaps(read_extract(spark, data_dir, "stored_facts"))
 
 
 FACT_INVOICE_GAPS_SQL = """
-SELECT lag(number) OVER rising + 1 AS first_missing, number - 1 AS last_missing,
-    lag(sold_at) OVER rising AS time_before, sold_at AS time_after
-FROM (
+WITH invoices AS (
     SELECT TRY_CAST(regexp_extract(invoice_no, '^[+-]?[0-9]+$') AS BIGINT) AS number,
-        min(invoice_date) AS sold_at
+        list(invoice_date::DATE) FILTER (invoice_date IS NOT NULL) AS days
     FROM stored_facts WHERE number >= 0 GROUP BY number
+), neighbours AS (
+    SELECT number, lag(number) OVER rising AS previous, count(*) OVER () AS invoices,
+        list_concat(lag(days IGNORE NULLS) OVER rising,
+                    coalesce(days, lead(days IGNORE NULLS) OVER rising)) AS around
+    FROM invoices WINDOW rising AS (ORDER BY number)
 )
-WINDOW rising AS (ORDER BY number) QUALIFY first_missing <= last_missing
+SELECT previous + 1 AS first_missing, number - 1 AS last_missing,
+    list_min(around)::TIMESTAMP AS backfill_start,
+    list_max(around) + TIME '23:59:59.999999' AS backfill_end,
+    number - previous > greatest(invoices, 10000) AS new_series
+FROM neighbours WHERE number - previous > 1
 """
 
 
