@@ -51,7 +51,7 @@ def prose(rng: random.Random, words: int) -> str:
     for _ in range(words):
         word = "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
         ends = rng.random() < 0.1
-        written.append((word.title() if opens else word) + (rng.choice([". ", ".\n"]) if ends else " "))
+        written += [word.title() if opens else word, rng.choice([". ", ".\n"]) if ends else " "]
         opens = ends
     return "".join(written).strip()
 

@@ -59,15 +59,15 @@ def test_no_text_can_forge_a_turn_or_leave_the_loss_mask(spark):
         for conv_id, length in {None: 3, 0: 1, 1: 2, 2: 64, 3: 65}.items()
         for turn in range(length)
     ]
-    rows += [(4, 0, "assistant", "é" * 1_000_000), (4, 7, "assistant", "tie"), (4, 7, "user", "tie")]
-    rows += [(4, None, "assistant", "last")] * 2
+    rows += [(4, 0, "assistant", "é" * 1_000_000), (4, 7, "assistant", "tie")]
+    rows += [(4, 7, "user", "tie"), *[(4, None, "assistant", "last")] * 2]
     chats = format_chats(chain_turns(with_clashes(spark.createDataFrame(rows[::-1], TURNS))))
-    formatted = F.col("formatted")
-    read_back = {"turns": parse_turns(formatted), "loss": trained_text(formatted, F.col("loss_mask"))}
+    formatted, mask = F.col("formatted"), F.col("loss_mask")
+    read_back = {"turns": parse_turns(formatted), "loss": trained_text(formatted, mask)}
     found = chats.withColumns(read_back).collect()
     assert len(found) == 6
     for chat in found:
-        turns = [(role or "", text or "") for conv_id, _, role, text in rows if conv_id == chat.conv_id]
+        turns = [(role or "", text or "") for of, _, role, text in rows if of == chat.conv_id]
         assert chat.turns == turns
         assert chat.formatted.count("</turn>") == chat.formatted.count("###") == len(turns)
         assert chat.loss == "".join(text for role, text in turns if role == "assistant")

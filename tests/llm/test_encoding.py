@@ -18,9 +18,9 @@ from tillhouse.llm.bpe import WordCodec, codec_for, read_vocabulary
 from tillhouse.llm.encoding import decode, encode
 
 FRAGMENTS = [
-    *("a", "aaaa", "the", "ING", "é", "ß", "İ", "Σ", "ÿ", "×", "7", "½", "!", "...", "'", "'s", "'ll"),
+    *("a", "aaaa", "the", "ING", "é", "ß", "İ", "Σ", "ÿ", "×", "7", "½", "!", "..."),
     *(" ", "  ", "\n", "\xa0", "́", "̣", "日本", "😀", "ᄀ", "ᅡ", "ᆨ"),
-    *("<|endoftext|>", "<|", "|>"),
+    *("'", "'s", "'ll", "<|endoftext|>", "<|", "|>"),
 ]
 
 

@@ -35,4 +35,5 @@ def test_a_saturated_bitmap_changes_nothing(spark, monkeypatch):
 
 def test_dropping_keeps_whole_rows(spark):
     docs = with_clashes(documents(spark, ["a", "A", "b", None, ""]))
-    assert sorted(drop_copies(docs).collect()) == sorted(docs.where("doc_id IN (1, 2, 4)").collect())
+    last_of_each = docs.where("doc_id IN (1, 2, 4)")
+    assert sorted(drop_copies(docs).collect()) == sorted(last_of_each.collect())

@@ -32,7 +32,8 @@ def test_sequences_round_trip_and_ignore_the_partitioning(spark):
     texts += [prose(rng, rng.randint(1, 40)) for _ in range(200)]
     packed = pack(with_clashes(documents(spark, texts)), capacity=64, pool_bytes=20_000)
     pieces = sorted(packed.collect())
-    assert pieces == sorted(pack(documents(spark, texts, 1), capacity=64, pool_bytes=20_000).collect())
+    from_one_partition = pack(documents(spark, texts, 1), capacity=64, pool_bytes=20_000)
+    assert pieces == sorted(from_one_partition.collect())
 
     sequences = {row.sequence_id: row for row in assemble(packed, 64, pad_id=7).collect()}
     restored = defaultdict(list)
@@ -48,7 +49,8 @@ def test_sequences_round_trip_and_ignore_the_partitioning(spark):
 
 
 def test_repeated_rows_are_all_packed_even_if_they_overfill_a_pool(spark):
-    pieces = pack(documents(spark, [(None, "a b c")] * 12_000), capacity=8, pool_bytes=1000).collect()
+    docs = documents(spark, [(None, "a b c")] * 12_000)
+    pieces = pack(docs, capacity=8, pool_bytes=1000).collect()
     assert Counter(piece.offset for piece in pieces) == {0: 6000, 4: 6000}
     assert len({piece.sequence_id for piece in pieces}) == 6000
 

@@ -107,7 +107,8 @@ class WordCodec(Codec):
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
         counts = np.diff(is_cut.cumsum()[bounds])
         return _chain(self._merge(pieces.dictionary), pieces.indices.to_numpy(), counts)
 

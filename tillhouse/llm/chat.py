@@ -26,8 +26,8 @@ def format_chats(
     which is the size of one row of the result.
 
     Returns:
-        ``conv_id``, ``branch``, the ``formatted`` text and its ``loss_mask``. That lists the span of
-        each text of ``trained_role``: ``start`` and ``end`` in code points, and in UTF-8 bytes.
+        ``conv_id``, ``branch``, the ``formatted`` text and its ``loss_mask``. That lists the span
+        of each text of ``trained_role``: ``start`` and ``end`` in code points, and in UTF-8 bytes.
     """
     role = _escape(F.coalesce("role", F.lit("")), _ROLE_ESCAPES)
     turns = path_turns(messages, branches).select(

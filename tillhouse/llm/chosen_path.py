@@ -117,7 +117,9 @@ def _descend(signatures: DataFrame, forest: Forest) -> DataFrame:
     finished = []
     while True:
         children = _branch(active, forest.fan_out)
-        nodes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("root"))
+        nodes = children.groupBy("node").agg(
+            F.count("*").alias("size"), F.min("doc_id").alias("root")
+        )
         is_large = F.col("size") > forest.leaf_size
         is_dense = is_large & (F.col("size") >= forest.survival * F.col("parent_size"))
         level = materialize(
@@ -135,11 +137,8 @@ def _descend(signatures: DataFrame, forest: Forest) -> DataFrame:
 
 def _branch(members: DataFrame, fan_out: int) -> DataFrame:
     """Move each member to one child for each of its node's selections of tokens."""
-    selected = ", ".join(
-        f"substring(tokens, int(pmod(xxhash64(node, branch, {draw}), {TOKENS})) * {TOKEN_BYTES} + 1,"
-        f" {TOKEN_BYTES})"
-        for draw in range(_TOKENS_PER_BRANCH)
-    )
+    draws = (f"pmod(hash(node, branch, {draw}), {TOKENS})" for draw in range(_TOKENS_PER_BRANCH))
+    selected = ", ".join(f"substr(tokens, {at} * {TOKEN_BYTES} + 1, {TOKEN_BYTES})" for at in draws)
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(fan_out))))
     return branched.selectExpr(
         "doc_id", f"xxhash64(node, branch, {selected}) AS node", "size AS parent_size"

@@ -4,8 +4,8 @@
 GIVEN_NAMES = """
 alice ana anna antonio carlos carmen charles claire daniel david elena elizabeth emma francisco hans
 isabel james jane javier jean jennifer john jose juan julia klaus laura linda lucia luis maria marie
-mary michael michel monika nicolas patricia paul pedro peter petra pierre richard robert sabine sarah
-sophie stefan susan thomas ursula william wolfgang
+mary michael michel monika nicolas patricia paul pedro peter petra pierre richard robert sabine
+sarah sophie stefan susan thomas ursula william wolfgang
 """.split()
 FAMILY_NAMES = """
 anderson becker bernard brown davis doe dubois dupont durand fernandez fischer garcia gonzalez
@@ -16,8 +16,8 @@ perez rodriguez sanchez schmidt schneider schulz smith taylor wagner weber willi
 # Words that mark a name as that of an organisation, a place or a work.
 IMPERSONAL_WORDS = """
 agency association avenue bank church city college commons company corporation council county
-department foundation group hospital hotel inc institute international lake licence license ltd museum
-national park public republic river road school software states street the united university
+department foundation group hospital hotel inc institute international lake licence license ltd
+museum national park public republic river road school software states street the united university
 """.split()
 
 # Hosts of private mailboxes.

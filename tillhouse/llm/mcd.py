@@ -76,8 +76,9 @@ def fit_groups(points: DataFrame, floors: Sequence[float], support: float) -> Da
 
 def squared_distance(width: int) -> Column:
     """Return the squared Mahalanobis distance of ``vector`` under ``centre`` and ``whitening``."""
+    offsets = [f"(vector[{j}] - centre[{j}])" for j in range(width)]
     rows = (
-        " + ".join(f"whitening[{i * width + j}] * (vector[{j}] - centre[{j}])" for j in range(i + 1))
+        " + ".join(f"whitening[{i * width + j}] * {offsets[j]}" for j in range(i + 1))
         for i in range(width)
     )
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))

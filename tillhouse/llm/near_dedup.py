@@ -20,10 +20,13 @@ from tillhouse.llm.batches import Batches, map_batches, text_slices
 from tillhouse.llm.chosen_path import LINK, Forest, candidate_links, links_between
 from tillhouse.llm.columns import DOCUMENT, identified
 from tillhouse.llm.shingles import minwise_tokens, shingle_sets, similar_pairs, sketch_of
-from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.operators.components import component_roots
+from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.session import materialize, release, supersede
 
+_SIGNED = (
+    "doc_id long, text_hash long, n_shingles long, content binary, tokens binary, sketch binary"
+)
 # A block holds about so many shingles at most, however few documents that is.
 _BLOCK_SHINGLES = 500_000
 # About so many members of a large family are added to each of its blocks, to tie them together.
@@ -59,17 +62,16 @@ def near_duplicates(
         with), ``kept`` (whether that is its own id) and ``text_hash``.
     """
     texts = identified(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    schema = "doc_id long, text_hash long, n_shingles long, content binary, tokens binary, sketch binary"
-    signed = materialize(map_batches(texts, partial(_sign, shingle_words), schema))
+    signed = materialize(map_batches(texts, partial(_sign, shingle_words), _SIGNED))
     can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = signed.where(can_link).groupBy("content").agg(F.min("doc_id").alias("first"))
     folded = lookup(signed.where(can_link), firsts, ["content"])
-    signed = supersede(
-        signed, folded.unionByName(signed.where(~can_link), allowMissingColumns=True).drop("content")
-    )
+    folded = folded.unionByName(signed.where(~can_link), allowMissingColumns=True)
+    signed = supersede(signed, folded.drop("content"))
     representatives = signed.where("doc_id = first")
 
-    families = _roots(candidate_links(representatives, Forest(min_percent / 100, recall, leaf_size)))
+    forest = Forest(min_percent / 100, recall, leaf_size)
+    families = _roots(candidate_links(representatives, forest))
     families = families.union(families.select("root", "root").distinct()).toDF("doc_id", "family")
     wanted = families.join(representatives, "doc_id").select(*DOCUMENT, "family", "n_shingles")
     members = materialize(join_on_keys(texts, wanted.distinct(), DOCUMENT, "inner"))

@@ -86,7 +86,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the texts that differ only in the case of A to Z, and keep the largest id of each."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", text_digest().alias("text_sha256"))
+    digest = text_digest().alias("text_sha256")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", digest)
     return find_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -75,7 +75,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(key) for key in ("turn", "role", F.md5("text"))]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0)})
+    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0 AS score")
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:

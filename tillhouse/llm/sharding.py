@@ -84,8 +84,8 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
 
 def _equal_text_links(records: DataFrame) -> DataFrame:
     text = ["text_hash", "text_crc32", "size"]
-    groups = records.groupBy(*text).agg(F.min("doc_id").alias("other"), F.count("*").alias("copies"))
-    copies = join_on_keys(records, groups.where("copies > 1"), text, "inner")
+    groups = records.groupBy(*text).agg(F.min("doc_id").alias("other"), F.count("*").alias("rows"))
+    copies = join_on_keys(records, groups.where("rows > 1"), text, "inner")
     return copies.selectExpr("doc_id AS one", "other")
 
 

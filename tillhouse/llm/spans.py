@@ -32,9 +32,9 @@ class Pattern(NamedTuple):
 def find_matches(docs: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Return the leftmost non-overlapping matches of each pattern, once for each document.
 
-    Beside its place, a match has its ``value`` and some text ``before`` and ``after`` it. Spark does
-    not report positions, so they are summed from the lengths of the matches and of the gaps between
-    them. That takes linear time, and only matches are shuffled.
+    Beside its place, a match has its ``value`` and some text ``before`` and ``after`` it. Spark
+    does not report positions, so they are summed from the lengths of the matches and of the gaps
+    between them. That takes linear time, and only matches are shuffled.
     """
     text = F.col("text")
 

@@ -4,9 +4,9 @@ See Raykar et al., "Learning From Crowds" (2010). Expectation-maximisation alter
 inferring each candidate's label, and refitting to those labels both the labelers' reliabilities and
 a logistic model of the candidate's kind and traits.
 
-A vote is 1, -1 or 0 for none, and a trait is 1 or 0. Candidates that agree in kind, votes and traits
-are alike to the model, so Spark counts all candidates by that pattern. The number of possible
-patterns does not depend on the size of the corpus.
+A vote is 1, -1 or 0 for none, and a trait is 1 or 0. Candidates that agree in kind, votes and
+traits are alike to the model, so Spark counts all candidates by that pattern. The number of
+possible patterns does not depend on the size of the corpus.
 """
 
 from collections.abc import Mapping, Sequence
