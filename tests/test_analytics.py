@@ -1,6 +1,6 @@
 """One small case for each report, worked out by hand on its boundaries."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pytest
 
@@ -18,7 +18,8 @@ def countries(spark):
 
 def test_equal_values_score_alike(spark):
     spend = {1: 1.0, 2: 1.0, 3: 3.0, 4: 4.0, 5: 5.0, 6: NAN, None: 9.0}
-    sales = sold(spark, *(line("1", "2011-01-31", customer_id=c, unit_price=p) for c, p in spend.items()))
+    lines = [line("1", "2011-01-31", customer_id=c, unit_price=p) for c, p in spend.items()]
+    sales = sold(spark, *lines)
     scores = customers.rfm_scores(sales, FEBRUARY).select("customer_id", "r_score", "m_score")
     assert rows_of(scores) == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 4), (5, 1, 5)}
     cuts = customers.rfm_cut_points(sales, FEBRUARY, [50])
@@ -53,10 +54,11 @@ def test_an_unknown_country_is_a_period_of_its_own(spark):
 
 
 def test_best_sellers_tie_by_code_and_totals_keep_the_null_code(spark):
-    sales = sold(spark, *(line("1", "2011-01-05", stock_code=code) for code in ("B", "A", None, None)))
+    sales = sold(spark, *(line("1", "2011-01-05", stock_code=c) for c in ("B", "A", None, None)))
     names = frame(spark, "stock_code string, product_desc string", [("A", "MUG")])
     assert rows_of(products.best_sellers(sales, names, 1)) == {(JANUARY, 1, "A", "MUG", 1, 1.0)}
-    assert rows_of(products.product_totals(sales)) == {("A", 1, 1, 1), ("B", 1, 1, 1), (None, 2, 2, 2)}
+    totals = products.product_totals(sales)
+    assert rows_of(totals) == {("A", 1, 1, 1), ("B", 1, 1, 1), (None, 2, 2, 2)}
 
 
 def test_a_class_ends_exactly_at_its_share(spark):
@@ -75,7 +77,8 @@ def test_returns_are_netted_and_matched_up_to_their_own_time(spark):
         line("2", "2011-01-03", unit_price=NAN),
     )
     assert rows_of(products.net_revenue(lines)) == {("A", JANUARY, 5, 3, 10.0, 5.0, 5.0)}
-    matched = products.returns_with_sales(lines).select("invoice_no", "sale_invoice_no", "days_to_return")
+    columns = ["invoice_no", "sale_invoice_no", "days_to_return"]
+    matched = products.returns_with_sales(lines).select(columns)
     assert rows_of(matched) == {("C0", None, None), ("C1", "1", 0)}
 
 
@@ -83,8 +86,8 @@ def test_baskets_count_a_product_once_and_single_products_too(spark):
     baskets = enumerate(["AAB", "AB", "A", "C"])
     sales = sold(spark, *(line(str(n), None, stock_code=c) for n, codes in baskets for c in codes))
     assert rows_of(products.pair_affinity(sales, 2)) == {("A", "B", 2, 3, 2, 4 / 3)}
-    found = products.product_sets(sales, 0.5, 1).selectExpr("array_join(stock_codes, '')", "baskets")
-    assert rows_of(found) == {("A", 3), ("B", 2), ("AB", 2)}
+    found = products.product_sets(sales, 0.5, 1).collect()
+    assert sorted(found) == [(["A"], 1, 3), (["A", "B"], 2, 2), (["B"], 1, 2)]
 
 
 def test_descriptions_chain_codes_but_blank_ones_do_not(spark):
@@ -104,8 +107,8 @@ def test_the_trend_fills_gaps_and_looks_back_364_days(spark):
 
 @pytest.mark.parametrize(("last", "verdict"), [(6.0, "normal"), (6.5, "high"), (1.5, "low")])
 def test_a_day_is_anomalous_only_beyond_the_bounds(spark, last, verdict):
-    weeks = enumerate([2.0, 6.0, last])
-    sales = sold(spark, *(line("1", str(JANUARY + timedelta(7 * n)), unit_price=p) for n, p in weeks))
+    days = {"2011-01-01": 2.0, "2011-01-08": 6.0, "2011-01-15": last}
+    sales = sold(spark, *(line("1", day, unit_price=price) for day, price in days.items()))
     assert rows_of(revenue.revenue_anomalies(sales, 2)) == {(date(2011, 1, 15), last, 4, verdict)}
 
 
@@ -134,7 +137,7 @@ def test_a_basket_belongs_to_its_earliest_month(spark):
 
 
 def test_a_late_load_revises_a_day(spark):
-    loads = [("2011-02-01 01:00", 1), ("2011-02-01 23:00", 2), ("2011-02-09", -1), ("2011-03-01", 4)]
+    loads = [("2011-02-01", 1), ("2011-02-01 23:00", 2), ("2011-02-09", -1), ("2011-03-01", 4)]
     lines = staged(spark, *(line("1", "2011-01-01", at, quantity=units) for at, units in loads))
     expected = {(JANUARY, FEBRUARY, 1, 3, 3), (JANUARY, MARCH, 2, 4, 7)}
     assert rows_of(revenue.revenue_revisions(lines)) == expected

@@ -18,7 +18,7 @@ FIRST = date(2011, 1, 1)
 
 def test_a_backfill_between_a_gaps_bounds_brings_back_the_lost_load(spark, tmp_path):
     kept = [line("10", "2011-01-05 17:00"), line("11", None), line("15", "2011-01-06 08:00")]
-    lost = [line("12", "2011-01-05 09:00"), line("13", "2011-01-06"), line("14", "2011-01-06 23:59")]
+    lost = [line("12", "2011-01-05"), line("13", "2011-01-06"), line("14", "2011-01-06 23:59")]
     others = [line("C13", "2011-01-06"), line("900000", "2011-01-07")]
     staging = ParquetTable(spark, str(tmp_path / "staging"), STAGING)
     staging.append(staged(spark, *kept, *lost, *others))
@@ -26,7 +26,8 @@ def test_a_backfill_between_a_gaps_bounds_brings_back_the_lost_load(spark, tmp_p
     warehouse.load(staged(spark, *kept, *others))
 
     gap, jump = sorted(audits.invoice_number_gaps(warehouse.fact.read()).collect())
-    assert (gap[:2], gap.new_series, jump[:2], jump.new_series) == ((12, 14), False, (16, 899999), True)
+    assert gap[:2] == (12, 14) and not gap.new_series
+    assert jump[:2] == (16, 899999) and jump.new_series
     assert load_star(staging, warehouse, "backfill", gap.backfill_start, gap.backfill_end) == 3
     assert bag(warehouse.fact.read()) == bag(to_sales(staging.read()))
 
@@ -37,7 +38,8 @@ def test_only_changed_lines_of_staged_invoices_are_skipped_corrections(spark):
     found = audits.skipped_corrections(
         delivered.withColumnRenamed("ingested_at", "arrived_at"), staged(spark, line("1", None))
     )
-    assert bag(found, "quantity", "deliveries", "first_arrived_at") == {(2, 2, datetime(2012, 2, 1)): 1}
+    columns = ("quantity", "deliveries", "first_arrived_at")
+    assert bag(found, *columns) == {(2, 2, datetime(2012, 2, 1)): 1}
 
 
 def test_a_resent_file_repeats_more_than_half_of_its_records(spark):
@@ -47,7 +49,8 @@ def test_a_resent_file_repeats_more_than_half_of_its_records(spark):
         for day, (name, texts) in enumerate(files.items(), start=1)
         for line_no, text in enumerate(texts, start=1)
     ]
-    assert rows_of(audits.resent_files(frame(spark, LANDING_LINE, lines))) == {("most", "z first", 2, 3)}
+    found = audits.resent_files(frame(spark, LANDING_LINE, lines))
+    assert rows_of(found) == {("most", "z first", 2, 3)}
 
 
 def test_a_line_is_late_from_the_second_day(spark):
@@ -83,7 +86,8 @@ def test_exactly_ten_times_the_median_is_no_outlier(spark):
 
 def test_a_trend_with_a_weekly_peak_is_continued_exactly(spark):
     def sales(days: int):
-        return sold(spark, *(line("1", str(FIRST + timedelta(n)), quantity=units(n)) for n in range(days)))
+        lines = [line("1", str(FIRST + timedelta(n)), quantity=units(n)) for n in range(days)]
+        return sold(spark, *lines)
 
     def units(day: int) -> int:
         return 10 + 2 * day + 50 * (day % 7 == 0)

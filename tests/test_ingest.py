@@ -123,7 +123,7 @@ def test_sixty_independent_feeds_need_no_more_jobs_than_three(spark, tmp_path, c
 
     def jobs_for(count: int) -> int:
         staging = ParquetTable(spark, str(tmp_path / str(count)), STAGING)
-        lines = [line("1", None, file_path=str(feed), quantity=feed - 2) for feed in range(1, count)]
+        lines = [line("1", None, file_path=str(n), quantity=n - 2) for n in range(1, count)]
         records = staged(spark, *lines).selectExpr("*", "file_path AS folder")
         feeds = frame(spark, "folder string", [(str(feed),) for feed in range(count)])
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{count} feeds")

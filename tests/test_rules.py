@@ -76,7 +76,8 @@ def test_a_suite_scans_its_table_once(spark, small_dir):
 
 
 def test_a_rule_table_of_several_slices_gives_the_same_report(spark, small_dir, monkeypatch):
-    table, lines = (read_extract(spark, small_dir, name) for name in ("quality_rules", "staged_lines"))
+    table = read_extract(spark, small_dir, "quality_rules")
+    lines = read_extract(spark, small_dir, "staged_lines")
     at_once = evaluate(lines, rules_from_table(table))
     monkeypatch.setattr("tillhouse.quality.rules.RULES_PER_PASS", 5)
     assert bag(evaluate(lines, rules_from_table(table))) == bag(at_once)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import bag, frame, line, staged
+from tests.rows import bag, frame, line, sold, staged
 from tillhouse.operators.novelty import only_new
 from tillhouse.plans import facts
 from tillhouse.plans.calendar import populate_calendar
@@ -223,7 +223,7 @@ def test_defaults_never_turn_a_missing_price_into_a_sale(spark):
 def test_a_load_opens_only_its_months_and_those_with_misdated_rows(spark, warehouse, tmp_path):
     lines = [line(month, f"2011-{month}-10") for month in ("01", "02", "03")] + [line("00", None)]
     moved = F.expr("IF(invoice_no = '03', DATE '2011-06-10', sale_date)")
-    facts.adopt_sales(warehouse.fact, to_sales(staged(spark, *lines)).withColumn("sale_date", moved))
+    facts.adopt_sales(warehouse.fact, sold(spark, *lines).withColumn("sale_date", moved))
 
     def months_opened(*rows: tuple) -> set[str]:
         files = facts.sales_near(warehouse.fact, staged(spark, *rows)).inputFiles()
@@ -238,8 +238,8 @@ def test_a_load_opens_only_its_months_and_those_with_misdated_rows(spark, wareho
 
 
 def test_a_gated_load_notices_a_short_write(staging, warehouse, monkeypatch):
-    write_files = warehouse.fact.write_files
-    monkeypatch.setattr(warehouse.fact, "write_files", lambda rows, at: write_files(rows.limit(1), at))
+    write = warehouse.fact.write_files
+    monkeypatch.setattr(warehouse.fact, "write_files", lambda rows, at: write(rows.limit(1), at))
     with pytest.raises(RuntimeError, match="6 sales, but 1 were written"):
         load_passing_days(staging.read(), warehouse, [Rule(1, "any", "row_count_above", None, 0)])
 

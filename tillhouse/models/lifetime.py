@@ -112,8 +112,8 @@ def fit_model(customers: DataFrame) -> dict[str, float]:
     """Find the most likely parameters for ``purchase_histories``, by Newton's method.
 
     Customers with the same history are counted together, so the calendar bounds the work. One
-    aggregate gives the likelihood at a point and all around it. A step that does not improve the fit
-    is cut back, and the search ends when no parameter would change by a hundredth of a percent.
+    aggregate gives the likelihood at a point and all around it. A step that does not improve the
+    fit is cut back, and the search ends when no parameter would change by a hundredth of a percent.
     """
     counted = customers.groupBy("repeats", "age_at_last", "age").count()
     # Few bytes but much arithmetic, so the rows are spread wider than their size would suggest.
@@ -157,8 +157,8 @@ def _log_likelihoods(histories: DataFrame, points: np.ndarray) -> np.ndarray:
 def _season(sales: DataFrame, as_of: date, horizon_days: int) -> float:
     """Return how much more than usual the market spends at the horizon's time of the year.
 
-    The logarithm of daily spend is fitted as a trend plus yearly waves. The trend is put down to new
-    customers and left out. Without sales in every part of the year, no season is assumed.
+    The logarithm of daily spend is fitted as a trend plus yearly waves. The trend is put down to
+    new customers and left out. Without sales in every part of the year, no season is assumed.
     """
     day = F.datediff(F.to_date("invoice_date"), F.lit(as_of))
     daily = purchases_before(sales, as_of).groupBy(day).agg(F.log1p(F.sum("amount"))).collect()
@@ -170,7 +170,8 @@ def _season(sales: DataFrame, as_of: date, horizon_days: int) -> float:
         angles = np.outer(days, np.arange(1, _SEASON_HARMONICS + 1)) * math.tau / _DAYS_PER_YEAR
         return np.hstack([np.sin(angles), np.cos(angles)])
 
-    weights = np.linalg.lstsq(np.column_stack([np.ones_like(days), days, waves(days)]), spend)[0][2:]
+    terms = np.column_stack([np.ones_like(days), days, waves(days)])
+    weights = np.linalg.lstsq(terms, spend, rcond=None)[0][2:]
     ahead, year = (np.exp(waves(np.arange(span)) @ weights).mean() for span in (horizon_days, 365))
     return float(ahead / year)
 

@@ -34,9 +34,9 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     ``baskets_b`` and ``baskets_total``.
 
     Each item sets aside up to ``min_baskets - 1`` of its own large baskets, and two items are not
-    paired in a basket that both have set aside. A frequent pair must occur in some other basket too,
-    and what it has in those few is added from the two items' lists. So giant baskets cost only their
-    length, however many there are, unless many items lie in ``min_baskets`` of them.
+    paired in a basket that both have set aside. A frequent pair must occur in some other basket
+    too, and what it has in those few is added from the two items' lists. So giant baskets cost only
+    their length, however many there are, unless many items lie in ``min_baskets`` of them.
     """
     members = materialize(members.distinct())
     sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))

@@ -22,7 +22,7 @@ _LOADS = "array<struct<mode string, start {0}, end {0}, latest {0}>>"
 def load_mark(
     lines: DataFrame, mode: Mode, start: Moment | None, end: Moment | None
 ) -> Progress | None:
-    """Mark a selection as loaded up to its latest load time. What is staged later is not covered."""
+    """Mark a selection as loaded up to its latest load time. Later lines are not covered."""
     (latest,) = lines.agg(F.max("ingested_at")).first()
     if latest is None:
         return None

@@ -60,8 +60,8 @@ def to_sales_without_nulls(lines: DataFrame) -> DataFrame:
 def adopt_sales(fact: ParquetTable, sales: DataFrame, progress: Progress | None = None) -> None:
     """Start an empty fact with ``sales`` from elsewhere.
 
-    Their ``sale_date``, which chooses the partition, need not agree with their ``invoice_date``. The
-    pairs of months in which it does not are noted, so that later loads look in both.
+    Their ``sale_date``, which chooses the partition, need not agree with their ``invoice_date``.
+    The pairs of months in which it does not are noted, so that later loads look in both.
     """
     if not fact.folder.exists(_MISDATED):
         months = sales.select(month_key("invoice_date"), month_key("sale_date")).distinct()

@@ -147,7 +147,8 @@ def erase_inactive_customers(
             dates = table.read().select(*key, table.layout.month_of).distinct()
             if months := table.layout.months_in(keep_keys(dates, erased, key)):
                 marked = lookup(table.read(months), erased, key)
-                blanked = {name: F.when(F.isnull("recent"), F.col(name)) for name in personal[table]}
+                stays = F.isnull("recent")
+                blanked = {name: F.when(stays, F.col(name)) for name in personal[table]}
                 table.replace(marked.withColumns(blanked), months)
 
     with short_lived_tables():

@@ -67,9 +67,10 @@ def invoice_number_gaps(rows: DataFrame) -> DataFrame:
     """Find the runs of unused numbers between invoices, which point to missing loads.
 
     Only plain numbers count, since credit notes and write-offs are numbered apart. Numbers follow
-    the days but not the times within a day. So ``backfill_start`` and ``backfill_end`` span the whole
-    days of the nearest dated invoices on either side, and are null only if no invoice is dated. A
-    long jump over more numbers than there are invoices is marked as ``new_series``, not a loss.
+    the days but not the times within a day. So ``backfill_start`` and ``backfill_end`` span the
+    whole days of the nearest dated invoices on either side, and are null only if no invoice is
+    dated. A long jump over more numbers than there are invoices is marked as ``new_series``, not a
+    loss.
     """
     day = F.to_date("invoice_date")
     invoices = (
@@ -88,8 +89,8 @@ def invoice_number_gaps(rows: DataFrame) -> DataFrame:
             "previous + 1 AS first_missing",
             "number - 1 AS last_missing",
             f"CAST(array_min({around}) AS timestamp_ntz) AS backfill_start",
-            f"CAST(array_max({around}) AS timestamp_ntz) + INTERVAL '23:59:59.999999' HOUR TO SECOND"
-            " AS backfill_end",
+            f"CAST(array_max({around}) AS timestamp_ntz)"
+            " + INTERVAL '23:59:59.999999' HOUR TO SECOND AS backfill_end",
             f"number - previous > greatest(invoices, {_SERIES_JUMP}) AS new_series",
         )
     )

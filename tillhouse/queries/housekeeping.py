@@ -43,7 +43,8 @@ def bad_load_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     def keyed(rows: DataFrame, kind: str, *values: str) -> DataFrame:
         return rows.selectExpr(f"'{kind}' AS key_kind", f"{keys[kind]} AS key_value", *values)
 
-    bad = staging.read().where(staged_on(bad_days)).withColumn("sale_date", F.to_date("invoice_date"))
+    bad = staging.read().where(staged_on(bad_days))
+    bad = bad.withColumn("sale_date", F.to_date("invoice_date"))
     touched = _stacked(*(keyed(bad, kind) for kind in keys)).distinct()
     days = lookup(
         warehouse.rollup.read(), warehouse.fact.read().groupBy("sale_date").count(), ["sale_date"]
@@ -80,7 +81,7 @@ FROM touched LEFT JOIN held ON key_kind = kind AND key_value IS NOT DISTINCT FRO
 
 
 def staging_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the loads before April 2011 whose sales the stored fact confirms; report each load."""
+    """Archive the loads before April 2011 whose sales the fact confirms; report each load."""
     staging = filled_table(untraced_lines(spark, data_dir), "staging", STAGING)
     archive = empty_table(spark, "archive", STAGING)
     sales = read_extract(spark, data_dir, "stored_facts")
@@ -147,7 +148,8 @@ WITH mentions AS (
     SELECT *, bool_or(invoice_date >= '2011-04-01') OVER (PARTITION BY customer_id)
         OR customer_id IS NULL AS stays
     FROM (
-        FROM staged_lines UNION ALL BY NAME FROM stored_facts UNION ALL BY NAME FROM stored_customers
+        FROM staged_lines UNION ALL BY NAME FROM stored_facts
+        UNION ALL BY NAME FROM stored_customers
     )
 )
 SELECT if(stays, customer_id, NULL) AS customer_id, count(ingested_at) AS staged_rows,

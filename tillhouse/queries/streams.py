@@ -14,7 +14,12 @@ from tillhouse.plans.warehouse import load_star
 from tillhouse.queries import sql_parts as sql
 from tillhouse.queries.customers import AS_OF, RFM_EXPORT_SQL
 from tillhouse.queries.warehouse import DAILY_REVENUE_ROLLUP_SQL
-from tillhouse.queries.workspace import empty_table, empty_warehouse, existing_staging, untraced_lines
+from tillhouse.queries.workspace import (
+    empty_table,
+    empty_warehouse,
+    existing_staging,
+    untraced_lines,
+)
 from tillhouse.schemas import RAW_LINE, RFM
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.sources.dataset import read_extract
@@ -57,7 +62,8 @@ QUALIFY rank() OVER (PARTITION BY invoice_no ORDER BY landed_at, file_path) = 1
 
 def stream_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a warehouse, stage more lines and let a stream take over; count the fact by day."""
-    lines, early = untraced_lines(spark, data_dir), F.col("ingested_at") < time_literal("2012-01-01")
+    lines = untraced_lines(spark, data_dir)
+    early = F.col("ingested_at") < time_literal("2012-01-01")
     staging, warehouse = empty_table(spark, "staging", STAGING), empty_warehouse(spark)
     staging.append(lines.where(early))
     load_star(staging, warehouse, "backfill", "2010-01-01", "2011-12-31")

@@ -165,7 +165,9 @@ WITH stored AS (
 ),
 run_1 AS (FROM stored WHERE invoice_date BETWEEN '2010-01-01' AND '2011-12-31'),
 run_2 AS (FROM stored WHERE ingested_at::DATE = '2012-01-01'),
-in_order AS (FROM run_1 UNION ALL SELECT * REPLACE (TIMESTAMP 'infinity' AS ingested_at) FROM run_2),
+in_order AS (
+    FROM run_1 UNION ALL SELECT * REPLACE (TIMESTAMP 'infinity' AS ingested_at) FROM run_2
+),
 added_1 AS {sql.sales_of("run_1")},
 added AS (FROM added_1 UNION ALL FROM {sql.not_yet_in(sql.sales_of("run_2"), "added_1")})
 {_described_sql("added", "in_order")}

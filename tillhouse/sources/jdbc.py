@@ -24,7 +24,7 @@ DATABASE_SETTING = "spark.tillhouse.jdbc.url"
 _WRITE_ATTEMPTS = 3
 # Key ranges are cut at some of about so many evenly spaced keys.
 _KEY_MARKS = 1024
-# A batch's keys are described to the database by at most so many beginnings, of at most this length.
+# A batch's keys are described to the database by at most so many beginnings, this long at most.
 _MAX_PATTERNS = 64
 _MAX_PATTERN_CHARS = 24
 # The SQL states for a missing table: PostgreSQL, the X/Open standard, and Derby's two.
@@ -191,7 +191,9 @@ class JdbcTable(Table):
             time = self._quoted(self.scan_by)
             ranges = _ranges(time, self._time_cuts(time, condition))
             parts = [f"{condition} AND ({part})" for part in ranges]
-        rows = self.spark.read.jdbc(self.url, self.name, predicates=parts, properties=self.properties)
+        rows = self.spark.read.jdbc(
+            self.url, self.name, predicates=parts, properties=self.properties
+        )
         own_names = {theirs: ours for ours, theirs in self.columns.items()}
         return cast_to(rows.withColumnsRenamed(own_names), self.schema)
 

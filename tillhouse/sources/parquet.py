@@ -168,7 +168,8 @@ class ParquetTable(Table):
     def set_aside_superseded(self) -> None:
         """Move the files of earlier versions and of stopped writes out of the table's folder.
 
-        Running queries and lagging streams lose them, but none is deleted; see ``Folder.set_aside``.
+        Running queries and lagging streams lose them, but none is deleted; see
+        ``Folder.set_aside``.
         """
         stopped = [f"{n:08d}" for n in self._started_writes() if not self._is_finished(n)]
         drafts = [name for name in self.folder.names(hidden=True) if name.startswith(_DRAFT)]

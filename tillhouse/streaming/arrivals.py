@@ -61,8 +61,9 @@ def ingest_arrivals(
 
     A file with a negative quantity or price is refused whole and listed in ``refusals`` with its
     counts. Each invoice is staged from the first accepted file that holds it, by ``arrived_at`` and
-    then ``file_path``, even if that file's batch is still to come. That makes the result independent
-    of how files fall into batches, and makes a resent file or a replayed batch add nothing.
+    then ``file_path``, even if that file's batch is still to come. That makes the result
+    independent of how files fall into batches, and makes a resent file or a replayed batch add
+    nothing.
     """
 
     def ingest_batch(batch: DataFrame, progress: Progress) -> None:
