@@ -19,6 +19,9 @@ from tillhouse.session import materialize
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,20}+"
+_SPELLED_AT = r" ?[\[(]at[\])] ?"
+_ANY_DOT = r"(?: ?[\[(]dot[\])] ?|\.)"
+_NATIONAL_REST = r"\d{2,3}+\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])"
 _STREET_TYPES = "Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd"
 
 # Possessive repeats, and starts only where a run begins or a match ended, find the same matches as
@@ -33,14 +36,17 @@ _BASE = [
     Pattern("card", "[0-9](?:[ -]?[0-9]){13,}+"),
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", needs="+"),
 ]
+# These check what precedes a match only after its first character, which is several times quicker.
+# The card and phone layouts also recover numbers that a base pattern ran together with a neighbour.
 _LOOSE = [
-    Pattern("email", r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?\w++(?: ?[\[(]dot[\])] ?\w++|\.\w++)++", "[("),
-    Pattern("phone", r"[(0-9](?<![\w.-].)[0-9]{2,3}+\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"),
-    Pattern("national_id", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", needs="-"),
-    Pattern("iban", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?\b"),
-    Pattern("birth_date", r"[0-9](?<![\w./-].)[0-9]{0,3}+([./-])[0-9]{1,2}\1[0-9]{2,4}(?!\1?\w)"),
-    Pattern("address", rf"[0-9](?<!\w.)[0-9]{{0,4}}+(?: {_CAPITALISED}){{1,3}}? (?:{_STREET_TYPES})\b"),
-    Pattern("name", rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,20}}+(?: {_CAPITALISED}){{1,3}}+(?!\p{{L}})"),
+    Pattern("email", rf"(?<![\w.])[\w.]++{_SPELLED_AT}\w++(?:{_ANY_DOT}\w++)++", needs="[("),
+    Pattern("card", r"\d(?<!\d.)\d{3}([ -]?)\d{4}\1\d{4}\1\d{3,4}(?!\d)"),
+    Pattern("phone", rf"\+\d{{1,3}}[ .-]?\(?\d{_NATIONAL_REST}|[(\d](?<![\w.-].){_NATIONAL_REST}"),
+    Pattern("national_id", r"\d(?<![\w-].)\d\d-\d\d-\d{4}(?![\w-])", needs="-"),
+    Pattern("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z\d]{4}){3,7}+(?: ?\d{1,3})?\b"),
+    Pattern("birth_date", r"\d(?<![\w./-].)\d{0,3}+([./-])\d\d?\1\d{2,4}(?!\1?\w)"),
+    Pattern("address", rf"\d(?<!\w.)\d{{0,4}}+(?: {_CAPITALISED}){{1,3}}? (?:{_STREET_TYPES})\b"),
+    Pattern("name", rf"\p{{Lu}}(?<!\pL.)\p{{Ll}}{{1,20}}+(?: {_CAPITALISED}){{1,3}}+(?!\pL)"),
 ]
 BASE_KINDS = [pattern.kind for pattern in _BASE]
 
@@ -62,7 +68,7 @@ _NEARBY_CHARS = 200
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """Return one row for each base span and each other candidate that is likely personal.
 
-    Spans carry the classifier's ``probability``. One that overlaps a base span, or that no labeler
+    Spans carry the classifier's ``probability``. One within a base span, or one that no labeler
     speaks for, is not added. Null and empty texts have no spans. Rows that repeat id and text have
     theirs listed once, and a null id is an id like any other. ``spans.with_spans`` and
     ``spans.mask_spans`` take the result.
@@ -75,7 +81,11 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     classifier = classifier or train_classifier(candidates)
     scored = candidates.withColumn("probability", classifier.probability())
     is_likely = (F.col("probability") > 0.5) & (F.greatest(*_labelers()) > 0)
-    return scored.where(F.col("is_base") | is_likely).select(*SPAN, "probability")
+    found = scored.where(F.col("is_base") | is_likely)
+    # Two patterns of one kind can propose the same span.
+    return found.groupBy(*(name for name in SPAN if name != "priority")).agg(
+        F.min("priority").alias("priority"), F.max("probability").alias("probability")
+    )
 
 
 def train_classifier(candidates: DataFrame) -> SpanClassifier:
@@ -87,17 +97,22 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
     """Return the candidate spans with each labeler's vote and their traits, but no text."""
     matches = find_matches(docs, [*_BASE, *_LOOSE])
     digits = F.regexp_replace("value", "[^0-9]", "")
-    checked = matches.withColumn("digits", digits).withColumn("is_base", _is_well_formed())
+    checked = (
+        matches.withColumn("digits", digits)
+        .withColumn("is_valid", _is_valid())
+        .withColumn("is_base", (F.col("priority") < len(_BASE)) & F.col("is_valid"))
+    )
 
     # The second window runs backwards, because Spark sums a frame that is open ahead row by row.
     forwards = Window.partitionBy(*DOCUMENT).orderBy("start", "priority")
     backwards = Window.partitionBy(*DOCUMENT).orderBy(F.desc("start"), F.desc("priority"))
     earlier, later = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (forwards, backwards))
-    behind = F.col("start") - F.max(F.when(F.col("is_base"), F.col("end"))).over(earlier)
-    ahead = F.min(F.when(F.col("is_base"), F.col("start"))).over(later) - F.col("end")
-    placed = checked.withColumn("to_base", F.least(behind, ahead))
+    last_end = F.max(F.when(F.col("is_base"), F.col("end"))).over(earlier)
+    next_start = F.min(F.when(F.col("is_base"), F.col("start"))).over(later)
+    to_base = F.least(F.col("start") - last_end, next_start - F.col("end"))
+    placed = checked.withColumns({"last_end": last_end, "to_base": to_base})
 
-    apart = placed.where("is_base OR zeroifnull(to_base) >= 0")
+    apart = placed.where("is_base OR end > zeroifnull(last_end)")
     return apart.select(
         *SPAN,
         *(F.zeroifnull(vote).alias(name) for name, vote in _labelers().items()),
@@ -105,15 +120,15 @@ def labelled_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _is_well_formed() -> Column:
+def _is_valid() -> Column:
+    """Check the range, length or check digit of the base kinds. Other kinds give null."""
     kind, count = F.col("kind"), F.length("digits")
-    octet = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+    octet = "^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
     return (
-        F.when(F.col("priority") >= len(_BASE), False)
-        .when(kind == "ip", F.forall(F.split("value", r"\."), lambda part: part.rlike(f"^{octet}$")))
+        F.when(kind == "email", True)
+        .when(kind == "ip", F.forall(F.split("value", r"\."), lambda part: part.rlike(octet)))
         .when(kind == "card", F.when(count.between(14, 19), _passes_luhn()).otherwise(False))
         .when(kind == "phone", count.between(10, 15))
-        .otherwise(True)
     )
 
 
@@ -135,7 +150,7 @@ def _labelers() -> dict[str, Column]:
     words = F.split(F.lower(value), r"[^\p{L}]+")
     usual_layouts = {
         "email": r"[.\])] ?[a-z]{2,}$",
-        "card": r"^[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
+        "card": r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
         "phone": r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}$|^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$",
         "national_id": "^(?!000|666|9)...-(?!00)..-(?!0000)",
         "iban": "^(?:AT|BE|CH|DE|ES|FR|GB|IE|IT|NL|PL|PT)",
@@ -152,7 +167,7 @@ def _labelers() -> dict[str, Column]:
         return F.arrays_overlap(words, F.split(F.lit(" ".join(entries)), " "))
 
     return {
-        "checks": F.when(F.col("is_base"), 1).when(F.col("priority") < len(_BASE), -1),
+        "checks": F.when(F.col("is_valid"), 1).when(~F.col("is_valid"), -1),
         "layout": F.when(has_layout, 1),
         "filler": F.when(F.col("digits").rlike(r"^(.)\1*+$|^0?12345678"), -1),
         "given_name": F.when(lists(gazetteers.GIVEN_NAMES), 1),
