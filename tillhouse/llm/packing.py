@@ -52,7 +52,10 @@ def pack(
     vocabulary = read_vocabulary(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total / pool_bytes)))
+    draw = F.xxhash64("doc_id", "text")
+    dealt = texts.withColumn("pool", F.pmod(draw, F.lit(math.ceil(total / pool_bytes))))
+    # With its rows in a fixed order, a pool gives the same sequences when its task is run again.
+    pools = dealt.repartition("pool").sortWithinPartitions("pool", draw).groupBy("pool")
 
     def pack_pool(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -74,7 +77,7 @@ def pack(
 
     share_package(docs.sparkSession)
     schema = ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary"
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, schema)
+    return pools.applyInArrow(pack_pool, schema)
 
 
 def assemble(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -131,8 +134,7 @@ def _difference(sizes: Sequence[int], windows: int) -> list[tuple[int, list[int]
 def _place(
     documents: list[tuple[int | None, np.ndarray]], capacity: int, sequence_ids: Iterator[int]
 ) -> pa.RecordBatch:
-    """Cut and pack one pool. It is sorted first, so that a retried task gives the same result."""
-    documents.sort(key=lambda document: (str(document[0]), document[1].tobytes()))
+    """Cut and pack one pool."""
     pieces = [
         (doc_id, start, len(ids), ids[start : start + capacity])
         for doc_id, ids in documents
