@@ -81,7 +81,7 @@ def test_chi_square_bounds_match_the_tables():
     assert chi_square_bound(0.999, 7) == pytest.approx(24.322, abs=1e-3)
 
 
-def test_verdicts_agree_with_labels_that_the_method_never_sees(spark, large_dir):
+def test_verdicts_agree_with_labels_that_the_fit_never_sees(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     judged = quality_verdicts(spark, large_dir).join(labels, "doc_id").where("NOT base_failed")
     counts = Counter((row.quality, row.kept) for row in judged.collect())

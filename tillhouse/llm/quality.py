@@ -46,7 +46,7 @@ _ORIGIN = ["lang", "source"]
 
 
 def judge_quality(
-    docs: DataFrame, *, support: float = 0.6, confidence: float = 0.9999, min_peers: int = 50
+    docs: DataFrame, *, support: float = 0.6, confidence: float = 0.999999, min_peers: int = 50
 ) -> DataFrame:
     """Measure every row and decide whether it is ``kept``.
 
@@ -58,7 +58,8 @@ def judge_quality(
     Args:
         docs: Rows with ``doc_id``, ``text``, ``lang`` and ``source``.
         support: The share of a language and source that is taken to be sound.
-        confidence: The share of normally distributed sound documents that would be kept.
+        confidence: The share of normally distributed sound documents that would be kept. It is
+            set high, because real statistics have heavier tails.
         min_peers: A source with fewer distinct documents is judged by its language, and such a
             language by the corpus. In a corpus that small, only the base rules apply.
 
