@@ -29,7 +29,7 @@ _SIGNED = (
 )
 # A block holds about so many shingles at most, however few documents that is.
 _BLOCK_SHINGLES = 500_000
-# About so many members of a large family are added to each of its blocks, to tie them together.
+# Up to so many members of a large family are added to each of its blocks, to tie them together.
 _ANCHORS = 16
 _LINKS_PER_TASK = 1_000_000
 
@@ -47,7 +47,8 @@ def near_duplicates(
 
     Every link is confirmed on the full sets. A null or wordless text has an empty set and is linked
     with nothing. A row without an id cannot be linked either: it is kept, with a null component.
-    Rows that repeat an id are one document and share its links. Other columns are left out.
+    Repeated rows share one verdict, and different texts under one id may be connected through that
+    id. Other columns are left out.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -125,7 +126,8 @@ class _Confirmation:
     A family that fits one block is compared in one go. A larger one is first compared block by
     block, with a few anchors in all blocks. That joins most near copies into one core, in linear
     time. Links within the core could change nothing, so only the members left outside it are then
-    compared with every block.
+    compared with every block. That work grows with their number times the family's size, and is
+    spread over tiles of two blocks.
     """
 
     def __init__(self, shingle_words: int, min_percent: int, block_size: int):
@@ -136,7 +138,7 @@ class _Confirmation:
             members.groupBy("family").agg(F.count("*").alias("size"), self._blocks("blocks"))
         )
         members = members.join(sizes, "family")
-        is_anchor = F.expr(f"pmod(xxhash64(doc_id, family), size) < {_ANCHORS}")
+        is_anchor = F.expr(f"pmod(xxhash64(doc_id, family), size) < least({_ANCHORS}, size / blocks)")
         blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
         placed = members.withColumns({"row": F.lit(0), "asks": F.lit(True)})
         roots = _roots(self._compare(placed.withColumn("column", F.explode(blocks))))

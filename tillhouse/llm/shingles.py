@@ -75,12 +75,12 @@ def similar_pairs(sets: Sequence[np.ndarray], asking: int, percent: int) -> tupl
     is_shared = np.bincount(codes) > 1
     owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[is_shared[codes]]
     column = (is_shared.cumsum(dtype=np.int32) - 1)[codes[is_shared[codes]]]
-    band, column = np.divmod(column, _COLUMNS_AT_ONCE)
+    order = np.argsort(column)
+    bands = np.split(order, np.flatnonzero(np.diff(column[order] // _COLUMNS_AT_ONCE)) + 1)
     common = np.zeros((asking, len(sets)), np.int32)
-    for number in range(band.max(initial=-1) + 1):
-        here = band == number
-        holds = np.zeros((len(sets), column[here].max() + 1), np.float32)
-        holds[owner[here], column[here]] = 1
+    for band in bands:
+        holds = np.zeros((len(sets), min(len(band), _COLUMNS_AT_ONCE)), np.float32)
+        holds[owner[band], column[band] % _COLUMNS_AT_ONCE] = 1
         common += (holds[:asking] @ holds.T).astype(np.int32)
     alike = [
         (100 + percent) * row.astype(np.int64) >= percent * (size + sizes)
