@@ -3,20 +3,24 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return just the columns of ``documents``; any others are dropped. Nulls, empty texts and
 repeated rows are treated as each stage's operator describes, and no rows give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` to write the padded sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import without_rejected
 from tillhouse.llm.line_dedup import drop_common_lines
 from tillhouse.llm.near_dedup import near_duplicates
-from tillhouse.llm.packing import pack
+from tillhouse.llm.packing import assemble, pack
 from tillhouse.llm.pii import find_personal_data
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.queries import piece_report, read_documents
 from tillhouse.llm.spans import mask_spans
-from tillhouse.session import supersede
+from tillhouse.session import build_session, supersede
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,5 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble(run(build_session(), args.data_dir)).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
