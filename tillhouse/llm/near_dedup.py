@@ -138,7 +138,8 @@ class _Confirmation:
             members.groupBy("family").agg(F.count("*").alias("size"), self._blocks("blocks"))
         )
         members = members.join(sizes, "family")
-        is_anchor = F.expr(f"pmod(xxhash64(doc_id, family), size) < least({_ANCHORS}, size / blocks)")
+        anchors = F.expr(f"least({_ANCHORS}, size / blocks)")
+        is_anchor = F.pmod(F.xxhash64("doc_id", "family"), "size") < anchors
         blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
         placed = members.withColumns({"row": F.lit(0), "asks": F.lit(True)})
         roots = _roots(self._compare(placed.withColumn("column", F.explode(blocks))))
