@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import without_rejected
+from tillhouse.llm.columns import WHITE_SPACE, without_rejected
 from tillhouse.llm.line_dedup import drop_common_lines
 from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.packing import assemble, pack
@@ -31,8 +31,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share. A document stays even if it is emptied."""
-    return _recounted(drop_common_lines(docs.select(COLUMNS)))
+    """Remove the lines that ten or more documents share, and the documents left without words."""
+    is_blank = F.btrim("text", F.lit(WHITE_SPACE)) == ""
+    stripped = drop_common_lines(docs.select(COLUMNS))
+    return _recounted(stripped.where((F.col("n_dropped") == 0) | ~is_blank))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
