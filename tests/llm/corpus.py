@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import hashlib
 import os
 import random
 import re
@@ -7,6 +8,7 @@ import string
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -66,6 +68,15 @@ def documents(spark, rows: Iterable, partitions: int = 3) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, _SCHEMA)).repartition(partitions)
 
 
+def stored_texts(data_dir: str) -> dict[int, str]:
+    rows = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
+    return dict(sorted((row["doc_id"], row["text"] or "") for row in rows))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, "a.b c"]})
 

@@ -11,11 +11,14 @@ from tests.llm.corpus import (
     documents,
     library_tokenizer,
     prose,
+    sha256,
+    stored_texts,
     tokenizer_path,
     with_clashes,
 )
 from tillhouse.llm.bpe import WordCodec, codec_for, read_vocabulary
 from tillhouse.llm.encoding import decode, encode
+from tillhouse.llm.queries import token_digests
 
 FRAGMENTS = [
     *("a", "aaaa", "the", "ING", "é", "ß", "İ", "Σ", "ÿ", "×", "7", "½", "!", "..."),
@@ -58,3 +61,12 @@ def test_a_byte_level_vocabulary_round_trips(spark):
     path, texts = tokenizer_path("byte_bpe_50k.json"), [*ODD_TEXTS, prose(random.Random(3), 30_000)]
     decoded = decode(encode(documents(spark, texts), path), path)
     assert dict(decoded.collect()) == {number: text or "" for number, text in enumerate(texts)}
+
+
+def test_the_query_reports_digests_of_ids_and_decoded_text(spark, small_dir):
+    tokenizer, expected = library_tokenizer(), []
+    for doc_id, text in stored_texts(small_dir).items():
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)))
+    assert sorted(token_digests(spark, small_dir).collect()) == expected

@@ -7,8 +7,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    lower,
+    prose,
+    stored_texts,
+    with_clashes,
+    words_of,
+)
 from tillhouse.llm.near_dedup import near_duplicates
+from tillhouse.llm.queries import near_duplicate_groups
 from tillhouse.llm.shingles import minwise_tokens
 
 
@@ -54,6 +63,11 @@ def test_components_equal_those_of_all_pairs(spark, size, percent, options):
     assert sorted(row[:4] for row in found.collect()) == expected_rows(texts, size, percent)
 
 
+def test_the_query_equals_all_pairs_of_a_stored_corpus(spark, small_dir):
+    expected = expected_rows(list(stored_texts(small_dir).values()), 3, 85)
+    assert sorted(near_duplicate_groups(spark, small_dir).collect()) == expected
+
+
 def test_pairs_exactly_at_the_threshold_are_found_and_those_below_are_not(spark):
     texts = [
         " ".join(f"w{pair}-{n}" for n in range(length + 2))

@@ -1,13 +1,21 @@
 """Packed sequences give back every document, and waste little room."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, library_tokenizer, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    library_tokenizer,
+    prose,
+    stored_texts,
+    with_clashes,
+)
 from tillhouse.llm.packing import assemble, fill_windows, pack
 from tillhouse.llm.queries import packed_pieces
 
@@ -59,3 +67,12 @@ def test_a_corpus_needs_little_padding(spark, medium_dir):
     loads = packed_pieces(spark, medium_dir).groupBy("sequence_id").sum("length").collect()
     assert max(load for _, load in loads) <= 4096
     assert sum(load for _, load in loads) > 0.98 * 4096 * len(loads)
+
+
+def test_the_query_reports_gapless_offsets_and_checksums_of_the_ids(spark, small_dir):
+    texts, tokenizer, filled = stored_texts(small_dir), library_tokenizer(), Counter()
+    for piece in packed_pieces(spark, small_dir).sort("offset").collect():
+        ids = [*tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids, 2]
+        own = np.array(ids[piece.start : piece.start + piece.length], "<u4")
+        assert (piece.ids_crc32, piece.offset) == (zlib.crc32(own), filled[piece.sequence_id])
+        filled[piece.sequence_id] += piece.length

@@ -1,6 +1,7 @@
 """The ready-made corpus queries against their SQL, and the pipeline from end to end."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +51,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = [f"{text}\nAll rights reserved" for text in clean[:10]] + clean[10:]
     texts[20] += " jo@example.org"  # A made-up address.
     texts += [clean[30], clean[31] + " and more", prose(rng, 200).replace(" ", "### "), *ODD_TEXTS]
+    texts += [prose(rng, 80)] * 10
     nameless = prose(rng, 200).replace("\n", " ")
     docs = documents(spark, [*enumerate(texts), (None, nameless, None, None), (40, clean[40])])
 
@@ -63,3 +65,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").sort("doc_id").collect()
     assert [piece.doc_id for piece in pieces] == [doc_id for doc_id, _ in expected]
+
+
+def test_every_stage_takes_odd_rows_that_an_earlier_one_would_have_dropped(spark):
+    odd = [(1, None), (2, ""), (3, " \n"), (None, None, None, None), (4, "a b"), (4, "a b")]
+    docs = with_clashes(documents(spark, odd))
+    steps = [lambda run=run: run(spark, docs, "").collect() for _, run in corpus_pipeline.STAGES]
+    filtered, *unchanged, pieces = run_together(spark, *steps)
+    assert filtered == []
+    assert all(Counter(rows) == Counter(documents(spark, odd).collect()) for rows in unchanged)
+    assert sorted(piece.length for piece in pieces) == [1, 1, 1, 1, 3, 3]
