@@ -45,6 +45,16 @@ def test_a_withdrawn_day_is_gone_for_good(spark, staging, warehouse, first_load_
         assert bag(warehouse.products.read(), "stock_code") == {"A": 1, "C": 1}
 
 
+def test_an_archived_day_can_still_be_withdrawn(spark, staging, warehouse, tmp_path):
+    staging.append(staged(spark, line("1", None), line("2", None, "2012-01-02", country="FR")))
+    load_star(staging, warehouse)
+    archive = ParquetTable(spark, str(tmp_path / "archive"), STAGING)
+    purge_staging(staging, warehouse.fact.read(), archive, "2013-01-01")
+    withdraw_days(staging, warehouse, [date(2012, 1, 2)])
+    described = warehouse.describe(warehouse.fact.read())
+    assert bag(described, "invoice_no", "customer_country") == {("1", "UK"): 1}
+
+
 def test_a_stopped_purge_loses_and_doubles_nothing(spark, staging, tmp_path):
     confirmed = [line("1", None, "2011-01-01")] * 2 + [line("C2", None, "2011-01-01", quantity=-1)]
     halved, recent = line("3", None, "2011-01-02"), line("4", None, "2011-02-01")

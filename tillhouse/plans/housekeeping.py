@@ -29,7 +29,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schemas import SALE
 from tillhouse.session import materialize, run_together, short_lived_tables
 from tillhouse.sources.parquet import ParquetTable
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import ContinuedTable, Table
 
 # Copies of one row are restored in runs of this length, so that no array holds them all.
 _COPIES_AT_ONCE = 10_000
@@ -41,9 +41,12 @@ def withdraw_days(
     """Take the lines staged on ``days`` out of the warehouse, as if they had never been staged.
 
     Equal lines from other days stay. A dimension row that a withdrawn line set goes back to the
-    latest earlier line, or is removed if staging has none. Staging itself is not changed, but later
-    loads and streams pass these days over. ``defaults`` must be as it was for the loads.
+    latest earlier line, or is removed if neither staging nor its archive has one. Staging itself is
+    not changed, but later loads and streams pass these days over. ``defaults`` must be as it was
+    for the loads.
     """
+    if archive := staging.archive():
+        staging = ContinuedTable(archive.read(), staging)
     fact, earlier = warehouse.fact, withdrawn_days(warehouse.fact.snapshot())
     days = set(days) | earlier
     conform = to_sales_without_nulls if defaults else to_sales

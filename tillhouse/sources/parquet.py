@@ -178,7 +178,6 @@ class ParquetTable(Table):
             self.folder.set_aside(name)
 
     def archive(self) -> "ParquetTable | None":
-        """Return the table to which old rows are moved, if there is one."""
         if not self.folder.exists(_ARCHIVE):
             return None
         return ParquetTable(self.spark, self.folder.read_text(_ARCHIVE), self.layout)

@@ -103,6 +103,10 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if it is absent, and return their number."""
 
+    def archive(self) -> "Table | None":
+        """Return the table to which old rows are moved, if there is one."""
+        return None
+
     def undisturbed(self) -> AbstractContextManager:
         """Guard a block that reads the table and then writes to it once.
 
