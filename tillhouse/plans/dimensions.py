@@ -50,7 +50,9 @@ class Dimension:
         """
         if not self.has_null_member:
             lines = lines.where(F.isnotnull(self.key))
-        updates = lines.withColumnRenamed(self.source, self.attribute).select(current.columns)
+        # Picking a winner that holds text needs a sort, so a hash aggregate thins the lines first.
+        variants = lines.groupBy(self.key, F.col(self.source).alias(self.attribute), "ingested_at")
+        updates = variants.agg(F.max("invoice_date").alias("invoice_date"))
         candidates = current.withColumn("overrides", F.lit(False)).unionByName(
             updates.withColumn("overrides", F.lit(override))
         )
