@@ -133,7 +133,7 @@ def stream_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Replay(read_extract(spark, data_dir, "stored_facts")).run_with_restart(
         lambda sales, checkpoint: summaries.keep_rfm(sales, ledger, folder, checkpoint, AS_OF)
     )
-    return spark.read.parquet(folder).select(RFM.names)
+    return spark.read.schema(RFM).parquet(folder)
 
 
 STREAM_RFM_FEATURES_SQL = RFM_EXPORT_SQL
