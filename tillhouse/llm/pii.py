@@ -176,7 +176,7 @@ def _labelers() -> dict[str, Column]:
         "institution": F.when((kind == "name") & lists(gazetteers.IMPERSONAL_WORDS), -1),
         "cue": F.when(has_cue, 1).when(_ends_near(before, gazetteers.IMPERSONAL_CUES), -1),
         "unit": F.when(after.rlike(rf"^ ?(?:{'|'.join(gazetteers.UNITS)})\b"), -1),
-        "company": F.when((kind != "name") & (F.col("to_base") <= _NEARBY_CHARS), 1),
+        "beside_base": F.when((kind != "name") & (F.col("to_base") <= _NEARBY_CHARS), 1),
     }
 
 
