@@ -16,6 +16,8 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
+from tillhouse.llm import links
+from tillhouse.llm.families import Confirmation
 from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.queries import near_duplicate_groups
 from tillhouse.llm.shingles import minwise_tokens
@@ -78,6 +80,30 @@ def test_pairs_exactly_at_the_threshold_are_found_and_those_below_are_not(spark)
     assert sorted(row.doc_id for row in dropped) == list(range(1, 2000, 4))
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch, with_bare_template):
+    # Each page is 90% like the template, and only 82% like any other page.
+    rng, compare, compared = random.Random(3), Confirmation._compare, []
+    template = prose(rng, 92)
+    texts = [template + "".join(f" p{page}w{n}" for n in range(10)) for page in range(3000)]
+    texts += [template] * with_bare_template
+
+    def count_and_compare(self, tiles):
+        compared.append(tiles.count())
+        return compare(self, tiles)
+
+    monkeypatch.setattr(Confirmation, "_compare", count_and_compare)
+    found = near_duplicates(documents(spark, texts), 3, 85, block_size=100)
+    assert found.where("kept").count() == (1 if with_bare_template else len(texts))
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_a_chain_is_connected_across_the_shares_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(links, "LINKS_PER_TASK", 10)
+    chain = spark.range(1, 40).selectExpr("id AS doc_id", "id - 1 AS root")
+    assert dict(links.roots_of(chain).collect()) == dict.fromkeys(range(1, 40), 0)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (1, "a b c"), (2, "A b c"), (2, "A b c"), (3, None, None, None)]
     found = near_duplicates(documents(spark, rows)).select("doc_id", "component_id", "kept")

@@ -12,24 +12,16 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, map_batches, raw_bytes, weighed_slices
-from tillhouse.llm.shingles import (
-    SKETCH_BYTES,
-    TOKEN_BYTES,
-    TOKENS,
-    least_connected,
-    sketch_agreement,
-)
+from tillhouse.llm.links import LINK, links_between
+from tillhouse.llm.shingles import SKETCH_BYTES, TOKEN_BYTES, TOKENS, sketch_agreement
 from tillhouse.operators.joins import join_on_keys
 from tillhouse.session import materialize
 
-LINK = "doc_id long, root long"
-
 _TOKENS_PER_BRANCH = 4
 _MEMBERS_AT_ONCE = 8192
 
@@ -101,14 +93,6 @@ def candidate_links(signatures: DataFrame, forest: Forest) -> DataFrame:
     return compared.unionByName(placed.where("is_dense").select("doc_id", "root"))
 
 
-def links_between(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    """Reduce pairs of positions in ``ids`` to one ``LINK`` from each id to the least it reaches."""
-    distinct, place = np.unique(ids, return_inverse=True)
-    place = place.astype(np.int32)
-    roots = distinct[least_connected(len(distinct), place[one], place[other])]
-    return pa.record_batch({"doc_id": distinct, "root": roots}).filter(roots != distinct)
-
-
 def _descend(signatures: DataFrame, forest: Forest) -> DataFrame:
     """Return the members of every final node that has several."""
     tokens = signatures.select("doc_id", "tokens")

@@ -7,31 +7,25 @@
 No step lists the pairs of a group. A task reports only enough links to connect what it found.
 """
 
-import math
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.batches import Batches, map_batches, text_slices
-from tillhouse.llm.chosen_path import LINK, Forest, candidate_links, links_between
+from tillhouse.llm.chosen_path import Forest, candidate_links
 from tillhouse.llm.columns import DOCUMENT, identified
-from tillhouse.llm.shingles import minwise_tokens, shingle_sets, similar_pairs, sketch_of
-from tillhouse.operators.components import component_roots
+from tillhouse.llm.families import Confirmation
+from tillhouse.llm.links import roots_of
+from tillhouse.llm.shingles import minwise_tokens, shingle_sets, sketch_of
 from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.session import materialize, release, supersede
 
 _SIGNED = (
     "doc_id long, text_hash long, n_shingles long, content binary, tokens binary, sketch binary"
 )
-# A block holds about so many shingles at most, however few documents that is.
-_BLOCK_SHINGLES = 500_000
-# Up to so many members of a large family are added to each of its blocks, to tie them together.
-_ANCHORS = 16
-_LINKS_PER_TASK = 1_000_000
 
 
 def near_duplicates(
@@ -72,11 +66,11 @@ def near_duplicates(
     representatives = signed.where("doc_id = first")
 
     forest = Forest(min_percent / 100, recall, leaf_size)
-    families = _roots(candidate_links(representatives, forest))
+    families = roots_of(candidate_links(representatives, forest))
     families = families.union(families.select("root", "root").distinct()).toDF("doc_id", "family")
     wanted = families.join(representatives, "doc_id").select(*DOCUMENT, "family", "n_shingles")
     members = materialize(join_on_keys(texts, wanted.distinct(), DOCUMENT, "inner"))
-    roots = _Confirmation(shingle_words, min_percent, block_size).roots(members)
+    roots = Confirmation(shingle_words, min_percent, block_size).roots(members)
     release(members)
 
     linked = lookup(signed.where(can_link), roots.toDF("first", "root"), ["first"])
@@ -103,92 +97,3 @@ def _sign(shingle_words: int, batches: Batches) -> Batches:
                 "sketch": [sketch_of(tokens) for tokens in signatures],
             }
         )
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    """Link each id to the least of its component. Bounded shares are contracted beforehand."""
-    links = materialize(links)
-    shares = links.repartition(math.ceil((links.count() + 1) / _LINKS_PER_TASK))
-    roots = component_roots(map_batches(shares, _contract, LINK), "doc_id", "root")
-    release(links)
-    return roots.toDF("doc_id", "root")
-
-
-def _contract(batches: Batches) -> Batches:
-    if ends := [np.stack([batch["doc_id"], batch["root"]]) for batch in batches]:
-        ids = np.concatenate(ends, axis=1)
-        yield links_between(ids.ravel(), *np.arange(ids.size).reshape(ids.shape))
-
-
-class _Confirmation:
-    """Splits families into their true components, by comparing full sets.
-
-    A family that fits one block is compared in one go. A larger one is first compared block by
-    block, with a few anchors in all blocks. That joins most near copies into one core, in linear
-    time. Links within the core could change nothing, so only the members left outside it are then
-    compared with every block. That work grows with their number times the family's size, and is
-    spread over tiles of two blocks.
-    """
-
-    def __init__(self, shingle_words: int, min_percent: int, block_size: int):
-        self._words, self._percent, self._block_size = shingle_words, min_percent, block_size
-
-    def roots(self, members: DataFrame) -> DataFrame:
-        sizes = materialize(
-            members.groupBy("family").agg(F.count("*").alias("size"), self._blocks("blocks"))
-        )
-        members = members.join(sizes, "family")
-        anchors = F.expr(f"least({_ANCHORS}, size / blocks)")
-        is_anchor = F.pmod(F.xxhash64("doc_id", "family"), "size") < anchors
-        blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
-        placed = members.withColumns({"row": F.lit(0), "asks": F.lit(True)})
-        roots = _roots(self._compare(placed.withColumn("column", F.explode(blocks))))
-        if sizes.where("blocks > 1").isEmpty():
-            return roots
-        large = members.where("blocks > 1").join(roots, "doc_id", "left")
-        large = materialize(large.withColumn("root", F.coalesce("root", "doc_id")))
-        roots = _roots(roots.unionByName(self._compare(self._outsider_tiles(large))))
-        release(large)
-        return roots
-
-    def _blocks(self, name: str) -> Column:
-        by_count, by_size = F.count("*") / self._block_size, F.sum("n_shingles") / _BLOCK_SHINGLES
-        return F.greatest(by_count, by_size).alias(name)
-
-    def _outsider_tiles(self, members: DataFrame) -> DataFrame:
-        """Pair each block of the members outside a family's core with each block of the family."""
-        parts = members.groupBy("family", "root").agg(self._blocks("share"))
-        cores = parts.groupBy("family").agg(
-            F.max_by("root", F.struct("share", "root")).alias("core"),
-            (F.sum("share") - F.max("share")).alias("outside"),
-        )
-
-        def tile(row: Column, column: Column, asks: bool) -> Column:
-            return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
-
-        asked = F.transform(_all_of("outside"), lambda row: tile(row, _own_of("blocks"), False))
-        asking = F.transform(_all_of("blocks"), lambda col: tile(_own_of("outside"), col, True))
-        tiles = F.when(F.col("root") == F.col("core"), asked).otherwise(F.concat(asked, asking))
-        unsettled = join_on_keys(members, cores.where("outside > 0"), ["family"], "inner")
-        return unsettled.select("family", "doc_id", "text", F.inline(tiles))
-
-    def _compare(self, placed: DataFrame) -> DataFrame:
-        """In each tile, compare the members that ask with all members."""
-
-        def compare_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("asks", "descending")])
-            slices = text_slices(tile.to_batches())
-            sets = [found for part in slices for found in shingle_sets(part["text"], self._words)]
-            pairs = similar_pairs(sets, np.count_nonzero(tile["asks"]), self._percent)
-            return pa.table(links_between(tile["doc_id"].to_numpy(), *pairs))
-
-        tiles = placed.select("family", "row", "column", "asks", "doc_id", "text")
-        return tiles.groupBy("family", "row", "column").applyInArrow(compare_tile, LINK)
-
-
-def _own_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.ceil(blocks))
-
-
-def _all_of(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.ceil(blocks) - 1)

@@ -89,18 +89,6 @@ def similar_pairs(sets: Sequence[np.ndarray], asking: int, percent: int) -> tupl
     return np.nonzero(np.reshape(alike, common.shape))
 
 
-def least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Return the least position that each of ``count`` positions reaches over the given pairs."""
-    root = np.arange(count, dtype=np.int32)
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other).astype(np.int32))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        one, other = root[one], root[other]
-        one, other = one[one != other], other[one != other]
-    return root
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
