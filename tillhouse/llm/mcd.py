@@ -26,6 +26,7 @@ _FIT = (
 _SHELLS_PER_LOG = 32
 # A fit has settled once a step takes less than this off the logarithm of its determinant.
 _TOLERANCE = 0.01
+_GRID_PER_FLOOR = 8
 _QUARTILES_APART = 1.349
 
 
@@ -105,25 +106,36 @@ def chi_square_bound(share: float, degrees: int) -> float:
 
 
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Fit uncorrelated coordinates twice: by their quartiles, and by mean and deviation."""
-    axes = range(len(floors))
-    summaries = points.groupBy("group").agg(
-        F.count("*").alias("size"),
-        *(F.expr(f"percentile_approx(vector[{i}], array(.25, .5, .75), 200) q{i}") for i in axes),
-        *(F.expr(f"array(avg(vector[{i}]), stddev_pop(vector[{i}])) m{i}") for i in axes),
-    )
+    """Fit uncorrelated coordinates twice: by their quartiles, and by mean and deviation.
 
-    def start(number: int, centre: str, spread: str) -> str:
-        scales = [f"1 / hypot({spread.format(i)}, {floors[i]}D)" for i in axes]
-        whitening = ", ".join(scales[i] if i == j else "0D" for i in axes for j in axes)
-        return f"{number}, array({', '.join(map(centre.format, axes))}), array({whitening})"
-
-    robust = start(0, "q{0}[1]", f"(q{{0}}[2] - q{{0}}[0]) / {_QUARTILES_APART}")
-    classical = start(1, "m{0}[0]", "m{0}[1]")
-    return summaries.selectExpr(
-        "group",
-        "size",
-        f"stack(2, {robust}, {classical}) AS (start, centre, whitening)",
-        "double('inf') AS log_det",
-        "false AS settled",
+    Values are first counted on a grid much finer than the floors, so no group is gathered.
+    """
+    floor = F.lit(list(floors))[F.col("axis")]
+    spacing = floor / _GRID_PER_FLOOR
+    counts = (
+        points.select("group", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("group", "axis", (F.rint(F.col("value") / spacing) * spacing).alias("value"))
+        .count()
+    )
+    axes = (
+        counts.repartition("group")
+        .groupBy("group", "axis")
+        .agg(
+            F.expr("sum(count) AS size"),
+            F.expr("percentile(value, array(0.25, 0.5, 0.75), count) AS quartiles"),
+            F.expr("sum(count * value) / sum(count) AS mean"),
+            F.expr("sum(count * value * value) / sum(count) AS mean_square"),
+        )
+    )
+    robust = f"0, quartiles[1], (quartiles[2] - quartiles[0]) / {_QUARTILES_APART}"
+    classical = "1, mean, sqrt(abs(mean_square - mean * mean))"
+    both = axes.selectExpr("*", f"stack(2, {robust}, {classical}) AS (start, centre, spread)")
+    scale = 1 / F.hypot("spread", floor)
+    row = F.array(*(F.when(F.col("axis") == at, scale).otherwise(0.0) for at in range(len(floors))))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "centre", row.alias("row"))))
+    return both.groupBy("group", "start", "size").agg(
+        in_order["centre"].alias("centre"),
+        F.flatten(in_order["row"]).alias("whitening"),
+        F.lit(math.inf).alias("log_det"),
+        F.lit(False).alias("settled"),
     )
