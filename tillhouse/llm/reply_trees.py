@@ -8,7 +8,7 @@ that, and only the chosen ones are unfolded into paths, with the same strides. N
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import drop_keys, join_on_keys, lookup
+from tillhouse.operators.joins import drop_keys, lookup
 from tillhouse.session import materialize, release
 
 MESSAGE = ["conv_id", "message_id"]
@@ -61,9 +61,22 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
 
 def path_turns(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """Add ``role`` and ``text`` to the ``best_paths``. A repeated message gives a row each."""
+    """Add ``role`` and ``text`` to the ``best_paths``. A repeated message gives a row each.
+
+    A message meets its places, one for each branch through it, in a window. Unlike a join, that
+    leaves texts where they are if they lie by conversation already, as after ``chain_turns``.
+    """
+    places = best_paths(messages, branches).select(
+        *MESSAGE, F.struct("branch", "position").alias("place")
+    )
     content = messages.select(*MESSAGE, "role", "text")
-    return join_on_keys(best_paths(messages, branches), content, MESSAGE, "inner")
+    both = content.unionByName(places.repartition("conv_id"), allowMissingColumns=True)
+    return (
+        both.where("message_id IS NOT NULL")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*MESSAGE)))
+        .where("place IS NULL")
+        .select(*content.columns, F.inline("places"))
+    )
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
