@@ -80,24 +80,40 @@ def test_pairs_exactly_at_the_threshold_are_found_and_those_below_are_not(spark)
     assert sorted(row.doc_id for row in dropped) == list(range(1, 2000, 4))
 
 
-@pytest.mark.parametrize("with_bare_template", [False, True])
-def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch, with_bare_template):
-    # Each page is 90% like the template, and only 82% like any other page.
-    rng, compare, compared = random.Random(3), Confirmation._compare, []
-    template = prose(rng, 92)
-    texts = [template + "".join(f" p{page}w{n}" for n in range(10)) for page in range(3000)]
-    texts += [template] * with_bare_template
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of texts that each round of exact comparisons is given."""
+    compare, counts = Confirmation._compare, []
 
     def count_and_compare(self, tiles):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return compare(self, tiles)
 
     monkeypatch.setattr(Confirmation, "_compare", count_and_compare)
+    return counts
+
+
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, compared, with_bare_template):
+    # Each page is 90% like the template, and only 82% like any other page.
+    template = prose(random.Random(3), 92)
+    texts = [template + "".join(f" p{page}w{n}" for n in range(10)) for page in range(3000)]
+    texts += [template] * with_bare_template
     found = near_duplicates(documents(spark, texts), 3, 85, block_size=100)
     assert found.where("kept").count() == (1 if with_bare_template else len(texts))
     assert sum(compared) < 2 * len(texts)
 
 
+def test_a_long_chain_of_versions_meets_only_its_neighbours(spark, compared):
+    # Two edits keep a link and three just break it, so one family holds many small components.
+    rng = random.Random(4)
+    version = prose(rng, 100)
+    texts = [version := edited(rng, version, rng.choice([2, 3])) for _ in range(600)]
+    found = near_duplicates(documents(spark, texts), 3, 85, block_size=4)
+    assert sorted(row[:4] for row in found.collect()) == expected_rows(texts, 3, 85)
+    assert sum(compared) < 30 * len(texts)
+
+
 def test_a_chain_is_connected_across_the_shares_of_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(links, "LINKS_PER_TASK", 10)
     chain = spark.range(1, 40).selectExpr("id AS doc_id", "id - 1 AS root")

@@ -72,12 +72,11 @@ class Forest:
         return reduce(np.convolve, [[1 - self.similarity, self.similarity]] * TOKENS)
 
 
-def candidate_links(signatures: DataFrame, forest: Forest) -> DataFrame:
+def candidate_links(placed: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
     """Return ``LINK`` rows that connect all candidate pairs, without listing every pair.
 
-    ``signatures`` has a ``doc_id``, its minwise ``tokens`` and its ``sketch``.
+    ``placed`` lists the ``final_nodes``, and ``signatures`` has the ``sketch`` of each ``doc_id``.
     """
-    placed = _descend(signatures, forest)
     in_leaves = placed.where(F.col("size") <= forest.leaf_size)
     # Most leaves turn up in many trees, and are compared only once.
     leaves = in_leaves.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("members"))
@@ -93,8 +92,8 @@ def candidate_links(signatures: DataFrame, forest: Forest) -> DataFrame:
     return compared.unionByName(placed.where("is_dense").select("doc_id", "root"))
 
 
-def _descend(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Return the members of every final node that has several."""
+def final_nodes(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Branch by minwise ``tokens``; list each ``doc_id`` in every final ``node`` that it shares."""
     tokens = signatures.select("doc_id", "tokens")
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.trees)))
     active = tokens.select("*", roots.alias("node"), F.lit(math.inf).alias("size"))

@@ -6,8 +6,9 @@ A family that fits one block is compared in one go. A larger one is first thinne
 2. The rest are compared block by block, with a few anchors in all blocks. That joins most near
    copies into one core, within which further links could change nothing.
 
-Only the members left outside the core are then compared with every block. That work grows with
-their number times the family's size, and is spread over tiles of two blocks.
+The members left outside the core are then compared in tiles of two blocks. A text goes only to the
+tiles where it meets a member of one of its tree nodes. A long chain of versions therefore costs as
+much as each version has neighbours, and not the square of its length.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from tillhouse.llm.batches import Batches, map_batches, text_slices
 from tillhouse.llm.columns import DOCUMENT
 from tillhouse.llm.links import LINK, links_between, roots_of
 from tillhouse.llm.shingles import shingle_sets, similar_pairs
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_on_keys, lookup
 from tillhouse.session import materialize, release, supersede
 
 
@@ -38,8 +39,11 @@ class Confirmation:
     block_shingles: int = 500_000
     anchors: int = 16
 
-    def roots(self, members: DataFrame) -> DataFrame:
-        """Return the ``links.roots_of`` documents with ``text``, ``n_shingles`` and ``family``."""
+    def roots(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Return the ``links.roots_of`` documents with ``text``, ``n_shingles`` and ``family``.
+
+        Any two that are alike enough and share one of the ``chosen_path.final_nodes`` get one root.
+        """
         large = materialize(self._sizes(members).where("blocks > 1").select("family"))
         whole = _as_tiles(members.join(large, "family", "left_anti"), F.array(F.lit(0)))
         if large.isEmpty():
@@ -51,8 +55,11 @@ class Confirmation:
         rooted = materialize(
             sized.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         )
-        roots = roots_of(roots.unionByName(self._compare(self._outsider_tiles(rooted))))
-        release(crowd, rooted)
+        seats = materialize(self._seats(rooted).join(nodes.select("doc_id", "node"), "doc_id"))
+        if not seats.isEmpty():
+            tiles = rooted.select("family", "doc_id", "text").join(_meetings(seats), "doc_id")
+            roots = roots_of(roots.unionByName(self._compare(tiles)))
+        release(crowd, rooted, seats)
         return roots
 
     def _blocks(self) -> Column:
@@ -102,22 +109,18 @@ class Confirmation:
         blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
         return _as_tiles(members, blocks)
 
-    def _outsider_tiles(self, members: DataFrame) -> DataFrame:
-        """Pair each block of the members outside a family's core with each block of the family."""
+    def _seats(self, members: DataFrame) -> DataFrame:
+        """Deal each unsettled family into blocks, with a negative ``block`` for its core."""
         parts = members.groupBy("family", "root").agg(self._blocks().alias("share"))
         cores = parts.groupBy("family").agg(
             F.max_by("root", F.struct("share", "root")).alias("core"),
+            F.max("share").alias("inside"),
             (F.sum("share") - F.max("share")).alias("outside"),
         )
-
-        def tile(row: Column, column: Column, asks: bool) -> Column:
-            return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
-
-        asked = F.transform(_all_of("outside"), lambda row: tile(row, _own_of("blocks"), False))
-        asking = F.transform(_all_of("blocks"), lambda col: tile(_own_of("outside"), col, True))
-        tiles = F.when(F.col("root") == F.col("core"), asked).otherwise(F.concat(asked, asking))
         unsettled = lookup(members, materialize(cores), ["family"]).where("outside > 0")
-        return unsettled.where("blocks > 1").select("family", "doc_id", "text", F.inline(tiles))
+        in_core = F.col("root") == F.col("core")
+        block = F.when(in_core, -1 - _own_of("inside")).otherwise(_own_of("outside"))
+        return unsettled.where("blocks > 1").select("family", "doc_id", block.alias("block"))
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         """In each tile, compare the members that ask with all members."""
@@ -138,6 +141,20 @@ def _as_tiles(members: DataFrame, blocks: Column) -> DataFrame:
     return placed.withColumns({"row": F.lit(0), "asks": F.lit(True)})
 
 
+def _meetings(seats: DataFrame) -> DataFrame:
+    """Send each member to one tile for each block that holds a member of one of its nodes.
+
+    A node is first reduced to its blocks, so no pairs of members form. Two blocks meet only once,
+    and those of a core never do.
+    """
+    node = ["family", "node"]
+    present = seats.selectExpr(*node, "block AS mate").distinct()
+    from_outside = join_on_keys(seats.where("block >= 0"), present, node, "inner")
+    from_core = join_on_keys(seats.where("block < 0"), present.where("mate >= 0"), node, "inner")
+    tile = ["greatest(block, mate) AS row", "least(block, mate) AS column", "block >= mate AS asks"]
+    return from_outside.union(from_core).selectExpr("doc_id", *tile).distinct()
+
+
 def _own_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.ceil(blocks))
 

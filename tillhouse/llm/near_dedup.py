@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.batches import Batches, map_batches, text_slices
-from tillhouse.llm.chosen_path import Forest, candidate_links
+from tillhouse.llm.chosen_path import Forest, candidate_links, final_nodes
 from tillhouse.llm.columns import DOCUMENT, identified
 from tillhouse.llm.families import Confirmation
 from tillhouse.llm.links import roots_of
@@ -66,11 +66,12 @@ def near_duplicates(
     representatives = signed.where("doc_id = first")
 
     forest = Forest(min_percent / 100, recall, leaf_size)
-    families = roots_of(candidate_links(representatives, forest))
+    nodes = final_nodes(representatives, forest)
+    families = roots_of(candidate_links(nodes, representatives, forest))
     families = families.union(families.select("root", "root").distinct()).toDF("doc_id", "family")
     wanted = families.join(representatives, "doc_id").select(*DOCUMENT, "family", "n_shingles")
     members = materialize(join_on_keys(texts, wanted.distinct(), DOCUMENT, "inner"))
-    roots = Confirmation(shingle_words, min_percent, block_size).roots(members)
+    roots = Confirmation(shingle_words, min_percent, block_size).roots(members, nodes)
     release(members)
 
     linked = lookup(signed.where(can_link), roots.toDF("first", "root"), ["first"])
