@@ -114,6 +114,14 @@ def test_a_long_chain_of_versions_meets_only_its_neighbours(spark, compared):
     assert sum(compared) < 30 * len(texts)
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark, compared):
+    text = prose(random.Random(5), 100)
+    rows = [*[(1, text)] * 3000, (2, f"{text} more")]
+    found = near_duplicates(documents(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert sorted(found.collect()) == [(1, 1, 3000), (2, 1, 1)]
+    assert compared == [2]
+
+
 def test_a_chain_is_connected_across_the_shares_of_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(links, "LINKS_PER_TASK", 10)
     chain = spark.range(1, 40).selectExpr("id AS doc_id", "id - 1 AS root")

@@ -59,24 +59,28 @@ def near_duplicates(
     texts = identified(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     signed = materialize(map_batches(texts, partial(_sign, shingle_words), _SIGNED))
     can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = signed.where(can_link).groupBy("content").agg(F.min("doc_id").alias("first"))
-    folded = lookup(signed.where(can_link), firsts, ["content"])
-    folded = folded.unionByName(signed.where(~can_link), allowMissingColumns=True)
-    signed = supersede(signed, folded.drop("content"))
-    representatives = signed.where("doc_id = first")
+    representatives = materialize(
+        signed.where(can_link)
+        .groupBy("content", "n_shingles", "tokens", "sketch")
+        .agg(F.min_by("text_hash", "doc_id").alias("text_hash"), F.min("doc_id").alias("doc_id"))
+    )
+    rows = supersede(signed, signed.drop("tokens", "sketch"))
 
     forest = Forest(min_percent / 100, recall, leaf_size)
     nodes = final_nodes(representatives, forest)
     families = roots_of(candidate_links(nodes, representatives, forest))
     families = families.union(families.select("root", "root").distinct()).toDF("doc_id", "family")
     wanted = families.join(representatives, "doc_id").select(*DOCUMENT, "family", "n_shingles")
-    members = materialize(join_on_keys(texts, wanted.distinct(), DOCUMENT, "inner"))
+    # Blocks are dealt by id, so a row's repeats would all fall into one.
+    members = materialize(join_on_keys(texts, wanted, DOCUMENT, "inner").distinct())
     roots = Confirmation(shingle_words, min_percent, block_size).roots(members, nodes)
     release(members)
 
-    linked = lookup(signed.where(can_link), roots.toDF("first", "root"), ["first"])
-    component = F.coalesce("root", "first", "doc_id")
-    return linked.unionByName(signed.where(~can_link), allowMissingColumns=True).select(
+    rooted = representatives.join(roots, "doc_id", "left")
+    components = rooted.select("content", F.coalesce("root", "doc_id").alias("root"))
+    linked = lookup(rows.where(can_link), components, ["content"])
+    component = F.coalesce("root", "doc_id")
+    return linked.unionByName(rows.where(~can_link), allowMissingColumns=True).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
