@@ -33,8 +33,8 @@ def with_findings(
 ) -> DataFrame:
     """Add ``outputs(found)`` to ``docs``, where ``found`` is a row of ``findings``, or null.
 
-    ``findings`` has at most one row for each value of the ``DOCUMENT`` columns. Texts are shuffled
-    only if an output or a later step reads them.
+    A row comes once for each finding that agrees with it in the ``DOCUMENT`` columns, and once if
+    none does. Texts are shuffled only if an output or a later step reads them.
     """
     key, found = private_name(), private_name()
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")))

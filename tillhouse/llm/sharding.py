@@ -74,10 +74,9 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     A shard may have several files, each in the order of its slots. A repeated row is written once
     for each of its slots.
     """
-    places = manifest.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("shard", "slot")).alias("at"))
     once = docs.dropDuplicates(["doc_id", "text"])
-    placed = with_findings(once, places, lambda found: {"slot": F.explode(found.at)})
-    rows = placed.withColumns({"shard": F.col("slot.shard"), "slot": F.col("slot.slot")})
+    placed = with_findings(once, manifest, lambda at: {"shard": at.shard, "slot": at.slot})
+    rows = placed.where("shard IS NOT NULL")
     spread = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
     spread.write.partitionBy("shard").parquet(path)
 
