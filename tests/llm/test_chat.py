@@ -47,6 +47,18 @@ def test_orphans_are_roots_and_cycles_lie_on_no_path(spark):
     assert paths_of(spark, [(0, *link, 1.0) for link in links], None) == {(0, 0): [1, 2, 3]}
 
 
+@pytest.mark.parametrize("branches", [3, 1500])
+def test_the_branches_of_a_wide_tree_share_its_root(spark, many_partitions, branches):
+    replies = [(0, n, 0, float(n), "assistant", f"answer {n}") for n in range(1, 2001)]
+    rows = [(0, 0, None, None, "user", "question"), (0, -1, 0, float("nan"), "assistant", "no")]
+    messages = spark.createDataFrame([*rows, *replies], f"{TREE}, role string, text string")
+    chats = format_chats(messages, branches).select("branch", parse_turns(F.col("formatted")))
+    assert dict(chats.collect()) == {
+        branch: [("user", "question"), ("assistant", f"answer {2000 - branch}")]
+        for branch in range(branches)
+    }
+
+
 def test_no_text_can_forge_a_turn_or_leave_the_loss_mask(spark):
     rng = random.Random(2)
     fragments = ["\\", "#", "### ", "assistant", ":\n", "</turn>", "\n", "h", "e", "b", "n", "😀"]

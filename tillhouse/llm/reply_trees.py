@@ -8,11 +8,15 @@ that, and only the chosen ones are unfolded into paths, with the same strides. N
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import drop_keys, lookup
+from tillhouse.operators.joins import drop_keys, join_on_keys, lookup
+from tillhouse.operators.running import with_preceding
 from tillhouse.session import materialize, release
 
 MESSAGE = ["conv_id", "message_id"]
 
+# Spark applies a bound on ranks up to this in each task, before a tree's leaves are shuffled.
+_FEW_BRANCHES = 1000
+
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """List the messages on the best paths of each ``conv_id``, by ``branch`` and ``position``.
@@ -20,9 +24,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     Paths are ranked by the mean ``score`` of their messages, then by length, then by the least id
     of their leaf. Branches and positions count from 0.
 
-    A message whose ``parent_id`` is null or unknown is a root. A null score counts as 0. Of rows
-    that repeat a ``message_id``, the greatest parent and score apply. Messages without an id, and
-    those that hang from a cycle, lie on no path.
+    A message whose ``parent_id`` is null or unknown is a root. A null or NaN score counts as 0. Of
+    rows that repeat a ``message_id``, the greatest parent and score apply. Messages without an id,
+    and those that hang from a cycle, lie on no path.
 
     Args:
         messages: Rows with ``conv_id``, ``message_id``, ``parent_id`` and ``score``.
@@ -33,21 +37,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         .groupBy(*MESSAGE)
         .agg(
             F.max("parent_id").alias("above"),
-            F.zeroifnull(F.max("score")).cast("double").alias("score"),
+            F.expr("zeroifnull(max(nanvl(double(score), NULL))) AS score"),
             F.lit(1).cast("long").alias("length"),
         )
     )
     strides = _climb(nodes)
     parents = nodes.where("above IS NOT NULL").selectExpr("conv_id", "above AS message_id")
     leaves = drop_keys(strides[-1].where("above IS NULL"), parents, MESSAGE)
-    by_merit = Window.partitionBy("conv_id").orderBy(
-        (F.col("score") / F.col("length")).desc(), F.desc("length"), "message_id"
-    )
-    ranked = leaves.withColumn("rank", F.row_number().over(by_merit))
-    # Spark applies such a bound in each task already, before a large tree's leaves are shuffled.
-    chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
-
-    paths = chosen.selectExpr(*MESSAGE, "rank - 1 AS branch", "length - 1 AS position")
+    paths = _ranked(leaves, branches).selectExpr(*MESSAGE, "branch", "length - 1 AS position")
     for power, stride in reversed(list(enumerate(strides[:-1]))):
         steps = f"stack(2, message_id, position, above, position - {2**power})"
         paths = (
@@ -63,13 +60,15 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 def path_turns(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """Add ``role`` and ``text`` to the ``best_paths``. A repeated message gives a row each.
 
-    A message meets its places, one for each branch through it, in a window. Unlike a join, that
-    leaves texts where they are if they lie by conversation already, as after ``chain_turns``.
+    A message has one place for each branch through it. It meets a few places in a window, which
+    leaves texts where they are if they lie by conversation already, as after ``chain_turns``. The
+    root of a wide tree can have any number, and meets them in a join that Spark can split.
     """
-    places = best_paths(messages, branches).select(
-        *MESSAGE, F.struct("branch", "position").alias("place")
-    )
-    content = messages.select(*MESSAGE, "role", "text")
+    paths, content = best_paths(messages, branches), messages.select(*MESSAGE, "role", "text")
+    if not _are_few(branches):
+        joined = join_on_keys(paths, content, MESSAGE, "inner")
+        return joined.select(*content.columns, "branch", "position")
+    places = paths.select(*MESSAGE, F.struct("branch", "position").alias("place"))
     both = content.unionByName(places.repartition("conv_id"), allowMissingColumns=True)
     return (
         both.where("message_id IS NOT NULL")
@@ -91,6 +90,22 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0 AS score")
 
 
+def _are_few(branches: int | None) -> bool:
+    return branches is not None and branches <= _FEW_BRANCHES
+
+
+def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """Give the best leaves of each tree their ``branch``. No task holds all leaves of a tree."""
+    order = ["shortfall", "brevity", "message_id"]
+    leaves = leaves.selectExpr("*", "-score / length AS shortfall", "-length AS brevity")
+    if _are_few(branches):
+        rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+        chosen = leaves.withColumn("rank", rank).where(F.col("rank") <= branches)
+        return chosen.withColumn("branch", F.col("rank").cast("long") - 1)
+    ranked = with_preceding(leaves, ["conv_id"], order, sums={"branch": F.lit(1)})
+    return ranked if branches is None else ranked.where(F.col("branch") < branches)
+
+
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """Return tables of the message that lies 1, 2, 4 and so on ``above`` each one.
 
