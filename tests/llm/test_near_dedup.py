@@ -124,7 +124,7 @@ def test_a_row_that_is_repeated_very_often_is_compared_once(spark, compared):
 
 def test_a_chain_is_connected_across_the_shares_of_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(links, "LINKS_PER_TASK", 10)
-    chain = spark.range(1, 40).selectExpr("id AS doc_id", "id - 1 AS root")
+    chain = spark.range(1, 40).selectExpr("id AS set_id", "id - 1 AS root")
     assert dict(links.roots_of(chain).collect()) == dict.fromkeys(range(1, 40), 0)
 
 
@@ -135,6 +135,15 @@ def test_null_and_repeated_ids(spark):
     assert Counter(found.collect()) == Counter(expected)
 
 
+def test_many_texts_under_one_id_do_not_link_their_partners(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 60) for _ in range(1500)]
+    rows = [*enumerate(texts), *((9999, f"{text} more") for text in texts)]
+    found = near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+    expected = [(doc_id, number) for number in range(1500) for doc_id in (number, 9999)]
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_tokens_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(2)
     shares = []

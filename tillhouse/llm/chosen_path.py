@@ -75,39 +75,39 @@ class Forest:
 def candidate_links(placed: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
     """Return ``LINK`` rows that connect all candidate pairs, without listing every pair.
 
-    ``placed`` lists the ``final_nodes``, and ``signatures`` has the ``sketch`` of each ``doc_id``.
+    ``placed`` lists the ``final_nodes``, and ``signatures`` has the ``sketch`` of each ``set_id``.
     """
     in_leaves = placed.where(F.col("size") <= forest.leaf_size)
     # Most leaves turn up in many trees, and are compared only once.
-    leaves = in_leaves.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("members"))
+    leaves = in_leaves.groupBy("node").agg(F.array_sort(F.collect_set("set_id")).alias("members"))
     members = (
         leaves.select("members")
         .distinct()
         .withColumn("leaf", F.xxhash64("members"))
-        .select("leaf", F.explode("members").alias("doc_id"))
+        .select("leaf", F.explode("members").alias("set_id"))
     )
-    sketched = members.join(signatures.select("doc_id", "sketch"), "doc_id")
-    gathered = sketched.groupBy("leaf").agg(F.collect_list(F.struct("doc_id", "sketch")))
+    sketched = members.join(signatures.select("set_id", "sketch"), "set_id")
+    gathered = sketched.groupBy("leaf").agg(F.collect_list(F.struct("set_id", "sketch")))
     compared = map_batches(gathered, partial(_compare_leaves, forest.least_agreement), LINK)
-    return compared.unionByName(placed.where("is_dense").select("doc_id", "root"))
+    return compared.unionByName(placed.where("is_dense").select("set_id", "root"))
 
 
 def final_nodes(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Branch by minwise ``tokens``; list each ``doc_id`` in every final ``node`` that it shares."""
-    tokens = signatures.select("doc_id", "tokens")
+    """Branch by minwise ``tokens``; list each ``set_id`` in every final ``node`` that it shares."""
+    tokens = signatures.select("set_id", "tokens")
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.trees)))
     active = tokens.select("*", roots.alias("node"), F.lit(math.inf).alias("size"))
     finished = []
     while True:
         children = _branch(active, forest.fan_out)
         nodes = children.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("root")
+            F.count("*").alias("size"), F.min("set_id").alias("root")
         )
         is_large = F.col("size") > forest.leaf_size
         is_dense = is_large & (F.col("size") >= forest.survival * F.col("parent_size"))
         level = materialize(
             join_on_keys(children, nodes.where("size > 1"), ["node"], "inner").select(
-                "doc_id", "node", "size", "root", is_dense.alias("is_dense")
+                "set_id", "node", "size", "root", is_dense.alias("is_dense")
             )
         )
         is_open = is_large & ~F.col("is_dense")
@@ -115,7 +115,7 @@ def final_nodes(signatures: DataFrame, forest: Forest) -> DataFrame:
         # An open node is smaller than its parent by a fixed factor, so this ends.
         if level.where(is_open).isEmpty():
             return reduce(DataFrame.union, finished)
-        active = level.where(is_open).join(tokens, "doc_id")
+        active = level.where(is_open).join(tokens, "set_id")
 
 
 def _branch(members: DataFrame, fan_out: int) -> DataFrame:
@@ -124,7 +124,7 @@ def _branch(members: DataFrame, fan_out: int) -> DataFrame:
     selected = ", ".join(f"substr(tokens, {at} * {TOKEN_BYTES} + 1, {TOKEN_BYTES})" for at in draws)
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(fan_out))))
     return branched.selectExpr(
-        "doc_id", f"xxhash64(node, branch, {selected}) AS node", "size AS parent_size"
+        "set_id", f"xxhash64(node, branch, {selected}) AS node", "size AS parent_size"
     )
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, map_batches, text_slices
-from tillhouse.llm.columns import DOCUMENT
 from tillhouse.llm.links import LINK, links_between, roots_of
 from tillhouse.llm.shingles import shingle_sets, similar_pairs
 from tillhouse.operators.joins import join_on_keys, lookup
@@ -53,11 +52,11 @@ class Confirmation:
         sized = lookup(crowd, materialize(self._sizes(crowd)), ["family"])
         roots = roots_of(self._compare(whole.unionByName(self._anchored_blocks(sized))))
         rooted = materialize(
-            sized.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+            sized.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         )
-        seats = materialize(self._seats(rooted).join(nodes.select("doc_id", "node"), "doc_id"))
+        seats = materialize(self._seats(rooted).join(nodes.select("set_id", "node"), "set_id"))
         if not seats.isEmpty():
-            tiles = rooted.select("family", "doc_id", "text").join(_meetings(seats), "doc_id")
+            tiles = rooted.select("family", "set_id", "text").join(_meetings(seats), "set_id")
             roots = roots_of(roots.unionByName(self._compare(tiles)))
         release(crowd, rooted, seats)
         return roots
@@ -83,28 +82,28 @@ class Confirmation:
                 signed = pa.array([each.view(np.int64) for each in sets])
                 yield batch.drop_columns("text").append_column("shingles", signed)
 
-        schema = "family long, doc_id long, text_hash long, shingles array<long>"
+        schema = "family long, set_id long, shingles array<long>"
         own_counts = (
-            map_batches(members.select("family", *DOCUMENT, "text"), listed, schema)
+            map_batches(members.select("family", "set_id", "text"), listed, schema)
             .withColumn("shingle", F.explode("shingles"))
             .groupBy("family", "shingle")
-            .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in DOCUMENT))
+            .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
             .where("holders = 1")
-            .groupBy(*DOCUMENT)
+            .groupBy("set_id")
             .agg(F.count("*").alias("own"))
         )
-        counted = materialize(members.join(own_counts, DOCUMENT, "left").fillna({"own": 0}))
-        central = counted.groupBy("family").agg(F.min(F.struct("own", "doc_id")).alias("central"))
+        counted = materialize(members.join(own_counts, "set_id", "left").fillna({"own": 0}))
+        central = counted.groupBy("family").agg(F.min(F.struct("own", "set_id")).alias("central"))
         kept = (
             lookup(counted, central, ["family"])
             .where(f"100 * (n_shingles - own) >= {self.min_percent} * (n_shingles + central.own)")
-            .selectExpr(*members.columns, "doc_id = central.doc_id AS is_central")
+            .selectExpr(*members.columns, "set_id = central.set_id AS is_central")
         )
         return supersede(counted, kept)
 
     def _anchored_blocks(self, members: DataFrame) -> DataFrame:
         """Deal members into blocks. The central one and a few others go into all blocks."""
-        drawn = f"pmod(xxhash64(doc_id, family), size) < least({self.anchors}, size / blocks)"
+        drawn = f"pmod(xxhash64(set_id, family), size) < least({self.anchors}, size / blocks)"
         is_anchor = F.expr(f"is_central OR {drawn}")
         blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_own_of("blocks")))
         return _as_tiles(members, blocks)
@@ -120,7 +119,7 @@ class Confirmation:
         unsettled = lookup(members, materialize(cores), ["family"]).where("outside > 0")
         in_core = F.col("root") == F.col("core")
         block = F.when(in_core, -1 - _own_of("inside")).otherwise(_own_of("outside"))
-        return unsettled.where("blocks > 1").select("family", "doc_id", block.alias("block"))
+        return unsettled.where("blocks > 1").select("family", "set_id", block.alias("block"))
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         """In each tile, compare the members that ask with all members."""
@@ -130,14 +129,14 @@ class Confirmation:
             slices = (part["text"] for part in text_slices(tile.to_batches()))
             sets = [each for texts in slices for each in shingle_sets(texts, self.shingle_words)]
             pairs = similar_pairs(sets, np.count_nonzero(tile["asks"]), self.min_percent)
-            return pa.table(links_between(tile["doc_id"].to_numpy(), *pairs))
+            return pa.table(links_between(tile["set_id"].to_numpy(), *pairs))
 
         return tiles.groupBy("family", "row", "column").applyInArrow(compare_tile, LINK)
 
 
 def _as_tiles(members: DataFrame, blocks: Column) -> DataFrame:
     """Make each of the members' ``blocks`` a tile in which everybody asks."""
-    placed = members.select("family", "doc_id", "text", F.explode(blocks).alias("column"))
+    placed = members.select("family", "set_id", "text", F.explode(blocks).alias("column"))
     return placed.withColumns({"row": F.lit(0), "asks": F.lit(True)})
 
 
@@ -152,11 +151,11 @@ def _meetings(seats: DataFrame) -> DataFrame:
     from_outside = join_on_keys(seats.where("block >= 0"), present, node, "inner")
     from_core = join_on_keys(seats.where("block < 0"), present.where("mate >= 0"), node, "inner")
     tile = ["greatest(block, mate) AS row", "least(block, mate) AS column", "block >= mate AS asks"]
-    return from_outside.union(from_core).selectExpr("doc_id", *tile).distinct()
+    return from_outside.union(from_core).selectExpr("set_id", *tile).distinct()
 
 
 def _own_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.ceil(blocks))
+    return F.pmod(F.xxhash64("set_id"), F.ceil(blocks))
 
 
 def _all_of(blocks: str) -> Column:

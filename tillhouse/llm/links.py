@@ -1,4 +1,4 @@
-"""Links between documents, thinned to as few as connect the same components."""
+"""Links between shingle sets, thinned to as few as connect the same components."""
 
 import math
 
@@ -10,7 +10,7 @@ from tillhouse.llm.batches import Batches, map_batches
 from tillhouse.operators.components import component_roots
 from tillhouse.session import materialize, release
 
-LINK = "doc_id long, root long"
+LINK = "set_id long, root long"
 LINKS_PER_TASK = 1_000_000
 
 
@@ -25,7 +25,7 @@ def links_between(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.Rec
             root = higher
         one, other = root[one], root[other]
         one, other = one[one != other], other[one != other]
-    links = pa.record_batch({"doc_id": distinct, "root": distinct[root]})
+    links = pa.record_batch({"set_id": distinct, "root": distinct[root]})
     return links.filter(distinct != distinct[root])
 
 
@@ -36,12 +36,12 @@ def roots_of(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     shares = links.repartition(math.ceil((links.count() + 1) / LINKS_PER_TASK))
-    roots = component_roots(map_batches(shares, _thin, LINK), "doc_id", "root")
+    roots = component_roots(map_batches(shares, _thin, LINK), "set_id", "root")
     release(links)
-    return roots.toDF("doc_id", "root")
+    return roots.toDF("set_id", "root")
 
 
 def _thin(batches: Batches) -> Batches:
-    if ends := [np.stack([batch["doc_id"], batch["root"]]) for batch in batches]:
+    if ends := [np.stack([batch["set_id"], batch["root"]]) for batch in batches]:
         ids = np.concatenate(ends, axis=1)
         yield links_between(ids.ravel(), *np.arange(ids.size).reshape(ids.shape))

@@ -41,8 +41,8 @@ def near_duplicates(
 
     Every link is confirmed on the full sets. A null or wordless text has an empty set and is linked
     with nothing. A row without an id cannot be linked either: it is kept, with a null component.
-    Repeated rows share one verdict, and different texts under one id may be connected through that
-    id. Other columns are left out.
+    Repeated rows share one verdict, and different texts under one id are judged each by itself.
+    Other columns are left out.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -59,27 +59,27 @@ def near_duplicates(
     texts = identified(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     signed = materialize(map_batches(texts, partial(_sign, shingle_words), _SIGNED))
     can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    # Ids may repeat, so links use a number for each distinct set, which the written table fixes.
     representatives = materialize(
         signed.where(can_link)
         .groupBy("content", "n_shingles", "tokens", "sketch")
         .agg(F.min_by("text_hash", "doc_id").alias("text_hash"), F.min("doc_id").alias("doc_id"))
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
     rows = supersede(signed, signed.drop("tokens", "sketch"))
 
     forest = Forest(min_percent / 100, recall, leaf_size)
     nodes = final_nodes(representatives, forest)
     families = roots_of(candidate_links(nodes, representatives, forest))
-    families = families.union(families.select("root", "root").distinct()).toDF("doc_id", "family")
-    wanted = families.join(representatives, "doc_id").select(*DOCUMENT, "family", "n_shingles")
+    families = families.union(families.select("root", "root").distinct()).toDF("set_id", "family")
+    wanted = families.join(representatives.select("set_id", *DOCUMENT, "n_shingles"), "set_id")
     # Blocks are dealt by id, so a row's repeats would all fall into one.
     members = materialize(join_on_keys(texts, wanted, DOCUMENT, "inner").distinct())
     roots = Confirmation(shingle_words, min_percent, block_size).roots(members, nodes)
     release(members)
 
-    rooted = representatives.join(roots, "doc_id", "left")
-    components = rooted.select("content", F.coalesce("root", "doc_id").alias("root"))
-    linked = lookup(rows.where(can_link), components, ["content"])
-    component = F.coalesce("root", "doc_id")
+    linked = lookup(rows.where(can_link), _least_ids(representatives, roots), ["content"])
+    component = F.coalesce("least_id", "doc_id")
     return linked.unionByName(rows.where(~can_link), allowMissingColumns=True).select(
         "doc_id",
         "n_shingles",
@@ -89,6 +89,15 @@ def near_duplicates(
     )
 
 
+def _least_ids(representatives: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give the ``content`` of each set the least ``doc_id`` in its component."""
+    rooted = representatives.join(roots, "set_id", "left").select(
+        "content", "doc_id", F.coalesce("root", "set_id").alias("root")
+    )
+    least = rooted.groupBy("root").agg(F.min("doc_id").alias("least_id"))
+    return lookup(rooted, least, ["root"]).select("content", "least_id")
+
+
 def _sign(shingle_words: int, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], shingle_words)
