@@ -104,6 +104,37 @@ def test_pages_of_one_template_are_not_compared_in_pairs(spark, compared, with_b
     assert sum(compared) < 2 * len(texts)
 
 
+def test_pages_of_one_template_meet_only_their_own_revisions(spark, compared):
+    # No page has many words to itself, because its revision repeats them.
+    template = prose(random.Random(3), 92)
+    pages = [template + "".join(f" p{page}w{n}" for n in range(10)) for page in range(1500)]
+    texts = [*pages, *(f"{page} revised" for page in pages)]
+    found = near_duplicates(documents(spark, texts), 3, 85, block_size=50)
+    components = dict(found.select("doc_id", "component_id").collect())
+    assert components == {number: number % len(pages) for number in range(len(texts))}
+    assert sum(compared) < 4 * len(texts)
+
+
+def test_splitting_a_dense_node_loses_no_link(spark):
+    rng = random.Random(7)
+    template = [f"t{n}" for n in range(40)]
+    passages = [[f"p{number}w{n}" for n in range(rng.randint(1, 6))] for number in range(60)]
+    sets = {
+        frozenset(rng.sample(template, rng.randint(35, 40))).union(*rng.sample(passages, 3))
+        for _ in range(400)
+    }
+    texts = sorted(" ".join(sorted(words)) for words in sets)
+    expected = expected_rows(texts, 1, 80)
+    assert 50 < sum(kept for *_, kept in expected) < len(texts) - 50
+
+    members = documents(spark, texts).selectExpr(
+        "doc_id AS set_id", "text", "bigint(size(split(text, ' '))) AS n_shingles", "0L AS family"
+    )
+    one_node = members.selectExpr("set_id", "1L AS node", "true AS is_dense")
+    roots = Confirmation(1, 80, block_size=3, anchors=0).roots(members, one_node)
+    assert dict(roots.collect()) == {n: root for n, _, root, kept in expected if not kept}
+
+
 def test_a_long_chain_of_versions_meets_only_its_neighbours(spark, compared):
     # Two edits keep a link and three just break it, so one family holds many small components.
     rng = random.Random(4)

@@ -8,14 +8,15 @@ A family that fits one block is compared in one go. A larger one is first thinne
 
 The members left outside the core are then compared in tiles of two blocks. A text goes only to the
 tiles where it meets a member of one of its tree nodes. A long chain of versions therefore costs as
-much as each version has neighbours, and not the square of its length.
+much as each version has neighbours, and not the square of its length. In a family with a dense
+node, which random tokens could not thin out, members meet by their rarest shingles instead.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, map_batches, text_slices
@@ -54,10 +55,18 @@ class Confirmation:
         rooted = materialize(
             sized.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         )
-        seats = materialize(self._seats(rooted).join(nodes.select("set_id", "node"), "set_id"))
+        seats = materialize(self._seats(rooted))
         if not seats.isEmpty():
-            tiles = rooted.select("family", "set_id", "text").join(_meetings(seats), "set_id")
+            placed = seats.join(nodes, "set_id")
+            dense = materialize(placed.where("is_dense").select("family").distinct())
+            leaves = join_on_keys(placed, dense, ["family"], "left_anti")
+            leaves = leaves.selectExpr(*seats.columns, "node", "0 AS slack")
+            crowded = join_on_keys(seats, dense, ["family"], "left_semi").drop("family")
+            split = self._split_by_rarity(rooted.join(crowded, "set_id"))
+            meetings = _meetings(leaves.unionByName(split))
+            tiles = rooted.select("family", "set_id", "text").join(meetings, "set_id")
             roots = roots_of(roots.unionByName(self._compare(tiles)))
+            release(dense, split)
         release(crowd, rooted, seats)
         return roots
 
@@ -69,23 +78,26 @@ class Confirmation:
         size = F.count("*").alias("size")
         return members.groupBy("family").agg(size, self._blocks().alias("blocks"))
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Drop the members that provably have no link, and mark the one that ``is_central``.
-
-        A shingle that no other member holds is in no intersection but in every union. The central
-        member has the fewest of them, so no partner can add less to a union than it does.
-        """
+    def _shingles(self, members: DataFrame) -> DataFrame:
+        """Replace the ``text`` of each member by a row for each ``shingle`` in it."""
 
         def listed(batches: Batches) -> Batches:
             for batch in text_slices(batches):
                 sets = shingle_sets(batch["text"], self.shingle_words)
                 signed = pa.array([each.view(np.int64) for each in sets])
-                yield batch.drop_columns("text").append_column("shingles", signed)
+                yield batch.drop_columns("text").append_column("shingle", signed)
+
+        schema = f"{members.drop('text').schema.toDDL()}, shingle array<long>"
+        return map_batches(members, listed, schema).withColumn("shingle", F.explode("shingle"))
+
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """Drop the members that provably have no link, and mark the one that ``is_central``.
 
-        schema = "family long, set_id long, shingles array<long>"
+        A shingle that no other member holds is in no intersection but in every union. The central
+        member has the fewest of them, so no partner can add less to a union than it does.
+        """
         own_counts = (
-            map_batches(members.select("family", "set_id", "text"), listed, schema)
-            .withColumn("shingle", F.explode("shingles"))
+            self._shingles(members.select("family", "set_id", "text"))
             .groupBy("family", "shingle")
             .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
             .where("holders = 1")
@@ -121,6 +133,38 @@ class Confirmation:
         block = F.when(in_core, -1 - _own_of("inside")).otherwise(_own_of("outside"))
         return unsettled.where("blocks > 1").select("family", "set_id", block.alias("block"))
 
+    def _split_by_rarity(self, members: DataFrame) -> DataFrame:
+        """Seat each member in every ``node`` that can be the first it shares with a partner.
+
+        Shingles with the same holders form a node. Nodes are ordered from the rarest, and all that
+        most of the family holds is the last. Two members differ in all shingles ahead of their
+        first common node. ``slack`` is what that leaves of a member's share of the allowed
+        difference, so a link needs two slacks that add up to 0 or more. See Xiao et al., "Efficient
+        Similarity Joins for Near Duplicate Detection" (2008).
+        """
+        member, node = ["family", "set_id", "block", "n_shingles"], ["family", "node"]
+        held = self._shingles(members.select(*member, "size", "text"))
+        rare = materialize(
+            held.groupBy("family", "size", "shingle")
+            .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_id")).alias("node"))
+            .where("2 * holders <= size")
+        )
+        runs = join_on_keys(held, rare, ["family", "size", "shingle"], "inner")
+        runs = runs.groupBy(*member, "holders", "node").count()
+        last = members.selectExpr(*member, "size AS holders", "0 AS node", "0 AS count")
+        so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy("holders", "node"))
+        spare, ahead = (100 - self.min_percent) * F.col("n_shingles"), F.col("ahead")
+        slack = (spare - (100 + self.min_percent) * ahead).alias("slack")
+        early = supersede(
+            rare,
+            runs.unionByName(last)
+            .withColumn("ahead", so_far - F.col("count"))
+            .where((F.col("holders") > 1) & (100 * ahead <= spare))
+            .select(*node, "set_id", "block", slack),
+        )
+        most = early.groupBy(*node).agg(F.max("slack").alias("most"))
+        return supersede(early, lookup(early, most, node).where("slack + most >= 0").drop("most"))
+
     def _compare(self, tiles: DataFrame) -> DataFrame:
         """In each tile, compare the members that ask with all members."""
 
@@ -144,14 +188,15 @@ def _meetings(seats: DataFrame) -> DataFrame:
     """Send each member to one tile for each block that holds a member of one of its nodes.
 
     A node is first reduced to its blocks, so no pairs of members form. Two blocks meet only once,
-    and those of a core never do.
+    and those of a core never do. Nor does a member go where no one can make up for its ``slack``.
     """
     node = ["family", "node"]
-    present = seats.selectExpr(*node, "block AS mate").distinct()
+    present = seats.groupBy(*node, F.col("block").alias("mate")).agg(F.max("slack").alias("most"))
     from_outside = join_on_keys(seats.where("block >= 0"), present, node, "inner")
     from_core = join_on_keys(seats.where("block < 0"), present.where("mate >= 0"), node, "inner")
     tile = ["greatest(block, mate) AS row", "least(block, mate) AS column", "block >= mate AS asks"]
-    return from_outside.union(from_core).selectExpr("set_id", *tile).distinct()
+    in_reach = from_outside.union(from_core).where("slack + most >= 0")
+    return in_reach.selectExpr("set_id", *tile).distinct()
 
 
 def _own_of(blocks: str) -> Column:
