@@ -7,14 +7,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import bag, line, staged, write_csv
+from tests.rows import bag, frame, line, staged, write_csv
 from tillhouse.plans.dimensions import CUSTOMERS
 from tillhouse.plans.facts import to_sales
 from tillhouse.plans.features import refresh_rfm
 from tillhouse.plans.ingest import STAGING
-from tillhouse.plans.warehouse import Warehouse, load_star
+from tillhouse.plans.warehouse import Warehouse, load_star, restate_invoices
 from tillhouse.queries.recovery import DrillStop, StoppingTable
-from tillhouse.schemas import RFM
+from tillhouse.schemas import CUSTOMER_INSERT, PRODUCT_INSERT, RFM
 from tillhouse.sources.parquet import ParquetTable
 from tillhouse.streaming import summaries
 from tillhouse.streaming.arrivals import REFUSALS, LandingFolder, ingest_arrivals
@@ -112,6 +112,34 @@ def test_a_stream_takes_over_from_a_load(spark, table, warehouse, checkpoint, se
     assert bag(warehouse.fact.read(), "invoice_no") == {"1": 2, "2": 1, "3": 1}
 
 
+@pytest.mark.parametrize("origin", ["take-over", "chosen lines", "restatement", "lost checkpoint"])
+def test_a_new_stream_does_not_double_sales_of_unknown_origin(
+    spark, table, warehouse, checkpoint, origin
+):
+    staging = table("staging", STAGING)
+    staging.append(staged(spark, line("1", "2011-12-01")))
+    if origin != "take-over":
+        load_star(staging, warehouse)
+    staging.append(staged(spark, line("1", "2011-12-02", "2012-01-02")))
+    lines = staging.read()
+    inserts = [frame(spark, schema, []) for schema in (CUSTOMER_INSERT, PRODUCT_INSERT)]
+    {
+        "take-over": lambda: warehouse.take_over(to_sales(lines), *inserts),
+        "chosen lines": lambda: warehouse.load(lines),
+        "restatement": lambda: restate_invoices(lines, warehouse),
+        "lost checkpoint": lambda: drain(
+            feed_warehouse(staging.stream(), warehouse, f"{checkpoint}-lost")
+        ),
+    }[origin]()
+
+    with pytest.raises(StreamingQueryException, match="full load"):
+        drain(feed_warehouse(staging.stream(), warehouse, checkpoint))
+    assert load_star(staging, warehouse) == 0
+    staging.append(staged(spark, line("2", None, "2012-01-03")))
+    drain(feed_warehouse(staging.stream(), warehouse, checkpoint))
+    assert bag(warehouse.fact.read(), "invoice_no") == {"1": 2, "2": 1}
+
+
 def test_a_file_with_an_old_modification_time_is_not_missed(spark, tmp_path, table, checkpoint):
     staging, refusals = table("staging", STAGING), table("refusals", REFUSALS)
     for name, modified in [("new", None), ("old", (10**9, 10**9))]:

@@ -7,6 +7,7 @@ over from batch loads without counting a sale twice, and keep withdrawn days fro
 import json
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +16,30 @@ from tillhouse.functions.dates import Moment, to_utc
 from tillhouse.plans.selection import MODES, Mode, in_range
 from tillhouse.sources.parquet import Progress, Snapshot
 
+# The mark of a write whose lines no range of staging describes.
+CHOSEN_LINES = Progress("chosen lines", 1, repeatable=True)
+
+_FULL_LOAD = f"incremental {datetime.min.isoformat()} {datetime.max.isoformat()}"
 _TICK = timedelta(microseconds=1)
 _LOADS = "array<struct<mode string, start {0}, end {0}, latest {0}>>"
 
 
-def load_mark(
-    lines: DataFrame, mode: Mode, start: Moment | None, end: Moment | None
-) -> Progress | None:
+def load_mark(lines: DataFrame, mode: Mode, start: Moment | None, end: Moment | None) -> Progress:
     """Mark a selection as loaded up to its latest load time. Later lines are not covered."""
     (latest,) = lines.agg(F.max("ingested_at")).first()
-    if latest is None:
-        return None
-    if start is None:
-        mode, start, end = "incremental", datetime.min, datetime.max
-    source = f"{mode} {to_utc(start).isoformat()} {to_utc(end).isoformat()}"
-    return Progress(source, (latest - datetime.min) // _TICK, repeatable=True)
+    source = _FULL_LOAD
+    if start is not None:
+        source = f"{mode} {to_utc(start).isoformat()} {to_utc(end).isoformat()}"
+    return Progress(source, (latest - datetime.min) // _TICK if latest else 0, repeatable=True)
+
+
+def is_accounted_for(fact: Snapshot) -> bool:
+    """Tell whether ``was_loaded`` holds for every staged line whose sale is in the fact.
+
+    That ends with any write but a load of a range or a withdrawal, and a full load restores it.
+    """
+    recent = takewhile(lambda source: source != _FULL_LOAD, reversed(fact.progress))
+    return all(source.partition(" ")[0] in (*MODES, "withdrawn") for source in recent)
 
 
 def was_loaded(fact: Snapshot) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import floor_time, month_key, month_keys, time_literal
 from tillhouse.operators.joins import drop_keys, keep_keys
 from tillhouse.operators.novelty import only_new
+from tillhouse.plans.coverage import CHOSEN_LINES
 from tillhouse.schemas import SALE
 from tillhouse.session import materialize
 from tillhouse.sources.parquet import ParquetTable, Progress
@@ -77,7 +78,7 @@ def sales_near(fact: ParquetTable, lines: DataFrame) -> DataFrame:
     return fact.read(months | {stored for invoiced, stored in misdated if invoiced in months})
 
 
-def append_new_sales(fact: ParquetTable, lines: DataFrame, mark: Progress | None = None) -> int:
+def append_new_sales(fact: ParquetTable, lines: DataFrame, mark: Progress = CHOSEN_LINES) -> int:
     """Append the valid ``lines`` whose invoice and time are not in the fact yet; count them."""
     with fact.undisturbed():
         sales = to_sales(lines)
@@ -100,7 +101,7 @@ def replace_invoices(fact: ParquetTable, lines: DataFrame) -> DataFrame:
         dates = stored.unionByName(sales).select(*key, "sale_date").distinct()
         months = fact.layout.months_in(keep_keys(dates, invoices, key))
         other_rows = drop_keys(fact.read(months), invoices, key)
-        fact.replace(other_rows.unionByName(keep_keys(sales, invoices, key)), months)
+        fact.replace(other_rows.unionByName(keep_keys(sales, invoices, key)), months, CHOSEN_LINES)
     return invoices
 
 

@@ -54,6 +54,7 @@ class Snapshot:
     """The folders that made up a table after its write number ``version``.
 
     ``later - earlier`` is what was written in between, and ``earlier - later`` what was replaced.
+    ``progress`` lists the sources in the order of their last writes.
     """
 
     table: "ParquetTable"
@@ -230,8 +231,11 @@ class ParquetTable(Table):
         added = {f"{name}/{kind}"}
         if self.layout.month_of:
             added = {f"{name}/{kind}/{month}" for month in self.folder.names(f"{draft}/{kind}")}
-        reached = {progress.source: progress.position} if progress else {}
-        contents = {"folders": sorted(kept.folders | added), "progress": kept.progress | reached}
+        reached = dict(kept.progress)
+        if progress:
+            before = reached.pop(progress.source, progress.position)
+            reached[progress.source] = max(before, progress.position)
+        contents = {"folders": sorted(kept.folders | added), "progress": reached}
         self.folder.write_text(f"{draft}/{_CONTENTS}", json.dumps(contents, indent=1))
         if draft != name:
             self.folder.publish(draft, name)

@@ -15,6 +15,8 @@ def feed_warehouse(lines: DataFrame, warehouse: Warehouse, checkpoint: str) -> D
 
     Equal lines in different batches all count. A replayed batch is recognised by its number. Lines
     that ``load_star`` has covered are passed over, so the stream can take over from a backfill.
+    After a take-over, a restatement, a load of chosen lines or another stream, a new stream fails
+    until a full load has recorded what the fact holds.
     """
     return for_each_batch(lines, checkpoint, warehouse.load_batch)
 
