@@ -10,6 +10,7 @@ import pytest
 from tillhouse.session import (
     CHECKPOINT_SETTING,
     materialize,
+    materialize_only,
     run_together,
     scratch_folder,
     shared_folder,
@@ -54,6 +55,19 @@ def test_only_short_lived_tables_end_with_their_block(spark):
     assert before.exists() and new_file().exists()
 
 
+def test_a_result_outlives_the_tables_that_it_was_computed_from(spark):
+    files = []
+
+    def compute():
+        interim = materialize(spark.range(5))
+        files.extend(Path(urlparse(file).path) for file in interim.inputFiles())
+        return interim.where("id < 3")
+
+    result = materialize_only(compute)
+    assert files and not any(file.exists() for file in files)
+    assert result.count() == 3
+
+
 def test_steps_overlap_and_all_finish_before_a_failure_is_raised(spark):
     meeting, finished = threading.Barrier(2, timeout=60), []
 

@@ -134,6 +134,13 @@ def short_lived_tables() -> Iterator[None]:
         yield
 
 
+def materialize_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    outside = copy_context()
+    with short_lived_tables():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""
