@@ -8,6 +8,7 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` to write the padde
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillhouse.llm.pii import find_personal_data
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.queries import piece_report, read_documents
 from tillhouse.llm.spans import mask_spans
-from tillhouse.session import build_session, supersede
+from tillhouse.session import build_session, materialize_only, release
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,10 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, writing each result as Parquet for the next to read."""
+    """Apply the stages to the documents, writing each result as Parquet for the next to read.
+
+    Once a stage's result is written, its working tables and its predecessor's result are removed.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+        before, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir))
+        release(before)
     return docs
 
 
