@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,7 @@ import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tillhouse.llm import queries
-from tillhouse.session import materialize, run_together
+from tillhouse.session import materialize, run_together, scratch_folder
 
 
 @pytest.mark.parametrize(
@@ -67,6 +68,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert [piece.doc_id for piece in pieces] == [doc_id for doc_id, _ in expected]
 
 
+def test_the_pipeline_keeps_no_working_table_but_its_result(spark, small_dir):
+    working = Path(scratch_folder(spark, "probe")).parent
+    before = set(working.glob("rows-*"))
+    pieces = corpus_pipeline.run(spark, small_dir)
+    assert len(set(working.glob("rows-*")) - before) == 1
+    assert pieces.count() > 100
+
+
 def test_every_stage_takes_odd_rows_that_an_earlier_one_would_have_dropped(spark):
     odd = [(1, None), (2, ""), (3, " \n"), (None, None, None, None), (4, "a b"), (4, "a b")]
     docs = with_clashes(documents(spark, odd))
