@@ -26,6 +26,16 @@ def test_equal_texts_share_a_shard(spark, many_partitions):
     assert all(len(shards) == 1 for shards in homes.values())
 
 
+def test_a_third_of_all_rows_in_one_group_takes_few_shards(spark, many_partitions):
+    texts = [*["copy"] * 800, *(f"pair {n // 2}" for n in range(200)), *map(str, range(1400))]
+    manifest = assign_shards(documents(spark, texts)).collect()
+    assert_even_and_gapless(manifest, 24)
+    homes = Counter(text for text, _ in {(texts[row.doc_id], row.shard) for row in manifest})
+    # The group needs eight shards, and a few more because the pairs take some of their room.
+    assert homes.pop("copy") <= 12
+    assert sum(shards > 1 for shards in homes.values()) <= 2
+
+
 def test_a_giant_group_and_odd_rows_keep_the_counts_even(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, "x" * 2_000_000, *["copy"] * 200]), (None, "copy"), (4, "one")]
     docs = with_clashes(documents(spark, rows))

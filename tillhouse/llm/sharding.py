@@ -4,11 +4,12 @@ See Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive
 Linked documents start in random shards. In each pass a document asks for the shard that holds most
 of its neighbours, and quotas admit as many of these moves as the capacities allow. Documents
 without links take no part in that; they fill the room that is left, so the counts come out exact.
+So do those that end up without any neighbour in their shard, as moving them cuts no further link.
 """
 
 import json
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ def assign_shards(
     """Give every row a ``shard`` and a gapless ``slot`` in it. Counts are at most one apart.
 
     A null text is an empty one. Repeated rows each get a slot, and a row without an id has no
-    links. A group that outgrows a shard spills into others. Other columns are left out.
+    links. Equal texts that outgrow a shard spill into a run of adjacent shards, not into all. Other
+    columns are left out.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.
@@ -96,25 +98,24 @@ def _known_links(links: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _propagate(edges: DataFrame, capacities: list[int], max_passes: int) -> DataFrame:
-    """Return the ``shard`` of each linked ``doc_id`` once hardly any can move to a better one."""
+    """Make the passes; return the ``shard`` of each ``doc_id`` with a neighbour there."""
     shards = len(capacities)
     scattered = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     wishes = labels = edges.select("doc_id").distinct().withColumn("shard", scattered)
-    for number in range(max_passes):
+    for number in count():
         # Neighbours that all moved at once could trade places for ever. So even passes lead only
         # towards a lower id, which gathers a star at once, and odd ones leave most moves to a coin.
         follows, by_coin = F.col("follows"), _chance(number, "turn") < 0.5
         has_turn = by_coin | (follows & (F.col("votes") >= _CROWD)) if number % 2 else follows
         wishes = supersede(wishes, _wishes(edges, labels).withColumn("has_turn", has_turn))
         tally = wishes.groupBy("shard", "target", "gain", "has_turn").count().collect()
-        if not (bars := _bars(tally, capacities)):
-            return wishes.select("doc_id", "shard")
+        if number >= max_passes or not (bars := _bars(tally, capacities)):
+            return wishes.where("has_company").select("doc_id", "shard")
         bar = _constant(bars, "double")[F.col("shard") * shards + F.col("target")]
         moves = F.col("has_turn") & (F.col("gain") + _chance(number, "quota") >= bar)
         labels = wishes.select(
             "doc_id", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard")
         )
-    return labels
 
 
 def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -129,9 +130,14 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     best = F.max(F.struct("votes", "is_own", F.xxhash64("doc_id", "shard"), "shard", "follows"))
     own = F.max(F.when(F.col("is_own"), F.struct("shard", "votes")))
     chosen = votes.groupBy("doc_id").agg(own.alias("own"), best.alias("best"))
-    gain = f"least(best.votes - own.votes, {_TOP_GAIN}) AS gain"
     return chosen.selectExpr(
-        "doc_id", "own.shard", "best.shard AS target", "best.votes", "best.follows", gain
+        "doc_id",
+        "own.shard",
+        "own.votes > 0 AS has_company",
+        "best.shard AS target",
+        "best.votes",
+        "best.follows",
+        f"least(best.votes - own.votes, {_TOP_GAIN}) AS gain",
     )
 
 
@@ -182,12 +188,8 @@ def _quotas(asked: Counter, room: list[int]) -> Counter:
 
 def _fill(records: DataFrame, capacities: list[int]) -> DataFrame:
     """Number each shard's rows, and deal those beyond its capacity or without one into the gaps."""
-    ranked = with_preceding(
-        records.withColumn("draw", F.xxhash64(*DOCUMENT)),
-        ["shard"],
-        ["draw"],
-        sums={"rank": F.lit(1)},
-    )
+    # Hashes give a random order in which equal texts spill, and fill gaps, side by side.
+    ranked = with_preceding(records, ["shard"], ["text_hash", "doc_id"], sums={"rank": F.lit(1)})
     loads = dict(ranked.groupBy("shard").count().collect())
     surplus = [loads.get(shard, 0) - capacity for shard, capacity in enumerate(capacities)]
     spilled_before = [0, *accumulate(max(rows, 0) for rows in surplus)]
