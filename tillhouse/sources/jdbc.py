@@ -22,7 +22,7 @@ from tillhouse.sources.table import Months, Table, cast_to
 DATABASE_SETTING = "spark.tillhouse.jdbc.url"
 
 _WRITE_ATTEMPTS = 3
-# Key ranges are cut at some of about so many evenly spaced keys.
+# Key ranges are cut at the keys of some of about so many evenly spaced rows.
 _KEY_MARKS = 1024
 # A batch's keys are described to the database by at most so many beginnings, this long at most.
 _MAX_PATTERNS = 64
@@ -214,16 +214,18 @@ class JdbcTable(Table):
         return cuts
 
     def _key_cuts(self, text: str) -> list[str]:
-        """Cut the distinct keys into even shares, in the database's own order of text."""
+        """Cut the rows into even ranges of keys, in the database's own order of text.
+
+        Only the keys of a few evenly spaced rows are sorted. Any cuts give the same result.
+        """
         (row_count,) = self.query(f"SELECT COUNT(*) AS table_rows FROM {self.name}").first()
-        ordered = f"SELECT DISTINCT {text} AS mark FROM {self.name} ORDER BY mark"
-        numbered = f"SELECT ROW_NUMBER() OVER () AS place, mark FROM ({ordered}) ordered_keys"
-        marks = sorted(
-            self.query(
-                f"SELECT place, mark FROM ({numbered}) numbered_keys "
-                f"WHERE mark IS NOT NULL AND MOD(place, {row_count // _KEY_MARKS + 1}) = 0"
-            ).collect()
+        numbered = f"SELECT ROW_NUMBER() OVER () AS row_no, {text} AS mark FROM {self.name}"
+        ordered = (
+            f"SELECT DISTINCT mark FROM ({numbered}) numbered_rows WHERE mark IS NOT NULL "
+            f"AND MOD(row_no, {row_count // _KEY_MARKS + 1}) = 0 ORDER BY mark"
         )
+        placed = f"SELECT ROW_NUMBER() OVER () AS place, mark FROM ({ordered}) ordered_keys"
+        marks = sorted(self.query(placed).collect())
         step = len(marks) // self.connections + 1
         return ["'" + mark.replace("'", "''") + "'" for _, mark in marks[step::step]]
 
