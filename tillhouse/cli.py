@@ -206,11 +206,11 @@ def _calendar(spark: SparkSession, args: Args) -> None:
     print(f"added {populate_calendar(calendar, args.first, args.last)} days")
 
 
-@_command("restate", *_STAGING, *_WAREHOUSE)
+@_command("restate", *_STAGING, *_WAREHOUSE, "--defaults")
 def _restate(spark: SparkSession, args: Args) -> None:
     """Rebuild the fact rows of every invoice that staging still holds."""
     lines = _existing(_staging(spark, args), args.staging).read()
-    invoices = restate_invoices(lines, _loaded_warehouse(spark, args))
+    invoices = restate_invoices(lines, _loaded_warehouse(spark, args), args.defaults)
     print(f"{invoices.where('lines_before <> lines_after').count()} invoices changed in length")
 
 
@@ -235,12 +235,13 @@ def _withdraw(spark: SparkSession, args: Args) -> None:
     withdraw_days(staging, _loaded_warehouse(spark, args), args.days, args.defaults)
 
 
-@_command("purge", "--staging", *_WAREHOUSE, "--archive", "--before")
+@_command("purge", "--staging", *_WAREHOUSE, "--archive", "--before", "--defaults")
 def _purge(spark: SparkSession, args: Args) -> None:
     """Move old loads whose sales are all in the fact from a staging folder to its archive."""
     staging = _existing(ParquetTable(spark, args.staging, STAGING), args.staging)
     sales = _loaded_warehouse(spark, args).fact.read()
-    loads = purge_staging(staging, sales, ParquetTable(spark, args.archive, STAGING), args.before)
+    archive = ParquetTable(spark, args.archive, STAGING)
+    loads = purge_staging(staging, sales, archive, args.before, args.defaults)
     for outcome, count in sorted(loads.groupBy("outcome").count().collect()):
         print(f"{outcome} {count} loads")
 
@@ -276,11 +277,12 @@ def _watch(spark: SparkSession, args: Args) -> None:
     _run_stream(ingest_arrivals(landing, _staging(spark, args), refusals, args.checkpoint), args)
 
 
-@_command("follow", "--staging", *_WAREHOUSE, *_STREAM)
+@_command("follow", "--staging", *_WAREHOUSE, *_STREAM, "--defaults")
 def _follow(spark: SparkSession, args: Args) -> None:
     """Load the star schema continuously from a staging folder."""
     lines = ParquetTable(spark, args.staging, STAGING).stream()
-    _run_stream(feed_warehouse(lines, _warehouse(spark, args), args.checkpoint), args)
+    warehouse = _warehouse(spark, args)
+    _run_stream(feed_warehouse(lines, warehouse, args.checkpoint, args.defaults), args)
 
 
 @_command("query", "name", "data_dir", "--save")

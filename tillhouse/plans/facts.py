@@ -49,13 +49,17 @@ def with_defaults(lines: DataFrame) -> DataFrame:
     return lines.fillna("").withColumn("invoice_date", time)
 
 
+def with_all_defaults(lines: DataFrame) -> DataFrame:
+    """Take lines ``with_defaults`` and make a missing customer 0, which only the fact does."""
+    return with_defaults(lines).fillna({"customer_id": 0})
+
+
 def to_sales_without_nulls(lines: DataFrame) -> DataFrame:
     """Do as ``to_sales`` does, for a store that allows no nulls and keeps whole seconds.
 
-    Lines are taken ``with_defaults``, and a missing customer becomes 0. A line that lacks its
-    quantity or price is still no sale.
+    Lines are taken ``with_all_defaults``. One that lacks its quantity or price is still no sale.
     """
-    return to_sales(with_defaults(lines).fillna({"customer_id": 0}))
+    return to_sales(with_all_defaults(lines))
 
 
 def adopt_sales(fact: ParquetTable, sales: DataFrame, progress: Progress | None = None) -> None:

@@ -21,6 +21,7 @@ from tillhouse.plans.facts import (
     is_valid_sale,
     to_sales,
     to_sales_without_nulls,
+    with_all_defaults,
     with_defaults,
 )
 from tillhouse.plans.features import export_rfm
@@ -80,12 +81,17 @@ def withdraw_days(
 
 
 def purge_staging(
-    staging: ParquetTable, sales: DataFrame, archive: ParquetTable, before: Moment
+    staging: ParquetTable,
+    sales: DataFrame,
+    archive: ParquetTable,
+    before: Moment,
+    defaults: bool = False,
 ) -> DataFrame:
     """Move each load from ``before`` a time to ``archive``, if the fact holds all its sales.
 
     A sale is unconfirmed if ``sales`` has fewer rows equal to it than staging has. The archive is
     written first, so a stop loses nothing. Later ingests still skip the archived invoices.
+    ``defaults`` must be as it was for the loads.
 
     Returns:
         For each load, its ``ingested_at``, its ``unconfirmed`` sales and its ``outcome``: purged,
@@ -94,7 +100,7 @@ def purge_staging(
     load = ["ingested_at"]
     with staging.undisturbed():
         lines = staging.read()
-        staged_sales = lines.where(is_valid_sale())
+        staged_sales = (with_all_defaults(lines) if defaults else lines).where(is_valid_sale())
         short = _copies(SAME_SALE, staged=staged_sales, stored=sales).where("stored < staged")
         tallies = keep_keys(staged_sales, short, SAME_SALE).selectExpr(*load, "1 AS unconfirmed")
         outcome = (

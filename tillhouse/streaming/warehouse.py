@@ -1,5 +1,7 @@
 """Feed the star schema from a stream of staged lines, which may come in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,15 +12,17 @@ from tillhouse.sources.parquet import Progress
 from tillhouse.streaming.runner import for_each_batch
 
 
-def feed_warehouse(lines: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
+def feed_warehouse(
+    lines: DataFrame, warehouse: Warehouse, checkpoint: str, defaults: bool = False
+) -> DataStreamWriter:
     """Load every batch into the fact, the dimensions and the rollup.
 
     Equal lines in different batches all count. A replayed batch is recognised by its number. Lines
     that ``load_star`` has covered are passed over, so the stream can take over from a backfill.
     After a take-over, a restatement, a load of chosen lines or another stream, a new stream fails
-    until a full load has recorded what the fact holds.
+    until a full load has recorded what the fact holds. See ``Warehouse.load`` for ``defaults``.
     """
-    return for_each_batch(lines, checkpoint, warehouse.load_batch)
+    return for_each_batch(lines, checkpoint, partial(warehouse.load_batch, defaults=defaults))
 
 
 def feed_dimensions(lines: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
