@@ -90,9 +90,21 @@ def _working_folder(spark: SparkSession) -> OwnFolder:
     return _working_folders[application, shared]
 
 
+def _new_entry(spark: SparkSession, purpose: str) -> tuple[OwnFolder, str]:
+    """Return the working folder and an unused name in it, which an enclosing block cleans up."""
+    folder, name = _working_folder(spark), f"{purpose}-{uuid.uuid4().hex}"
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove, name)
+    return folder, name
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder on shared storage, which lasts until the application ends."""
-    return _working_folder(spark).make(f"{purpose}-{uuid.uuid4().hex}")
+    """Make a new folder on shared storage.
+
+    It lasts until the enclosing ``short_lived_tables`` block or the application ends.
+    """
+    folder, name = _new_entry(spark, purpose)
+    return folder.make(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -103,9 +115,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     until it is released, or the enclosing ``short_lived_tables`` block or the application ends.
     """
     spark = rows.sparkSession
-    folder, name = _working_folder(spark), f"rows-{uuid.uuid4().hex}"
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove, name)
+    folder, name = _new_entry(spark, "rows")
     rows.write.parquet(folder / name)
     table = spark.read.schema(rows.schema).parquet(folder / name)
     _removers[table] = partial(folder.remove, name)
@@ -128,7 +138,7 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes inside the block when the block ends."""
+    """Remove the working tables and scratch folders made inside the block when it ends."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
