@@ -70,9 +70,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_the_pipeline_keeps_no_working_table_but_its_result(spark, small_dir):
     working = Path(scratch_folder(spark, "probe")).parent
-    before = set(working.glob("rows-*"))
+    before = set(working.iterdir())
     pieces = corpus_pipeline.run(spark, small_dir)
-    assert len(set(working.glob("rows-*")) - before) == 1
+    assert len(set(working.iterdir()) - before) == 1
     assert pieces.count() > 100
 
 
