@@ -115,7 +115,12 @@ def final_nodes(signatures: DataFrame, forest: Forest) -> DataFrame:
         # An open node is smaller than its parent by a fixed factor, so this ends.
         if level.where(is_open).isEmpty():
             return reduce(DataFrame.union, finished)
-        active = level.where(is_open).join(tokens, "set_id")
+        # A level is branched twice, to count and to place, so each set's tokens are fetched first.
+        paths = F.collect_list(F.struct("node", "size")).alias("paths")
+        fetched = level.where(is_open).groupBy("set_id").agg(paths).join(tokens, "set_id")
+        descending = materialize(fetched)
+        tokens = descending.select("set_id", "tokens")
+        active = descending.select("set_id", "tokens", F.inline("paths"))
 
 
 def _branch(members: DataFrame, fan_out: int) -> DataFrame:

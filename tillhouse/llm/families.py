@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Batches, map_batches, text_slices
 from tillhouse.llm.links import LINK, links_between, roots_of
 from tillhouse.llm.shingles import shingle_sets, similar_pairs
-from tillhouse.operators.joins import join_on_keys, lookup
+from tillhouse.operators.joins import join_on_keys, keep_keys, lookup
 from tillhouse.session import materialize, release, supersede
 
 
@@ -57,9 +57,9 @@ class Confirmation:
         )
         seats = materialize(self._seats(rooted))
         if not seats.isEmpty():
-            placed = seats.join(nodes, "set_id")
-            dense = materialize(placed.where("is_dense").select("family").distinct())
-            leaves = join_on_keys(placed, dense, ["family"], "left_anti")
+            in_dense_nodes = keep_keys(seats, nodes.where("is_dense"), ["set_id"])
+            dense = materialize(in_dense_nodes.select("family").distinct())
+            leaves = join_on_keys(seats, dense, ["family"], "left_anti").join(nodes, "set_id")
             leaves = leaves.selectExpr(*seats.columns, "node", "0 AS slack")
             crowded = join_on_keys(seats, dense, ["family"], "left_semi").drop("family")
             split = self._split_by_rarity(rooted.join(crowded, "set_id"))
