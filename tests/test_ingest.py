@@ -139,3 +139,33 @@ def test_sixty_independent_feeds_need_no_more_jobs_than_three(spark, tmp_path, c
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} feeds"))
 
     assert jobs_for(60) <= jobs_for(3)
+
+
+@pytest.fixture
+def large_load(raw, configure) -> dict[str, int]:
+    """The lines per invoice of a load that one task reads, but that is too large for one writer."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "20",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    write_csv(raw / "1.csv", *(record(str(n // 2)) for n in range(4000)))
+    return {str(n): 2 for n in range(2000)}
+
+
+def lines_per_file(staging) -> list[int]:
+    return list(bag(staging.read(), "_metadata.file_path").values())
+
+
+def test_a_large_load_is_shared_among_writers(raw, staging, large_load):
+    assert ingest(str(raw), staging).appended == 4000
+    assert bag(staging.read(), "invoice_no") == large_load
+    assert max(lines_per_file(staging)) < 1000
+
+
+def test_a_small_load_stays_one_file(raw, staging):
+    write_csv(raw / "1.csv", *(record(str(n)) for n in range(100)))
+    ingest(str(raw), staging)
+    assert lines_per_file(staging) == [100]
