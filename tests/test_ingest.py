@@ -19,7 +19,9 @@ from tillhouse.quality.suites import standard_suite
 from tillhouse.queries.recovery import DrillStop, StoppingTable
 from tillhouse.queries.workspace import unique_name
 from tillhouse.schemas import STAGED_LINE
+from tillhouse.session import cached
 from tillhouse.sources.catalog import CatalogTable
+from tillhouse.sources.csv import read_records
 from tillhouse.sources.jdbc import JdbcTable, working_database
 from tillhouse.sources.parquet import ParquetTable
 
@@ -169,3 +171,13 @@ def test_a_small_load_stays_one_file(raw, staging):
     write_csv(raw / "1.csv", *(record(str(n)) for n in range(100)))
     ingest(str(raw), staging)
     assert lines_per_file(staging) == [100]
+
+
+def test_cached_records_are_not_padded_with_empty_partitions(spark, raw, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    write_csv(raw / "1.csv", record("1"))
+    (raw / "2.csv").write_text(f"\n{record('2')}\n{record('3')}\n")
+    with cached(read_records(spark, str(raw))) as records:
+        assert bag(records, "invoice_no") == {"1": 1, "2": 1, "3": 1}
+        filled = bag(records.selectExpr("spark_partition_id() AS task"))
+        assert records.rdd.getNumPartitions() == len(filled)
