@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,41 @@ def test_twenty_giant_baskets_cost_only_their_length(spark):
     assert bag(pairs) == {(-2, -1, 20, 20, 20, 200_020): 1}
 
 
+def test_a_large_batch_is_tallied_in_little_memory(spark, monkeypatch):
+    # The two stripes of a head have only partner 0 in common.
+    stripes = spark.range(10_000).selectExpr(
+        "id DIV 2 AS head",
+        "array_append(sequence(500 * id + 1, 500 * id + 500), 0L) AS partners",
+        "id AS salt",
+        "2 AS stripes",
+        "2 AS needed",
+    )
+    oversized, map_in_arrow = spark.sparkContext.accumulator(0), type(stripes).mapInArrow
+
+    def watched(rows, tally, schema):
+        def run(batches):
+            for batch in batches:
+                before = pa.total_allocated_bytes()
+                for counts in tally([batch]):
+                    oversized.add(pa.total_allocated_bytes() - before > 8_000_000)
+                    yield counts
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(stripes), "mapInArrow", watched)
+    assert bag(cooccurrence._count_partners(stripes)) == {(head, 0, 2): 1 for head in range(5000)}
+    assert oversized.value == 0
+
+
+@pytest.mark.parametrize("partners", [1, 50])
+def test_slices_of_a_tally_keep_every_count_whole(spark, baskets, monkeypatch, partners):
+    monkeypatch.setattr(cooccurrence, "PARTNERS_PER_TALLY", partners)
+    pairs = cooccurrence.frequent_pairs(members_of(spark, baskets), 5)
+    assert bag(pairs, "item_a", "item_b", "baskets_both") == {
+        (a, b, both): 1 for (a, b), both in subset_counts(baskets, 2).items() if both >= 5
+    }
+
+
 def test_frequent_sets_match_a_count_of_all_subsets(spark, baskets):
     expected = {
         items: count

@@ -13,7 +13,9 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -25,6 +27,7 @@ from tillhouse.session import materialize, release
 
 STRIPES_PER_SHARD = 2048
 ITEMS_PER_SEGMENT = 512
+PARTNERS_PER_TALLY = 65_536
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -190,10 +193,20 @@ def _count_partners(stripes: DataFrame) -> DataFrame:
     """Return each ``head`` and ``partner`` found together in at least ``needed`` ``baskets``.
 
     ``stripes`` says how many stripes a head has at most, and ``salt`` spreads them over shards.
+
+    A tally takes several times the memory of its partners, so each batch is tallied in slices. They
+    are cut between shards, which keeps every count whole.
     """
 
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            slice_of_row = batch["partners"].offsets.to_numpy()[:-1] // PARTNERS_PER_TALLY
+            starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
+            for start, end in pairwise([*starts, len(batch)]):
+                yield batch.slice(start, end - start)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             partners = batch["partners"]
             seen = pa.table(
                 {"row": pc.list_parent_indices(partners), "partner": partners.flatten()}
