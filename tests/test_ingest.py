@@ -181,3 +181,14 @@ def test_cached_records_are_not_padded_with_empty_partitions(spark, raw, configu
         assert bag(records, "invoice_no") == {"1": 1, "2": 1, "3": 1}
         filled = bag(records.selectExpr("spark_partition_id() AS task"))
         assert records.rdd.getNumPartitions() == len(filled)
+
+
+def test_a_large_load_is_shared_before_and_after_a_stop(raw, staging, large_load, tmp_path):
+    with pytest.raises(DrillStop):
+        ingest(str(raw), StoppingTable(staging))
+    assert len(list(tmp_path.glob("staging/_draft-*/*/*/*.parquet"))) > 4
+    assert not staging.exists()
+
+    ingest(str(raw), staging)
+    assert bag(staging.read(), "invoice_no") == large_load
+    assert max(lines_per_file(staging)) < 1000
