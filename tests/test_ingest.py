@@ -192,3 +192,10 @@ def test_a_large_load_is_shared_before_and_after_a_stop(raw, staging, large_load
     ingest(str(raw), staging)
     assert bag(staging.read(), "invoice_no") == large_load
     assert max(lines_per_file(staging)) < 1000
+
+
+def test_the_intake_validates_every_share_of_a_large_load(raw, staging, large_load):
+    intake = run_intake(str(raw), staging, standard_suite())
+    assert intake.passed
+    assert bag(intake.report, "evaluated") == {sum(large_load.values()): 6}
+    assert max(lines_per_file(staging)) < 1000
