@@ -29,7 +29,12 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("join", [lookup, keep_keys, drop_keys, only_new])
+def only_new_by_keys(batch, history, keys):
+    """Compare the keys first, against a history that lacks the hot one."""
+    return only_new(batch, history.where("key > 0"), keys, batch_keys=batch.select(keys).distinct())
+
+
+@pytest.mark.parametrize("join", [lookup, keep_keys, drop_keys, only_new, only_new_by_keys])
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(configure, skewed, join):
     configure(
         {

@@ -6,10 +6,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import bag, frame, line, sold, staged
+from tests.rows import bag, frame, line, plan_of, sold, staged
 from tillhouse.operators.novelty import only_new
 from tillhouse.plans import facts
 from tillhouse.plans.calendar import populate_calendar
+from tillhouse.plans.coverage import was_loaded, withdrawal_mark
 from tillhouse.plans.dimensions import CUSTOMERS
 from tillhouse.plans.facts import to_sales, to_sales_without_nulls
 from tillhouse.plans.ingest import STAGING
@@ -46,6 +47,19 @@ def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path))
 
 
+@pytest.fixture
+def last_written(monkeypatch) -> dict:
+    """The rows that each table was last given to write."""
+    written, write = {}, ParquetTable.write_files
+
+    def note_and_write(table, rows, path):
+        written[table] = rows
+        return write(table, rows, path)
+
+    monkeypatch.setattr(ParquetTable, "write_files", note_and_write)
+    return written
+
+
 def revenue_of(warehouse: Warehouse) -> dict:
     rows = warehouse.rollup.read().collect()
     assert len(rows) == len(dict(rows))
@@ -95,6 +109,51 @@ def test_overlapping_and_repeated_loads_count_nothing_twice(staging, warehouse):
     assert revenue_of(warehouse) == REVENUE
 
 
+def test_a_later_load_reads_and_joins_lines_only_where_it_must(staging, warehouse, last_written):
+    def reads_staging(table: ParquetTable) -> bool:
+        return any(staging.folder.path in file for file in last_written[table].inputFiles())
+
+    load_star(staging, warehouse, "incremental", "2012-01-01", "2012-01-02")
+    assert load_star(staging, warehouse, "incremental", "2012-01-02", "2012-01-03") == 2
+    assert reads_staging(warehouse.fact) and not reads_staging(warehouse.customers)
+    assert "Join" not in plan_of(last_written[warehouse.fact])
+    assert load_star(staging, warehouse) == 0
+    assert not reads_staging(warehouse.fact)
+
+
+@pytest.mark.parametrize("defaults", [False, True])
+def test_a_later_load_copes_with_lines_that_disagree_on_their_header(spark, warehouse, defaults):
+    stored = [line("1", "2011-12-01 10:00:00.2"), line(None, None)]
+    warehouse.load(staged(spark, *stored), defaults)
+    warehouse.fact.append(sold(spark), withdrawal_mark([date(2012, 1, 9)]))
+    lines = staged(
+        spark,
+        *stored,
+        line(None, None, customer_id=2, country=None),
+        line("1", "2011-12-01 10:00:00.7"),
+        *[line("2", None, customer_id=None)] * 2,
+        line("2", None, customer_id=None, quantity=None),
+        line("2", None, "2012-01-02", country="FR"),
+        line("C3", "2011-12-02", customer_id=3, quantity=-1),
+        line("withdrawn", "2011-12-02", "2012-01-09", customer_id=4),
+    )
+    added = [warehouse.load(rows, defaults) for rows in (lines, lines, staged(spark))]
+    assert added == [3 if defaults else 4, 0, 0]
+    missing = "" if defaults else None
+    invoices = {"1": 1 if defaults else 2, "2": 3, missing: 1}
+    assert bag(warehouse.fact.read(), "invoice_no") == invoices
+    customers = bag(warehouse.customers.read(), "customer_id", "customer_country")
+    assert customers == {(1, "FR"): 1, (2, missing): 1, (3, "UK"): 1}
+
+
+def test_a_later_load_covers_its_latest_line_even_if_that_is_no_sale(spark, warehouse, tmp_path):
+    staging = ParquetTable(spark, str(tmp_path / "staging"), STAGING)
+    staging.append(staged(spark, line("C1", None, "2012-02-01", customer_id=None, quantity=-1)))
+    warehouse.fact.append(sold(spark, LINES[0]))
+    assert load_star(staging, warehouse) == 0
+    assert staging.read().where(was_loaded(warehouse.fact.snapshot())).count() == 1
+
+
 @pytest.mark.parametrize("stopped", ["fact", "customers", "rollup"])
 def test_a_retry_completes_a_load_that_stopped_at_any_table(staging, warehouse, stopped):
     with pytest.raises(DrillStop):
