@@ -11,7 +11,7 @@ from tillhouse.operators.joins import drop_keys, keep_keys, lookup
 from tillhouse.operators.novelty import only_new
 from tillhouse.plans.features import rfm
 from tillhouse.plans.selection import select_lines
-from tillhouse.queries import products, warehouse
+from tillhouse.queries import products, streams, warehouse
 from tillhouse.queries.workspace import existing_staging
 from tillhouse.sources.dataset import read_extract
 
@@ -76,6 +76,13 @@ def test_load_bounds_reach_the_scan(spark, small_dir, mode, column):
     assert f"GreaterThanOrEqual({column},2011-02-01T00:00)" in plan_of(lines)
 
 
+def test_the_report_of_a_changeover_scans_no_file_twice(spark, small_dir):
+    report = streams.stream_after_backfill(spark, small_dir)
+    scans = report._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [file for n in range(scans.size()) for file in scans.apply(n).relation().inputFiles()]
+    assert files and len(files) == len(set(files))
+
+
 def test_a_date_range_prunes_months(spark, small_dir):
     plan = plan_of(warehouse.fact_date_range_read(spark, small_dir))
     assert "IN (201011,201012,201101)" in plan.split("PartitionFilters")[1]

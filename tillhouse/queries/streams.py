@@ -67,7 +67,7 @@ def stream_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, warehouse = empty_table(spark, "staging", STAGING), empty_warehouse(spark)
     staging.append(lines.where(early))
     load_star(staging, warehouse, "backfill", "2010-01-01", "2011-12-31")
-    backfilled = warehouse.fact.read().groupBy("sale_date").count()
+    backfilled = warehouse.fact.snapshot()
 
     checkpoint = scratch_folder(spark, "checkpoint")
     before_stop = F.col("ingested_at") < time_literal("2012-02-15")
@@ -76,10 +76,14 @@ def stream_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         drain(feed_warehouse(staging.stream(), warehouse, checkpoint))
 
     day = ["sale_date"]
-    days = warehouse.fact.read().groupBy(*day).agg(F.count("*").alias("line_count"))
-    return lookup(lookup(days, backfilled, day), warehouse.rollup.read(), day).selectExpr(
-        *day, "zeroifnull(count) AS backfilled_lines", "line_count", "revenue"
+    # The stream only appends, so the final fact is the backfill's files and those written since.
+    streamed = warehouse.fact.snapshot() - backfilled
+    sales = backfilled.read().withColumn("is_backfilled", F.lit(True))
+    sales = sales.unionByName(streamed.read(), allowMissingColumns=True)
+    days = sales.groupBy(*day).agg(
+        F.count("is_backfilled").alias("backfilled_lines"), F.count("*").alias("line_count")
     )
+    return lookup(days, warehouse.rollup.read(), day)
 
 
 STREAM_AFTER_BACKFILL_SQL = """
