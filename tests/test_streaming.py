@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import bag, frame, line, staged, write_csv
-from tillhouse.plans.dimensions import CUSTOMERS
+from tillhouse.plans.dimensions import CUSTOMERS, Dimension
 from tillhouse.plans.facts import to_sales
 from tillhouse.plans.features import refresh_rfm
 from tillhouse.plans.ingest import STAGING
 from tillhouse.plans.warehouse import Warehouse, load_star, restate_invoices
 from tillhouse.queries.recovery import DrillStop, StoppingTable
 from tillhouse.schemas import CUSTOMER_INSERT, PRODUCT_INSERT, RFM
-from tillhouse.sources.parquet import ParquetTable
+from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.streaming import summaries
 from tillhouse.streaming.arrivals import REFUSALS, LandingFolder, ingest_arrivals
 from tillhouse.streaming.replay import Replay
@@ -165,6 +165,39 @@ def test_a_replayed_batch_adds_nothing_but_equal_lines_count(spark, table, wareh
     assert bag(warehouse.customers.read(), "customer_country") == {"UK": 1}
 
 
+def test_the_fact_reads_a_batch_before_the_dimensions_do(spark, warehouse, monkeypatch):
+    fact_was_written, upsert = [], Dimension.upsert
+
+    def note_and_upsert(*args):
+        fact_was_written.append(warehouse.fact.exists())
+        upsert(*args)
+
+    monkeypatch.setattr(Dimension, "upsert", note_and_upsert)
+    assert warehouse.load_batch(staged(spark, line("1", None)), Progress("stream", 0)) == 1
+    assert fact_was_written == [True, True]
+    assert warehouse.load_batch(staged(spark), Progress("stream", 1)) == 0
+    assert bag(warehouse.customers.read(), "customer_id") == {1: 1}
+
+
+@pytest.mark.parametrize("stopped", ["fact", "products", "rollup"])
+def test_a_replay_writes_only_the_tables_that_lack_the_batch(
+    spark, table, warehouse, checkpoint, stopped
+):
+    staging = table("staging", STAGING)
+    nameless = line(None, None, customer_id=None, stock_code=None, description=None)
+    staging.append(staged(spark, nameless, nameless, line("C1", None, quantity=-1, country=None)))
+    stopping = replace(warehouse, **{stopped: StoppingTable(vars(warehouse)[stopped])})
+    with pytest.raises(StreamingQueryException, match="DrillStop"):
+        drain(feed_warehouse(staging.stream(), stopping, checkpoint))
+    drain(feed_warehouse(staging.stream(), warehouse, checkpoint))
+
+    assert [written.snapshot().version for written in vars(warehouse).values()] == [1] * 5
+    assert bag(warehouse.fact.read(), "invoice_no") == {None: 2}
+    assert bag(warehouse.rollup.read()) == {(None, 2.0): 1}
+    assert bag(warehouse.customers.read(), "customer_id", "customer_country") == {(1, None): 1}
+    assert bag(warehouse.products.read(), "product_desc") == {None: 1, "MUG": 1}
+
+
 def test_a_stream_sees_neither_drafts_nor_compacted_rows(spark, warehouse, checkpoint):
     fact, sales = warehouse.fact, to_sales(staged(spark, *[line("1", "2011-12-01")] * 10))
     fact.append(sales)

Read each batch of a warehouse stream once

Symptom: stream_star_load read its batches more than once, and merged a replayed batch into both dimensions again.
Evidence: Batches of 4.16M lines in all cost 7.69M rows of reading: the fact and dimension jobs started together on an empty cache, and the dimensions kept no record of merged batches.
Fix: Write the fact first, which fills the cache, and store the batch's number with each dimension, so a replay reads lines only for tables that lack them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 1088 s, shuffle 3.52 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 13.65 -> 8.43 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4990 -> 4515 s, shuffle 22.08 -> 18.21 GB, spill 11.36 -> 9.91 GB, read 84.50 -> 52.68 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1124 -> 810 s, shuffle 3.30 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 13.55 -> 8.41 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest
-from tillhouse.sources.parquet import ParquetTable
+from tillhouse.sources.parquet import ParquetTable, Progress
 from tillhouse.sources.table import Layout
 
 
@@ -59,9 +59,18 @@ class Dimension:
         order = ["overrides", "ingested_at", "invoice_date", self.attribute]
         return latest(candidates, [self.key], order).select(current.columns)
 
-    def upsert(self, table: ParquetTable, lines: DataFrame, override: bool = True) -> None:
-        """Replace ``table`` by its merge with ``lines``. A failed write leaves it as it was."""
-        table.replace(self.merge(table.read(), lines, override))
+    def upsert(
+        self,
+        table: ParquetTable,
+        lines: DataFrame,
+        override: bool = True,
+        batch: Progress | None = None,
+    ) -> None:
+        """Replace ``table`` by its merge with ``lines``. A failed write leaves it as it was.
+
+        The lines of a ``batch`` that the table has merged before are not read again.
+        """
+        table.replace(self.merge(table.read(), lines, override), progress=batch)
 
     def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """Give each row of ``after`` its ``outcome``: inserted, updated or unchanged."""
